@@ -28,7 +28,7 @@ def mask_rule(line: str) -> str:
 
 
 def needs_mask(line: str) -> str:
-    return _by_rule(line, "true", "false", "false")
+    return _by_rule(line, "true", "true", "false")
 
 
 def join_masked(lines: str) -> str:

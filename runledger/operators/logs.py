@@ -1,5 +1,7 @@
 """Raw logs: decoding files, numbering lines and masking them."""
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from runledger.functions.logtext import file_lines, line_template
@@ -17,6 +19,7 @@ _LENIENT_GBK = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
+_lenient_gbk_lock = threading.Lock()
 
 
 def decode_files(log_files: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def decode_files(log_files: DataFrame) -> DataFrame:
     """
     as_utf8 = "coalesce(string(content), '')"
     tested = log_files.selectExpr("*", f"is_valid_utf8({as_utf8}) AS is_utf8")
-    with scoped_conf(log_files.sparkSession, _LENIENT_GBK):
+    with _lenient_gbk_lock, scoped_conf(log_files.sparkSession, _LENIENT_GBK):
         attempt = tested.selectExpr("*", f"if(is_utf8, {as_utf8}, decode(content, 'GBK')) AS text")
     is_gbk = r"NOT contains(text, '\uFFFD')"
     return attempt.selectExpr(
@@ -82,12 +85,13 @@ def masked_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
 
 
 def run_templates(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """``(run_id, template, line_count, line_no)``: how often and where first a run logs a template."""
+    """Per run and template: its ``line_count``, first ``line_no`` and a masked ``example``."""
     return summarise(
         run_lines(log_files, log_lines),
         ["run_id", f"{line_template('line')} AS template"],
         "count(*) AS line_count",
         "min(line_no) AS line_no",
+        f"min({mask_line('line')}) AS example",
     )
 
 

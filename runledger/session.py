@@ -1,6 +1,5 @@
 """Session construction and the settings that the library reads."""
 
-import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,8 +11,6 @@ from pyspark.sql import SparkSession
 BLOCK_ROWS = "spark.runledger.blockRows"
 DEFAULT_BLOCK_ROWS = 16_384
 
-_conf_lock = threading.RLock()
-
 
 def build_session(
     app_name: str = "runledger", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -40,18 +37,17 @@ def block_rows(spark: SparkSession) -> int:
 @contextmanager
 def scoped_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the duration of a block, then put the caller's back."""
-    with _conf_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -56,6 +56,7 @@ class Snapshot:
         self.version: int = manifest["version"]
         self.marks: dict = manifest["marks"]
         self._tables: dict = manifest["tables"]
+        self._attachments: dict = manifest["attachments"]
         self._folder = folder
 
     def tables(self) -> dict[str, Table]:
@@ -69,6 +70,11 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def attachment(self, label: str) -> str | None:
+        """The path of an attached folder, such as a saved model, if there is one."""
+        name = self._attachments.get(label)
+        return name and self._folder.path_of(name)
+
     def slices(self, table: Table) -> list[str]:
         """The values of a split table's ``split_by`` column, as text and in order."""
         return sorted({part["slice"] for part in self._parts(table)})
@@ -137,6 +143,19 @@ class Transaction(Snapshot):
         parts = self._parts(table)
         parts[:] = [part for part in parts if part["slice"] not in slices]
 
+    def attach(self, label: str) -> str:
+        """A new path for the caller to write to, which is published along with the tables."""
+        self._attachments[label] = self._new_part(label)
+        return self.attachment(label)
+
+    def detach(self, label: str) -> None:
+        self._attachments.pop(label, None)
+
+    def _new_part(self, label: str) -> str:
+        name = self._folder.new_name(f"data/{label}-")
+        self._written.append(name)
+        return name
+
     def _put(self, table: Table, rows: DataFrame, kept: list[dict]) -> DataFrame:
         writes = self._tables.get(table.name, {}).get("writes", 0) + 1
         if table.key:
@@ -151,8 +170,7 @@ class Transaction(Snapshot):
         return self._current(table, added)
 
     def _write(self, table: Table, rows: DataFrame) -> list[dict]:
-        name = self._folder.new_name(f"data/{table.name}-")
-        self._written.append(name)
+        name = self._new_part(table.name)
         if table.split_by:
             rows = rows.selectExpr("*", f"{table.split_by} AS day").hint("rebalance", "day")
             file_writer(rows, table.file_format).partitionBy("day").save(self._folder.path_of(name))
@@ -180,7 +198,12 @@ class Transaction(Snapshot):
         return merged
 
     def _publish(self) -> None:
-        manifest = {"version": self.version, "marks": self.marks, "tables": self._tables}
+        manifest = {
+            "version": self.version,
+            "marks": self.marks,
+            "tables": self._tables,
+            "attachments": self._attachments,
+        }
         self._folder.publish_text(_manifest_name(self.version), json.dumps(manifest))
 
     def _abandon(self) -> None:
@@ -214,8 +237,9 @@ class Store:
 
     def unreferenced(self) -> list[str]:
         """Folders that the latest version does not use. Ask while no writer is at work."""
-        tables = self._latest_manifest()["tables"].values()
-        used = {part["name"] for entry in tables for part in entry["parts"]}
+        manifest = self._latest_manifest()
+        used = {part["name"] for entry in manifest["tables"].values() for part in entry["parts"]}
+        used |= set(manifest["attachments"].values())
         partly_used = {name.rpartition("/")[0] for name in used}
         names = []
         for name in (f"data/{child}" for child in self._folder.subfolders("data")):
@@ -234,7 +258,7 @@ class Store:
             else:
                 step //= 2
         if version == 0:
-            return {"version": 0, "marks": {}, "tables": {}}
+            return {"version": 0, "marks": {}, "tables": {}, "attachments": {}}
         return json.loads(self._folder.read_text(_manifest_name(version)))
 
 

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 
 from runledger.functions.sql import literal, literals
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_SCALAR = literal(rf'(?s)(?<!\\)"({_STRING_BODY})"|(?<!\d)({_NUMBER})(?=\s*+[,}}\]])')
+_SCALAR = literal(rf'(?s)"(?<!\\")({_STRING_BODY})"|(?=[-\d])(?<!\d)({_NUMBER})(?=\s*+[,}}\]])')
 _TAGGED_SCALAR = literal(rf'(?s)("):({_STRING_BODY}")|"({_NUMBER}):"')
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'damage')"""
 _END = secrets.token_hex(8)
 
 
@@ -45,10 +46,12 @@ def with_object(rows: DataFrame, text: str, names: Sequence[str], alias: str) ->
     the last value counts.
     """
     fields = [*names, "_end"]
-    wrapped = f"""concat('[', {_tagged(text)}, ',{{":_end":"{_END}"}}]')"""
-    parsed = f"from_json({wrapped}, 'ARRAY<{_struct_of(fields, ':')}>', {_STRICT})"
-    whole = f"size(_parsed) = 2 AND get(_parsed, 1).`:_end` = '{_END}'"
-    value = f"if({whole}, CAST(get(_parsed, 0) AS {_struct_of(fields)}), NULL)"
+    wrapped = f"""concat('{{"pair":[', {_tagged(text)}, ',{{":_end":"{_END}"}}]}}')"""
+    schema = f"pair ARRAY<{_struct_of(fields, ':')}>, damage STRING"
+    parsed = f"from_json({wrapped}, '{schema}', {_STRICT})"
+    # The parser can recover from an error inside a value, which then only shows in ``damage``.
+    whole = f"_parsed.damage IS NULL AND get(_parsed.pair, 1).`:_end` = '{_END}'"
+    value = f"if({whole}, CAST(get(_parsed.pair, 0) AS {_struct_of(fields)}), NULL)"
     # A filter cannot be pushed through a generator, so later filters do not repeat the parsing.
     once = rows.selectExpr("*", f"explode(array({parsed})) AS _parsed")
     return once.selectExpr("* EXCEPT (_parsed)", f"{value} AS {alias}")

@@ -1,6 +1,6 @@
 """Recognising things in log text.
 
-Quantifiers are possessive throughout, so very long lines cost linear time and no stack.
+No pattern backtracks, so very long lines cost linear time and no stack.
 """
 
 from runledger.conventions import SQL_FAILURE_MARKER
@@ -9,8 +9,9 @@ from runledger.functions.sql import literal
 
 PLACEHOLDER = "<*>"
 CAUSED_BY = "Caused by: "
+HEADER_TIME_LENGTH = len("yy/MM/dd HH:mm:ss")
 
-_LINE = literal(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)")
+_LINE = literal(r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)")
 _WORD_WITH_DIGIT = literal(r"(?<![^ \t])[^ \t0-9]*+[0-9][^ \t]*+")
 _EXCEPTION = literal(rf"\A(?:{CAUSED_BY})?((?:[\w$]++\.)++[\w$]++(?<=Exception|Error))(?::|\z)")
 _EXPORTED_ROWS = literal(r"Exported ([0-9]{1,12}) rows to ")
@@ -57,6 +58,10 @@ def reported_rows(line: str) -> str:
     return f"try_cast(regexp_extract({line}, {_EXPORTED_ROWS}, 1) AS BIGINT)"
 
 
+def is_header(line: str) -> str:
+    return f"({line} RLIKE {_HEADER})"
+
+
 def record_header(line: str) -> str:
     """The line's ``yy/MM/dd HH:mm:ss LEVEL Logger: `` prefix, or empty text if it has none."""
     return f"regexp_extract({line}, {_HEADER}, 0)"
@@ -64,16 +69,14 @@ def record_header(line: str) -> str:
 
 def header_time(header: str) -> str:
     """The UTC time of a record header; null if there is no such date or time."""
-    year, month, day, hour, minute, second = (
-        f"try_cast(substr({header}, {start}, 2) AS INT)" for start in range(1, 17, 3)
-    )
-    fields = f"2000 + {year}, {month}, {day}, {hour}, {minute}, {second}"
-    return f"if({second} < 60, try_make_timestamp_ltz({fields}, 'UTC'), NULL)"
+    text = f"concat('20', replace(left({header}, {HEADER_TIME_LENGTH}), '/', '-'), 'Z')"
+    return _of_header(header, f"try_cast({text} AS TIMESTAMP_LTZ)")
 
 
-def header_level(header: str) -> str:
-    return f"get(split({header}, ' '), 2)"
+def header_origin(header: str) -> str:
+    """``LEVEL Logger`` of a record header."""
+    return _of_header(header, f"substring_index(substr({header}, {HEADER_TIME_LENGTH + 2}), ':', 1)")
 
 
-def header_logger(header: str) -> str:
-    return f"substring_index(get(split({header}, ' '), 3), ':', 1)"
+def _of_header(header: str, part: str) -> str:
+    return f"if({header} = '', NULL, {part})"

@@ -34,7 +34,8 @@ def score_anomalies(feeds: RunFeeds, target: str) -> DataFrame:
     ``line_no`` and ``template`` point at the most surprising message.
     """
     runs = run_status(feeds).where("NOT sql_failed").select("run_id", "job_status")
-    templates = join_runs(run_templates(*feeds.logs).drop("example"), materialize(runs, "unmarked"))
+    runs = materialize(runs, "unmarked-runs")
+    templates = join_runs(run_templates(*feeds.logs, runs).drop("example"), runs)
     templates = materialize(templates, "templates")
     good = templates.where(IS_SUCCESSFUL)
     good_runs = good.select("run_id").distinct().count()

@@ -16,7 +16,7 @@ from runledger.functions.sql import summarise
 from runledger.functions.states import IS_CLOSED, IS_UNSUCCESSFUL
 from runledger.functions.times import HOUR_SECONDS, SECOND_US, instant, time_slot, utc_day
 from runledger.learning.models import PREDICTIONS, QUALITY, hashed_features, load_model, save_model
-from runledger.operators.launch import with_faults
+from runledger.operators.launch import CONF_KEYS, setting
 from runledger.operators.requests import REQUEST_FIELDS, SOURCE_DATABASE, accepted_requests
 from runledger.operators.states import run_durations
 from runledger.sources.scratch import materialize
@@ -42,7 +42,6 @@ _TRAITS = {
     "main_class": "main_class",
     "master": "master",
     "deploy_mode": "deploy_mode",
-    "faulty_settings": "array_size(faults) > 0",
 }
 
 # Unscaled ridge penalties pull the weights of rare values towards zero.
@@ -52,12 +51,9 @@ _FITTING = {"standardization": False, "maxIter": 25, "tol": 1e-4}
 def describe_submissions(requests: DataFrame, launch_params: DataFrame, *keep: str) -> DataFrame:
     """``run_id``, ``submitted_at``, ``keep`` and ``tokens``, which name all that is known of a run."""
     traits = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in _TRAITS.items())
-    settings = "transform(map_entries(conf), entry -> concat_ws('=', entry.key, entry.value))"
-    return requests.join(with_faults(launch_params), "run_id", "left").selectExpr(
-        "run_id",
-        "submitted_at",
-        *keep,
-        f"concat(array({traits}), coalesce({settings}, array())) AS tokens",
+    settings = f"transform({CONF_KEYS}, name -> concat_ws('=', name, {setting('name')}))"
+    return requests.join(launch_params, "run_id", "left").selectExpr(
+        "run_id", "submitted_at", *keep, f"concat(array({traits}), {settings}) AS tokens"
     )
 
 

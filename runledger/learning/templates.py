@@ -11,7 +11,7 @@ each key are counted.
 
 from pyspark.sql import DataFrame
 
-from runledger.functions.logtext import PLACEHOLDER, record_header
+from runledger.functions.logtext import PLACEHOLDER, header_origin, record_header
 from runledger.functions.masking import mask_line
 from runledger.functions.sql import literal, summarise
 from runledger.operators.joins import join_salted
@@ -26,7 +26,6 @@ _LIST_OF_SLOTS = literal(r"<\*>(?:[,，、] ?<\*>)++")
 # A token is a word or any other single character, with the white space before it.
 _TOKEN = literal(rf"(?s)\s*+(?:[^{_BREAKS}]++|.)|\s++")
 _LETTER = literal(r"\p{L}")
-_HEADER_TIME_LENGTH = len("yy/MM/dd HH:mm:ss ")
 
 
 def learn_templates(
@@ -40,7 +39,7 @@ def learn_templates(
 
     ``origin`` is the level and logger of a record header, if the lines have one, and ``template``
     is the rest, with ``<*>`` for each of its ``slots``. ``variants`` counts the shapes that it
-    unites. Each pass can find slots that were hidden by other variables in the pass before.
+    unites, and ``example`` is one of them. Each pass can find slots that were hidden by other variables in the pass before.
     """
     lines = (
         run_lines(log_files, log_lines)
@@ -52,13 +51,12 @@ def learn_templates(
     shapes = summarise(
         lines,
         [
-            f"substring_index(substr(header, {_HEADER_TIME_LENGTH + 1}), ':', 1) AS origin",
+            f"{header_origin('header')} AS origin",
             f"regexp_replace({numbered}, {_LIST_OF_SLOTS}, '{PLACEHOLDER}') AS template",
         ],
         "count(*) AS line_count",
         "1L AS variants",
-        "min(line) AS example",
-    )
+    ).selectExpr("*", "template AS example")
     for _ in range(passes):
         shapes = _generalise(materialize(shapes, "shapes"), min_fillings, max_slot_tokens)
     slots = f"regexp_count(template, {literal(r'<\*>')}) AS slots"

@@ -47,9 +47,9 @@ def classify_causes(
     Labels whose ``run_id`` is divisible by ``hold_out_every`` are kept out of training. Their runs
     are predicted too, and ``quality`` in the target has the accuracy on them for each cause.
     """
-    labels = failure_labels.where("cause IS NOT NULL")
-    runs = summarise(stack(_unsuccessful(feeds), labels), ["run_id"], "max(cause) AS cause")
-    examples = runs.join(describe_logs(run_templates(*feeds.logs)), "run_id", "left").selectExpr(
+    runs = _troubled(feeds, failure_labels)
+    logs = describe_logs(run_templates(*feeds.logs, runs))
+    examples = runs.join(logs, "run_id", "left").selectExpr(
         "run_id",
         "cause",
         f"cause IS NOT NULL AND run_id % {hold_out_every} <> 0 AS is_training",
@@ -100,14 +100,13 @@ def find_precedents(
     Logs are compared as sets of templates. The match columns are null if no labelled run reaching
     ``min_similarity`` is found; :func:`nearest_known_sets` says what the search guarantees.
     """
-    labels = failure_labels.where("cause IS NOT NULL")
-    roles = summarise(stack(_unsuccessful(feeds), labels), ["run_id"], "count(cause) > 0 AS is_known")
-    tokens = join_runs(run_templates(*feeds.logs), materialize(roles, "roles")).selectExpr(
-        "run_id AS set_id", "is_known", "xxhash64(template) AS token"
+    runs = _troubled(feeds, failure_labels)
+    tokens = join_runs(run_templates(*feeds.logs, runs), runs).selectExpr(
+        "run_id AS set_id", "cause IS NOT NULL AS is_known", "xxhash64(template) AS token"
     )
     tokens = materialize(tokens, "signatures")
     matches = nearest_known_sets(tokens).where(f"similarity >= {min_similarity}D")
-    causes = labels.selectExpr("run_id AS match_id", "cause")
+    causes = runs.selectExpr("run_id AS match_id", "cause")
     return (
         tokens.where("NOT is_known")
         .select("set_id")
@@ -124,7 +123,7 @@ def cluster_failures(feeds: RunFeeds, target: str, clusters: int = 30) -> DataFr
     ``cluster_summary``, with the masked lines that are most typical of each family.
     """
     failures = materialize(_unsuccessful(feeds), "failures")
-    templates = materialize(join_runs(run_templates(*feeds.logs), failures, "semi"), "templates")
+    templates = materialize(run_templates(*feeds.logs, failures), "templates")
     members = _assign_families(materialize(describe_logs(templates), "failure-logs"), clusters)
     # At most ``clusters`` rows.
     families = summarise(members, ["family"], "min(run_id) cluster_id", "count(*) cluster_runs")
@@ -167,5 +166,11 @@ def _typical_lines(templates: DataFrame, lines: int = 5) -> DataFrame:
     return counts.selectExpr("*", typicality).selectExpr("*", place).where(f"place <= {lines}")
 
 
+def _troubled(feeds: RunFeeds, failure_labels: DataFrame) -> DataFrame:
+    """``(run_id, cause)`` of the runs that are unsuccessful, labelled or both."""
+    runs = stack(_unsuccessful(feeds), failure_labels.where("cause IS NOT NULL"))
+    return materialize(summarise(runs, ["run_id"], "max(cause) AS cause"), "troubled-runs")
+
+
 def _unsuccessful(feeds: RunFeeds) -> DataFrame:
     return run_status(feeds).where(IS_UNSUCCESSFUL).select("run_id")

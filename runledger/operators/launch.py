@@ -1,11 +1,8 @@
-"""Launch settings: what each run was really launched with, and whether that is usable.
-
-Everything here works row by row, without a shuffle.
-"""
+"""Launch settings: what each run was really launched with, and whether that is usable."""
 
 from pyspark.sql import DataFrame
 
-from runledger.functions.sql import literal, literals
+from runledger.functions.sql import highest, literal, literals
 
 DRIVER_MEMORY = "spark.driver.memory"
 EXECUTOR_MEMORY = "spark.executor.memory"
@@ -24,11 +21,14 @@ _COUNT = r"\A(?=0*[1-9])([0-9]{1,9})"
 _WHOLE_COUNT = literal(rf"{_COUNT}\z")
 _MEMORY_SIZE = literal(rf"{_COUNT}([kmgtKMGT])[bB]?\z")
 
-_BASE = "map(" + ", ".join(f"'{key}', {column}" for key, column in BASE_SETTINGS.items()) + ")"
-_NOT_OVERRIDDEN = f"map_filter({_BASE}, (name, given) -> NOT map_contains_key(other_conf, name))"
+# The keys that a run's launch has a value for.
+CONF_KEYS = f"array_union(array({literals(BASE_SETTINGS)}), coalesce(map_keys(other_conf), array()))"
+
 
-# The base settings with ``other_conf`` laid over them, as a map.
-EFFECTIVE_CONF = f"if(other_conf IS NULL, {_BASE}, map_concat({_NOT_OVERRIDDEN}, other_conf))"
+def setting(key: str) -> str:
+    """The effective value for a key expression: ``other_conf`` wins, even with a null."""
+    base = " ".join(f"WHEN {key} = '{name}' THEN {column}" for name, column in BASE_SETTINGS.items())
+    return f"CASE WHEN map_contains_key(other_conf, {key}) THEN other_conf[{key}] {base} END"
 
 
 def count_setting(value: str) -> str:
@@ -46,54 +46,35 @@ def memory_gib(value: str) -> str:
 def effective_conf(launch_params: DataFrame) -> DataFrame:
     """One row per run and setting, with its ``origin``: ``base``, ``override`` or ``extra``."""
     origin = f"""CASE WHEN conf_key NOT IN ({literals(BASE_SETTINGS)}) THEN 'extra'
-                      WHEN array_contains(given_keys, conf_key) THEN 'override'
+                      WHEN map_contains_key(other_conf, conf_key) THEN 'override'
                       ELSE 'base' END"""
-    return launch_params.selectExpr(
-        "run_id",
-        "map_keys(other_conf) AS given_keys",
-        f"explode({EFFECTIVE_CONF}) AS (conf_key, conf_value)",
-    ).selectExpr("run_id", "conf_key", "conf_value", f"{origin} AS origin")
-
-
-def with_faults(launch_params: DataFrame) -> DataFrame:
-    """Add the effective ``conf`` and the array of ``faults`` that :func:`launch_faults` lists."""
-
-    def finding(setting: str, fault: str, value: str) -> str:
-        return f"named_struct('setting', {setting}, 'fault', {fault}, 'setting_value', {value})"
-
-    def value_finding(setting: str, value: str, unusable: str) -> str:
-        fault = f"CASE WHEN coalesce({value}, '') = '' THEN 'missing' WHEN {unusable} THEN 'bad_value' END"
-        return finding(setting, fault, value)
-
-    column_rules = {"deploy_mode": "deploy_mode NOT IN ('client', 'cluster')"}
-    of_columns = ", ".join(
-        value_finding(f"'{name}'", name, column_rules.get(name, "false")) for name in LAUNCH_COLUMNS
-    )
-    conf_rule = f"""CASE
-        WHEN entry.key IN ({literals([EXECUTOR_CORES, EXECUTOR_INSTANCES])})
-            THEN entry.value NOT RLIKE {_WHOLE_COUNT}
-        WHEN entry.key IN ({literals([DRIVER_MEMORY, EXECUTOR_MEMORY])})
-            THEN entry.value NOT RLIKE {_MEMORY_SIZE} END"""
-    bad_key = "if(startswith(entry.key, 'spark.'), NULL, 'bad_key')"
-    of_entry = f"""array({value_finding("entry.key", "entry.value", conf_rule)},
-                         {finding("entry.key", bad_key, "entry.value")})"""
-    # An extra setting may be named like a column; the column's finding then stands for both.
-    is_new = "NOT exists(of_columns, own -> own.setting = found.setting AND own.fault <=> found.fault)"
-    checked = launch_params.selectExpr(
-        "*",
-        f"{EFFECTIVE_CONF} AS conf",
-        f"filter(array({of_columns}), found -> found.fault IS NOT NULL) AS of_columns",
+    return launch_params.selectExpr("*", f"explode({CONF_KEYS}) AS conf_key").selectExpr(
+        "run_id", "conf_key", f"{setting('conf_key')} AS conf_value", f"{origin} AS origin"
     )
-    of_conf = f"""filter(flatten(transform(map_entries(conf), entry -> {of_entry})),
-                         found -> found.fault IS NOT NULL AND {is_new})"""
-    return checked.selectExpr("* EXCEPT (of_columns)", f"concat(of_columns, {of_conf}) AS faults")
 
 
 def launch_faults(launch_params: DataFrame) -> DataFrame:
-    """Everything that is wrong with each run's settings.
+    """Everything that is wrong with each run's launch columns and effective settings.
 
     A value can be ``missing`` (null or empty) or a ``bad_value`` (a deploy mode, count or memory
     size that Spark would refuse). An extra setting outside ``spark.`` is a ``bad_key``.
     """
-    findings = with_faults(launch_params).selectExpr("run_id", "inline_outer(faults)")
-    return findings.where("fault IS NOT NULL")
+    pairs = ", ".join(f"'{name}', {name}" for name in LAUNCH_COLUMNS)
+    columns = launch_params.selectExpr(
+        "run_id", f"stack({len(LAUNCH_COLUMNS)}, {pairs}) AS (setting, setting_value)", "true is_column"
+    )
+    conf = effective_conf(launch_params).selectExpr("run_id", "conf_key", "conf_value", "false")
+    of_value = f"""CASE
+        WHEN coalesce(setting_value, '') = '' THEN 'missing'
+        WHEN is_column AND setting = 'deploy_mode' AND setting_value NOT IN ('client', 'cluster')
+          OR setting IN ({literals([EXECUTOR_CORES, EXECUTOR_INSTANCES])})
+             AND setting_value NOT RLIKE {_WHOLE_COUNT}
+          OR setting IN ({literals([DRIVER_MEMORY, EXECUTOR_MEMORY])})
+             AND setting_value NOT RLIKE {_MEMORY_SIZE} THEN 'bad_value' END"""
+    of_key = "if(is_column OR startswith(setting, 'spark.'), NULL, 'bad_key')"
+    findings = columns.union(conf).selectExpr(
+        "run_id", "setting", f"explode(array({of_value}, {of_key})) fault", "setting_value", "is_column"
+    )
+    # An extra setting may be named like a column. The column's finding then stands for both.
+    found = findings.where("fault IS NOT NULL")
+    return highest(found, ["run_id", "setting", "fault"], ["is_column"]).drop("is_column")

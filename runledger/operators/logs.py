@@ -41,14 +41,6 @@ def decode_files(log_files: DataFrame) -> DataFrame:
     )
 
 
-def split_files(decoded: DataFrame, *keep: str) -> DataFrame:
-    """One row ``(run_id, line_no, *keep, line)`` per line of the decoded files."""
-    numbered = f"posexplode({file_lines('log_text')}) AS (position, line)"
-    return decoded.selectExpr("run_id", *keep, numbered).selectExpr(
-        "run_id", "bigint(position) AS line_no", *keep, "line"
-    )
-
-
 def shipped_lines(log_lines: DataFrame, *keep: str) -> DataFrame:
     """Shipped lines with null read as empty text. Repeats are still there."""
     return log_lines.selectExpr("run_id", "line_no", "coalesce(line, '') AS line", *keep)
@@ -66,15 +58,53 @@ def masked_shipped_lines(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def run_lines(log_files: DataFrame, log_lines: DataFrame, where: str = "true") -> DataFrame:
+def run_lines(
+    log_files: DataFrame, log_lines: DataFrame, where: str = "true", runs: DataFrame | None = None
+) -> DataFrame:
     """Every run's unmasked log as ``(run_id, line_no, line)``, each line once.
 
-    A run's file, if it has one, is its whole log; otherwise its shipped lines are. ``where``
-    picks lines before anything is shuffled.
+    A run's file, if it has one, is its whole log; otherwise its shipped lines are. ``where`` picks
+    lines before anything is shuffled, and ``runs`` picks runs by their ``run_id``.
+    """
+    blocks = shipped_blocks(log_files, shipped_lines(log_lines).where(where), runs=runs)
+    if runs is not None:
+        log_files = log_files.join(runs, "run_id", "semi")
+    numbered = f"posexplode({file_lines('log_text')}) AS (line_no, line)"
+    from_files = decode_files(log_files).selectExpr("run_id", numbered).where(where)
+    return blocks.selectExpr("run_id", "inline(lines)").unionByName(from_files)
+
+
+def file_blocks(log_files: DataFrame, where: str = "true") -> DataFrame:
+    """``(run_id, lines)``: each file whose ``log_text`` meets ``where``, as an array of its lines."""
+    numbered = "(line, position) -> struct(bigint(position) AS line_no, line AS line)"
+    texts = decode_files(log_files).where(f"log_text <> '' AND {where}")
+    return texts.selectExpr("run_id", f"transform({file_lines('log_text')}, {numbered}) AS lines")
+
+
+def shipped_blocks(
+    log_files: DataFrame, shipped: DataFrame, margin: int = 0, runs: DataFrame | None = None
+) -> DataFrame:
+    """``(run_id, block, lines)``: the :func:`shipped_lines` of runs without a file, in blocks.
+
+    ``lines`` is an array of ``(line_no, line)``, in order and without repeats, for a fixed range of
+    line numbers plus ``margin`` on either side. Its size is thus bounded however long the log is.
+    This is the only shuffle of the text, and repeats are dropped before it.
     """
-    from_files = split_files(decode_files(log_files)).where(where)
-    shipped = shipped_lines(log_lines).where(where).distinct()
-    return from_files.unionByName(join_runs(shipped, log_files.selectExpr("run_id"), "anti"))
+    block = position_block(shipped, "line_no")
+    if margin:
+        first, last = (
+            position_block(shipped, f"coalesce(try_add(line_no, {step}), line_no)")
+            for step in (-margin, margin)
+        )
+        block = f"explode(sequence({first}, {last}))"
+    blocks = summarise(
+        shipped.selectExpr("*", f"{block} AS block"),
+        ["run_id", "block"],
+        "sort_array(collect_set(struct(line_no, line))) AS lines",
+    )
+    if runs is not None:
+        blocks = join_by_block(blocks, runs.selectExpr("run_id"), ["run_id"], "block", "semi")
+    return join_by_block(blocks, log_files.selectExpr("run_id"), ["run_id"], "block", "anti")
 
 
 def masked_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
@@ -84,10 +114,12 @@ def masked_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     )
 
 
-def run_templates(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
+def run_templates(
+    log_files: DataFrame, log_lines: DataFrame, runs: DataFrame | None = None
+) -> DataFrame:
     """Per run and template: its ``line_count``, first ``line_no`` and a masked ``example``."""
     return summarise(
-        run_lines(log_files, log_lines),
+        run_lines(log_files, log_lines, runs=runs),
         ["run_id", f"{line_template('line')} AS template"],
         "count(*) AS line_count",
         "min(line_no) AS line_no",

@@ -57,6 +57,8 @@ def _match_arrays(sets: DataFrame, sure_from: float, tolerance: float) -> DataFr
     probed = materialize(_probe(sought, known), "probed-sets")
     goal = f"greatest({sure_from}D, best.similarity + {tolerance}D) - 1e-9 AS goal"
     doubtful = probed.selectExpr("shape", "size", "tokens", goal).where("goal <= 1")
+    # The proof costs far more than these rows weigh, so they are spread over all cores.
+    doubtful = doubtful.repartition(sets.sparkSession.sparkContext.defaultParallelism, "shape")
     found = stack(probed.where("best IS NOT NULL"), _prove(doubtful, known, sure_from))
     best = summarise(found, ["shape"], "max(best) AS best")
     return join_salted(asking.select("set_id", "shape"), best, ["shape"], "set_id").drop("shape")
@@ -88,10 +90,14 @@ def _prove(doubtful: DataFrame, known: DataFrame, sure_from: float) -> DataFrame
 
     From their rarest common token on, two sets share at most the shorter of what is left of them.
     That rules out all but the first few tokens of either, and goals are matched by their tenths.
+    Each bit in which two 64-bit sketches differ is a token not shared, which settles most pairs.
     """
 
     def by_token(sets: DataFrame) -> DataFrame:
-        placed = sets.selectExpr("*", "posexplode(tokens) AS (position, token)")
+        sketch = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
+        placed = sets.selectExpr("*", f"{sketch} AS sketch").selectExpr(
+            "*", "posexplode(tokens) AS (position, token)"
+        )
         return placed.selectExpr("*", "size(tokens) - position AS rest")
 
     wanted = by_token(doubtful).where("rest >= goal * size").selectExpr("*", "int(goal * 10) AS tenth")
@@ -102,12 +108,12 @@ def _prove(doubtful: DataFrame, known: DataFrame, sure_from: float) -> DataFrame
         .selectExpr(
             "token",
             f"explode(sequence({lowest}, int(rest * 10 div size))) AS tenth",
-            "struct(size, match_id, tokens, rest) AS known",
+            "struct(size, match_id, tokens, sketch) AS known",
         )
     )
-    most = "least(rest, known.rest)"
     pairs = join_many_to_many(wanted, offered, ["token", "tenth"], "shape", "known.match_id")
-    promising = pairs.where(f"{most} >= goal * (size + known.size - {most})")
+    most = "(size(tokens) + size(known.tokens) - bit_count(sketch ^ known.sketch)) / 2"
+    promising = pairs.where(f"{most} * (1 + goal) >= goal * (size + known.size)")
     return summarise(_compared(promising), ["shape"], _BEST)
 
 

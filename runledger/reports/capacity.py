@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from runledger.functions.sql import summarise
+from runledger.functions.sql import literal, summarise
 from runledger.functions.times import HOUR_US
 from runledger.operators.launch import (
+    CONF_KEYS,
     DRIVER_MEMORY,
-    EFFECTIVE_CONF,
     EXECUTOR_CORES,
     EXECUTOR_INSTANCES,
     EXECUTOR_MEMORY,
     count_setting,
+    launch_faults,
     memory_gib,
-    with_faults,
+    setting,
 )
 from runledger.operators.ordered import sampled_block, with_preceding
 from runledger.operators.requests import accepted_requests
@@ -60,21 +61,12 @@ def usage_by_app(
 
     Only runs with faultless settings and a known, non-negative run time are priced.
     """
-
-    def setting(key: str) -> str:
-        return f"conf['{key}']"
-
-    executors = f"double(coalesce({count_setting(setting(EXECUTOR_INSTANCES))}, 1))"
-    sizes = (
-        with_faults(launch_params)
-        .where("size(faults) = 0")
-        .selectExpr(
-            "run_id",
-            f"{executors} * {count_setting(setting(EXECUTOR_CORES))} AS cores",
-            f"""{memory_gib(setting(DRIVER_MEMORY))}
-                + {executors} * {memory_gib(setting(EXECUTOR_MEMORY))} AS gib""",
-        )
-    )
+    instances, cores = (count_setting(setting(literal(key))) for key in (EXECUTOR_INSTANCES, EXECUTOR_CORES))
+    own_gib, worker_gib = (memory_gib(setting(literal(key))) for key in (DRIVER_MEMORY, EXECUTOR_MEMORY))
+    executors = f"double(coalesce({instances}, 1))"
+    sizes = launch_params.selectExpr(
+        "run_id", f"{executors} * {cores} AS cores", f"{own_gib} + {executors} * {worker_gib} AS gib"
+    ).join(launch_faults(launch_params), "run_id", "anti")
     times = (
         run_durations(state_events)
         .where("run_us >= 0")
@@ -94,8 +86,9 @@ def usage_by_app(
 
 def conf_changes(export_requests: DataFrame, launch_params: DataFrame) -> DataFrame:
     """The settings ``added``, ``removed`` or ``changed`` since a work order's previous launch."""
+    entries = f"transform({CONF_KEYS}, name -> struct(name, {setting('name')})) AS entries"
     launches = accepted_requests(export_requests, "work_order_code").join(
-        launch_params.selectExpr("run_id", f"map_entries({EFFECTIVE_CONF}) AS entries"), "run_id"
+        launch_params.selectExpr("run_id", entries), "run_id"
     )
     paired = with_preceding(
         launches,

@@ -95,7 +95,7 @@ def template_lift(feeds: RunFeeds, min_runs: int = 5) -> DataFrame:
     closed = materialize(closed, "closed-runs")
     overall = closed.selectExpr("struct(count(*) AS runs, count_if(failed) AS failures)").scalar()
     templates = summarise(
-        join_runs(run_templates(feeds.log_files, feeds.log_lines), closed),
+        join_runs(run_templates(*feeds.logs, closed), closed),
         ["template"],
         "count(*) AS runs",
         "count_if(failed) AS unsuccessful_runs",

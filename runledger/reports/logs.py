@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from runledger.functions import logtext
 from runledger.functions.masking import mask_line
-from runledger.functions.sql import summarise
-from runledger.operators.logs import run_lines, run_templates
-from runledger.operators.ordered import position_block, with_preceding
+from runledger.functions.sql import stack, summarise
+from runledger.operators.logs import file_blocks, run_templates, shipped_blocks, shipped_lines
+from runledger.operators.ordered import position_block
 
 
 def log_records(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
@@ -14,52 +14,81 @@ def log_records(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
 
     A stack trace thus stays with its message. Lines before a run's first header form a record
     without time, level and logger.
+
+    Records are cut inside each file or block of shipped lines. Only the fragments at a block's two
+    edges can belong together with others, and only they are shuffled again to be stitched.
     """
-    lines = (
-        run_lines(log_files, log_lines)
-        .selectExpr("run_id", "line_no", f"{mask_line('line')} AS line")
-        .selectExpr("*", f"{logtext.record_header('line')} AS header")
-        .selectExpr("run_id", "line_no", "header", "substr(line, length(header) + 1) AS text")
-    )
-    header_no = "if(header = '', NULL, line_no)"
-    placed = with_preceding(
-        lines,
-        ["run_id"],
-        ["line_no"],
-        position_block(lines, "line_no"),
-        maxima={"last_header_no": header_no},
-    )
-    records = summarise(
-        placed,
-        ["run_id", f"coalesce({header_no}, last_header_no) AS header_no"],
+    shipped = _fragments(shipped_blocks(log_files, shipped_lines(log_lines)))
+    last_header = "max(if(header = '', NULL, line_no)) OVER (PARTITION BY run_id ORDER BY line_no)"
+    stitched = summarise(
+        shipped.where("at_edge").selectExpr("*", f"{last_header} AS header_no"),
+        ["run_id", "header_no"],
         "min(line_no) AS line_no",
-        "max(nullif(header, '')) AS header",
-        "collect_list(struct(line_no, text)) AS pieces",
+        "max(header) AS header",
+        r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text",
+        "sum(line_count) AS line_count",
     )
-    return records.selectExpr(
+    records = stack(_fragments(file_blocks(log_files)), shipped.where("NOT at_edge"), stitched)
+    return records.selectExpr("*", f"{logtext.header_origin('header')} AS origin").selectExpr(
         "run_id",
         "line_no",
         f"{logtext.header_time('header')} AS record_time",
-        f"{logtext.header_level('header')} AS log_level",
-        f"{logtext.header_logger('header')} AS logger",
-        r"array_join(sort_array(pieces).text, '\n') AS message",
-        "bigint(size(pieces)) AS line_count",
+        "substring_index(origin, ' ', 1) AS log_level",
+        "substring_index(origin, ' ', -1) AS logger",
+        "substr(text, length(header) + 1) AS message",
+        "line_count",
+    )
+
+
+def _fragments(blocks: DataFrame) -> DataFrame:
+    """Each block's masked lines, cut before every header."""
+    opens = f"position = 0 OR {logtext.is_header('line')}"
+    starts = f"array_remove(transform(masked, (line, position) -> if({opens}, position, -1)), -1)"
+    end = "coalesce(get(starts, index + 1), size(masked))"
+    joined = rf"array_join(transform(sequence(start, {end} - 1), at -> masked[at]), '\n')"
+    fragment = f"""struct(lines[start].line_no AS line_no, masked[start] AS first_line,
+                          if({end} > start + 1, {joined}, NULL) AS all_lines,
+                          bigint({end} - start) AS line_count,
+                          index = 0 OR index + 1 = size(starts) AS at_edge)"""
+    return (
+        blocks.selectExpr("*", f"transform(lines.line, line -> {mask_line('line')}) AS masked")
+        .selectExpr("*", f"{starts} AS starts")
+        .selectExpr("run_id", f"inline(transform(starts, (start, index) -> {fragment}))")
+        .selectExpr("*", f"{logtext.record_header('first_line')} AS header")
+        .selectExpr(
+            "run_id",
+            "line_no",
+            "header",
+            "coalesce(all_lines, first_line) AS text",
+            "line_count",
+            "at_edge",
+        )
     )
 
 
 def failure_context(log_files: DataFrame, log_lines: DataFrame, reach: int = 3) -> DataFrame:
     """The masked lines within ``reach`` line numbers of an SQL failure, with their distance.
 
-    Each marker names the line numbers that it wants, which makes this an evenly spread equi-join.
+    Blocks of shipped lines overlap by ``reach``, so each can be searched on its own, like a file.
     """
-    markers = run_lines(log_files, log_lines, where=logtext.has_sql_failure("line"))
-    wanted = summarise(
-        markers.selectExpr("run_id", "line_no AS at", f"explode(sequence(-{reach}, {reach})) step"),
-        ["run_id", "try_add(at, step) AS line_no"],
-        "min(abs(step)) AS distance",
+    blocks = stack(
+        file_blocks(log_files, where=logtext.has_sql_failure("log_text")),
+        shipped_blocks(log_files, shipped_lines(log_lines), margin=reach),
+    )
+    is_marker = logtext.has_sql_failure("entry.line")
+    markers = f"array_remove(transform(lines, (entry, at) -> if({is_marker}, at, -1)), -1)"
+    near = "struct(get(lines, at + step) AS near, lines[at].line_no AS marker_no)"
+    around = f"flatten(transform({markers}, at -> transform(sequence(-{reach}, {reach}), step -> {near})))"
+    own_block = f"(block IS NULL OR block = {position_block(blocks, 'line_no')})"
+    found = (
+        blocks.selectExpr("run_id", "block", f"inline({around})")
+        .selectExpr("run_id", "block", "near.*", "abs(near.line_no - marker_no) AS distance")
+        .where(f"distance <= {reach} AND {own_block}")
+    )
+    nearest = summarise(
+        found, ["run_id", "line_no", f"{mask_line('line')} AS line"], "int(min(distance)) AS distance"
     )
-    around = run_lines(log_files, log_lines).join(wanted, ["run_id", "line_no"])
-    return around.selectExpr("run_id", "line_no", "distance", f"{mask_line('line')} AS line")
+    return nearest.selectExpr("run_id", "line_no", "distance", "line")
 
 
 def template_counts(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:

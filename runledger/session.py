@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.runledger.blockRows"
-DEFAULT_BLOCK_ROWS = 16_384
+DEFAULT_BLOCK_ROWS = 4_096
 
 
 def build_session(

@@ -17,11 +17,9 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def create(self) -> str:
-        """Make sure that the folder exists, and return its full URI."""
-        root = self._fs.makeQualified(self._hadoop_path(self.path))
-        self._fs.mkdirs(root)
-        return root.toUri().toString()
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
 
     def new_name(self, prefix: str) -> str:
         """A name that nothing has used before. Only such names can be discarded."""

@@ -19,7 +19,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from runledger.functions.sql import highest
@@ -173,11 +173,11 @@ class Transaction(Snapshot):
         name = self._new_part(table.name)
         if table.split_by:
             rows = rows.selectExpr("*", f"{table.split_by} AS day").hint("rebalance", "day")
-            file_writer(rows, table.file_format).partitionBy("day").save(self._folder.path_of(name))
+            _part_writer(table, rows).partitionBy("day").save(self._folder.path_of(name))
             children = self._folder.subfolders(name)
             slices = {f"{name}/{child}": child.removeprefix("day=") for child in children}
         else:
-            file_writer(rows, table.file_format).save(self._folder.path_of(name))
+            _part_writer(table, rows).save(self._folder.path_of(name))
             slices = {name: ""}
         return [
             {"name": part, "slice": value, "bytes": self._folder.size(part)}
@@ -266,6 +266,12 @@ def _manifest_name(version: int) -> str:
     return f"_manifests/{version:012d}.json"
 
 
+def _part_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    """Only a manifest may say that a part is complete, so no ``_SUCCESS`` file is written."""
+    writer = file_writer(rows, table.file_format)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def _winners(table: Table, rows: DataFrame) -> DataFrame:
     return highest(rows, table.key, [*table.precedence, "_write"])
 

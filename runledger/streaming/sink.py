@@ -21,6 +21,14 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On mounted file systems Spark's default manager starts shell processes for every rename.
+MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def start_into_store(
     rows: DataFrame,
@@ -54,7 +62,8 @@ def start_into_store(
     writer = writer.option("checkpointLocation", folder.path_of(CHECKPOINT)).outputMode(mode)
     if until_drained:
         writer = writer.trigger(availableNow=True)
-    unset = {key: value for key, value in STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    defaults = STATE_DEFAULTS | (MOUNTED_DEFAULTS if folder.uri.startswith("file:") else {})
+    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with scoped_conf(spark, unset):
         return writer.start()
 

@@ -25,6 +25,7 @@ from runledger.streaming import logs, requests, states
 STREAMS = {
     "audit": (audit_streams.start_audit, RunFeeds._fields, ()),
     "job-log": (audit_streams.start_job_log, ["job_log_writes"], ()),
+    "database-job-log": (audit_streams.start_database_job_log, ["job_log_writes"], ()),
     "final-states": (states.start_final_states, ["state_events"], ()),
     "hourly-counts": (states.start_hourly_counts, ["state_events"], ()),
     "silences": (states.start_silence_alerts, ["state_events"], ()),
@@ -71,6 +72,10 @@ class Commands:
         """Mask the logs of an audit table. Source and target may be the same."""
         job_log.remask_job_log(self._audit_table(source), target)
 
+    def redact(self, source, target):
+        """Hide the passwords in an audit table's running records, in place if so wished."""
+        job_log.redact_job_log(self._audit_table(source), target)
+
     def intake(self, input_dir, target):
         """Validate raw requests into a typed table."""
         intake.take_in_requests(read_table(self._spark, input_dir, "export_requests"), target)

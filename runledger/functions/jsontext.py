@@ -20,7 +20,8 @@ from runledger.functions.sql import literal, literals
 
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_SCALAR = literal(rf'(?s)"(?<!\\")({_STRING_BODY})"|(?=[-\d])(?<!\d)({_NUMBER})(?=\s*+[,}}\]])')
+_NUMBER_TOKEN = rf"(?=[-\d])(?<=[:,\[\s])({_NUMBER})(?=\s*+[,}}\]])"
+_SCALAR = literal(rf'(?s)"(?<!\\")({_STRING_BODY})"|{_NUMBER_TOKEN}')
 _TAGGED_SCALAR = literal(rf'(?s)("):({_STRING_BODY}")|"({_NUMBER}):"')
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'damage')"""

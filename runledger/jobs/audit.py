@@ -4,30 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.jobs.job_log import AUDIT
 from runledger.jobs.quarantine import FILE_DEFECT, QUARANTINE, REQUEST_DEFECT, quarantined
-from runledger.operators.logs import decode_files
-from runledger.operators.records import current_records
-from runledger.operators.requests import parse_requests
+from runledger.operators.records import RUNNING_TEXT, latest_runs, log_pieces, write_up
+from runledger.operators.status import fold_evidence, resolve_status, run_evidence
 from runledger.session import in_parallel
 from runledger.sources.feeds import RunFeeds, read_feeds
+from runledger.sources.scratch import materialize
 from runledger.sources.store import Store
 
 
 def run_audit(spark: SparkSession, input_dir: str, target: str) -> DataFrame:
+    """:func:`publish_audit` for the feeds in ``input_dir``, which are only read."""
+    return publish_audit(read_feeds(spark, input_dir), target)
+
+
+def publish_audit(feeds: RunFeeds, target: str) -> DataFrame:
     """Publish each work order's latest status and masked log, and return that table.
 
     ``target`` gets the tables ``audit`` and ``quarantine``, which replace earlier ones together.
-    The input is only read.
+    Statuses are settled first, without moving any log text. Then the logs are put together.
     """
-    feeds = read_feeds(spark, input_dir)
+    spark = feeds.export_requests.sparkSession
+    evidence = run_evidence(feeds, [RUNNING_TEXT, REQUEST_DEFECT], [FILE_DEFECT])
+    facts = materialize(fold_evidence(evidence, ["running_text", "defect"]), "run-facts")
+    latest = latest_runs(resolve_status(facts, ["running_text"]))
     with Store(spark, target).transaction() as transaction:
         audit, _ = in_parallel(
             spark,
-            lambda: transaction.replace(AUDIT, current_records(feeds)),
-            lambda: transaction.replace(QUARANTINE, unusable_input(feeds)),
+            lambda: transaction.replace(AUDIT, write_up(latest, log_pieces(feeds))),
+            lambda: transaction.replace(QUARANTINE, quarantined(facts)),
         )
     return audit
-
-
-def unusable_input(feeds: RunFeeds) -> DataFrame:
-    requests = quarantined(parse_requests(feeds.export_requests), REQUEST_DEFECT).distinct()
-    return requests.unionByName(quarantined(decode_files(feeds.log_files), FILE_DEFECT))

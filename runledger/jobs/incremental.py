@@ -104,7 +104,7 @@ def _update_runs(transaction: Transaction, entries: DataFrame) -> DataFrame:
         entries.where(shipped).selectExpr("run_id", "lines_failed", "log_version").distinct(),
     )
     if transaction.has(RUNS):
-        known = transaction.lookup(RUNS, entries.selectExpr("run_id").distinct())
+        known = transaction.lookup(RUNS, entries.selectExpr("run_id"))
         evidence = evidence.unionByName(known)
     return transaction.append(RUNS, status.fold_evidence(evidence, _EXTRA_FACTS))
 

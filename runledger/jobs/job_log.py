@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from runledger.operators.upsert import AUDIT_COLUMNS, WRITE_ORDER, apply_writes
-from runledger.reports.audit_table import remask
+from runledger.reports.audit_table import hide_passwords, remask
 from runledger.session import in_parallel
 from runledger.sources.store import Store, Table
 
@@ -27,21 +27,30 @@ def upsert_job_log(writes: DataFrame, target: str, initial: DataFrame | None = N
 
 
 def remask_job_log(job_log: DataFrame, target: str) -> DataFrame:
-    """Publish ``job_log`` with every log masked, and return it with ``changed_lines`` per row.
+    """Publish ``job_log`` with every log masked, and return it with ``changed_lines`` per row."""
+    return _publish_scrubbed(remask(job_log), "changed_lines", target)
 
-    ``job_log`` may be the target's own audit table. The table ``scrubbed`` records which work
-    orders had unmasked lines. The replaced files still hold those lines until they are reclaimed.
+
+def redact_job_log(job_log: DataFrame, target: str) -> DataFrame:
+    """Publish ``job_log`` without quoted passwords, and return it with ``redactions`` per row."""
+    return _publish_scrubbed(hide_passwords(job_log), "redactions", target)
+
+
+def _publish_scrubbed(rows: DataFrame, count: str, target: str) -> DataFrame:
+    """Replace the target's audit table, which ``rows`` may come from.
+
+    The table ``scrubbed`` records the work orders that were changed. The replaced files still hold
+    the secrets until they are reclaimed.
     """
-    spark = job_log.sparkSession
-    masked = remask(job_log.selectExpr(*AUDIT_COLUMNS))
-    changes = masked.selectExpr("work_order_code", "changed_lines").where("changed_lines > 0")
+    spark = rows.sparkSession
+    changes = rows.selectExpr("work_order_code", count).where(f"{count} > 0")
     with Store(spark, target).transaction() as transaction:
         table = transaction.tables().get(AUDIT.name, AUDIT)
         audit, scrubbed = in_parallel(
             spark,
-            lambda: transaction.replace(table, masked.drop("changed_lines")),
+            lambda: transaction.replace(table, rows.selectExpr(*AUDIT_COLUMNS)),
             lambda: transaction.replace(SCRUBBED, changes),
         )
     return audit.join(scrubbed, "work_order_code", "left").selectExpr(
-        *AUDIT_COLUMNS, "coalesce(changed_lines, 0) AS changed_lines"
+        *AUDIT_COLUMNS, f"coalesce({count}, 0) AS {count}"
     )

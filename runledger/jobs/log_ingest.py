@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.functions.logtext import file_lines, has_sql_failure
 from runledger.functions.masking import mask_line, needs_mask
-from runledger.functions.sql import summarise
 from runledger.jobs.quarantine import FILE_DEFECT, QUARANTINE, quarantined
 from runledger.operators.logs import decode_files
 from runledger.session import in_parallel
@@ -20,18 +19,13 @@ def ingest_log_folder(spark: SparkSession, folder: str, target: str) -> DataFram
     """Ingest the files of runs that ``target`` has not seen, and return the report on all files.
 
     The tables ``lines``, ``files`` and ``quarantine`` change together, so a second or resumed run
-    adds nothing twice. A run with several files fails the job, as its lines would have no order.
-    The source files are only read.
+    adds nothing twice. The source files are only read.
     """
-    listed, contents = read_log_folder(spark, folder)
-    too_many = "raise_error(concat('Run ', run_id, ' has more than one log file'))"
-    runs = summarise(listed, ["run_id"], "count(*) AS files").selectExpr(
-        f"if(files = 1, run_id, {too_many}) AS run_id"
-    )
+    log_files = read_log_folder(spark, folder)
     with Store(spark, target).transaction() as transaction:
         if transaction.has(FILES):
-            runs = runs.join(transaction.read(FILES), "run_id", "anti")
-        store_files(transaction, masked_files(runs.join(contents, "run_id", "left")))
+            log_files = log_files.join(transaction.read(FILES), "run_id", "anti")
+        store_files(transaction, masked_files(log_files))
     return transaction.read(FILES)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from runledger.functions.sql import highest, literal, literals
+from runledger.operators.requests import job_payloads
 
 DRIVER_MEMORY = "spark.driver.memory"
 EXECUTOR_MEMORY = "spark.executor.memory"
@@ -78,3 +79,19 @@ def launch_faults(launch_params: DataFrame) -> DataFrame:
     # An extra setting may be named like a column. The column's finding then stands for both.
     found = findings.where("fault IS NOT NULL")
     return highest(found, ["run_id", "setting", "fault"], ["is_column"]).drop("is_column")
+
+
+def launch_arguments(export_requests: DataFrame, launch_params: DataFrame) -> DataFrame:
+    """``(run_id, position, argument)``: what a scheduler passes to ``spark-submit`` for each run.
+
+    Only accepted requests with faultless settings can be launched. The effective settings come in
+    order of their keys, and the payload, which holds any password of the request, comes last.
+    """
+    conf = f"name -> array('--conf', concat(name, '=', {setting('name')}))"
+    arguments = f"""concat(array('--master', master, '--deploy-mode', deploy_mode),
+                           array('--name', app_name, '--class', main_class),
+                           flatten(transform(sort_array({CONF_KEYS}), {conf})),
+                           array(jar_path, payload))"""
+    sound = launch_params.join(launch_faults(launch_params), "run_id", "anti")
+    launches = job_payloads(export_requests).join(sound, "run_id")
+    return launches.selectExpr("run_id", f"posexplode({arguments}) AS (position, argument)")

@@ -15,8 +15,7 @@ from runledger.functions.sql import summarise
 from runledger.session import block_rows
 from runledger.sources.scratch import materialize
 
-# Sampled blocks are only sorted, never gathered into a row, so they can be larger.
-SAMPLED_BLOCK_SCALE = 8
+MIN_SAMPLED_BLOCKS = 8
 MAX_SAMPLED_BLOCKS = 8_192
 SAMPLES_PER_BLOCK = 20
 
@@ -34,8 +33,8 @@ def sampled_block(rows: DataFrame, order: Sequence[str]) -> str | None:
     None if the whole table is too small to cut.
     """
     total = rows.count()
-    blocks = min(total // (SAMPLED_BLOCK_SCALE * block_rows(rows.sparkSession)), MAX_SAMPLED_BLOCKS)
-    if blocks < 2:
+    blocks = min(total // block_rows(rows.sparkSession), MAX_SAMPLED_BLOCKS)
+    if blocks < MIN_SAMPLED_BLOCKS:
         return None
     point = f"array({', '.join(f'bigint({term})' for term in order)})"
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / total)

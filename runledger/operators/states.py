@@ -10,18 +10,24 @@ from runledger.functions.times import micros_between
 ENDING = "struct(seq, state, application_id, event_time)"
 
 
-def final_events(state_events: DataFrame) -> DataFrame:
-    """The events that carry a final state, with its status code. Works on streams."""
-    return state_events.where(is_final("state")).selectExpr(
+def coded_events(state_events: DataFrame) -> DataFrame:
+    """Each event with its ``state_code`` (null for an unknown name) and ``is_final``."""
+    return state_events.selectExpr(
         "run_id",
         "seq",
         "state",
         f"{state_code('state')} AS state_code",
+        f"{is_final('state')} IS TRUE AS is_final",
         "application_id",
         "event_time",
     )
 
 
+def final_events(state_events: DataFrame) -> DataFrame:
+    """The events that carry a final state, with its status code. Works on streams."""
+    return coded_events(state_events.where(is_final("state"))).drop("is_final")
+
+
 def final_states(state_events: DataFrame) -> DataFrame:
     """Each ended run's final event with the lowest ``seq``, whatever the clocks say."""
     first = "min(struct(seq, state, state_code, application_id, event_time)) AS ending"

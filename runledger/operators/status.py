@@ -32,12 +32,14 @@ def launcher_evidence(feeds: RunFeeds) -> DataFrame:
     )
 
 
-def run_evidence(feeds: RunFeeds, *from_request: str) -> DataFrame:
-    """The evidence in all five feeds, plus any further expressions over the parsed request."""
+def run_evidence(
+    feeds: RunFeeds, of_request: Sequence[str] = (), of_file: Sequence[str] = ()
+) -> DataFrame:
+    """The evidence in all five feeds, plus any further expressions over a request or a file."""
     return stack(
-        parse_requests(feeds.export_requests).selectExpr("run_id", *REQUEST_EVIDENCE, *from_request),
+        parse_requests(feeds.export_requests).selectExpr("run_id", *REQUEST_EVIDENCE, *of_request),
         launcher_evidence(feeds),
-        decode_files(feeds.log_files).selectExpr("run_id", *FILE_EVIDENCE),
+        decode_files(feeds.log_files).selectExpr("run_id", *FILE_EVIDENCE, *of_file),
         feeds.log_lines.where(has_sql_failure("line")).selectExpr("run_id", "true AS lines_failed"),
     )
 

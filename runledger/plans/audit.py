@@ -46,6 +46,11 @@ def job_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.job_payloads(read_table(spark, data_dir, "export_requests"))
 
 
+def coded_state_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every callback once, with the status code of its state and whether that is final."""
+    return states.coded_events(read_table(spark, data_dir, "state_events")).distinct()
+
+
 def final_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The callback that ended each run."""
     return states.final_states(read_table(spark, data_dir, "state_events"))

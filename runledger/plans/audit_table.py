@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.jobs.job_log import remask_job_log, upsert_job_log
+from runledger.jobs.job_log import redact_job_log, remask_job_log, upsert_job_log
 from runledger.jobs.summaries import store_status_history
 from runledger.operators.upsert import compact_writes
 from runledger.reports import audit_table, write_queue
@@ -56,6 +56,11 @@ def job_log_remask(spark: SparkSession, data_dir: str) -> DataFrame:
     return remask_job_log(read_table(spark, data_dir, "job_log"), scratch_path(spark, "remasked"))
 
 
+def job_log_password_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit table without the database passwords that its running records quote."""
+    return redact_job_log(read_table(spark, data_dir, "job_log"), scratch_path(spark, "redacted"))
+
+
 def audit_log_search(
     spark: SparkSession, data_dir: str, phrases: Sequence[str] = WATCHED_PHRASES
 ) -> DataFrame:

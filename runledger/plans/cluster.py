@@ -19,6 +19,12 @@ def launch_param_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch.launch_faults(read_table(spark, data_dir, "launch_params"))
 
 
+def launch_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``spark-submit`` arguments of every run that is fit to be launched."""
+    tables = read_tables(spark, data_dir, "export_requests", "launch_params")
+    return launch.launch_arguments(*tables)
+
+
 def conf_changes_between_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings that changed from one run of a work order to the next."""
     return capacity.conf_changes(*read_tables(spark, data_dir, "export_requests", "launch_params"))

@@ -6,7 +6,7 @@ from runledger.jobs.summaries import store_daily_sketches
 from runledger.operators import states
 from runledger.operators.status import run_status
 from runledger.reports import estimates, integrity, lifecycle, runs
-from runledger.sources.feeds import read_feeds, read_table
+from runledger.sources.feeds import read_feeds, read_table, read_tables
 from runledger.sources.scratch import scratch_path
 
 
@@ -16,6 +16,11 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.feed_integrity(feeds)
 
 
+def daily_rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and log files that the audit has to quarantine, by day and reason."""
+    return integrity.rejected_input(*read_tables(spark, data_dir, "export_requests", "log_files"))
+
+
 def daily_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and success rates by day and application, with subtotals."""
     return runs.status_rollup(run_status(read_feeds(spark, data_dir)))

@@ -15,7 +15,7 @@ from runledger.conventions import (
     SUCCESS_BANNER,
 )
 from runledger.functions.logtext import content_lines
-from runledger.functions.masking import join_masked, needs_mask
+from runledger.functions.masking import count_passwords, join_masked, needs_mask, redact_passwords
 from runledger.functions.sql import literal, summarise
 from runledger.functions.states import IS_SUCCESSFUL
 
@@ -57,6 +57,19 @@ def remask(job_log: DataFrame) -> DataFrame:
     )
 
 
+def hide_passwords(job_log: DataFrame) -> DataFrame:
+    """The table without the passwords that its running records quote, plus ``redactions`` per row.
+
+    The line mask does not touch them. Closing records hold no request and stay as they are.
+    """
+    request = f"if(phase = {RUNNING_PHASE}, log_content, NULL)"
+    scrubbed = f"coalesce({redact_passwords(request)}, log_content) AS log_content"
+    return job_log.selectExpr(
+        *(scrubbed if name == "log_content" else name for name in job_log.columns),
+        f"{count_passwords(request)} AS redactions",
+    )
+
+
 def search_logs(job_log: DataFrame, phrases: Sequence[str]) -> DataFrame:
     """For each phrase and log that has it: the number of matching lines and the first of them.
 

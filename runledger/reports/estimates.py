@@ -60,26 +60,28 @@ def active_work_orders(sketches: DataFrame, periods: Sequence[int] = (1, 7, 30))
 def noisy_sources(log_lines: DataFrame, share: float = 0.01) -> DataFrame:
     """The runs and templates that make up at least ``share`` of the feed, repeats included.
 
-    One pass feeds two frequent-items sketches, whose counts are off by less than a twentieth of
+    One pass feeds frequent-items sketches, whose summed counts are off by less than a tenth of
     ``share``. Reporting from three quarters of ``share`` therefore misses no item that reaches it
     and lists none under half of it.
     """
-    tracked, reported = int(100 / share), int(2 / share)
+    listed, tracked = int(20 / share), int(100 / share)
     items = {"run": "string(run_id)", "template": line_template("line")}
-    partial = summarise(
+    lanes = summarise(
         shipped_lines(log_lines).selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS lane"),
         ["lane"],
-        "count(*) AS rows",
-        *(f"approx_top_k_accumulate({item}, {tracked}) AS {kind}" for kind, item in items.items()),
+        "count(*) AS lane_rows",
+        *(f"approx_top_k({item}, {listed}, {tracked}) AS {kind}" for kind, item in items.items()),
     )
-    merged = partial.selectExpr(
-        "sum(rows) AS rows", *(f"approx_top_k_combine({kind}, {tracked}) {kind}" for kind in items)
+    # An entry without an item carries the lane's row count along.
+    size_entry = "struct(string(NULL) AS item, lane_rows AS count)"
+    kinds = ", ".join(f"'{kind}', array_append({kind}, {size_entry})" for kind in items)
+    entries = lanes.selectExpr(f"stack({len(items)}, {kinds}) AS (kind, entries)")
+    counts = summarise(
+        entries.selectExpr("kind", "inline(entries)"), ["kind", "item"], "sum(count) estimated_rows"
     )
-    kinds = ", ".join(f"'{kind}', approx_top_k_estimate({kind}, {reported})" for kind in items)
+    all_rows = "max(if(item IS NULL, estimated_rows, 0)) OVER (PARTITION BY kind) AS all_rows"
     return (
-        merged.where("rows > 0")
-        .selectExpr("rows", f"stack({len(items)}, {kinds}) AS (kind, frequent)")
-        .selectExpr("rows", "kind", "inline(frequent) AS (item, estimated_rows)")
-        .where(f"estimated_rows >= {0.75 * share}D * rows")
-        .drop("rows")
+        counts.selectExpr("*", all_rows)
+        .where(f"item IS NOT NULL AND estimated_rows >= {0.75 * share}D * all_rows")
+        .drop("all_rows")
     )

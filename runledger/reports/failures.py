@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.functions.logtext import CAUSED_BY, exception_class, is_exception
 from runledger.functions.masking import mask_line
@@ -12,7 +13,7 @@ from runledger.functions.times import utc_day
 from runledger.operators.graphs import connected_components
 from runledger.operators.joins import join_salted
 from runledger.operators.logs import join_runs, run_lines, run_templates
-from runledger.operators.requests import SOURCE_DATABASE, accepted_copies
+from runledger.operators.requests import SOURCE_DATABASE
 from runledger.operators.sessions import session_slot, with_session
 from runledger.operators.status import latest_run_ids, run_status
 from runledger.sources.feeds import RunFeeds
@@ -41,22 +42,30 @@ def root_causes(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
 def top_causes_daily(runs: DataFrame, causes: DataFrame, top: int = 3) -> DataFrame:
     """Each day's most common causes of unsuccessful runs. ``causes`` is :func:`root_causes`."""
     cause = "if(launch_failed, 'launch_error', coalesce(root_class, 'no_exception'))"
-    daily = summarise(
-        runs.where(IS_UNSUCCESSFUL).join(causes, "run_id", "left"),
-        [f"{utc_day('submitted_at')} AS run_day", f"{cause} AS cause"],
-        "count(*) AS runs",
-        "count(DISTINCT work_order_code) AS work_orders",
-        "min(run_id) AS example_run_id",
+    failures = runs.where(IS_UNSUCCESSFUL).join(causes, "run_id", "left").selectExpr(
+        "run_id", "work_order_code", f"{utc_day('submitted_at')} AS run_day", f"{cause} AS cause"
+    )
+    daily = failures.groupingSets([["run_day", "cause"], ["run_day"]], "run_day", "cause").agg(
+        F.expr("count(*) AS runs"),
+        F.expr("count(DISTINCT work_order_code) AS work_orders"),
+        F.expr("min(run_id) AS example_run_id"),
+    )
+    # The day's total has no cause and takes rank 0. Tasks drop all lower ranks before the shuffle.
+    place = "row_number() OVER (PARTITION BY run_day ORDER BY runs DESC, cause NULLS FIRST) AS place"
+    return (
+        daily.selectExpr("*", place)
+        .where(f"place <= {top + 1}")
+        .selectExpr(
+            "run_day",
+            "place - 1 AS cause_rank",
+            "cause",
+            "runs",
+            "work_orders",
+            "runs / max(runs) OVER (PARTITION BY run_day) AS day_share",
+            "example_run_id",
+        )
+        .where("cause_rank > 0")
     )
-    return daily.selectExpr(
-        "run_day",
-        "row_number() OVER (PARTITION BY run_day ORDER BY runs DESC, cause) AS cause_rank",
-        "cause",
-        "runs",
-        "work_orders",
-        "runs / sum(runs) OVER (PARTITION BY run_day) AS day_share",
-        "example_run_id",
-    ).where(f"cause_rank <= {top}")
 
 
 def missed_sql_failures(feeds: RunFeeds) -> DataFrame:
@@ -69,11 +78,11 @@ def missed_sql_failures(feeds: RunFeeds) -> DataFrame:
     found = summarise(
         lines, ["run_id"], "count(*) AS sql_lines", "min(struct(line_no, line)) AS first"
     )
+    runs = materialize(run_status(feeds).select("run_id", "work_order_code", "job_status"), "runs")
     return (
-        run_status(feeds)
-        .where(IS_SUCCESSFUL)
+        runs.where(IS_SUCCESSFUL)
         .join(found, "run_id")
-        .join(latest_run_ids(accepted_copies(feeds.export_requests)), "run_id", "left")
+        .join(latest_run_ids(runs), "run_id", "left")
         .selectExpr(
             "run_id",
             "work_order_code",

@@ -5,7 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from runledger.functions.sql import stack, summarise
+from runledger.functions.times import utc_day
+from runledger.operators.logs import decode_files
 from runledger.operators.ordered import position_block, with_preceding
+from runledger.operators.requests import parse_requests
 
 # Rows of a feed that agree in these columns are copies of each other.
 FEED_KEYS = {
@@ -57,6 +60,24 @@ def feed_integrity(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return report.selectExpr("inline(feeds)")
 
 
+def rejected_input(export_requests: DataFrame, log_files: DataFrame) -> DataFrame:
+    """How many runs' input is quarantined per feed, UTC day and reason, out of that day's runs."""
+    requests = parse_requests(export_requests).selectExpr(
+        "'export_requests' AS feed", "run_id", "submitted_at AS moment", "reject_reason AS reason"
+    )
+    files = decode_files(log_files).selectExpr(
+        "'log_files' AS feed", "run_id", "modified_at AS moment", "if(log_text IS NULL, charset, NULL) reason"
+    )
+    daily = summarise(
+        stack(requests, files),
+        ["feed", f"{utc_day('moment')} AS input_day", "reason"],
+        "count(DISTINCT run_id) AS runs",
+        "min(run_id) AS example_run_id",
+    )
+    share = "runs / sum(runs) OVER (PARTITION BY feed, input_day) AS day_share"
+    return daily.selectExpr("*", share).where("reason IS NOT NULL")
+
+
 def delivery_gaps(log_lines: DataFrame) -> DataFrame:
     """The ranges of line numbers that never arrived, below each run's highest one."""
     lines = log_lines.where("line_no >= 0").selectExpr("run_id", "line_no", "logged_at").distinct()

@@ -15,9 +15,10 @@ from runledger.functions.sql import stack, summarise
 from runledger.functions.states import IS_CLOSED, IS_OPEN, IS_SUCCESSFUL, IS_UNSUCCESSFUL
 from runledger.functions.times import micros, micros_between, utc_day
 from runledger.operators.ordered import sampled_block, with_preceding
-from runledger.operators.requests import SOURCE_DATABASE, accepted_copies
+from runledger.operators.requests import SOURCE_DATABASE
 from runledger.operators.status import latest_run_ids, run_status
 from runledger.sources.feeds import RunFeeds
+from runledger.sources.scratch import materialize
 
 
 def status_rollup(runs: DataFrame) -> DataFrame:
@@ -129,13 +130,14 @@ def stuck_runs(feeds: RunFeeds, patience: timedelta = timedelta(hours=6)) -> Dat
     reason = """CASE WHEN file_undecodable THEN 'undecodable_log'
                      WHEN last_event IS NULL THEN 'no_events'
                      ELSE 'no_final_state' END"""
+    needed = ("run_id", "work_order_code", "submitted_at", "job_status", "file_undecodable")
+    runs = materialize(run_status(feeds).selectExpr(*needed), "runs")
     return (
-        run_status(feeds)
-        .withColumn("clock", feeds.export_requests.selectExpr("max(submitted_at)").scalar())
+        runs.withColumn("clock", feeds.export_requests.selectExpr("max(submitted_at)").scalar())
         .where(f"{IS_OPEN} AND {micros_between('submitted_at', 'clock')} > {micros(patience)}")
         .join(last_signs, "run_id", "left")
         .join(last_events, "run_id", "left")
-        .join(latest_run_ids(accepted_copies(feeds.export_requests)), "run_id", "left")
+        .join(latest_run_ids(runs), "run_id", "left")
         .selectExpr(
             "run_id",
             "work_order_code",

@@ -1,35 +1,31 @@
 """Raw stderr files, kept one per run as ``<folder>/run_id=<n>/<any name>``."""
 
-from typing import NamedTuple
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.functions.sql import stack
 from runledger.session import scoped_conf
 
 _SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 _RUN_ID = "try_cast(regexp_extract(path, '/run_id=(-?[0-9]+)/[^/]+$', 1) AS BIGINT) AS run_id"
 
 
-class LogFolder(NamedTuple):
-    """Spark does not scan files of zero bytes, so they only show in ``listed``."""
-
-    listed: DataFrame
-    contents: DataFrame
-
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(run_id, content)`` for every file in a run's folder; the content of an empty one is null.
 
-def read_log_folder(spark: SparkSession, folder: str) -> LogFolder:
-    """The ``run_id`` of every file, and ``(run_id, content)`` of those that are not empty.
-
-    Executors list and read the folders. Files outside a run's folder are ignored.
+    Executors list the folders and read the files, and no content is shuffled. A run with several
+    files is refused, since its lines would have no order.
     """
     # Spark would otherwise list with one task per run folder.
     tasks = str(2 * spark.sparkContext.defaultParallelism)
     with scoped_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
         reader = spark.read.format("binaryFile").schema(_SCHEMA)
         files = reader.option("recursiveFileLookup", True).load(folder)
+    contents = files.selectExpr(_RUN_ID, "content").where("run_id IS NOT NULL")
+
+    # Spark does not scan files of zero bytes. They only show in the listing that it already holds.
     paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    return LogFolder(
-        listed=paths.selectExpr(_RUN_ID).where("run_id IS NOT NULL"),
-        contents=files.selectExpr(_RUN_ID, "content").where("run_id IS NOT NULL"),
-    )
+    listed = paths.selectExpr(_RUN_ID).where("run_id IS NOT NULL")
+    if crowded := listed.groupBy("run_id").count().where("count > 1").first():
+        raise ValueError(f"Run {crowded.run_id} has more than one log file")
+    return stack(contents, listed.join(contents, "run_id", "anti"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from runledger.functions.sql import highest
+from runledger.operators.joins import join_salted
 from runledger.sources.files import Folder
 from runledger.sources.formats import file_reader, file_writer
 
@@ -100,7 +101,7 @@ class Snapshot:
         table = self.tables()[table.name]
         rows = self._scan(table, parts)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "semi").selectExpr(*rows.columns)
+            rows = _matching(table, rows, keys).selectExpr(*rows.columns)
         if not table.key:
             return rows
         return (_winners(table, rows) if len(parts) > 1 else rows).drop("_write")
@@ -272,6 +273,12 @@ def _part_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
 
 
+def _matching(table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    if rest_of_key := [name for name in table.key if name not in keys.columns]:
+        return join_salted(rows, keys.distinct(), keys.columns, ", ".join(rest_of_key), "semi")
+    return rows.join(keys.distinct(), keys.columns, "semi")
+
+
 def _winners(table: Table, rows: DataFrame) -> DataFrame:
     return highest(rows, table.key, [*table.precedence, "_write"])
 

@@ -1,0 +1,30 @@
+"""Preparing a feed for Spark's stateful operators."""
+
+from datetime import timedelta
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def interval(duration: timedelta) -> str:
+    return f"{duration // timedelta(seconds=1)} seconds"
+
+
+def admitted(rows: DataFrame, event_time: str, max_lateness: timedelta | None) -> DataFrame:
+    """Thin out copies of rows, and set a watermark if ``max_lateness`` is given.
+
+    Streaming joins and deduplication do not combine rows before their shuffle, so a flood of one
+    repeated row would land in one task. Dropping the copies within each Arrow batch prevents that.
+
+    A watermark trades completeness for bounded state: Spark forgets, and drops, what is older.
+    """
+
+    def without_copies(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(without_copies, rows.schema.toNullable())
+    if max_lateness is None:
+        return thinned
+    return thinned.withWatermark(event_time, interval(max_lateness))

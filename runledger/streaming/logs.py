@@ -11,6 +11,7 @@ from runledger.operators.logs import masked_shipped_lines
 from runledger.operators.requests import accepted_requests
 from runledger.sources.scratch import cached, materialize
 from runledger.sources.store import Table, Transaction
+from runledger.streaming.arrivals import admitted
 from runledger.streaming.sink import start_into_store
 
 MASKED_LINES = Table("masked_lines")
@@ -55,13 +56,14 @@ def start_sql_alerts(
     ``export_requests`` is a fixed table that gives the work order, and is parsed once. Only marker
     lines reach the streaming state.
     """
-    markers = (
-        log_lines.where(has_sql_failure("line"))
-        .selectExpr("run_id", "line_no", "logged_at", f"{mask_line('line')} AS line")
-        .dropDuplicates(["run_id", "line_no"])
+    markers = log_lines.where(has_sql_failure("line")).selectExpr(
+        "run_id", "line_no", "logged_at", f"{mask_line('line')} AS line"
     )
     alerts = summarise(
-        markers, ["run_id"], "count(*) AS marker_lines", "min(struct(line_no, logged_at, line)) first"
+        admitted(markers, "logged_at", max_lateness=None).dropDuplicates(["run_id", "line_no"]),
+        ["run_id"],
+        "count(*) AS marker_lines",
+        "min(struct(line_no, logged_at, line)) AS first",
     )
     work_orders = materialize(accepted_requests(export_requests, "work_order_code"), "work-orders")
 

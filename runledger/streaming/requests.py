@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runledger.functions.sql import stack, summarise
 from runledger.functions.times import micros_between
+from runledger.operators.joins import join_salted
 from runledger.operators.requests import accepted_copies
 from runledger.operators.sessions import session_slot, with_session
 from runledger.sources.store import Store, Table, Transaction
-from runledger.streaming.sink import start_into_store, within_lateness
+from runledger.streaming.arrivals import admitted, interval
+from runledger.streaming.sink import start_into_store
 
 VERDICTS = Table("start_verdicts", key=("run_id",), precedence=("met_deadline", "-wait_us"))
 SUBMISSIONS = Table("submissions", key=("work_order_code", "slot", "requester"))
@@ -35,18 +37,15 @@ def start_deadline_watch(
     requests = _requests_once(export_requests, max_lateness, "work_order_code")
     first_slot = session_slot("submitted_at", deadline)
     waits = requests.selectExpr("*", f"explode(array({first_slot}, {first_slot} + 1)) AS slot")
-    starts = (
-        within_lateness(state_events, "event_time", max_lateness)
-        .where("state = 'RUNNING'")
-        .selectExpr(
-            "run_id AS started_run",
-            f"{session_slot('event_time', deadline)} AS started_slot",
-            "event_time",
-        )
+    running = state_events.where("state = 'RUNNING'").selectExpr(
+        "run_id AS started_run",
+        f"{session_slot('event_time', deadline)} AS started_slot",
+        "event_time",
     )
+    starts = admitted(running, "event_time", max_lateness)
     in_time = F.expr(
         f"""run_id = started_run AND slot = started_slot AND event_time >= submitted_at
-            AND event_time <= submitted_at + INTERVAL {deadline // timedelta(seconds=1)} SECONDS"""
+            AND event_time <= submitted_at + INTERVAL {interval(deadline)}"""
     )
     met = waits.join(starts, in_time).selectExpr(
         "run_id",
@@ -80,7 +79,7 @@ def start_burst_watch(
     """
     counts = summarise(
         _requests_once(export_requests, max_lateness, "work_order_code", "requester"),
-        ["work_order_code", f"window(submitted_at, '{gap // timedelta(seconds=1)} seconds')", "requester"],
+        ["work_order_code", f"window(submitted_at, '{interval(gap)}')", "requester"],
         *_totals("submitted_at", "submitted_at", "1", "run_id"),
     ).selectExpr("* EXCEPT (window)", "window.start AS slot")
     merged = _totals("first_at", "last_at", "runs", "last_run_id")
@@ -88,10 +87,11 @@ def start_burst_watch(
     def update(transaction: Transaction, changed: DataFrame) -> None:
         touched = transaction.append(SUBMISSIONS, changed).select("work_order_code")
         submissions = transaction.lookup(SUBMISSIONS, touched)
-        slots = summarise(submissions, ["work_order_code", "slot"], *merged)
+        slot_key = ["work_order_code", "slot"]
+        slots = summarise(submissions, slot_key, *merged)
         sessions = with_session(slots, ["work_order_code"], gap, inclusive=False, named_by="slot")
         found = summarise(
-            submissions.join(sessions.select("work_order_code", "slot", "session"), ["work_order_code", "slot"]),
+            join_salted(submissions, sessions.select(*slot_key, "session"), slot_key, "requester"),
             ["work_order_code", "session"],
             *merged,
             "count(DISTINCT requester) AS requesters",
@@ -110,9 +110,9 @@ def bursts(store: Store) -> DataFrame:
 
 
 def _requests_once(raw: DataFrame, max_lateness: timedelta | None, *fields: str) -> DataFrame:
-    accepted = accepted_copies(within_lateness(raw, "submitted_at", max_lateness))
     keys = ["run_id", "submitted_at"]
-    return accepted.selectExpr(*keys, *fields).dropDuplicates(keys)
+    requests = accepted_copies(raw).selectExpr(*keys, *fields)
+    return admitted(requests, "submitted_at", max_lateness).dropDuplicates(keys)
 
 
 def _totals(first_at: str, last_at: str, runs: str, last_run_id: str) -> list[str]:

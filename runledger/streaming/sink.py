@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -58,18 +57,24 @@ def start_into_store(
             apply(transaction, batch)
             transaction.marks["stream"] = {"query": query_id, "batch": batch_id}
 
-    writer = rows.writeStream.foreachBatch(apply_once)
-    writer = writer.option("checkpointLocation", folder.path_of(CHECKPOINT)).outputMode(mode)
+    return start_batches(rows, target, apply_once, until_drained, mode)
+
+
+def start_batches(
+    rows: DataFrame,
+    target: str,
+    apply: Callable[[DataFrame, int], None],
+    until_drained: bool,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Call ``apply`` at least once on each batch, keeping the checkpoint in ``target``."""
+    spark = rows.sparkSession
+    folder = Folder(spark, target)
+    writer = rows.writeStream.foreachBatch(apply).outputMode(mode)
+    writer = writer.option("checkpointLocation", folder.path_of(CHECKPOINT))
     if until_drained:
         writer = writer.trigger(availableNow=True)
     defaults = STATE_DEFAULTS | (MOUNTED_DEFAULTS if folder.uri.startswith("file:") else {})
     unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with scoped_conf(spark, unset):
         return writer.start()
-
-
-def within_lateness(rows: DataFrame, event_time: str, max_lateness: timedelta | None) -> DataFrame:
-    """Trade completeness for bounded state: let Spark forget what is older than ``max_lateness``."""
-    if max_lateness is None:
-        return rows
-    return rows.withWatermark(event_time, f"{max_lateness // timedelta(seconds=1)} seconds")

@@ -11,7 +11,8 @@ from runledger.functions.times import micros, micros_between
 from runledger.operators.sessions import session_slot
 from runledger.operators.states import final_events
 from runledger.sources.store import Store, Table, Transaction
-from runledger.streaming.sink import start_into_store, within_lateness
+from runledger.streaming.arrivals import admitted
+from runledger.streaming.sink import start_into_store
 
 ENDED_RUNS = Table("ended_runs", key=("run_id",), precedence=("~seq",))
 HOURLY_COUNTS = Table("hourly_counts", key=("hour_start", "state"))
@@ -39,19 +40,15 @@ def start_hourly_counts(
     max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Count callbacks by UTC hour and state, apart for those received over ``late_after`` late."""
-    events = (
-        within_lateness(state_events, "event_time", max_lateness)
-        .selectExpr(
-            "run_id",
-            "seq",
-            "event_time",
-            f"{state_or_other('state')} AS state",
-            f"{micros_between('event_time', 'received_at')} > {micros(late_after)} AS is_late",
-        )
-        .dropDuplicates(["run_id", "seq", "event_time"])
+    events = state_events.selectExpr(
+        "run_id",
+        "seq",
+        "event_time",
+        f"{state_or_other('state')} AS state",
+        f"{micros_between('event_time', 'received_at')} > {micros(late_after)} AS is_late",
     )
     counts = summarise(
-        events,
+        admitted(events, "event_time", max_lateness).dropDuplicates(["run_id", "seq", "event_time"]),
         ["window(event_time, '1 hour')", "state"],
         "count_if(NOT is_late) AS on_time_events",
         "count_if(is_late) AS late_events",

@@ -6,11 +6,10 @@ import pytest
 
 from runledger.conventions import INDENTED_MASK, SUCCESS_BANNER, WAITING_NOTICE
 from runledger.jobs import incremental
-from runledger.jobs.audit import run_audit
+from runledger.jobs.audit import publish_audit, run_audit
 from runledger.jobs.incremental import apply_load, seed_audit
 from runledger.jobs.job_log import AUDIT, remask_job_log, upsert_job_log
 from runledger.jobs.quarantine import QUARANTINE
-from runledger.operators.records import current_records
 from runledger.plans.audit import incremental_job_audit
 from runledger.sources.feeds import read_table
 from runledger.sources.store import Store
@@ -31,9 +30,9 @@ def ended(run_id, state, seq=9):
     return (run_id, seq, state, f"app-{run_id}", at(5), at(5))
 
 
-def test_status_and_content_of_each_kind_of_run(spark):
+def test_status_and_content_of_each_kind_of_run(spark, target):
     logs = {1: ["a", None, "a"], 3: [f"{MARKER} [eyJ"], 4: ["a"], 6: [MARKER], 7: [MARKER]}
-    found = current_records(
+    found = publish_audit(
         feeds(
             spark,
             export_requests=[(run_id, at(0), body(run_id)) for run_id in range(1, 10)],
@@ -46,7 +45,8 @@ def test_status_and_content_of_each_kind_of_run(spark):
                 for run_id, lines in logs.items()
                 for line_no, line in enumerate(lines)
             ],
-        )
+        ),
+        target,
     )
     assert tuples(found) == [
         ("1", f"{SUCCESS_BANNER}\n\na\n\na", 4, "app-1", 1, 1),

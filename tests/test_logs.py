@@ -1,7 +1,6 @@
 """Decoding, splitting and masking. Tokens and corrupted bytes are made up for the tests."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from runledger.conventions import INDENTED_MASK, MASK
 from runledger.functions.logtext import has_sql_failure, is_exception, line_template
@@ -27,8 +26,8 @@ def test_files_are_decoded_whole_and_split_at_line_ends_only(spark):
         b"\n": ("UTF-8", [""]),
         b"": ("UTF-8", []),
         None: ("UTF-8", []),
-        "a b\x85\x0c�".encode(): ("UTF-8", ["a b\x85\x0c�"]),
-        b"\xef\xbb\xbfeyJ\n": ("UTF-8", ["﻿eyJ"]),
+        "a\u2028b\x85\x0c\ufffd".encode(): ("UTF-8", ["a\u2028b\x85\x0c\ufffd"]),
+        b"\xef\xbb\xbfeyJ\n": ("UTF-8", ["\ufeffeyJ"]),
         b"\xd2\xb5": ("UTF-8", ["ҵ"]),
         b"\xd2\xb5\n\xd7\xf7": ("GBK", ["业", "作"]),
         b"\xd7\xf7\xd7": ("undecodable", []),
@@ -133,7 +132,7 @@ def test_folder_ingest_reports_every_file_and_adds_nothing_twice(spark, tmp_path
 def test_folder_ingest_refuses_a_run_with_two_files(spark, tmp_path, target):
     write_log(tmp_path / "raw", 1, b"a", "one.log")
     write_log(tmp_path / "raw", 1, b"b", "two.log")
-    with pytest.raises(PySparkException, match="more than one log file"):
+    with pytest.raises(ValueError, match="more than one log file"):
         ingest_log_folder(spark, str(tmp_path / "raw"), target)
     assert not Store(spark, target).snapshot().has(LINES)
 

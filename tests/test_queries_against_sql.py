@@ -19,6 +19,7 @@ NAMED_LIKE_THEIR_SQL = [
     audit.export_job_audit,
     audit.incremental_job_audit,
     audit.request_intake,
+    audit.coded_state_events,
     audit.final_states,
     audit.run_status,
     audit.run_outcomes,
@@ -32,6 +33,7 @@ NAMED_LIKE_THEIR_SQL = [
     audit_table.write_order_conflicts,
     audit_table.job_log_validation,
     audit_table.job_log_remask,
+    audit_table.job_log_password_scrub,
     audit_table.audit_log_search,
     cluster.effective_conf,
     cluster.launch_param_validation,

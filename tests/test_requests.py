@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 
 from runledger.conventions import DEFAULT_APP_NAME, MASK
 from runledger.jobs.intake import REJECTED_REQUESTS, REQUESTS, take_in_requests
+from runledger.operators.launch import launch_arguments
 from runledger.operators.requests import job_payloads, parse_payloads, parse_requests, redact_requests
 from runledger.plans import audit
+from runledger.reports.integrity import rejected_input
 from runledger.sources.feeds import read_table
 from runledger.sources.store import Store
 from tests.support import at, records, table, tuples
@@ -44,8 +46,8 @@ def parsed(spark, bodies, *columns):
 def test_work_order_falls_back_to_the_name_and_the_name_to_the_default(spark):
     cases = {
         '{"appName":"a","jobBizId":" WO-1 "}': " WO-1 ",
-        '{"appName":"a","jobBizId":" \\t\\u001c　"}': "a",
-        '{"appName":"a","jobBizId":" "}': " ",
+        '{"appName":"a","jobBizId":" \\t\\u001c\u3000"}': "a",
+        '{"appName":"a","jobBizId":"\u00a0"}': "\u00a0",
         '{"appName":"a","jobBizId":"\u0085"}': "\u0085",
         '{"appName":" ","jobBizId":null}': " ",
         '{"appName":"","JobBizID":"x","inner":{"jobBizId":"y"}}': DEFAULT_APP_NAME,
@@ -70,9 +72,10 @@ def test_each_rejection_has_its_reason(spark):
         '{},{"_end":"guess"}]': "not_one_json_object",
         '{1:"x"}': "not_one_json_object",
         '{"source":[1:,6]}': "not_one_json_object",
+        '{"source":"\\1}': "not_one_json_object",
         '{"x":01}': "not_one_json_object",
         '{"x":"raw\ttab"}': "not_one_json_object",
-        "﻿{}": "not_one_json_object",
+        "\ufeff{}": "not_one_json_object",
         '{"appName":{}}': "nested_app_name",
         '{"jobBizId":[1]}': "nested_work_order",
         '{"async":"false"}': "async_not_boolean",
@@ -178,3 +181,29 @@ def test_intake_keeps_the_text_of_accepted_and_rejected_requests(spark, target):
         ("A", '{"jobBizId":"A"}')
     ]
     assert tuples(store.read(REJECTED_REQUESTS)) == [(1, at(0), "not_one_json_object", "{cut")]
+
+
+def test_rejections_are_counted_against_the_runs_of_their_day(spark):
+    raw = requests(spark, ["{}", "{cut", "[]", None])
+    files = table(spark, "log_files", [(7, at(-1), b"\xff"), (8, at(0), b"fine")])
+    today, yesterday = at(0).date(), at(-1).date()
+    assert tuples(rejected_input(raw.union(raw), files)) == [
+        ("export_requests", today, "empty_body", 1, 3, 0.25),
+        ("export_requests", today, "not_one_json_object", 2, 1, 0.5),
+        ("log_files", yesterday, "undecodable", 1, 7, 1.0),
+    ]
+
+
+def test_only_sound_runs_get_launch_arguments(spark):
+    raw = requests(spark, ['{"appName":"a"}', "{cut", "{}", "{}"])
+    launch = ("job.jar", "Main", "yarn", "client", "1g", "2g", "4")
+    extra = {"spark.executor.memory": "8g", "spark.app.tag": "x y"}
+    params = [(0, *launch, extra), (1, *launch, None), (2, *launch, {"queue": "etl"})]
+    found = tuples(launch_arguments(raw, table(spark, "launch_params", params)))
+    assert [argument for _, _, argument in found] == [
+        *("--master", "yarn", "--deploy-mode", "client", "--name", "a", "--class", "Main"),
+        *("--conf", "spark.app.tag=x y", "--conf", "spark.driver.memory=1g"),
+        *("--conf", "spark.executor.cores=4", "--conf", "spark.executor.memory=8g"),
+        "job.jar",
+        base64.b64encode(b'{"appName":"a","async":false}').decode(),
+    ]

@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import runledger
 from runledger.conventions import AUDIT_DATABASE_TABLE
 from runledger.jobs import archive, audit, audited_exports, exports, incremental, intake, job_log
 from runledger.jobs.database_upsert import upsert_into_database
@@ -44,7 +45,7 @@ class Commands:
 
     @property
     def _spark(self) -> SparkSession:
-        return build_session()
+        return SparkSession.getActiveSession() or build_session()
 
     def audit(self, input_dir, target):
         """Rebuild the audit table from the raw feeds."""
@@ -153,7 +154,7 @@ def _report(export: exports.Export) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="runledger", description="Export tables and audit exports.")
+    parser = argparse.ArgumentParser(prog="runledger", description=runledger.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, method in inspect.getmembers(Commands, inspect.isfunction):
         if name.startswith("_"):

@@ -23,6 +23,7 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NUMBER_TOKEN = rf"(?=[-\d])(?<=[:,\[\s])({_NUMBER})(?=\s*+[,}}\]])"
 _SCALAR = literal(rf'(?s)"(?<!\\")({_STRING_BODY})"|{_NUMBER_TOKEN}')
 _TAGGED_SCALAR = literal(rf'(?s)("):({_STRING_BODY}")|"({_NUMBER}):"')
+_SURROGATE_ESCAPE = literal(r"(?<!\\)((?:\\\\)*+)\\u(?=[dD][89a-fA-F])")
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'damage')"""
 _END = secrets.token_hex(8)
@@ -104,7 +105,9 @@ def with_members(text: str, replacements: dict[str, str]) -> str:
     """
     pairs = ", ".join(f"{literal(name)}, {value}" for name, value in replacements.items())
     opening = f"regexp_replace(to_json(named_struct({pairs})), '.$', '')"
-    entries = f"map_entries(from_json({_tagged(text)}, 'MAP<STRING, STRING>'))"
+    # UTF-8 cannot hold half of a surrogate pair, so such escapes are kept from being decoded.
+    shielded = f"regexp_replace({text}, {_SURROGATE_ESCAPE}, '$1<{_END}>')"
+    entries = f"map_entries(from_json({_tagged(shielded)}, 'MAP<STRING, STRING>'))"
     kept = f"filter({entries}, member -> substr(member.key, 2) NOT IN ({literals(replacements)}))"
     value = f"""CASE WHEN member.value IS NULL THEN 'null'
                      WHEN member.value IN ('true', 'false') OR {is_nested("member.value")}
@@ -112,4 +115,4 @@ def with_members(text: str, replacements: dict[str, str]) -> str:
                      ELSE {_quoted("member.value")} END"""
     written = f"transform({kept}, member -> concat(',', {_quoted('member.key')}, ':', {value}))"
     untagged = f"regexp_replace(array_join({written}, ''), {_TAGGED_SCALAR}, '$1$2$3')"
-    return f"concat({opening}, {untagged}, '}}')"
+    return rf"concat({opening}, replace({untagged}, '<{_END}>', '\\u'), '}}')"

@@ -75,7 +75,8 @@ def header_time(header: str) -> str:
 
 def header_origin(header: str) -> str:
     """``LEVEL Logger`` of a record header."""
-    return _of_header(header, f"substring_index(substr({header}, {HEADER_TIME_LENGTH + 2}), ':', 1)")
+    after_time = f"substr({header}, {HEADER_TIME_LENGTH + 2})"
+    return _of_header(header, f"substring_index({after_time}, ':', 1)")
 
 
 def _of_header(header: str, part: str) -> str:

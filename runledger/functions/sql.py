@@ -1,9 +1,9 @@
 """Small conveniences for writing DataFrame code with SQL expressions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,12 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def one_row(spark: SparkSession, types: Mapping[str, str], **values: object) -> DataFrame:
+    """A table of one row that needs no Python worker. Columns without a value are null."""
+    columns = ", ".join(f"CAST(:{name} AS {kind}) AS {name}" for name, kind in types.items())
+    return spark.sql(f"SELECT {columns}", args=dict.fromkeys(types) | values)
+
+
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """``GROUP BY keys``, with keys and aggregates given as SQL expressions."""
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))

@@ -28,9 +28,5 @@ def utc_day(timestamp: str) -> str:
     return f"date_from_unix_date(int({time_slot(timestamp, DAY_SECONDS)}))"
 
 
-def utc_hour(timestamp: str) -> str:
-    return f"timestamp_seconds({time_slot(timestamp, HOUR_SECONDS)} * {HOUR_SECONDS})"
-
-
 def micros_between(start: str, end: str) -> str:
     return f"(unix_micros({end}) - unix_micros({start}))"

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.conventions import RUNNING
 from runledger.jobs.job_log import AUDIT
-from runledger.jobs.quarantine import FILE_DEFECT, QUARANTINE, REQUEST_DEFECT, quarantined
+from runledger.jobs.quarantine import DEFECTS, FILE_DEFECT, QUARANTINE, REQUEST_DEFECT, quarantined
 from runledger.operators.records import RUNNING_TEXT, latest_runs, log_pieces, write_up
-from runledger.operators.status import fold_evidence, resolve_status, run_evidence
+from runledger.operators.status import JOB_STATUS, fold_evidence, resolve_status, run_evidence
 from runledger.session import in_parallel
 from runledger.sources.feeds import RunFeeds, read_feeds
 from runledger.sources.scratch import materialize
@@ -25,7 +26,11 @@ def publish_audit(feeds: RunFeeds, target: str) -> DataFrame:
     """
     spark = feeds.export_requests.sparkSession
     evidence = run_evidence(feeds, [RUNNING_TEXT, REQUEST_DEFECT], [FILE_DEFECT])
-    facts = materialize(fold_evidence(evidence, ["running_text", "defect"]), "run-facts")
+    facts = fold_evidence(evidence, ["running_text", *DEFECTS]).selectExpr(
+        "* EXCEPT (running_text)",
+        f"if({JOB_STATUS} = {RUNNING}, running_text, NULL) AS running_text",
+    )
+    facts = materialize(facts, "run-facts")
     latest = latest_runs(resolve_status(facts, ["running_text"]))
     with Store(spark, target).transaction() as transaction:
         audit, _ = in_parallel(

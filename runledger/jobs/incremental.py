@@ -80,7 +80,9 @@ def journal_entries(feeds: RunFeeds) -> DataFrame:
             "run_id", *status.FILE_EVIDENCE, *records.FILE_PIECE, FILE_DEFECT
         ),
         shipped_lines(feeds.log_lines).selectExpr(
-            "run_id", f"nullif({has_sql_failure('line')}, false) AS lines_failed", *records.LINE_PIECE
+            "run_id",
+            f"if({has_sql_failure('line')}, true, NULL) AS lines_failed",
+            *records.LINE_PIECE,
         ),
     )
 

@@ -48,13 +48,12 @@ def masked_files(log_files: DataFrame) -> DataFrame:
 
 def store_files(transaction: Transaction, files: DataFrame) -> None:
     """Add :func:`masked_files` to the three tables, reading and decoding each file only once."""
-    lines = files.selectExpr("run_id", "charset", "posexplode(lines) AS (position, line)").selectExpr(
-        "run_id", "bigint(position) AS line_no", "charset", "line"
-    )
+    numbered = files.selectExpr("run_id", "charset", "posexplode(lines) AS (position, line)")
+    lines = numbered.selectExpr("run_id", "bigint(position) AS line_no", "charset", "line")
     with cached(files):
         in_parallel(
             transaction.spark,
             lambda: transaction.append(LINES, lines),
-            lambda: transaction.append(FILES, files.drop("lines", "defect")),
+            lambda: transaction.append(FILES, files.drop("lines", "file_defect")),
             lambda: transaction.append(QUARANTINE, quarantined(files)),
         )

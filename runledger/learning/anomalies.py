@@ -39,24 +39,36 @@ def score_anomalies(feeds: RunFeeds, target: str) -> DataFrame:
     templates = materialize(templates, "templates")
     good = templates.where(IS_SUCCESSFUL)
     good_runs = good.select("run_id").distinct().count()
-    profile = summarise(
+    with Store(runs.sparkSession, target).transaction() as transaction:
+        profile = transaction.replace(PROFILE, _profile(good, good_runs))
+        transaction.marks["good_runs"] = good_runs
+
+    scores = materialize(_scores(templates, profile, good_runs), "anomaly-scores")
+    order = ["bigint(round(-1000 * anomaly_score))", "run_id"]
+    ranked = with_preceding(scores, [], order, sampled_block(scores, order), totals={"ahead": "1"})
+    return ranked.selectExpr("ahead + 1 AS anomaly_rank", *scores.columns)
+
+
+def _profile(good: DataFrame, good_runs: int) -> DataFrame:
+    share = f"((count(*) + 0.5D) / {good_runs + 1})"
+    return summarise(
         good,
         ["template"],
         "count(*) AS runs",
         "avg(ln(line_count)) AS usual",
         f"greatest(stddev_pop(ln(line_count)), {MIN_SPREAD}) AS spread",
-        f"if(2 * count(*) > {good_runs}, -ln(1 - (count(*) + 0.5) / {good_runs + 1}D), 0) AS if_absent",
+        f"if({share} > 0.5, -ln(1 - {share}), 0) AS if_absent",
     )
-    with Store(runs.sparkSession, target).transaction() as transaction:
-        profile = transaction.replace(PROFILE, profile)
-        transaction.marks["good_runs"] = good_runs
 
+
+def _scores(templates: DataFrame, profile: DataFrame, good_runs: int) -> DataFrame:
     # A successful run is judged against the others, not against itself.
     own = f"int({IS_SUCCESSFUL})"
+    excess = "greatest((ln(line_count) - coalesce(usual, 0)) / coalesce(spread, 1), 0)"
     surprises = join_salted(templates, profile, ["template"], "run_id", "left").selectExpr(
         "*",
         f"-ln((coalesce(runs, 0) - {own} + 0.5D) / ({good_runs} - {own} + 1)) AS novelty",
-        "power(greatest((ln(line_count) - coalesce(usual, 0)) / coalesce(spread, 1), 0), 2) / 2 repetition",
+        f"power({excess}, 2) / 2 AS repetition",
     )
     totals = summarise(
         surprises,
@@ -66,7 +78,7 @@ def score_anomalies(feeds: RunFeeds, target: str) -> DataFrame:
         "coalesce(sum(if_absent), 0) AS present",
         "max(struct(round(novelty + repetition, 3), line_no, template)) AS worst",
     )
-    scores = (
+    return (
         totals.withColumn("expected", profile.selectExpr("coalesce(sum(if_absent), 0)").scalar())
         .selectExpr("*", "round(abs(expected - present), 3) AS omission")
         .selectExpr(
@@ -80,7 +92,3 @@ def score_anomalies(feeds: RunFeeds, target: str) -> DataFrame:
             "worst.template",
         )
     )
-    scores = materialize(scores, "anomaly-scores")
-    order = ["bigint(round(-1000 * anomaly_score))", "run_id"]
-    ranked = with_preceding(scores, [], order, sampled_block(scores, order), totals={"ahead": "1"})
-    return ranked.selectExpr("ahead + 1 AS anomaly_rank", *scores.columns)

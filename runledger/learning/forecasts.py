@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from runledger.functions.sql import summarise
 from runledger.functions.states import IS_CLOSED, IS_UNSUCCESSFUL
 from runledger.functions.times import HOUR_SECONDS, SECOND_US, instant, time_slot, utc_day
-from runledger.learning.models import PREDICTIONS, QUALITY, hashed_features, load_model, save_model
+from runledger.learning.models import (
+    PREDICTIONS,
+    QUALITY,
+    hashed_features,
+    load_model,
+    save_model,
+    training_set,
+)
 from runledger.operators.launch import CONF_KEYS, setting
 from runledger.operators.requests import REQUEST_FIELDS, SOURCE_DATABASE, accepted_requests
 from runledger.operators.states import run_durations
@@ -34,10 +41,10 @@ _TRAITS = {
     "source_db": SOURCE_DATABASE,
     "sink_db": "substring_index(sink, '.', 1)",
     "requester": "requester",
-    "async": "is_async",
-    "own_work_order": "work_order_code <> app_name",
-    "time_of_day": f"pmod({time_slot('submitted_at', 3 * HOUR_SECONDS)}, 8)",
-    "weekday": f"weekday({utc_day('submitted_at')})",
+    "async": "string(is_async)",
+    "own_work_order": "string(work_order_code <> app_name)",
+    "time_of_day": f"string(pmod({time_slot('submitted_at', 3 * HOUR_SECONDS)}, 8))",
+    "weekday": f"string(weekday({utc_day('submitted_at')}))",
     "jar": "jar_path",
     "main_class": "main_class",
     "master": "master",
@@ -49,8 +56,8 @@ _FITTING = {"standardization": False, "maxIter": 25, "tol": 1e-4}
 
 
 def describe_submissions(requests: DataFrame, launch_params: DataFrame, *keep: str) -> DataFrame:
-    """``run_id``, ``submitted_at``, ``keep`` and ``tokens``, which name all that is known of a run."""
-    traits = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in _TRAITS.items())
+    """``run_id``, ``submitted_at``, ``keep`` and the ``tokens`` that describe the run."""
+    traits = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items())
     settings = f"transform({CONF_KEYS}, name -> concat_ws('=', name, {setting('name')}))"
     return requests.join(launch_params, "run_id", "left").selectExpr(
         "run_id", "submitted_at", *keep, f"concat(array({traits}), {settings}) AS tokens"
@@ -60,7 +67,7 @@ def describe_submissions(requests: DataFrame, launch_params: DataFrame, *keep: s
 def forecast_failures(
     runs: DataFrame, launch_params: DataFrame, cut: datetime, target: str
 ) -> DataFrame:
-    """Fit a logistic regression, and return ``failure_risk`` for the runs submitted from ``cut``."""
+    """Fit a logistic regression, and return ``failure_risk`` for runs from ``cut`` on."""
     examples = describe_submissions(runs, launch_params, "job_status", "closed_at")
     examples = materialize(examples, "risk-examples")
     past = examples.where(f"{IS_CLOSED} AND greatest(submitted_at, closed_at) < {instant(cut)}")
@@ -69,10 +76,11 @@ def forecast_failures(
         model = None
         if count := training.count():
             learner = LogisticRegression(regParam=10 / count, **_FITTING)
-            model = learner.fit(hashed_features(training, FEATURES))
+            model = learner.fit(training_set(training, count, FEATURES))
         save_model(transaction, model)
         scored = score_failure_risk(transaction, examples.where(f"submitted_at >= {instant(cut)}"))
-        scored = transaction.replace(PREDICTIONS, scored.select("run_id", "failure_risk", "job_status"))
+        scored = scored.select("run_id", "failure_risk", "job_status")
+        scored = transaction.replace(PREDICTIONS, scored)
         transaction.replace(QUALITY, _risk_quality(scored.where(IS_CLOSED)))
     return scored
 
@@ -128,11 +136,12 @@ def forecast_run_times(
         model = None
         if varies:
             learner = LinearRegression(regParam=5 / count, solver="l-bfgs", **_FITTING)
-            model = learner.fit(hashed_features(training, FEATURES))
+            model = learner.fit(training_set(training, count, FEATURES))
         save_model(transaction, model)
         transaction.marks["median_us"] = median or UNINFORMED_RUN_US
         scored = score_run_time(transaction, examples.where(f"submitted_at >= {instant(cut)}"))
-        scored = transaction.replace(PREDICTIONS, scored.select("run_id", "predicted_us", "actual_us"))
+        scored = scored.select("run_id", "predicted_us", "actual_us")
+        scored = transaction.replace(PREDICTIONS, scored)
         quality = scored.selectExpr(
             "count(actual_us) AS held_out_runs",
             "avg(abs(ln(predicted_us / actual_us))) AS mean_log_error",

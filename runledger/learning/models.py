@@ -4,9 +4,11 @@ from pyspark.ml import Model
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
+from runledger.functions.sql import summarise
 from runledger.sources.store import Snapshot, Table, Transaction
 
 MODEL = "model"
+ROWS_PER_TRAINING_TASK = 20_000
 PREDICTIONS = Table("predictions")
 QUALITY = Table("quality")
 
@@ -31,3 +33,14 @@ def hashed_features(rows: DataFrame, width: int) -> DataFrame:
     """
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
     return hasher.transform(rows)
+
+
+def training_set(rows: DataFrame, count: int, width: int) -> DataFrame:
+    """:func:`hashed_features` of about ``count`` rows, each distinct one once with a ``weight``.
+
+    Learners sum and sample partition by partition. The rows are therefore laid out by their values
+    alone, so that a model does not depend on the order of the input or the size of the cluster.
+    """
+    distinct = summarise(rows, rows.columns, "double(count(*)) AS weight")
+    spread = distinct.repartition(1 + count // ROWS_PER_TRAINING_TASK, *rows.columns)
+    return hashed_features(spread.sortWithinPartitions(*rows.columns), width)

@@ -39,7 +39,8 @@ def learn_templates(
 
     ``origin`` is the level and logger of a record header, if the lines have one, and ``template``
     is the rest, with ``<*>`` for each of its ``slots``. ``variants`` counts the shapes that it
-    unites, and ``example`` is one of them. Each pass can find slots that were hidden by other variables in the pass before.
+    unites, and ``example`` is one of them. Each pass can find slots that other variables hid in
+    the pass before.
     """
     lines = (
         run_lines(log_files, log_lines)
@@ -66,7 +67,9 @@ def learn_templates(
 def _generalise(shapes: DataFrame, min_fillings: int, max_slot_tokens: int) -> DataFrame:
     """Replace the stretches that are slots, and merge the shapes that become equal."""
     shapes = shapes.selectExpr(
-        "*", "xxhash64(origin, template) AS shape", f"regexp_extract_all(template, {_TOKEN}, 0) tokens"
+        "*",
+        "xxhash64(origin, template) AS shape",
+        f"regexp_extract_all(template, {_TOKEN}, 0) AS tokens",
     )
     stretches = _stretches(shapes, max_slot_tokens)
     # If either end of a stretch hardly varies, the slot is a shorter stretch inside it.
@@ -85,10 +88,8 @@ def _generalise(shapes: DataFrame, min_fillings: int, max_slot_tokens: int) -> D
         WHEN array_contains(covered, position - 1) THEN ''
         ELSE concat(regexp_extract(token, '^\\s*', 0), '{PLACEHOLDER}') END)"""
     return summarise(
-        shapes.join(slots, "shape", "left").selectExpr(
-            "* EXCEPT (template)", f"if(covered IS NULL, template, array_join({written}, '')) template"
-        ),
-        ["origin", "template"],
+        shapes.join(slots, "shape", "left"),
+        ["origin", f"if(covered IS NULL, template, array_join({written}, '')) AS template"],
         "sum(line_count) AS line_count",
         "sum(variants) AS variants",
         "min(example) AS example",
@@ -123,7 +124,7 @@ def _stretches(shapes: DataFrame, max_tokens: int) -> DataFrame:
             f"sum(is_word) {whole} AS words",
         )
     )
-    ends = ", ".join(f"lead(struct(token, after), {extra}) {forward}" for extra in range(max_tokens))
+    ends = ", ".join(f"lead(struct(token, after), {n}) {forward}" for n in range(max_tokens))
     return (
         tokens.selectExpr("*", f"array({ends}) AS ends")
         .selectExpr("*", "posexplode(ends) AS (extra, last)")

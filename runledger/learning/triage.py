@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from runledger.functions.logtext import exception_class, is_exception
 from runledger.functions.sql import literal, literals, stack, summarise
 from runledger.functions.states import IS_UNSUCCESSFUL
-from runledger.learning.models import PREDICTIONS, QUALITY, hashed_features, load_model, save_model
+from runledger.learning.models import (
+    PREDICTIONS,
+    QUALITY,
+    hashed_features,
+    load_model,
+    save_model,
+    training_set,
+)
 from runledger.operators.joins import join_salted
 from runledger.operators.logs import join_runs, run_templates
 from runledger.operators.similarity import nearest_known_sets
 from runledger.operators.status import run_status
-from runledger.session import block_rows
 from runledger.sources.feeds import RunFeeds
 from runledger.sources.scratch import cached, materialize
 from runledger.sources.store import Snapshot, Store, Table
@@ -89,7 +95,8 @@ def name_causes(trained: Snapshot, logs: DataFrame) -> DataFrame:
     if model is None:
         return logs.selectExpr("*", "string(NULL) AS predicted_cause")
     cause = f"get(array({literals(trained.marks['causes'])}), int(prediction)) AS predicted_cause"
-    return model.transform(hashed_features(logs, model.numFeatures)).selectExpr(*logs.columns, cause)
+    scored = model.transform(hashed_features(logs, model.numFeatures))
+    return scored.selectExpr(*logs.columns, cause)
 
 
 def find_precedents(
@@ -138,14 +145,7 @@ def _assign_families(logs: DataFrame, clusters: int) -> DataFrame:
     count = logs.count()
     if count < 2:
         return logs.selectExpr("run_id", "0 AS family")
-    # k-means draws its seeds partition by partition, so it is given a layout that depends on the
-    # data alone. Equal logs are fitted once, with a weight.
-    distinct = (
-        summarise(logs, ["tokens"], "count(*) AS weight")
-        .repartition(1 + count // block_rows(logs.sparkSession), "tokens")
-        .sortWithinPartitions("tokens")
-    )
-    training = hashed_features(distinct, FEATURES)
+    training = training_set(logs.select("tokens"), count, FEATURES)
     learner = KMeans(k=clusters, seed=0, maxIter=10, weightCol="weight", distanceMeasure="cosine")
     with cached(training):
         model = learner.fit(training)
@@ -162,8 +162,9 @@ def _typical_lines(templates: DataFrame, lines: int = 5) -> DataFrame:
         "min(example) AS line",
     )
     typicality = "runs / cluster_runs * runs / sum(runs) OVER (PARTITION BY template) AS typicality"
-    place = "row_number() OVER (PARTITION BY cluster_id ORDER BY typicality DESC, template) AS place"
-    return counts.selectExpr("*", typicality).selectExpr("*", place).where(f"place <= {lines}")
+    place = "row_number() OVER (PARTITION BY cluster_id ORDER BY typicality DESC, template)"
+    ranked = counts.selectExpr("*", typicality).selectExpr("*", f"{place} AS place")
+    return ranked.where(f"place <= {lines}")
 
 
 def _troubled(feeds: RunFeeds, failure_labels: DataFrame) -> DataFrame:

@@ -23,12 +23,13 @@ _WHOLE_COUNT = literal(rf"{_COUNT}\z")
 _MEMORY_SIZE = literal(rf"{_COUNT}([kmgtKMGT])[bB]?\z")
 
 # The keys that a run's launch has a value for.
-CONF_KEYS = f"array_union(array({literals(BASE_SETTINGS)}), coalesce(map_keys(other_conf), array()))"
+_GIVEN_KEYS = "coalesce(map_keys(other_conf), array())"
+CONF_KEYS = f"array_union(array({literals(BASE_SETTINGS)}), {_GIVEN_KEYS})"
 
 
 def setting(key: str) -> str:
     """The effective value for a key expression: ``other_conf`` wins, even with a null."""
-    base = " ".join(f"WHEN {key} = '{name}' THEN {column}" for name, column in BASE_SETTINGS.items())
+    base = " ".join(f"WHEN {key} = '{name}' THEN {value}" for name, value in BASE_SETTINGS.items())
     return f"CASE WHEN map_contains_key(other_conf, {key}) THEN other_conf[{key}] {base} END"
 
 
@@ -61,9 +62,8 @@ def launch_faults(launch_params: DataFrame) -> DataFrame:
     size that Spark would refuse). An extra setting outside ``spark.`` is a ``bad_key``.
     """
     pairs = ", ".join(f"'{name}', {name}" for name in LAUNCH_COLUMNS)
-    columns = launch_params.selectExpr(
-        "run_id", f"stack({len(LAUNCH_COLUMNS)}, {pairs}) AS (setting, setting_value)", "true is_column"
-    )
+    unpivoted = f"stack({len(LAUNCH_COLUMNS)}, {pairs}) AS (setting, setting_value)"
+    columns = launch_params.selectExpr("run_id", unpivoted, "true AS is_column")
     conf = effective_conf(launch_params).selectExpr("run_id", "conf_key", "conf_value", "false")
     of_value = f"""CASE
         WHEN coalesce(setting_value, '') = '' THEN 'missing'
@@ -73,8 +73,9 @@ def launch_faults(launch_params: DataFrame) -> DataFrame:
           OR setting IN ({literals([DRIVER_MEMORY, EXECUTOR_MEMORY])})
              AND setting_value NOT RLIKE {_MEMORY_SIZE} THEN 'bad_value' END"""
     of_key = "if(is_column OR startswith(setting, 'spark.'), NULL, 'bad_key')"
+    fault = f"explode(array({of_value}, {of_key})) AS fault"
     findings = columns.union(conf).selectExpr(
-        "run_id", "setting", f"explode(array({of_value}, {of_key})) fault", "setting_value", "is_column"
+        "run_id", "setting", fault, "setting_value", "is_column"
     )
     # An extra setting may be named like a column. The column's finding then stands for both.
     found = findings.where("fault IS NOT NULL")

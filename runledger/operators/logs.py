@@ -3,12 +3,13 @@
 import threading
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.functions.logtext import file_lines, line_template
 from runledger.functions.masking import mask_line, mask_rule, needs_mask
 from runledger.functions.sql import summarise
 from runledger.functions.times import utc_day
-from runledger.operators.joins import join_by_block
+from runledger.operators.joins import fits_broadcast, join_by_block
 from runledger.operators.ordered import position_block
 from runledger.session import scoped_conf
 
@@ -66,7 +67,7 @@ def run_lines(
     A run's file, if it has one, is its whole log; otherwise its shipped lines are. ``where`` picks
     lines before anything is shuffled, and ``runs`` picks runs by their ``run_id``.
     """
-    blocks = shipped_blocks(log_files, shipped_lines(log_lines).where(where), runs=runs)
+    blocks = shipped_blocks(log_files, log_lines, where, runs)
     if runs is not None:
         log_files = log_files.join(runs, "run_id", "semi")
     numbered = f"posexplode({file_lines('log_text')}) AS (line_no, line)"
@@ -75,36 +76,51 @@ def run_lines(
 
 
 def file_blocks(log_files: DataFrame, where: str = "true") -> DataFrame:
-    """``(run_id, lines)``: each file whose ``log_text`` meets ``where``, as an array of its lines."""
+    """``(run_id, lines)``: each file whose ``log_text`` meets ``where``, as one block."""
     numbered = "(line, position) -> struct(bigint(position) AS line_no, line AS line)"
     texts = decode_files(log_files).where(f"log_text <> '' AND {where}")
     return texts.selectExpr("run_id", f"transform({file_lines('log_text')}, {numbered}) AS lines")
 
 
 def shipped_blocks(
-    log_files: DataFrame, shipped: DataFrame, margin: int = 0, runs: DataFrame | None = None
+    log_files: DataFrame,
+    log_lines: DataFrame,
+    where: str = "true",
+    runs: DataFrame | None = None,
+    margin: int = 0,
 ) -> DataFrame:
-    """``(run_id, block, lines)``: the :func:`shipped_lines` of runs without a file, in blocks.
+    """``(run_id, block, lines)``: the shipped part of :func:`run_lines`, in blocks.
 
     ``lines`` is an array of ``(line_no, line)``, in order and without repeats, for a fixed range of
     line numbers plus ``margin`` on either side. Its size is thus bounded however long the log is.
     This is the only shuffle of the text, and repeats are dropped before it.
     """
-    block = position_block(shipped, "line_no")
+    block = position_block(log_lines, "line_no")
     if margin:
         first, last = (
-            position_block(shipped, f"coalesce(try_add(line_no, {step}), line_no)")
+            position_block(log_lines, f"coalesce(try_add(line_no, {step}), line_no)")
             for step in (-margin, margin)
         )
         block = f"explode(sequence({first}, {last}))"
-    blocks = summarise(
-        shipped.selectExpr("*", f"{block} AS block"),
-        ["run_id", "block"],
-        "sort_array(collect_set(struct(line_no, line))) AS lines",
-    )
+    lines = shipped_lines(log_lines).selectExpr("*", f"{block} AS block")
+    gathered = "sort_array(collect_set(struct(line_no, line))) AS lines"
+    blocks = summarise(lines.where(where), ["run_id", "block"], gathered)
     if runs is not None:
-        blocks = join_by_block(blocks, runs.selectExpr("run_id"), ["run_id"], "block", "semi")
-    return join_by_block(blocks, log_files.selectExpr("run_id"), ["run_id"], "block", "anti")
+        blocks = filter_blocks(blocks, lines, runs, "semi")
+    return filter_blocks(blocks, lines, log_files, "anti")
+
+
+def filter_blocks(blocks: DataFrame, lines: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """Keep (``semi``) or drop (``anti``) the blocks of ``runs`` without moving any block.
+
+    Too many runs to broadcast are sent to their blocks instead: each to block 0, and those with
+    long logs also to the further blocks that ``lines`` shows them to have.
+    """
+    runs, keys = runs.selectExpr("run_id"), ["run_id", "block"]
+    if fits_broadcast(runs):
+        return blocks.join(F.broadcast(runs), "run_id", how)
+    further = lines.where("block <> 0").selectExpr(*keys).distinct().join(runs, "run_id", "semi")
+    return blocks.join(runs.selectExpr("run_id", "0L AS block").union(further), keys, how)
 
 
 def masked_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:

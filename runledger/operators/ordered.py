@@ -8,6 +8,7 @@ A block is named by a SQL expression that never decreases along the order.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -55,7 +56,6 @@ def with_preceding(
     *,
     totals: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
-    costly: bool = False,
 ) -> DataFrame:
     """Add aggregates over all rows of the same key that come strictly before each row.
 
@@ -63,36 +63,30 @@ def with_preceding(
     earlier row) or to maximise (null if there is none). A total of ``1`` is the row's position,
     and the maximum of ``struct(<order>, x)`` is the previous row's ``x``.
 
-    Keys must not be null and ``order`` must be unique within a key. ``rows`` is read twice; say
-    ``costly`` to have it computed only once.
+    Keys must not be null and ``order`` must be unique within a key. ``block`` comes from
+    :func:`sampled_block`.
     """
-    totals, maxima = totals or {}, maxima or {}
-    folds = [(name, "sum", value) for name, value in totals.items()]
-    folds += [(name, "max", value) for name, value in maxima.items()]
+    folds = [_Fold(name, "sum", value) for name, value in (totals or {}).items()]
+    folds += [_Fold(name, "max", value) for name, value in (maxima or {}).items()]
     if block is None:
         over = _over(keys, order)
-        return rows.selectExpr(
-            "*",
-            *(f"coalesce(sum({value}) {over}, 0) AS {name}" for name, value in totals.items()),
-            *(f"max({value}) {over} AS {name}" for name, value in maxima.items()),
-        )
+        return rows.selectExpr("*", *(fold.merge(f"{fold.of_rows} {over}") for fold in folds))
+    blocked = _cut(rows, block)
+    return _fold_blocks(blocked, blocked, keys, order, folds)
 
-    blocked, block_keys = _cut(rows, block, costly), [*keys, "_block"]
-    inside, across = _over(block_keys, order), _over(keys, ["_block"])
-    local = blocked.selectExpr(
-        "*", *(f"{fold}({value}) {inside} AS _local_{name}" for name, fold, value in folds)
-    )
-    summaries = summarise(
-        blocked, block_keys, *(f"{fold}({value}) AS {name}" for name, fold, value in folds)
-    )
-    carried = summaries.selectExpr(
-        *block_keys, *(f"{fold}({name}) {across} AS _carry_{name}" for name, fold, _ in folds)
-    ).where(" OR ".join(f"_carry_{name} IS NOT NULL" for name, _, _ in folds))
-    return local.join(carried, block_keys, "left").selectExpr(
-        *rows.columns,
-        *(f"coalesce(_local_{name}, 0) + coalesce(_carry_{name}, 0) AS {name}" for name in totals),
-        *(f"greatest(_local_{name}, _carry_{name}) AS {name}" for name in maxima),
-    )
+
+def in_sequence(rows: DataFrame, key: str, position: str, **maxima: str) -> DataFrame:
+    """Each distinct row of a feed once, with ``maxima`` as in :func:`with_preceding`.
+
+    ``position`` is a counter within ``key``. Repeats are dropped by the same shuffle that brings
+    each block together.
+    """
+    blocked = rows.selectExpr("*", f"{position_block(rows, position)} AS _block")
+    rest = ", ".join(name for name in rows.columns if name != key)
+    gathered = summarise(blocked, [key, "_block"], f"collect_set(struct({rest})) AS _rows")
+    distinct = gathered.selectExpr(key, "_block", "inline(_rows)")
+    folds = [_Fold(name, "max", value) for name, value in maxima.items()]
+    return _fold_blocks(distinct, blocked, [key], [position], folds)
 
 
 def with_recent(
@@ -112,7 +106,7 @@ def with_recent(
     def last(values: str) -> str:
         return f"slice({values}, greatest(size({values}) - {count}, 0) + 1, {count})"
 
-    blocked, block_keys = _cut(rows, block, costly=True), [*keys, "_block"]
+    blocked, block_keys = _cut(rows, block), [*keys, "_block"]
     local = blocked.selectExpr(
         "*", f"collect_list({value}) {_over(block_keys, [order], count)} AS _local"
     )
@@ -133,9 +127,44 @@ def with_recent(
     )
 
 
-def _cut(rows: DataFrame, block: str, costly: bool) -> DataFrame:
-    blocked = rows.selectExpr("*", f"{block} AS _block")
-    return materialize(blocked, "blocks") if costly else blocked
+class _Fold(NamedTuple):
+    name: str
+    function: str
+    value: str
+
+    @property
+    def of_rows(self) -> str:
+        return f"{self.function}({self.value})"
+
+    def merge(self, local: str, carried: str = "NULL") -> str:
+        if self.function == "sum":
+            return f"coalesce({local}, 0) + coalesce({carried}, 0) AS {self.name}"
+        return f"greatest({local}, {carried}) AS {self.name}"
+
+
+def _fold_blocks(
+    rows: DataFrame,
+    to_summarise: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Sequence[_Fold],
+) -> DataFrame:
+    block_keys = [*keys, "_block"]
+    inside, across = _over(block_keys, order), _over(keys, ["_block"])
+    local = rows.selectExpr("*", *(f"{f.of_rows} {inside} AS _local_{f.name}" for f in folds))
+    summaries = summarise(to_summarise, block_keys, *(f"{f.of_rows} AS {f.name}" for f in folds))
+    carried = summaries.selectExpr(
+        *block_keys, *(f"{f.function}({f.name}) {across} AS _carry_{f.name}" for f in folds)
+    ).where(" OR ".join(f"_carry_{f.name} IS NOT NULL" for f in folds))
+    return local.join(carried, block_keys, "left").selectExpr(
+        *rows.drop("_block").columns,
+        *(f.merge(f"_local_{f.name}", f"_carry_{f.name}") for f in folds),
+    )
+
+
+def _cut(rows: DataFrame, block: str) -> DataFrame:
+    """The rows with their ``_block``, stored, because both levels read them."""
+    return materialize(rows.selectExpr("*", f"{block} AS _block"), "blocks")
 
 
 def _over(keys: Sequence[str], order: Sequence[str], reach: int | str = "UNBOUNDED") -> str:

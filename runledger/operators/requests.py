@@ -48,7 +48,7 @@ def parse_requests(raw: DataFrame, default_app_name: str = DEFAULT_APP_NAME) ->
     return checked.selectExpr(
         *raw.columns,
         "reject_reason",
-        *(f"if(reject_reason IS NULL, {value}, NULL) AS {field}" for field, value in fields.items()),
+        *(f"if(reject_reason IS NULL, {value}, NULL) AS {key}" for key, value in fields.items()),
     )
 
 

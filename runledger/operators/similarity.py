@@ -34,7 +34,8 @@ def nearest_known_sets(
     shared = summarise(
         tokens, ["token"], "count_if(is_known) AS frequency", "any(NOT is_known) AS is_sought"
     ).where("frequency > 0 AND is_sought")
-    useful = join_salted(join_salted(tokens, shared, ["token"], "set_id"), sizes, ["set_id"], "token")
+    useful = join_salted(tokens, shared, ["token"], "set_id")
+    useful = join_salted(useful, sizes, ["set_id"], "token")
     sets = summarise(
         useful.where(f"size <= {max_array}"),
         ["set_id", "is_known", "size"],
@@ -49,7 +50,8 @@ def nearest_known_sets(
 
 def _match_arrays(sets: DataFrame, sure_from: float, tolerance: float) -> DataFrame:
     """``tokens`` holds only what the other side has too, rarest first; ``size`` counts all."""
-    asking = sets.where("NOT is_known").selectExpr("*", "unhex(md5(to_json(struct(size, tokens)))) shape")
+    shape = "unhex(md5(to_json(struct(size, tokens)))) AS shape"
+    asking = sets.where("NOT is_known").selectExpr("*", shape)
     sought = asking.selectExpr("shape", "size", "tokens").distinct()
     known = summarise(sets.where("is_known"), ["tokens"], "min(struct(size, set_id)) AS smallest")
     known = known.selectExpr("smallest.set_id AS match_id", "smallest.size", "tokens")
@@ -79,7 +81,8 @@ def _probe(sought: DataFrame, known: DataFrame) -> DataFrame:
             *sets.columns, f"explode(array(xxhash64(tokens), {buckets})) AS bucket"
         )
 
-    delegates = summarise(bucketed(known), ["bucket"], "min(struct(size, match_id, tokens)) AS known")
+    smallest = "min(struct(size, match_id, tokens)) AS known"
+    delegates = summarise(bucketed(known), ["bucket"], smallest)
     pairs = join_salted(bucketed(sought), delegates, ["bucket"], "shape", "left")
     best = "max(struct(similarity, match_id)) FILTER (WHERE match_id IS NOT NULL) AS best"
     return summarise(_compared(pairs), sought.columns, best)
@@ -100,7 +103,8 @@ def _prove(doubtful: DataFrame, known: DataFrame, sure_from: float) -> DataFrame
         )
         return placed.selectExpr("*", "size(tokens) - position AS rest")
 
-    wanted = by_token(doubtful).where("rest >= goal * size").selectExpr("*", "int(goal * 10) AS tenth")
+    wanted = by_token(doubtful).where("rest >= goal * size")
+    wanted = wanted.selectExpr("*", "int(goal * 10) AS tenth")
     lowest = int(sure_from * 10 - 1e-8)
     offered = (
         by_token(known)
@@ -119,7 +123,8 @@ def _prove(doubtful: DataFrame, known: DataFrame, sure_from: float) -> DataFrame
 
 def _compared(pairs: DataFrame) -> DataFrame:
     counted = pairs.selectExpr("*", "size(array_intersect(tokens, known.tokens)) AS common")
-    return counted.selectExpr("*", "known.match_id", "common / (size + known.size - common) similarity")
+    similarity = "common / (size + known.size - common) AS similarity"
+    return counted.selectExpr("*", "known.match_id", similarity)
 
 
 def _match_rows(tokens: DataFrame) -> DataFrame:

@@ -20,8 +20,20 @@ from runledger.operators.states import ENDING
 from runledger.sources.feeds import RunFeeds
 
 REQUEST_EVIDENCE = ("submitted_at", *REQUEST_FIELDS)
-FILE_EVIDENCE = ("log_text IS NULL AS file_undecodable", f"{has_sql_failure('log_text')} file_failed")
-FACTS = (*REQUEST_EVIDENCE, "ending", "failed_at", "file_undecodable", "file_failed", "lines_failed")
+FILE_EVIDENCE = (
+    "log_text IS NULL AS file_undecodable",
+    f"{has_sql_failure('log_text')} AS file_failed",
+)
+LOG_FACTS = ("file_undecodable", "file_failed", "lines_failed")
+FACTS = (*REQUEST_EVIDENCE, "ending", "failed_at", *LOG_FACTS)
+
+# A run's file, if it has one, is its whole log.
+_SQL_FAILED = "(if(file_undecodable IS NULL, lines_failed, file_failed) IS TRUE)"
+JOB_STATUS = f"""CASE WHEN file_undecodable THEN {RUNNING}
+                      WHEN failed_at IS NOT NULL THEN {FAILED}
+                      WHEN ending IS NULL THEN {RUNNING}
+                      WHEN {_SQL_FAILED} THEN {FAILED}
+                      ELSE {state_code("ending.state")} END"""
 
 
 def launcher_evidence(feeds: RunFeeds) -> DataFrame:
@@ -58,18 +70,12 @@ def resolve_status(facts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     4. Its unmasked log shows an SQL failure: FAILED, even if it ended FINISHED.
     5. Otherwise its first final state.
     """
-    sql_failed = "(if(file_undecodable IS NULL, lines_failed, file_failed) IS TRUE)"
-    status = f"""CASE WHEN file_undecodable THEN {RUNNING}
-                      WHEN failed_at IS NOT NULL THEN {FAILED}
-                      WHEN ending IS NULL THEN {RUNNING}
-                      WHEN {sql_failed} THEN {FAILED}
-                      ELSE {state_code("ending.state")} END"""
-    decided = facts.where("work_order_code IS NOT NULL").selectExpr("*", f"{status} AS job_status")
-    return decided.selectExpr(
+    accepted = facts.where("work_order_code IS NOT NULL")
+    return accepted.selectExpr("*", f"{JOB_STATUS} AS job_status").selectExpr(
         "run_id",
         *REQUEST_EVIDENCE,
         "ending.state AS final_state",
-        f"{sql_failed} AS sql_failed",
+        f"{_SQL_FAILED} AS sql_failed",
         "job_status",
         f"if({IS_CLOSED} AND failed_at IS NULL, ending.application_id, NULL) AS application_id",
         f"if({IS_CLOSED}, coalesce(failed_at, ending.event_time), NULL) AS closed_at",

@@ -47,7 +47,7 @@ def failure_log_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs without a failure marker, ranked by how unusual their logs are."""
-    return anomalies.score_anomalies(read_feeds(spark, data_dir), scratch_path(spark, "log-profile"))
+    return anomalies.score_anomalies(read_feeds(spark, data_dir), scratch_path(spark, "profile"))
 
 
 def learned_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:

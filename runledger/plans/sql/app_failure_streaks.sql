@@ -4,7 +4,8 @@ WITH closed AS (
     FROM run_status WHERE job_status <> 3 WINDOW app AS (PARTITION BY app_name ORDER BY run_id)
 )
 SELECT app_name, min(run_id) AS first_run_id, max(run_id) AS last_run_id, count(*) AS streak_runs,
-       count(DISTINCT work_order_code) AS work_orders, first(submitted_at ORDER BY run_id) AS began_at,
+       count(DISTINCT work_order_code) AS work_orders,
+       first(submitted_at ORDER BY run_id) AS began_at,
        last(next_run_id ORDER BY run_id) AS recovered_run_id,
        last(next_closed_at ORDER BY run_id) AS recovered_at
 FROM closed WHERE job_status > 4

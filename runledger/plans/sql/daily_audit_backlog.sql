@@ -1,7 +1,8 @@
 WITH writes AS (
     SELECT *, make_timestamp(epoch_us(written_at))::DATE AS write_day FROM job_log_writes
 ), days AS (
-    SELECT unnest(generate_series(min(write_day), max(write_day), INTERVAL 1 DAY))::DATE AS audit_day
+    SELECT unnest(generate_series(min(write_day), max(write_day), INTERVAL 1 DAY))::DATE
+               AS audit_day
     FROM writes
 ), standing AS (
     SELECT audit_day, work_order_code, last(job_status ORDER BY run_id, phase) AS job_status

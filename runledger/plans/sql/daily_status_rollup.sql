@@ -1,4 +1,5 @@
-SELECT ['day_app', 'day', 'app', 'all'][grouping(run_day, app_name) + 1] AS grain, run_day, app_name,
+SELECT ['day_app', 'day', 'app', 'all'][grouping(run_day, app_name) + 1] AS grain,
+       run_day, app_name,
        count(*) AS runs, count(*) FILTER (job_status = 3) AS open_runs,
        count(*) FILTER (job_status = 4) AS finished, count(*) FILTER (job_status = 5) AS failed,
        count(*) FILTER (job_status = 6) AS killed, count(*) FILTER (job_status = 7) AS lost,

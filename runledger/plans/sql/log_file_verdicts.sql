@@ -9,6 +9,7 @@ SELECT run_id,
             WHEN regexp_full_match(digits, gbk) THEN 'GBK'
             ELSE 'undecodable' END AS charset,
        CASE charset WHEN 'UTF-8' THEN contains(utf8_text, 'java.sql.SQLException:')
-                    WHEN 'GBK' THEN regexp_matches(digits, '^' || gbk || hex('java.sql.SQLException:'))
+                    WHEN 'GBK'
+                        THEN regexp_matches(digits, '^' || gbk || hex('java.sql.SQLException:'))
                     ELSE false END AS has_marker
 FROM files

@@ -1,7 +1,8 @@
 WITH parsed AS (
     SELECT *, regexp_extract(line,
         '(?s)^(\d\d/\d\d/\d\d \d\d:\d\d:\d\d) (TRACE|DEBUG|INFO|WARN|ERROR|FATAL) ([^ :]+): (.*)',
-        ['time', 'level', 'logger', 'rest']) AS head, coalesce(head['time'] <> '', false) AS is_header
+        ['time', 'level', 'logger', 'rest']) AS head,
+        coalesce(head['time'] <> '', false) AS is_header
     FROM mask_secret_lines
 )
 SELECT run_id, min(line_no) AS line_no,

@@ -6,4 +6,5 @@ WITH files AS (
 )
 SELECT run_id, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line FROM files
 UNION ALL
-SELECT DISTINCT run_id, line_no, coalesce(line, '') FROM log_lines ANTI JOIN log_files USING (run_id)
+SELECT DISTINCT run_id, line_no, coalesce(line, '')
+FROM log_lines ANTI JOIN log_files USING (run_id)

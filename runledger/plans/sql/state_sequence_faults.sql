@@ -12,4 +12,5 @@ WITH checked AS (
            earlier AS (PARTITION BY run_id ORDER BY seq
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT * FROM (SELECT run_id, seq, unnest(faults) AS fault, state FROM checked) WHERE fault IS NOT NULL
+SELECT * FROM (SELECT run_id, seq, unnest(faults) AS fault, state FROM checked)
+WHERE fault IS NOT NULL

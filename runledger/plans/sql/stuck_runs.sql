@@ -11,4 +11,5 @@ SELECT run_id, work_order_code,
            AS superseded
 FROM run_status run LEFT JOIN log_file_verdicts USING (run_id)
 WHERE job_status = 3
-  AND epoch_us(submitted_at) < (SELECT epoch_us(max(submitted_at)) FROM export_requests) - 21600000000
+  AND epoch_us(submitted_at)
+          < (SELECT epoch_us(max(submitted_at)) FROM export_requests) - 21600000000

@@ -6,7 +6,8 @@ WITH daily AS (
            min(run_id) AS example_run_id
     FROM run_status LEFT JOIN run_root_causes USING (run_id) WHERE job_status > 4 GROUP BY 1, 2
 )
-SELECT run_day, (row_number() OVER (PARTITION BY run_day ORDER BY runs DESC, cause))::INT AS cause_rank,
+SELECT run_day,
+       (row_number() OVER (PARTITION BY run_day ORDER BY runs DESC, cause))::INT AS cause_rank,
        cause, runs, work_orders, runs / sum(runs) OVER (PARTITION BY run_day) AS day_share,
        example_run_id
 FROM daily QUALIFY cause_rank <= 3

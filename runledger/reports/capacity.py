@@ -41,7 +41,6 @@ def hourly_concurrency(state_events: DataFrame) -> DataFrame:
         sampled_block(state_events.selectExpr("unix_micros(event_time) AS at_us"), ["at_us"]),
         totals={"active": "change"},
         maxima={"began": "struct(at_us, starts)"},
-        costly=True,
     ).where("active > 0")
     hours = f"sequence(began.at_us - pmod(began.at_us, {HOUR_US}), at_us - 1, {HOUR_US})"
     overlap = f"least(at_us, hour_us + {HOUR_US}) - greatest(began.at_us, hour_us)"
@@ -61,16 +60,17 @@ def usage_by_app(
 
     Only runs with faultless settings and a known, non-negative run time are priced.
     """
-    instances, cores = (count_setting(setting(literal(key))) for key in (EXECUTOR_INSTANCES, EXECUTOR_CORES))
-    own_gib, worker_gib = (memory_gib(setting(literal(key))) for key in (DRIVER_MEMORY, EXECUTOR_MEMORY))
-    executors = f"double(coalesce({instances}, 1))"
+    executors = f"double(coalesce({count_setting(setting(literal(EXECUTOR_INSTANCES)))}, 1))"
     sizes = launch_params.selectExpr(
-        "run_id", f"{executors} * {cores} AS cores", f"{own_gib} + {executors} * {worker_gib} AS gib"
+        "run_id",
+        f"{executors} * {count_setting(setting(literal(EXECUTOR_CORES)))} AS cores",
+        f"""{executors} * {memory_gib(setting(literal(EXECUTOR_MEMORY)))}
+            + {memory_gib(setting(literal(DRIVER_MEMORY)))} AS gib""",
     ).join(launch_faults(launch_params), "run_id", "anti")
     times = (
         run_durations(state_events)
         .where("run_us >= 0")
-        .selectExpr("run_id", "final_state", f"run_us / {HOUR_US} AS hours")
+        .selectExpr("run_id", "final_state <> 'FINISHED' AS wasted", f"run_us / {HOUR_US} AS hours")
     )
     requests = accepted_requests(export_requests, "app_name")
     return summarise(
@@ -80,7 +80,7 @@ def usage_by_app(
         "count(hours) AS priced_runs",
         "coalesce(sum(cores * hours), 0) AS core_hours",
         "coalesce(sum(gib * hours), 0) AS gib_hours",
-        "coalesce(sum(cores * hours) FILTER (WHERE final_state <> 'FINISHED'), 0) wasted_core_hours",
+        "coalesce(sum(cores * hours) FILTER (WHERE wasted), 0) AS wasted_core_hours",
     )
 
 
@@ -96,7 +96,6 @@ def conf_changes(export_requests: DataFrame, launch_params: DataFrame) -> DataFr
         ["run_id"],
         sampled_block(launch_params, ["run_id"]),
         maxima={"previous": "struct(run_id, entries)"},
-        costly=True,
     ).where("previous.entries <> entries")
     kind = """CASE WHEN NOT map_contains_key(old_conf, conf_key) THEN 'added'
                    WHEN NOT map_contains_key(new_conf, conf_key) THEN 'removed'

@@ -42,7 +42,7 @@ def root_causes(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
 def top_causes_daily(runs: DataFrame, causes: DataFrame, top: int = 3) -> DataFrame:
     """Each day's most common causes of unsuccessful runs. ``causes`` is :func:`root_causes`."""
     cause = "if(launch_failed, 'launch_error', coalesce(root_class, 'no_exception'))"
-    failures = runs.where(IS_UNSUCCESSFUL).join(causes, "run_id", "left").selectExpr(
+    failures = _with_causes(runs, causes).selectExpr(
         "run_id", "work_order_code", f"{utc_day('submitted_at')} AS run_day", f"{cause} AS cause"
     )
     daily = failures.groupingSets([["run_day", "cause"], ["run_day"]], "run_day", "cause").agg(
@@ -51,9 +51,9 @@ def top_causes_daily(runs: DataFrame, causes: DataFrame, top: int = 3) -> DataFr
         F.expr("min(run_id) AS example_run_id"),
     )
     # The day's total has no cause and takes rank 0. Tasks drop all lower ranks before the shuffle.
-    place = "row_number() OVER (PARTITION BY run_day ORDER BY runs DESC, cause NULLS FIRST) AS place"
+    place = "row_number() OVER (PARTITION BY run_day ORDER BY runs DESC, cause NULLS FIRST)"
     return (
-        daily.selectExpr("*", place)
+        daily.selectExpr("*", f"{place} AS place")
         .where(f"place <= {top + 1}")
         .selectExpr(
             "run_day",
@@ -74,7 +74,7 @@ def missed_sql_failures(feeds: RunFeeds) -> DataFrame:
     ``shown_in_audit`` tells whether the audit table currently shows this doubtful success.
     """
     in_package = f"startswith({exception_class('line')}, 'java.sql.')"
-    lines = run_lines(feeds.log_files, feeds.log_lines, f"contains(line, 'java.sql.') AND {in_package}")
+    lines = run_lines(*feeds.logs, where=f"contains(line, 'java.sql.') AND {in_package}")
     found = summarise(
         lines, ["run_id"], "count(*) AS sql_lines", "min(struct(line_no, line)) AS first"
     )
@@ -135,31 +135,13 @@ def incidents(
     """
     own_work_order = "if(work_order_code <> app_name, array(work_order_code), NULL)"
     cause = f"if(root_class IS NULL OR source IS NULL, NULL, array(root_class, {SOURCE_DATABASE}))"
-    failures = runs.where(IS_UNSUCCESSFUL).join(causes, "run_id", "left").selectExpr(
+    failures = _with_causes(runs, causes).selectExpr(
         "run_id",
         "submitted_at",
         f"{session_slot('submitted_at', reach)} AS slot",
         f"array_compact(array({own_work_order}, {cause})) AS traits",
     )
-    failures = materialize(failures, "failures")
-    traits = failures.selectExpr("* EXCEPT (traits)", "explode(traits) AS trait")
-    slots = summarise(
-        traits,
-        ["trait", "slot"],
-        "min(submitted_at) AS first_at",
-        "max(submitted_at) AS last_at",
-        "min(run_id) AS first_run_id",
-    )
-    sessions = with_session(slots, ["trait"], reach, inclusive=True, named_by="first_run_id")
-    memberships = traits.join(sessions.selectExpr("trait", "slot", "session"), ["trait", "slot"])
-    ties = summarise(
-        stack(memberships, failures.where("size(traits) = 0").selectExpr("*", "run_id AS session")),
-        ["run_id"],
-        "min(submitted_at) AS submitted_at",
-        "min(session) AS node",
-        "max(session) AS other",
-    )
-    ties = materialize(ties, "ties")
+    ties = materialize(_session_ties(materialize(failures, "failures"), reach), "ties")
     members = join_salted(ties, connected_components(ties), ["node"], "run_id", "left").selectExpr(
         "run_id", "submitted_at", "coalesce(component, node) AS component"
     )
@@ -174,3 +156,33 @@ def incidents(
     return join_salted(members, totals, ["component"], "run_id").selectExpr(
         "run_id", "incident_id", "incident_runs", "began_at"
     )
+
+
+def _session_ties(failures: DataFrame, reach: timedelta) -> DataFrame:
+    """Each run as an edge between the sessions of its up to two ``traits``.
+
+    A session is named after one of its runs, so two sessions of one name are connected anyway.
+    """
+    traits = failures.selectExpr("* EXCEPT (traits)", "explode(traits) AS trait")
+    slot_key = ["trait", "slot"]
+    slots = summarise(
+        traits,
+        slot_key,
+        "min(submitted_at) AS first_at",
+        "max(submitted_at) AS last_at",
+        "min(run_id) AS first_run_id",
+    )
+    sessions = with_session(slots, ["trait"], reach, inclusive=True, named_by="first_run_id")
+    memberships = join_salted(traits, sessions.selectExpr(*slot_key, "session"), slot_key, "run_id")
+    alone = failures.where("size(traits) = 0").selectExpr("*", "run_id AS session")
+    return summarise(
+        stack(memberships, alone),
+        ["run_id"],
+        "min(submitted_at) AS submitted_at",
+        "min(session) AS node",
+        "max(session) AS other",
+    )
+
+
+def _with_causes(runs: DataFrame, causes: DataFrame) -> DataFrame:
+    return runs.where(IS_UNSUCCESSFUL).join(causes, "run_id", "left")

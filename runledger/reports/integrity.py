@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from runledger.functions.sql import stack, summarise
 from runledger.functions.times import utc_day
 from runledger.operators.logs import decode_files
-from runledger.operators.ordered import position_block, with_preceding
+from runledger.operators.ordered import in_sequence
 from runledger.operators.requests import parse_requests
 
 # Rows of a feed that agree in these columns are copies of each other.
@@ -66,7 +66,10 @@ def rejected_input(export_requests: DataFrame, log_files: DataFrame) -> DataFram
         "'export_requests' AS feed", "run_id", "submitted_at AS moment", "reject_reason AS reason"
     )
     files = decode_files(log_files).selectExpr(
-        "'log_files' AS feed", "run_id", "modified_at AS moment", "if(log_text IS NULL, charset, NULL) reason"
+        "'log_files' AS feed",
+        "run_id",
+        "modified_at AS moment",
+        "if(log_text IS NULL, charset, NULL) AS reason",
     )
     daily = summarise(
         stack(requests, files),
@@ -80,15 +83,9 @@ def rejected_input(export_requests: DataFrame, log_files: DataFrame) -> DataFram
 
 def delivery_gaps(log_lines: DataFrame) -> DataFrame:
     """The ranges of line numbers that never arrived, below each run's highest one."""
-    lines = log_lines.where("line_no >= 0").selectExpr("run_id", "line_no", "logged_at").distinct()
+    lines = log_lines.where("line_no >= 0").selectExpr("run_id", "line_no", "logged_at")
     return (
-        with_preceding(
-            lines,
-            ["run_id"],
-            ["line_no"],
-            position_block(lines, "line_no"),
-            maxima={"previous_no": "line_no"},
-        )
+        in_sequence(lines, "run_id", "line_no", previous_no="line_no")
         .selectExpr("*", "coalesce(previous_no + 1, 0) AS first_missing")
         .where("first_missing < line_no")
         .selectExpr(

@@ -7,7 +7,7 @@ from runledger.functions.states import is_final, state_code, state_or_other
 from runledger.functions.times import micros_between
 from runledger.operators.history import history_attempts
 from runledger.operators.joins import join_salted
-from runledger.operators.ordered import position_block, with_preceding
+from runledger.operators.ordered import in_sequence
 
 SEQUENCE_RULES = {
     "unknown_state": f"{state_code('state')} IS NULL",
@@ -23,7 +23,7 @@ def transition_stats(state_events: DataFrame) -> DataFrame:
     events = state_events.selectExpr(
         "run_id", "seq", f"{state_or_other('state')} AS state", "event_time"
     )
-    moves = _in_sequence(events, previous="struct(seq, state, event_time)")
+    moves = in_sequence(events, "run_id", "seq", previous="struct(seq, state, event_time)")
     length = micros_between("previous.event_time", "event_time")
     return summarise(
         moves.where("previous IS NOT NULL"),
@@ -37,8 +37,10 @@ def transition_stats(state_events: DataFrame) -> DataFrame:
 
 def sequence_faults(state_events: DataFrame) -> DataFrame:
     """One row per callback and fault of :data:`SEQUENCE_RULES` that it shows."""
-    events = _in_sequence(
+    events = in_sequence(
         state_events.selectExpr("run_id", "seq", "state", "application_id", "event_time"),
+        "run_id",
+        "seq",
         previous="struct(seq, event_time)",
         has_ended=is_final("state"),
         last_known="if(application_id IS NULL, NULL, struct(seq, application_id))",
@@ -77,8 +79,3 @@ def reconcile_history(state_events: DataFrame, app_history: DataFrame) -> DataFr
         "coalesce(attempts, 0) AS attempts",
         f"{verdict} AS verdict",
     )
-
-
-def _in_sequence(events: DataFrame, **maxima: str) -> DataFrame:
-    block = position_block(events, "seq")
-    return with_preceding(events.distinct(), ["run_id"], ["seq"], block, maxima=maxima)

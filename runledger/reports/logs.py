@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from runledger.functions import logtext
 from runledger.functions.masking import mask_line
 from runledger.functions.sql import stack, summarise
-from runledger.operators.logs import file_blocks, run_templates, shipped_blocks, shipped_lines
+from runledger.operators.logs import file_blocks, run_templates, shipped_blocks
 from runledger.operators.ordered import position_block
 
 
@@ -18,7 +18,7 @@ def log_records(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     Records are cut inside each file or block of shipped lines. Only the fragments at a block's two
     edges can belong together with others, and only they are shuffled again to be stitched.
     """
-    shipped = _fragments(shipped_blocks(log_files, shipped_lines(log_lines)))
+    shipped = _fragments(shipped_blocks(log_files, log_lines))
     last_header = "max(if(header = '', NULL, line_no)) OVER (PARTITION BY run_id ORDER BY line_no)"
     stitched = summarise(
         shipped.where("at_edge").selectExpr("*", f"{last_header} AS header_no"),
@@ -73,21 +73,21 @@ def failure_context(log_files: DataFrame, log_lines: DataFrame, reach: int = 3)
     """
     blocks = stack(
         file_blocks(log_files, where=logtext.has_sql_failure("log_text")),
-        shipped_blocks(log_files, shipped_lines(log_lines), margin=reach),
+        shipped_blocks(log_files, log_lines, margin=reach),
     )
     is_marker = logtext.has_sql_failure("entry.line")
     markers = f"array_remove(transform(lines, (entry, at) -> if({is_marker}, at, -1)), -1)"
     near = "struct(get(lines, at + step) AS near, lines[at].line_no AS marker_no)"
-    around = f"flatten(transform({markers}, at -> transform(sequence(-{reach}, {reach}), step -> {near})))"
+    neighbours = f"transform(sequence(-{reach}, {reach}), step -> {near})"
+    around = f"flatten(transform({markers}, at -> {neighbours}))"
     own_block = f"(block IS NULL OR block = {position_block(blocks, 'line_no')})"
     found = (
         blocks.selectExpr("run_id", "block", f"inline({around})")
         .selectExpr("run_id", "block", "near.*", "abs(near.line_no - marker_no) AS distance")
         .where(f"distance <= {reach} AND {own_block}")
     )
-    nearest = summarise(
-        found, ["run_id", "line_no", f"{mask_line('line')} AS line"], "int(min(distance)) AS distance"
-    )
+    line = ["run_id", "line_no", f"{mask_line('line')} AS line"]
+    nearest = summarise(found, line, "int(min(distance)) AS distance")
     return nearest.selectExpr("run_id", "line_no", "distance", "line")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.conventions import FAILED, KILLED, LOST
-from runledger.functions.sql import stack, summarise
+from runledger.functions.sql import one_row, stack, summarise
 from runledger.functions.states import IS_CLOSED, IS_OPEN, IS_SUCCESSFUL, IS_UNSUCCESSFUL
 from runledger.functions.times import micros, micros_between, utc_day
 from runledger.operators.ordered import sampled_block, with_preceding
@@ -36,7 +36,7 @@ def status_rollup(runs: DataFrame) -> DataFrame:
         "hidden_failures": f"job_status = {FAILED} AND final_state = 'FINISHED'",
     }
     # A row that counts for nothing keeps the grand total in the result when there are no runs.
-    blank = runs.sparkSession.sql("SELECT bigint(NULL) AS run_id")
+    blank = one_row(runs.sparkSession, {"run_id": "BIGINT"})
     dated = stack(runs.selectExpr("*", f"{utc_day('submitted_at')} AS run_day"), blank)
     totals = dated.cube("run_day", "app_name").agg(
         F.expr("elt(int(grouping_id()) + 1, 'day_app', 'day', 'app', 'all') AS grain"),
@@ -61,7 +61,6 @@ def reruns(runs: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
         ["run_id"],
         sampled_block(sample_from or runs, ["run_id"]),
         totals={"earlier_runs": "1"},
-        costly=True,
     )
     return summarise(
         numbered,
@@ -96,7 +95,9 @@ def overlaps(runs: DataFrame, sample_from: DataFrame | None = None) -> DataFrame
         f"""stack(2, submitted_at, true, if({lasts}, 1, 0),
                      if({lasts}, closed_at, NULL), false, -1) AS (moment, is_submission, change)""",
     ).where("moment IS NOT NULL")
-    submissions = (sample_from or runs).selectExpr("submitted_at AS moment", "true AS is_submission", "run_id")
+    submissions = (sample_from or runs).selectExpr(
+        "submitted_at AS moment", "true AS is_submission", "run_id"
+    )
     swept = with_preceding(
         moments,
         ["work_order_code"],
@@ -104,7 +105,6 @@ def overlaps(runs: DataFrame, sample_from: DataFrame | None = None) -> DataFrame
         sampled_block(submissions, ["unix_micros(moment)", "is_submission", "run_id"]),
         totals={"rivals": "change"},
         maxima={"longest": "if(is_submission, struct(closed_at, run_id), NULL)"},
-        costly=True,
     )
     return swept.where("is_submission AND rivals > 0").selectExpr(
         "run_id",
@@ -166,7 +166,6 @@ def failure_streaks(
         ["run_id"],
         sampled_block(sample_from or runs, ["run_id"]),
         maxima={"last_success": f"if({IS_SUCCESSFUL}, run_id, NULL)"},
-        costly=True,
     )
     in_streak, recovery = f"FILTER (WHERE {IS_UNSUCCESSFUL})", f"FILTER (WHERE {IS_SUCCESSFUL})"
     streaks = summarise(

@@ -18,7 +18,7 @@ _BASE64_LINE = literal(r"\A[A-Za-z0-9+/]++={0,2}\z")
 
 
 def mask_coverage(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """Lines with a token that the mask lets through (``leak``), or masked without one (``needless``).
+    """Lines with a token that the mask misses (``leak``) or masked without one (``needless``).
 
     The result holds no log text.
     """

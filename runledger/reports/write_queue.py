@@ -9,7 +9,7 @@ from runledger.operators.upsert import AUDIT_COLUMNS, AUDIT_VALUES, latest_write
 
 
 def pending_changes(job_log: DataFrame, writes: DataFrame) -> DataFrame:
-    """Whether each written work order would be an ``insert``, ``update``, ``unchanged`` or ``stale``."""
+    """Each written work order as an ``insert`` or ``update``, or as ``unchanged`` or ``stale``."""
     values = ", ".join(AUDIT_COLUMNS[1:])
     stored = job_log.selectExpr("work_order_code", f"struct({values}) AS stored")
     same_values = " AND ".join(f"stored.{name} <=> {name}" for name in AUDIT_VALUES)
@@ -37,9 +37,9 @@ def status_history(writes: DataFrame) -> DataFrame:
     block = sampled_block(writes, ["unix_micros(written_at)", "run_id"])
     rank = "struct(run_id, phase)"
     distinct = writes.selectExpr(*keys, *order, "job_status", "application_id").distinct()
-    replayed = with_preceding(distinct, keys, order, block, maxima={"best": rank}, costly=True)
+    replayed = with_preceding(distinct, keys, order, block, maxima={"best": rank})
     effective = replayed.where(f"best IS NULL OR {rank} > best").drop("best")
-    numbered = with_preceding(effective, keys, order, block, totals={"earlier": "1"}, costly=True)
+    numbered = with_preceding(effective, keys, order, block, totals={"earlier": "1"})
     # Each write opens its own version and closes the one before it.
     opens = "version_no > earlier"
     version = "struct(run_id, phase, job_status, application_id, written_at AS valid_from)"
@@ -93,7 +93,8 @@ def order_conflicts(writes: DataFrame) -> DataFrame:
         "max(struct(written_at, run_id, phase, job_status)) AS arrived",
         "max(struct(run_id, phase, job_status)) AS proper",
     )
-    return picks.where("arrived.run_id <> proper.run_id OR arrived.phase <> proper.phase").selectExpr(
+    conflicts = picks.where("arrived.run_id <> proper.run_id OR arrived.phase <> proper.phase")
+    return conflicts.selectExpr(
         "work_order_code",
         "if(arrived.run_id = proper.run_id, 'same_run', 'older_run') AS conflict",
         "arrived.run_id AS arrived_run_id",

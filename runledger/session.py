@@ -20,6 +20,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column slows down plan building several times.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Loads and stream batches repeat the same plans, which outgrow the default cache.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName(app_name).config(map=settings)

@@ -92,7 +92,7 @@ def read_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """Follow the Parquet files that land anywhere under the folder ``<data_dir>/<name>.parquet``."""
+    """Follow the Parquet files that land anywhere under ``<data_dir>/<name>.parquet``."""
     return (
         spark.readStream.schema(SCHEMAS[name])
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.functions.sql import stack
 from runledger.session import scoped_conf
 
+BYTES_PER_TASK = 64 << 20
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 _RUN_ID = "try_cast(regexp_extract(path, '/run_id=(-?[0-9]+)/[^/]+$', 1) AS BIGINT) AS run_id"
 
@@ -16,12 +19,15 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     Executors list the folders and read the files, and no content is shuffled. A run with several
     files is refused, since its lines would have no order.
     """
+    cores = spark.sparkContext.defaultParallelism
     # Spark would otherwise list with one task per run folder.
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with scoped_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with scoped_conf(spark, {_LISTING_TASKS: str(cores)}):
         reader = spark.read.format("binaryFile").schema(_SCHEMA)
         files = reader.option("recursiveFileLookup", True).load(folder)
+    # Spark gives a task only a few dozen files, however small, which makes for tiny output files.
+    size = files.selectExpr("coalesce(sum(length), 0)").first()[0]
     contents = files.selectExpr(_RUN_ID, "content").where("run_id IS NOT NULL")
+    contents = contents.coalesce(max(cores, size // BYTES_PER_TASK))
 
     # Spark does not scan files of zero bytes. They only show in the listing that it already holds.
     paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))

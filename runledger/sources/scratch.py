@@ -32,7 +32,7 @@ def _local_folder() -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    """An unused path in the shared folder, whose content lasts until the application ends."""
     shared = shared_folder(spark)
     if shared not in _application_folders:
         folder = Folder(spark, shared)

@@ -11,7 +11,8 @@ An upsert writes only its own rows; readers pick each key's winner, and small pa
 as they pile up. A store has one writer at a time.
 
 Published parts are never deleted here, since a reader may still be using them.
-:meth:`Store.unreferenced` lists the ones that the platform's clean-up can reclaim.
+:meth:`Store.unreferenced` lists the ones that the platform's clean-up can reclaim. Manifests are
+small and must all stay.
 """
 
 import json
@@ -62,11 +63,7 @@ class Snapshot:
 
     def tables(self) -> dict[str, Table]:
         """Every table as it was declared when it was written."""
-        declared = (entry["table"] for entry in self._tables.values())
-        return {
-            spec["name"]: Table(**spec | {name: tuple(spec[name]) for name in ("key", "precedence")})
-            for spec in declared
-        }
+        return {name: self._declared(name) for name in self._tables}
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -92,13 +89,17 @@ class Snapshot:
         """The rows that match ``keys``, whose columns are some or all of the table's key."""
         return self._current(table, self._parts(table), keys)
 
+    def _declared(self, name: str) -> Table:
+        spec = self._tables[name]["table"]
+        return Table(**spec | {"key": tuple(spec["key"]), "precedence": tuple(spec["precedence"])})
+
     def _parts(self, table: Table) -> list[dict]:
         if not self.has(table):
             raise LookupError(f"{self._folder.path} has no published table {table.name!r}")
         return self._tables[table.name]["parts"]
 
     def _current(self, table: Table, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
-        table = self.tables()[table.name]
+        table = self._declared(table.name)
         rows = self._scan(table, parts)
         if keys is not None:
             rows = _matching(table, rows, keys).selectExpr(*rows.columns)
@@ -127,8 +128,8 @@ class Transaction(Snapshot):
         """Add rows, at most one per key if the table has one. Returns them as stored."""
         if not self.has(table):
             return self.replace(table, rows)
-        if table != self.tables()[table.name]:
-            raise ValueError(f"{table} differs from the stored {self.tables()[table.name]}")
+        if table != self._declared(table.name):
+            raise ValueError(f"{table} differs from the stored {self._declared(table.name)}")
         _require_same_columns(table, self._tables[table.name]["schema"], rows.schema)
         return self._put(table, rows, self._merge_small_parts(table, self._parts(table)))
 

@@ -21,8 +21,8 @@ def admitted(rows: DataFrame, event_time: str, max_lateness: timedelta | None) -
 
     def without_copies(batches):
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     thinned = rows.mapInArrow(without_copies, rows.schema.toNullable())
     if max_lateness is None:

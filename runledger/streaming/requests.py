@@ -71,7 +71,7 @@ def start_burst_watch(
     gap: timedelta = timedelta(minutes=30),
     max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
-    """Track stretches in which a work order is submitted again less than ``gap`` after the last time.
+    """Track stretches in which the requests of a work order come less than ``gap`` apart.
 
     Spark keeps counts per work order, time slot and requester. The bursts of the work orders that
     a batch touches are rebuilt from these, so a late request can unite two bursts. Read them with

@@ -47,8 +47,9 @@ def start_hourly_counts(
         f"{state_or_other('state')} AS state",
         f"{micros_between('event_time', 'received_at')} > {micros(late_after)} AS is_late",
     )
+    events = admitted(events, "event_time", max_lateness)
     counts = summarise(
-        admitted(events, "event_time", max_lateness).dropDuplicates(["run_id", "seq", "event_time"]),
+        events.dropDuplicates(["run_id", "seq", "event_time"]),
         ["window(event_time, '1 hour')", "state"],
         "count_if(NOT is_late) AS on_time_events",
         "count_if(is_late) AS late_events",
@@ -86,12 +87,7 @@ def start_silence_alerts(
             f"min(unix_micros(event_time)) FILTER (WHERE {is_final('state')}) AS end_us",
         )
         slots = transaction.append(ACTIVITY, slots)
-        newest = slots.selectExpr("max(last_us)").first()[0]
-        before = transaction.marks.get("clock_us")
-        clocks = [moment for moment in (before, newest) if moment is not None]
-        transaction.marks["clock_us"] = max(clocks, default=None)
-        was_overdue, overdue = (clock - micros(patience) for clock in _span(clocks))
-
+        was_overdue, overdue = (at - micros(patience) for at in _advance_clock(transaction, slots))
         activity = transaction.read(ACTIVITY)
         just_overdue = activity.where(f"last_us >= {was_overdue} AND last_us < {overdue}")
         affected = slots.unionByName(just_overdue).select("run_id")
@@ -101,9 +97,13 @@ def start_silence_alerts(
     return start_into_store(state_events, target, update, until_drained)
 
 
-def _span(clocks: list[int]) -> tuple[int, int]:
-    """Where the clock stood before a batch and where it stands after it."""
-    return (clocks[0], max(clocks)) if clocks else (0, 0)
+def _advance_clock(transaction: Transaction, slots: DataFrame) -> tuple[int, int]:
+    """Where the clock stood before a batch and where it stands after it, in microseconds."""
+    newest = slots.selectExpr("max(last_us)").first()[0]
+    before = transaction.marks.get("clock_us", newest or 0)
+    if newest is not None:
+        transaction.marks["clock_us"] = max(before, newest)
+    return before, transaction.marks.get("clock_us", before)
 
 
 def _find_silences(activity: DataFrame, overdue_us: int, patience: timedelta) -> DataFrame:
@@ -117,10 +117,10 @@ def _find_silences(activity: DataFrame, overdue_us: int, patience: timedelta) ->
     )
     is_silence = f"""(from_us >= end_us) IS NOT TRUE
         AND coalesce(until_us - from_us > {micros(patience)}, from_us < {overdue_us})"""
-    silence = "timestamp_micros(from_us) AS silent_from, timestamp_micros(until_us) AS heard_again_at"
-    return summarise(
-        pauses, ["run_id"], f"collect_list(struct({silence})) FILTER (WHERE {is_silence}) AS silences"
-    )
+    silence = """struct(timestamp_micros(from_us) AS silent_from,
+                        timestamp_micros(until_us) AS heard_again_at)"""
+    listed = f"collect_list({silence}) FILTER (WHERE {is_silence}) AS silences"
+    return summarise(pauses, ["run_id"], listed)
 
 
 def silences(store: Store) -> DataFrame:

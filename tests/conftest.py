@@ -39,6 +39,13 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty-tables")
+    write_odd_tables(folder, seed=0, runs=0)
+    return str(folder)
+
+
 @pytest.fixture
 def split_everything(spark):
     """Take the code paths meant for large data, in a time zone far from UTC."""

@@ -56,7 +56,7 @@ def echo(body: str | bytes) -> str:
     return base64.b64encode(body if isinstance(body, bytes) else body.encode()).decode()
 
 
-WORK_ORDERS = ["WO-1", "WO-1", "WO-1", "wo-1", "WO-1 ", "工单", "", " \t", "\u3000", "\u00a0", "sales"]
+WORK_ORDERS = ["WO-1"] * 3 + ["wo-1", "WO-1 ", "工单", "", " \t", "\u3000", " ", "sales"]
 DATA_SETS = ["a.x", "a.x", "a.y", "b.x", "nodot", "", ".z", "B.x", "c.😀", "c.\uff5e", None, 7]
 BROKEN_BODIES = [
     None,
@@ -175,7 +175,8 @@ class _Maker:
             return self.pick([*bad, "", None] if self.chance(0.08) else good)
 
         def memory():
-            return setting(["1g", "2G", "2048m", "1tB", "0512kb"], ["0g", "2", "1g\n", " 1g", "1.5g"])
+            sizes = ["1g", "2G", "2048m", "1tB", "0512kb"]
+            return setting(sizes, ["0g", "2", "1g\n", " 1g", "1.5g"])
 
         def count():
             return setting(["1", "04", "999999999"], ["0", "-1", "1234567890", "２"])
@@ -187,8 +188,9 @@ class _Maker:
         }
         if self.chance(0.15):
             extras[self.pick(["Spark.executor.cores", "master", ""])] = setting(["x"], [])
-        conf = self.pick([None, [(key, value) for key, value in extras.items() if self.chance(0.6)]])
-        columns = (setting(["a.jar"], []), "Main", setting(["yarn"], []), setting(["client"], ["Client"]))
+        conf = self.pick([None, [entry for entry in extras.items() if self.chance(0.6)]])
+        mode = setting(["client"], ["Client"])
+        columns = (setting(["a.jar"], []), "Main", setting(["yarn"], []), mode)
         self.rows["launch_params"].append((run_id, *columns, memory(), memory(), count(), conf))
 
     def events(self, run_id: int, minute: int, count: int) -> None:
@@ -203,7 +205,9 @@ class _Maker:
             minute += self.pick([0, 0, 5, 5, 30, 35, 150, -10])
 
     def log(self, count: int) -> list[str | None]:
-        return [self.pick(MARKERS if self.chance(0.02) else LINES) for _ in range(count)]
+        lines = [self.pick(MARKERS if self.chance(0.02) else LINES) for _ in range(count)]
+        volume = f"Exported {self.pick([10, 10, 10, 50, 51, 900])} rows to a.x"
+        return [*lines, volume] if self.chance(0.5) else lines
 
     def shipped(self, run_id: int, minute: int, count: int) -> None:
         line_no = self.pick([0, 0, 0, 3, -9, 2**40])
@@ -236,14 +240,16 @@ class _Maker:
         for write in writes:
             written_at = at(self.pick([0, 1, 2, 6]) * 1_440 + self.pick([0, 5, 1_435]))
             self.rows["job_log_writes"].append((*write, written_at))
-        stored = [self.audit_row(run_id, self.pick([0, 1]), [None, 2, 4, 5, 8]) for run_id in run_ids]
+        statuses = [None, 2, 4, 5, 8]
+        stored = [self.audit_row(run_id, self.pick([0, 1]), statuses) for run_id in run_ids]
         stored = self.random.sample(stored, 40) + self.random.sample(writes, 30)
         self.rows["job_log"] = list({row[0]: row for row in stored}.values())
 
     def history(self) -> None:
         for number in range(35):
             body = json.dumps({"attempts": self.random.sample(ATTEMPTS, number % 3)}, indent=1)
-            broken = [None, body[:-2], body + "x", "<html>\r\n", '{"attempts":"[1]"}', '{"Attempts":[1]}']
+            broken = [None, body[:-2], body + "x", "<html>\r\n"]
+            broken += ['{"attempts":"[1]"}', '{"Attempts":[1]}']
             body = self.pick(broken) if self.chance(0.25) else body
             self.rows["app_history"].append((f"app-{number}", body))
 
@@ -267,7 +273,8 @@ def write_odd_tables(folder: Path, seed: int, runs: int = 300) -> None:
         if maker.chance(0.3):
             maker.file(run_id, minute)
         if maker.chance(0.3):
-            maker.rows["failure_labels"].append((run_id, maker.pick(["bad_sql", "cancelled", None])))
+            cause = maker.pick(["bad_sql", "cancelled", None])
+            maker.rows["failure_labels"].append((run_id, cause))
         shipped_on = maker.pick([None, at(minute).replace(tzinfo=None)])
         maker.rows["lineitem"].append((run_id % 7, maker.pick([None, 0.1]), shipped_on))
     if runs:

@@ -45,9 +45,7 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        connection.create_function(
-            "decode_gbk", lambda content: bytes(content).decode("gbk", "replace"), ["BLOB"], "VARCHAR"
-        )
+        connection.create_function("decode_gbk", _decode_gbk, ["BLOB"], "VARCHAR")
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
@@ -77,5 +75,9 @@ def assert_same_table(result: DataFrame, wanted: pa.Table) -> None:
     assert found_numbers == pytest.approx(wanted_numbers, rel=1e-9, nan_ok=True)
 
 
+def _decode_gbk(content: bytes) -> str:
+    return bytes(content).decode("gbk", "replace")
+
+
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in rows.schema]

@@ -65,7 +65,8 @@ def test_unusable_input_is_quarantined_once_however_often_the_job_runs(spark, od
     for _ in range(2):
         run_audit(spark, odd_dir, target)
     store = Store(spark, target)
-    requests, files = (records(expected(odd_dir, name)) for name in ("request_intake", "log_file_decode"))
+    requests = records(expected(odd_dir, "request_intake"))
+    files = records(expected(odd_dir, "log_file_decode"))
     assert tuples(store.read(QUARANTINE).select("feed", "run_id")) == sorted(
         [("export_requests", row["run_id"]) for row in requests if not row["accepted"]]
         + [("log_files", row["run_id"]) for row in files if row["log_text"] is None]
@@ -74,6 +75,15 @@ def test_unusable_input_is_quarantined_once_however_often_the_job_runs(spark, od
     assert_same_table(store.read(AUDIT), expected(odd_dir, "export_job_audit"))
 
 
+def test_a_run_can_be_quarantined_for_both_its_request_and_its_file(spark, target):
+    broken = feeds(spark, export_requests=[(1, at(0), "{cut")], log_files=[(1, at(5), b"\xff")])
+    assert publish_audit(broken, target).isEmpty()
+    assert tuples(Store(spark, target).read(QUARANTINE)) == [
+        (1, "export_requests", "not_one_json_object", "{cut", None),
+        (1, "log_files", "undecodable", None, b"\xff"),
+    ]
+
+
 def test_late_evidence_corrects_a_run_again_and_again(spark, target):
     steps = [
         ({"log_lines": [(1, 1, "b", at(1))], "state_events": [ended(1, "FINISHED")]}, []),
@@ -84,7 +94,8 @@ def test_late_evidence_corrects_a_run_again_and_again(spark, target):
     ]
     for number, (rows, wanted) in enumerate(steps):
         assert apply_load(feeds(spark, **rows), target, f"load-{number}")
-        assert tuples(Store(spark, target).read(AUDIT).select("log_content", "job_status")) == wanted
+        audit = Store(spark, target).read(AUDIT)
+        assert tuples(audit.select("log_content", "job_status")) == wanted
     assert tuples(Store(spark, target).read(QUARANTINE).select("run_id")) == [(1,)]
 
 

@@ -55,12 +55,12 @@ def test_noisy_sources_are_found_and_counted_closely(spark, data_dir):
     lines = run_sql(
         data_dir,
         rf"""SELECT run_id, regexp_replace(masked.line, '[^ \t]*[0-9][^ \t]*', '<*>', 'g')
-             FROM log_lines JOIN ({statement("masked_shipped_lines")}) masked USING (run_id, line_no)""",
+             FROM log_lines
+             JOIN ({statement("masked_shipped_lines")}) masked USING (run_id, line_no)""",
     )
-    counts = Counter(
-        item for run, template in tuples(lines) for item in (("run", str(run)), ("template", template))
-    )
-    found = {(kind, item): rows for kind, item, rows in tuples(approx_noisy_log_sources(spark, data_dir))}
+    counts = Counter(("run", str(run_id)) for run_id, _ in tuples(lines))
+    counts += Counter(("template", template) for _, template in tuples(lines))
+    found = {row[:2]: row[2] for row in tuples(approx_noisy_log_sources(spark, data_dir))}
     assert {item for item, rows in counts.items() if rows >= 0.01 * len(lines)} <= found.keys()
     for item, estimate in found.items():
         assert counts[item] >= 0.005 * len(lines)
@@ -76,7 +76,8 @@ def test_a_noisy_run_stands_out_among_more_runs_than_the_sketch_tracks(spark):
 
 
 def test_the_sample_has_the_exact_size_in_every_status(spark, data_dir):
-    stored = tuples(read_table(spark, data_dir, "job_log").select("work_order_code", "job_status", "run_id"))
+    job_log = read_table(spark, data_dir, "job_log")
+    stored = tuples(job_log.select("work_order_code", "job_status", "run_id"))
     sizes = Counter(status for _, status, _ in stored)
     drawn = tuples(audit_review_sample(spark, data_dir))
     assert len({row[:3] for row in drawn} & set(stored)) == len(drawn)
@@ -86,7 +87,9 @@ def test_the_sample_has_the_exact_size_in_every_status(spark, data_dir):
 
 
 def test_the_sample_is_fair_and_depends_on_the_seed_alone(spark):
-    job_log = spark.range(20_000).selectExpr("string(id) work_order_code", "4 job_status", "id run_id")
+    job_log = spark.range(20_000).selectExpr(
+        "string(id) AS work_order_code", "4 AS job_status", "id AS run_id"
+    )
     drawn = tuples(sample_by_status(job_log, seed=1))
     assert drawn == tuples(sample_by_status(job_log.repartition(5), seed=1))
     assert len(set(drawn) & set(tuples(sample_by_status(job_log, seed=2)))) < 100

@@ -5,6 +5,7 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from runledger.learning import forecasts, triage
 from runledger.learning.anomalies import score_anomalies
@@ -24,7 +25,8 @@ def labels_of(spark, data_dir):
 
 
 def failures_of(data_dir):
-    return {row["run_id"] for row in records(expected(data_dir, "run_status")) if row["job_status"] > 4}
+    runs = records(expected(data_dir, "run_status"))
+    return {row["run_id"] for row in runs if row["job_status"] > 4}
 
 
 def signatures_of(data_dir):
@@ -47,20 +49,23 @@ def test_failure_risk_ranks_held_out_runs(spark, large_sample_dir, target):
 
 
 def test_failure_risk_ignores_what_became_of_the_scored_runs(spark, odd_dir, target):
-    runs, params = run_status(read_feeds(spark, odd_dir)), read_table(spark, odd_dir, "launch_params")
+    def risks(runs):
+        params = read_table(spark, odd_dir, "launch_params")
+        scored = forecasts.forecast_failures(runs, params, TRAINING_CUT, target)
+        return dict(tuples(scored.drop("job_status")))
+
+    runs = run_status(read_feeds(spark, odd_dir))
     is_past = f"greatest(submitted_at, closed_at) < TIMESTAMP '{TRAINING_CUT}'"
-    altered = runs.selectExpr("* EXCEPT (job_status)", f"if({is_past}, job_status, 7) AS job_status")
-    first, second = (
-        dict(tuples(forecasts.forecast_failures(version, params, TRAINING_CUT, target).drop("job_status")))
-        for version in (runs, altered.repartition(3))
-    )
-    statuses = records(expected(odd_dir, "run_status"))
-    assert first.keys() == {row["run_id"] for row in statuses if row["submitted_at"] >= TRAINING_CUT}
+    altered = runs.withColumn("job_status", F.expr(f"if({is_past}, job_status, 7)"))
+    first, second = risks(runs), risks(altered.repartition(3))
+    submitted = dict(tuples(expected(odd_dir, "run_status").select(["run_id", "submitted_at"])))
+    assert first.keys() == {run_id for run_id, time in submitted.items() if time >= TRAINING_CUT}
     assert first == second and all(0 <= risk <= 1 for risk in first.values())
 
 
 def test_run_times_beat_the_median(spark, large_sample_dir, target):
-    tables = read_tables(spark, large_sample_dir, "export_requests", "launch_params", "state_events")
+    names = ("export_requests", "launch_params", "state_events")
+    tables = read_tables(spark, large_sample_dir, *names)
     scored = tuples(forecasts.forecast_run_times(*tables, TRAINING_CUT, target))
     error = statistics.fmean(abs(math.log(guess / actual)) for _, guess, actual in scored if actual)
     (quality,) = records(Store(spark, target).read(QUALITY))
@@ -117,7 +122,8 @@ def test_clusters_follow_the_causes_and_are_summarised(spark, large_sample_dir,
 
 def test_clusters_are_well_formed_and_repeatable(spark, odd_dir):
     found = tuples(learned.failure_log_clusters(spark, odd_dir))
-    with scoped_conf(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+    other_layout = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with scoped_conf(spark, other_layout):
         assert tuples(learned.failure_log_clusters(spark, odd_dir)) == found
     assert [row[0] for row in found] == sorted(failures_of(odd_dir) & signatures_of(odd_dir).keys())
     clusters = defaultdict(list)
@@ -159,11 +165,12 @@ def test_each_kind_of_anomaly_outranks_ordinary_logs(spark, target):
         spark,
         export_requests=[(run_id, at(0), "{}") for run_id in logs],
         state_events=[(run_id, 0, "FINISHED", None, at(1), at(1)) for run_id in logs],
-        log_lines=[(run, n, line, at(0)) for run, log in logs.items() for n, line in enumerate(log)],
+        log_lines=[(run, n, line, at(0)) for run in logs for n, line in enumerate(logs[run])],
     )
     ranked = records(score_anomalies(runs, target).orderBy("anomaly_rank"))
     assert [row["anomaly_rank"] for row in ranked] == list(range(1, 44))
-    kinds = {row["run_id"]: max(("novelty", "repetition", "omission"), key=row.get) for row in ranked[:3]}
+    parts = ("novelty", "repetition", "omission")
+    kinds = {row["run_id"]: max(parts, key=row.get) for row in ranked[:3]}
     assert kinds == {40: "novelty", 41: "repetition", 42: "omission"}
     assert [row["template"] for row in ranked if row["run_id"] == 40] == ["disk is on fire"]
 
@@ -174,7 +181,8 @@ def test_slots_are_learned_in_english_and_chinese(spark):
     messages = [f"user {who} may not read {what} today" for who in people for what in tables]
     messages += [f"用户{who}没有权限，已重试3次" for who in ["张三", "李四", "王小五", "赵六"]]
     messages += ["Starting", "Stopping", "Waiting", "Done", "Lock is held", "Lock is free"]
-    rows = [(1, n, f"25/03/18 10:00:00 WARN Gate: {text}", at(0)) for n, text in enumerate(messages)]
+    header = "25/03/18 10:00:00 WARN Gate: "
+    rows = [(1, n, header + text, at(0)) for n, text in enumerate(messages)]
     found = learn_templates(table(spark, "log_files"), table(spark, "log_lines", rows))
     assert dict(tuples(found.where("origin = 'WARN Gate'").select("template", "line_count"))) == {
         "user <*> may not read <*> today": 20,
@@ -185,6 +193,6 @@ def test_slots_are_learned_in_english_and_chinese(spark):
 
 def test_learned_templates_cover_every_line_with_fewer_templates(spark, sample_dir):
     found = records(learned.learned_log_templates(spark, sample_dir))
-    by_digit_rule = records(expected(sample_dir, "log_template_counts"))
-    assert sum(row["line_count"] for row in found) == sum(row["line_count"] for row in by_digit_rule)
-    assert len(found) < len(by_digit_rule) / 2
+    by_digits = records(expected(sample_dir, "log_template_counts"))
+    assert sum(row["line_count"] for row in found) == sum(row["line_count"] for row in by_digits)
+    assert len(found) < len(by_digits) / 2

@@ -76,7 +76,7 @@ def test_mask_and_failure_marker(spark):
 def test_patterns_cope_with_very_long_lines(spark):
     dotted = "a." * 300_000
     lines = frame(spark, "line STRING", [(dotted + "Error",), (dotted + "1",)])
-    found = lines.selectExpr(f"{is_exception('line')} AS a", f"length({line_template('line')}) AS b")
+    found = lines.selectExpr(f"{is_exception('line')} AS a", f"len({line_template('line')}) AS b")
     assert tuples(found) == [(False, 3), (True, 600_005)]
 
 

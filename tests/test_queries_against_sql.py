@@ -102,3 +102,8 @@ def test_on_odd_tables_with_every_key_split(spark, odd_dir, query):
     wanted = expected(odd_dir, STATEMENTS[query])
     assert wanted.num_rows > 0
     assert_same_table(query(spark, odd_dir), wanted)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_same_table(query(spark, empty_dir), expected(empty_dir, STATEMENTS[query]))

@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 from runledger.conventions import DEFAULT_APP_NAME, MASK
 from runledger.jobs.intake import REJECTED_REQUESTS, REQUESTS, take_in_requests
 from runledger.operators.launch import launch_arguments
-from runledger.operators.requests import job_payloads, parse_payloads, parse_requests, redact_requests
+from runledger.operators.requests import (
+    job_payloads,
+    parse_payloads,
+    parse_requests,
+    redact_requests,
+)
 from runledger.plans import audit
 from runledger.reports.integrity import rejected_input
 from runledger.sources.feeds import read_table
@@ -154,6 +159,7 @@ def test_payloads_keep_every_other_value_exactly(spark):
         "{}",
         '{"appName":1.50,"jobBizId":1e3,"app\\u004eame":"[x]","async":null}',
         '{"":null,"a":{"appName":"inner","b":[1.10,"1:",{"c":-0}],"b":"]"},"z":"[:\\"]"}',
+        r'{"half":"\ud83d","whole":"🚚","plain":"\\ud83d\\\ud83d"}',
         json.dumps({"remark": "长" * 5_000 + "🚚\n", "big": 10**60, "flag": False}, indent=2),
     ]
     raw = requests(spark, bodies)

@@ -115,9 +115,8 @@ def test_every_close_set_gets_a_match_within_the_tolerance(spark, max_array):
     def similarity(one, other):
         return len(sets[one] & sets[other]) / len(sets[one] | sets[other])
 
-    assert all(
-        match in known and value == similarity(set_id, match) for set_id, (match, value) in found.items()
-    )
+    for set_id, (match, value) in found.items():
+        assert match in known and value == similarity(set_id, match)
     best = {one: max(similarity(one, other) for other in known) for one in sets.keys() - known}
     close = {set_id: value for set_id, value in best.items() if value >= 0.7}
     assert len(close) > 100

@@ -65,9 +65,9 @@ def test_a_job_survives_crashes_on_either_side_of_publishing(
     for third, crash in enumerate([crash_after, crash_before, None]):
         for name in followed:
             deliver(name, third)
+        monkeypatch.setattr(Transaction, "_publish", crash or publish)
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                patch.setattr(Transaction, "_publish", crash)
+            with pytest.raises(StreamingQueryException, match="stopped"):
                 main(command)
     main(command)
     assert_same_table(read(Store(spark, target)), expected(odd_dir, statement))
@@ -79,7 +79,8 @@ def feed(spark, tmp_path, target):
     deliveries = itertools.count()
 
     def deliver(start, name, rows, **options):
-        table(spark, name, rows).write.parquet(f"{table_path(str(tmp_path), name)}/{next(deliveries)}")
+        landing = f"{table_path(str(tmp_path), name)}/{next(deliveries)}"
+        table(spark, name, rows).write.parquet(landing)
         start(read_stream(spark, str(tmp_path), name), target, True, **options).awaitTermination()
         return Store(spark, target)
 
@@ -113,7 +114,8 @@ def test_a_late_request_unites_two_bursts(feed):
 
 def test_max_lateness_drops_only_what_is_older(feed):
     def after(*events):
-        store = feed(states.start_hourly_counts, "state_events", events, max_lateness=timedelta(hours=2))
+        limit = timedelta(hours=2)
+        store = feed(states.start_hourly_counts, "state_events", events, max_lateness=limit)
         return tuples(store.read(states.HOURLY_COUNTS).select("hour_start", "on_time_events"))
 
     after(event(1, 600))

@@ -1,11 +1,19 @@
 """Graph searches as repeated joins. Every step is written to the shared folder."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from runledger.functions.sql import summarise
 from runledger.operators.joins import join_many_to_many, join_salted
 from runledger.sources.scratch import materialize
 
+# A search that takes more steps than this starts adding shortcuts, while they cost at most so many
+# joined rows, or a few per arc if that is more.
+STEPS_WITHOUT_SHORTCUTS = 4
+SHORTCUT_ROWS = 2_000_000
+SHORTCUT_ROWS_PER_ARC = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for edges ``(node, other)``; a component is named by its lowest node.
@@ -39,8 +47,8 @@ def paths_from_origins(links: DataFrame) -> DataFrame:
 
     Returns ``(origin, node, hops, previous)``, where ``previous`` is the smallest node that comes
     just before ``node`` on a shortest path. Chains and trees of any depth are skipped over in a
-    logarithmic number of steps. Only *junctions*, the nodes that several links enter, are searched
-    one step at a time.
+    logarithmic number of steps. Only *junctions*, the nodes that several links enter, have to be
+    searched.
     """
     arcs = _skip_chains(materialize(links.distinct(), "links"))
     at_junctions = _search(arcs.where("NOT has_one_way_in"))
@@ -89,7 +97,8 @@ def _skip_chains(links: DataFrame) -> DataFrame:
 def _search(arcs: DataFrame) -> DataFrame:
     """Relax the arcs into junctions until no path gets shorter."""
     paths = frontier = _direct(arcs)
-    while True:
+    shortcuts_are_cheap = True
+    for steps in itertools.count(1):
         candidates = paths.selectExpr("*", "hops AS known_hops").unionByName(
             _extend(frontier, arcs), allowMissingColumns=True
         )
@@ -103,6 +112,28 @@ def _search(arcs: DataFrame) -> DataFrame:
         paths, frontier = step.drop("is_shorter"), step.where("is_shorter")
         if frontier.isEmpty():
             return paths
+        if steps >= STEPS_WITHOUT_SHORTCUTS and shortcuts_are_cheap:
+            arcs, shortcuts_are_cheap = _with_shortcuts(arcs.where("anchor_ways_in > 1"))
+
+
+def _with_shortcuts(arcs: DataFrame) -> tuple[DataFrame, bool]:
+    """Double how far one step reaches, unless that is too costly. No shortest path changes."""
+    ends = arcs.selectExpr("stack(2, node, 1D, 0D, anchor, 0D, 1D) AS (node, entering, leaving)")
+    degrees = summarise(ends, ["node"], "sum(entering) AS entering", "sum(leaving) AS leaving")
+    budget = f"greatest({SHORTCUT_ROWS}, {SHORTCUT_ROWS_PER_ARC} * sum(entering))"
+    if not degrees.selectExpr(f"sum(entering * leaving) <= {budget}").first()[0]:
+        return arcs, False
+    columns = ("anchor", "anchor_ways_in", "node", "length", "previous")
+    first_halves = arcs.selectExpr("node AS anchor", "struct(anchor, anchor_ways_in, length) first")
+    doubled = join_many_to_many(arcs, first_halves, ["anchor"], "node", "first.anchor").selectExpr(
+        "first.anchor", "first.anchor_ways_in", "node", "first.length + length", "previous"
+    )
+    shortest = summarise(
+        arcs.selectExpr(*columns).union(doubled).where("anchor <> node"),
+        ["anchor", "anchor_ways_in", "node"],
+        "min(struct(length, previous)) AS best",
+    )
+    return materialize(shortest.selectExpr("* EXCEPT (best)", "best.*"), "shortcuts"), True
 
 
 def _direct(arcs: DataFrame) -> DataFrame:

@@ -205,9 +205,7 @@ class _Maker:
             minute += self.pick([0, 0, 5, 5, 30, 35, 150, -10])
 
     def log(self, count: int) -> list[str | None]:
-        lines = [self.pick(MARKERS if self.chance(0.02) else LINES) for _ in range(count)]
-        volume = f"Exported {self.pick([10, 10, 10, 50, 51, 900])} rows to a.x"
-        return [*lines, volume] if self.chance(0.5) else lines
+        return [self.pick(MARKERS if self.chance(0.02) else LINES) for _ in range(count)]
 
     def shipped(self, run_id: int, minute: int, count: int) -> None:
         line_no = self.pick([0, 0, 0, 3, -9, 2**40])
@@ -226,6 +224,13 @@ class _Maker:
         content = self.pick(damaged) if self.chance(0.3) else whole
         self.rows["log_files"].append((run_id, at(minute + self.pick([0, 30_000])), content))
 
+    def routine_export(self, run_id: int, minute: int) -> None:
+        """A sound and successful run, of which some reports need a series."""
+        volume = f"Exported {self.pick([10, 10, 10, 10, 50, 51, 900])} rows to b.x"
+        self.rows["export_requests"].append((run_id, at(minute), '{"source":"a.x","sink":"b.x"}'))
+        self.rows["state_events"].append((run_id, 0, "FINISHED", None, at(minute), at(minute)))
+        self.rows["log_lines"].append((run_id, 0, volume, at(minute)))
+
     def audit_row(self, run_id: int, phase: int, statuses: list) -> tuple:
         values = (self.pick(CONTENTS), self.pick(statuses), self.application())
         return (self.work_order(), *values, run_id, phase)
@@ -254,12 +259,15 @@ class _Maker:
             self.rows["app_history"].append((f"app-{number}", body))
 
 
-def write_odd_tables(folder: Path, seed: int, runs: int = 300) -> None:
+def write_odd_tables(folder: Path, seed: int, runs: int = 400) -> None:
     maker = _Maker(seed)
     run_ids = sorted(maker.random.sample(range(-50, 10 * runs), runs))
     for position, run_id in enumerate(run_ids):
         minute = maker.pick([0, 1, 2, 9, 15, 21]) * 1_440 + maker.random.randrange(-12, 36) * 5
         size = 30 if position % 100 == 0 else 1
+        if position % 8 == 7:
+            maker.routine_export(run_id, minute)
+            continue
         if maker.chance(0.95):
             maker.request(run_id, minute)
         if maker.chance(0.9):

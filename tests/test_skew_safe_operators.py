@@ -97,6 +97,15 @@ def test_paths_through_a_deep_chain_shortcuts_and_cycles(spark):
     assert tuples(found) == breadth_first(links)
 
 
+def test_paths_along_a_deep_ladder_of_junctions(spark):
+    links = [("top", "a0"), ("top", "b0"), ("middle", "b90")]
+    for rung in range(150):
+        links += [(f"{one}{rung}", f"{other}{rung + 1}") for one in "ab" for other in "ab"]
+        links += [(f"a{rung + 1}", f"a{rung}")]
+    found = paths_from_origins(frame(spark, "source STRING, sink STRING", links))
+    assert tuples(found) == breadth_first(links)
+
+
 @pytest.mark.parametrize("max_array", [1_000, 14])
 @pytest.mark.usefixtures("split_everything")
 def test_every_close_set_gets_a_match_within_the_tolerance(spark, max_array):

@@ -136,9 +136,9 @@ class Commands:
             for path in snapshot.paths(table):
                 print(f"{name}\t{path}")
 
-    def unreferenced(self, target):
+    def reclaimable(self, target):
         """List the folders of a target that are no longer in use and can be reclaimed."""
-        for path in Store(self._spark, target).unreferenced():
+        for path in Store(self._spark, target).reclaimable():
             print(path)
 
     def _audit_table(self, source: str) -> DataFrame:

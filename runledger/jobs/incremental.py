@@ -11,23 +11,26 @@ A run's request, final state, launch error and log may come in any loads, in any
     The closing records that the audit table started from, if any.
 
 A load rewrites only the runs and work orders that it touches, and reads log text only from the
-loads since the first line of a run that it closes.
+loads that hold lines of the runs that it closes.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.conventions import RUNNING_PHASE
 from runledger.functions.logtext import has_sql_failure
-from runledger.functions.sql import stack
+from runledger.functions.sql import stack, summarise
 from runledger.functions.states import IS_CLOSED
 from runledger.jobs.job_log import AUDIT
 from runledger.jobs.quarantine import FILE_DEFECT, QUARANTINE, REQUEST_DEFECT, quarantined
 from runledger.operators import records, status
+from runledger.operators.joins import fits_broadcast
 from runledger.operators.logs import decode_files, shipped_lines
 from runledger.operators.requests import parse_requests
 from runledger.operators.upsert import AUDIT_COLUMNS, apply_writes
 from runledger.session import in_parallel
 from runledger.sources.feeds import RunFeeds
+from runledger.sources.scratch import materialize
 from runledger.sources.store import Store, Table, Transaction
 
 # Late evidence can reopen a closed run, so within a run the newest record wins whatever its phase.
@@ -36,7 +39,7 @@ BASELINE = Table("baseline")
 JOURNAL = Table("journal")
 RUNS = Table("runs", key=("run_id",))
 
-_EXTRA_FACTS = ("running_text", "log_version")
+_PIECE = ("run_id", "has_file", "line_no", "text")
 
 
 def seed_audit(job_log: DataFrame, target: str) -> None:
@@ -89,40 +92,59 @@ def journal_entries(feeds: RunFeeds) -> DataFrame:
 
 def absorb(transaction: Transaction, entries: DataFrame) -> None:
     """Add :func:`journal_entries` to the journal and bring the other tables in line with them."""
-    log_version = f"if(text IS NULL, NULL, {transaction.version}L) AS log_version"
-    entries = transaction.append(JOURNAL, entries.selectExpr("*", log_version))
+    text_load = f"if(text IS NULL, NULL, {transaction.version}L) AS text_load"
+    entries = transaction.append(JOURNAL, entries.selectExpr("*", text_load))
     in_parallel(
         transaction.spark,
-        lambda: _update_audit(transaction, _update_runs(transaction, entries)),
+        lambda: _update_audit(transaction, entries, _update_runs(transaction, entries)),
         lambda: transaction.upsert(QUARANTINE, quarantined(entries)),
     )
 
 
 def _update_runs(transaction: Transaction, entries: DataFrame) -> DataFrame:
-    facts = ("run_id", *status.FACTS, *_EXTRA_FACTS)
+    """Fold the entries into the stored facts, and return the facts of the runs that they touch."""
     shipped = "has_file IS FALSE"
     evidence = stack(
-        entries.where(f"NOT ({shipped})").selectExpr(*facts),
-        entries.where(shipped).selectExpr("run_id", "lines_failed", "log_version").distinct(),
-    )
+        entries.where(f"NOT ({shipped})"),
+        entries.where(shipped).selectExpr("run_id", "lines_failed", "text_load").distinct(),
+    ).selectExpr("*", "text_load AS first_text_load", "text_load AS last_text_load")
     if transaction.has(RUNS):
-        known = transaction.lookup(RUNS, entries.selectExpr("run_id"))
-        evidence = evidence.unionByName(known)
-    return transaction.append(RUNS, status.fold_evidence(evidence, _EXTRA_FACTS))
-
-
-def _update_audit(transaction: Transaction, facts: DataFrame) -> None:
-    runs = status.resolve_status(facts, _EXTRA_FACTS)
-    first_run_id, since = runs.selectExpr(
-        "min(run_id)", f"min(log_version) FILTER (WHERE {IS_CLOSED})"
-    ).first()
-    pieces = transaction.read(JOURNAL).where(f"log_version >= {since or transaction.version}")
+        evidence = stack(evidence, transaction.lookup(RUNS, entries.selectExpr("run_id")))
+    facts = status.fold_evidence(evidence, ["running_text", "first_text_load"], ["last_text_load"])
+    return transaction.append(RUNS, facts)
+
+
+def _update_audit(transaction: Transaction, entries: DataFrame, facts: DataFrame) -> None:
+    runs = status.resolve_status(facts, ["running_text", "first_text_load", "last_text_load"])
+    has_older_text = f"{IS_CLOSED} AND first_text_load < {transaction.version}"
+    older_loads = f"sequence(first_text_load, least(last_text_load, {transaction.version - 1}))"
+    # One row for each earlier load that is needed, and one for the runs that need none.
+    needs = summarise(
+        runs.selectExpr("run_id", f"explode_outer(if({has_older_text}, {older_loads}, NULL)) load"),
+        ["load"],
+        "min(run_id) AS first_run_id",
+    ).collect()
+
+    pieces = entries.where("text IS NOT NULL").selectExpr(*_PIECE)
+    if loads := [need.load for need in needs if need.load is not None]:
+        pieces = pieces.unionByName(_older_pieces(transaction, loads, runs.where(has_older_text)))
     latest = records.latest_runs(runs)
-    rows = records.write_up(latest, pieces.selectExpr("run_id", "has_file", "line_no", "text"))
+    rows = records.write_up(latest, pieces)
 
     baseline_end = transaction.marks.get("baseline_last_run_id")
-    if None not in (first_run_id, baseline_end) and first_run_id <= baseline_end:
+    if baseline_end is not None and any(need.first_run_id <= baseline_end for need in needs):
         # The feeds may show a run as open that the baseline has already seen closing.
-        same_runs = transaction.read(BASELINE).where(f"run_id >= {first_run_id}")
-        rows = apply_writes(same_runs.join(latest, ["work_order_code", "run_id"], "semi"), rows)
+        same_runs = transaction.read(BASELINE).join(latest, ["work_order_code", "run_id"], "semi")
+        rows = apply_writes(same_runs, rows)
     transaction.append(CORRECTED_AUDIT, rows)
+
+
+def _older_pieces(transaction: Transaction, loads: list[int], runs: DataFrame) -> DataFrame:
+    """The log text of earlier ``loads``, narrowed to ``runs`` if that takes no shuffle."""
+    journal = transaction.read(JOURNAL).where(f"text_load IN ({', '.join(map(str, loads))})")
+    runs = runs.selectExpr("run_id")
+    if not fits_broadcast(runs):
+        runs = materialize(runs, "returning-runs")
+    if fits_broadcast(runs):
+        journal = journal.join(F.broadcast(runs), "run_id", "semi")
+    return journal.selectExpr(*_PIECE)

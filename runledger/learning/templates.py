@@ -18,13 +18,13 @@ from runledger.operators.joins import join_salted
 from runledger.operators.logs import run_lines
 from runledger.sources.scratch import materialize
 
-# A word ends at white space, at punctuation that frames values, and at a Chinese character.
-_BREAKS = r"""\s\p{IsHan}=,;"'()\[\]{}，。：；、（）"""
-_NUMBERED_WORD = literal(rf"(?<![^{_BREAKS}])[^{_BREAKS}0-9]*+[0-9][^{_BREAKS}]*+")
+# Besides digits, a word has ASCII letters and the punctuation found inside names and paths.
+_WORD = r"A-Za-z_.:/@$+#%&*?!~|^<>\\\-"
+_NUMBERED_WORD = literal(rf"(?<![{_WORD}])(?>[{_WORD}]*)[0-9][0-9{_WORD}]*")
 _LIST_OF_SLOTS = literal(r"<\*>(?:[,，、] ?<\*>)++")
 
 # A token is a word or any other single character, with the white space before it.
-_TOKEN = literal(rf"(?s)\s*+(?:[^{_BREAKS}]++|.)|\s++")
+_TOKEN = literal(rf"(?s)\s*+(?:[0-9{_WORD}]++|.)|\s++")
 _LETTER = literal(r"\p{L}")
 
 

@@ -9,14 +9,24 @@ off. The search therefore has two passes over the distinct sets:
    tolerance. The better the probe did, the fewer and rarer the tokens that have to be joined on.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from runledger.functions.sql import stack, summarise
 from runledger.operators.joins import join_many_to_many, join_salted
 from runledger.sources.scratch import materialize
 
-PROBE_TREES = 4
-PROBE_DEPTHS = (2, 5, 10, 20)
+# Buckets are windows over a set's min-hashes: one of each depth at every stride.
+MIN_HASHES = 96
+PROBE_STRIDE = 5
+PROBE_DEPTHS = (4, 7, 11, 16)
+
+# Goals are matched in this many steps from 0 to 1.
+GOAL_STEPS = 20
+
+# Sets up to this size are joined on two common tokens instead of one, which is more selective.
+MAX_PAIRED_SIZE = 40
 
 _BEST = "max(struct(similarity, match_id)) AS best"
 
@@ -59,26 +69,23 @@ def _match_arrays(sets: DataFrame, sure_from: float, tolerance: float) -> DataFr
     probed = materialize(_probe(sought, known), "probed-sets")
     goal = f"greatest({sure_from}D, best.similarity + {tolerance}D) - 1e-9 AS goal"
     doubtful = probed.selectExpr("shape", "size", "tokens", goal).where("goal <= 1")
-    # The proof costs far more than these rows weigh, so they are spread over all cores.
-    doubtful = doubtful.repartition(sets.sparkSession.sparkContext.defaultParallelism, "shape")
     found = stack(probed.where("best IS NOT NULL"), _prove(doubtful, known, sure_from))
     best = summarise(found, ["shape"], "max(best) AS best")
     return join_salted(asking.select("set_id", "shape"), best, ["shape"], "set_id").drop("shape")
 
 
 def _probe(sought: DataFrame, known: DataFrame) -> DataFrame:
-    deepest = max(PROBE_DEPTHS)
-    min_hashes = f"""transform(sequence(1, {PROBE_TREES * deepest}),
+    min_hashes = f"""transform(sequence(1, {MIN_HASHES}),
                                seed -> array_min(transform(tokens, token -> hash(seed, token))))"""
-    buckets = ", ".join(
-        f"xxhash64(slice(min_hashes, {tree * deepest + 1}, {depth}))"
-        for tree in range(PROBE_TREES)
-        for depth in PROBE_DEPTHS
-    )
+    starts = range(1, MIN_HASHES - max(PROBE_DEPTHS) + 2, PROBE_STRIDE)
+    windows = [(1, MIN_HASHES), *itertools.product(starts, PROBE_DEPTHS)]
 
     def bucketed(sets: DataFrame) -> DataFrame:
-        return sets.selectExpr("*", f"{min_hashes} AS min_hashes").selectExpr(
-            *sets.columns, f"explode(array(xxhash64(tokens), {buckets})) AS bucket"
+        return (
+            _on_all_cores(sets)
+            .selectExpr("*", f"{min_hashes} AS min_hashes")
+            .selectExpr("*", f"inline(array({', '.join(map(str, windows))})) AS (start, depth)")
+            .selectExpr(*sets.columns, "xxhash64(slice(min_hashes, start, depth)) AS bucket")
         )
 
     smallest = "min(struct(size, match_id, tokens)) AS known"
@@ -91,36 +98,47 @@ def _probe(sought: DataFrame, known: DataFrame) -> DataFrame:
 def _prove(doubtful: DataFrame, known: DataFrame, sure_from: float) -> DataFrame:
     """Every match that reaches a set's ``goal``, reduced to the best.
 
-    From their rarest common token on, two sets share at most the shorter of what is left of them.
-    That rules out all but the first few tokens of either, and goals are matched by their tenths.
-    Each bit in which two 64-bit sketches differ is a token not shared, which settles most pairs.
+    From a common token on, two sets share at most the shorter of what is left of them. Their two
+    rarest common tokens must therefore be among the first few of either. Each bit in which two
+    64-bit sketches differ is a token not shared, which settles most of the remaining pairs.
     """
 
-    def by_token(sets: DataFrame) -> DataFrame:
+    def by_prefix(sets: DataFrame, is_paired: str) -> DataFrame:
         sketch = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
-        placed = sets.selectExpr("*", f"{sketch} AS sketch").selectExpr(
-            "*", "posexplode(tokens) AS (position, token)"
-        )
-        return placed.selectExpr("*", "size(tokens) - position AS rest")
-
-    wanted = by_token(doubtful).where("rest >= goal * size")
-    wanted = wanted.selectExpr("*", "int(goal * 10) AS tenth")
-    lowest = int(sure_from * 10 - 1e-8)
-    offered = (
-        by_token(known)
-        .where(f"rest >= ({sure_from}D - 1e-9) * size")
-        .selectExpr(
-            "token",
-            f"explode(sequence({lowest}, int(rest * 10 div size))) AS tenth",
-            "struct(size, match_id, tokens, sketch) AS known",
+        return (
+            sets.selectExpr("*", f"{sketch} AS sketch", f"{is_paired} AS is_paired")
+            .selectExpr("*", "posexplode(tokens) AS (position, token)")
+            .where("size(tokens) - position + 1 >= goal * size")
+            .selectExpr("*", "explode(sequence(-1, if(is_paired, position - 1, -1))) AS earlier")
+            .selectExpr(
+                "*",
+                "xxhash64(token, get(tokens, earlier)) AS prefix",
+                "size(tokens) - position + int(earlier >= 0) AS reach",
+            )
+            .where("reach >= goal * size")
         )
+
+    wanted = (
+        by_prefix(_on_all_cores(doubtful), f"goal * size > 1 AND size <= {MAX_PAIRED_SIZE}")
+        .where("is_paired = (earlier >= 0)")
+        .selectExpr(*doubtful.columns, "sketch", "prefix", f"int(goal * {GOAL_STEPS}) AS step")
+    )
+    lowest_goal = known.selectExpr("*", f"{sure_from}D - 1e-9 AS goal")
+    steps = f"sequence(int(goal * {GOAL_STEPS}), int(reach * {GOAL_STEPS} div size))"
+    offered = by_prefix(lowest_goal, f"goal * size <= {MAX_PAIRED_SIZE}").selectExpr(
+        "prefix", f"explode({steps}) AS step", "struct(size, match_id, tokens, sketch) AS known"
     )
-    pairs = join_many_to_many(wanted, offered, ["token", "tenth"], "shape", "known.match_id")
+    pairs = join_many_to_many(wanted, offered, ["prefix", "step"], "shape", "known.match_id")
     most = "(size(tokens) + size(known.tokens) - bit_count(sketch ^ known.sketch)) / 2"
     promising = pairs.where(f"{most} * (1 + goal) >= goal * (size + known.size)")
     return summarise(_compared(promising), ["shape"], _BEST)
 
 
+def _on_all_cores(sets: DataFrame) -> DataFrame:
+    """A set causes far more work than its size suggests, so Spark would give it too few tasks."""
+    return sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "tokens", "size")
+
+
 def _compared(pairs: DataFrame) -> DataFrame:
     counted = pairs.selectExpr("*", "size(array_intersect(tokens, known.tokens)) AS common")
     similarity = "common / (size + known.size - common) AS similarity"

@@ -56,9 +56,16 @@ def run_evidence(
     )
 
 
-def fold_evidence(evidence: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def fold_evidence(
+    evidence: DataFrame, extra: Sequence[str] = (), extra_maxima: Sequence[str] = ()
+) -> DataFrame:
     """One row of facts per run. A fact is null until there is evidence for it."""
-    return summarise(evidence, ["run_id"], *(f"min({fact}) AS {fact}" for fact in (*FACTS, *extra)))
+    return summarise(
+        evidence,
+        ["run_id"],
+        *(f"min({fact}) AS {fact}" for fact in (*FACTS, *extra)),
+        *(f"max({fact}) AS {fact}" for fact in extra_maxima),
+    )
 
 
 def resolve_status(facts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

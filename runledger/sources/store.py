@@ -11,7 +11,7 @@ An upsert writes only its own rows; readers pick each key's winner, and small pa
 as they pile up. A store has one writer at a time.
 
 Published parts are never deleted here, since a reader may still be using them.
-:meth:`Store.unreferenced` lists the ones that the platform's clean-up can reclaim. Manifests are
+:meth:`Store.reclaimable` lists the ones that the platform's clean-up can reclaim. Manifests are
 small and must all stay.
 """
 
@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from runledger.functions.sql import highest
-from runledger.operators.joins import join_salted
+from runledger.operators.joins import fits_broadcast, join_salted
 from runledger.sources.files import Folder
 from runledger.sources.formats import file_reader, file_writer
+from runledger.sources.scratch import materialize
 
 MAX_PARTS = 16
 
@@ -86,7 +87,7 @@ class Snapshot:
         return self._current(table, parts)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, whose columns are some or all of the table's key."""
+        """The rows that match ``keys``, whose columns must be part of any key of the table."""
         return self._current(table, self._parts(table), keys)
 
     def _declared(self, name: str) -> Table:
@@ -237,7 +238,7 @@ class Store:
             raise
         transaction._publish()
 
-    def unreferenced(self) -> list[str]:
+    def reclaimable(self) -> list[str]:
         """Folders that the latest version does not use. Ask while no writer is at work."""
         manifest = self._latest_manifest()
         used = {part["name"] for entry in manifest["tables"].values() for part in entry["parts"]}
@@ -275,9 +276,13 @@ def _part_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
 
 
 def _matching(table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    keys = keys.distinct()
+    if not fits_broadcast(keys):
+        # Their real size may well fit, which would spare the whole table a shuffle.
+        keys = materialize(keys, "lookup-keys")
     if rest_of_key := [name for name in table.key if name not in keys.columns]:
-        return join_salted(rows, keys.distinct(), keys.columns, ", ".join(rest_of_key), "semi")
-    return rows.join(keys.distinct(), keys.columns, "semi")
+        return join_salted(rows, keys, keys.columns, ", ".join(rest_of_key), "semi")
+    return rows.join(keys, keys.columns, "semi")
 
 
 def _winners(table: Table, rows: DataFrame) -> DataFrame:

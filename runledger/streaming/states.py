@@ -88,11 +88,10 @@ def start_silence_alerts(
         )
         slots = transaction.append(ACTIVITY, slots)
         was_overdue, overdue = (at - micros(patience) for at in _advance_clock(transaction, slots))
-        activity = transaction.read(ACTIVITY)
-        just_overdue = activity.where(f"last_us >= {was_overdue} AND last_us < {overdue}")
-        affected = slots.unionByName(just_overdue).select("run_id")
-        found = _find_silences(activity.join(affected, "run_id", "semi"), overdue, patience)
-        transaction.append(SILENCES, found)
+        just_overdue = f"last_us >= {was_overdue} AND last_us < {overdue}"
+        affected = slots.unionByName(transaction.read(ACTIVITY).where(just_overdue))
+        activity = transaction.lookup(ACTIVITY, affected.select("run_id"))
+        transaction.append(SILENCES, _find_silences(activity, overdue, patience))
 
     return start_into_store(state_events, target, update, until_drained)
 

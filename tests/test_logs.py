@@ -148,5 +148,5 @@ def test_archive_expires_old_days_without_rewriting_the_others(spark, target):
         archive = archive_lines(lines(0, 2, 3, 3), target, keep_days=3)
         assert tuples(archive.select("line_no", "line")) == [(1, MASK), (2, MASK), (3, MASK)]
     (expired,) = before - set(store.snapshot().paths(ARCHIVE))
-    assert expired.endswith("day=2025-03-18") and expired in store.unreferenced()
+    assert expired.endswith("day=2025-03-18") and expired in store.reclaimable()
     assert tuples(archive_lines(lines(50), target, keep_days=3).select("line_no")) == [(50,)]

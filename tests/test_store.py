@@ -36,7 +36,7 @@ def test_a_failed_write_keeps_the_old_version_and_leaves_no_files(spark, target)
         transaction.marks["done"] = True
         transaction.replace(KEYED, rows(spark, ("a", 1, None)).where("raise_error(name) IS NULL"))
     assert tuples(store.read(PLAIN)) == [("old", 1, None)]
-    assert store.snapshot().marks == {} and store.unreferenced() == []
+    assert store.snapshot().marks == {} and store.reclaimable() == []
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, target):
@@ -47,7 +47,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, target):
     with store.transaction() as transaction:
         transaction.replace(PLAIN, rows(spark, ("new", 2, None)))
     assert tuples(reader.read(PLAIN)) == [("old", 1, None)]
-    assert store.unreferenced() == reader.paths(PLAIN)
+    assert store.reclaimable() == reader.paths(PLAIN)
 
 
 def test_the_second_of_two_writers_fails(spark, target):

@@ -59,7 +59,7 @@ def describe_submissions(requests: DataFrame, launch_params: DataFrame, *keep: s
     """``run_id``, ``submitted_at``, ``keep`` and the ``tokens`` that describe the run."""
     traits = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items())
     settings = f"transform({CONF_KEYS}, name -> concat_ws('=', name, {setting('name')}))"
-    return requests.join(launch_params, "run_id", "left").selectExpr(
+    return requests.join(launch_params.hint("merge"), "run_id", "left").selectExpr(
         "run_id", "submitted_at", *keep, f"concat(array({traits}), {settings}) AS tokens"
     )
 

@@ -78,8 +78,9 @@ def _generalise(shapes: DataFrame, min_fillings: int, max_slot_tokens: int) -> D
         ["context"],
         "least(count(DISTINCT first_token), count(DISTINCT last_token)) AS fillings",
     ).where(f"fillings >= {min_fillings}")
+    slot_contexts = materialize(slot_contexts.select("context"), "slot-contexts")
     slots = summarise(
-        join_salted(stretches, slot_contexts.select("context"), ["context"], "shape", "semi"),
+        join_salted(stretches, slot_contexts, ["context"], "shape", "semi"),
         ["shape"],
         "flatten(collect_list(sequence(position, position + extra))) AS covered",
     )

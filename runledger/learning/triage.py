@@ -113,6 +113,7 @@ def find_precedents(
     )
     tokens = materialize(tokens, "signatures")
     matches = nearest_known_sets(tokens).where(f"similarity >= {min_similarity}D")
+    matches = materialize(matches, "matches")
     causes = runs.selectExpr("run_id AS match_id", "cause")
     return (
         tokens.where("NOT is_known")

@@ -9,6 +9,9 @@ from runledger.operators.states import final_states
 
 MAX_EPOCH_MILLIS = 9_999_999_999_999
 
+# History documents are much alike, so their files are many times smaller than they are.
+_COMPRESSION = 20
+
 _ATTEMPT_NAMES = ("attemptId", "startTimeEpoch", "endTimeEpoch", "completed")
 
 
@@ -24,7 +27,9 @@ def attach_history(
     documents = app_history.selectExpr(
         "application_id", "false AS is_async", r"replace(replace(body, '\r'), '\n') AS history"
     )
-    attached = join_salted(runs, documents, ["application_id", "is_async"], "run_id", "left")
+    # Any number of runs may share an application id, or lack one.
+    keys = ["application_id", "is_async"]
+    attached = join_salted(runs, documents, keys, "run_id", "left", growth=_COMPRESSION)
     return attached.selectExpr("run_id", "is_async", "application_id", "history")
 
 

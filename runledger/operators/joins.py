@@ -1,7 +1,10 @@
 """Equi-joins in which no key, however hot, ends up in a single task.
 
 A side whose size is known to be under the session's broadcast threshold is broadcast. Otherwise
-the hot side is split, and the other side is repeated only for the splits that a key really has.
+each key is split as far as its own rows require, so ordinary keys are not multiplied.
+
+Spark knows sizes from compressed files and does not count what ``explode`` adds. For a side of
+repetitive text or of exploded rows, ``growth`` says how many times larger it may really be.
 """
 
 from collections.abc import Sequence
@@ -9,59 +12,104 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_SALTS = 32
-MAX_GRID_SALTS = 256
+from runledger.functions.sql import summarise
+from runledger.session import block_rows
+from runledger.sources.scratch import materialize
+
+# A key is hot from this many blocks of rows on, and is then split into at most so many parts.
+HOT_BLOCKS = 2
+MAX_SALTS = 4_096
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """The planner's own test: is the size estimate within ``autoBroadcastJoinThreshold``?"""
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether ``growth`` times the planner's size of ``rows`` is within its threshold."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return growth * int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def join_by_block(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], block: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, split by the expression ``block``, to a table with one row per key.
+    """An ``inner`` or ``left`` join to one row per key, with ``rows`` split by ``block``.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    Each row of ``per_key`` is repeated for the values of that expression that its key really has.
     """
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
     blocked, block_keys = rows.selectExpr("*", f"{block} AS _block"), [*keys, "_block"]
-    blocks = blocked.selectExpr(*block_keys).distinct()
-    per_block = blocks.join(per_key, list(keys), "semi" if how in ("semi", "anti") else "inner")
-    return blocked.join(per_block, block_keys, how).drop("_block")
+    per_block = _shuffled(blocked.selectExpr(*block_keys).distinct(), per_key, keys, "inner")
+    return _shuffled(blocked, per_block, block_keys, how).drop("_block")
 
 
 def join_salted(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    growth: int = 1,
 ) -> DataFrame:
-    """:func:`join_by_block` for rows without an order, split by a hash of ``spread_by``."""
-    return join_by_block(rows, per_key, keys, _salt(spread_by, _salts(rows)), how)
+    """Join to one row per key, spreading the ``rows`` of hot keys by a hash of ``spread_by``.
+
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Finding the hot keys reads ``rows`` once.
+    """
+    if fits_broadcast(per_key, growth):
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    counts = summarise(rows, keys, "count(*) AS on_left", "1 AS on_right")
+    return _in_grids(rows, per_key, keys, how, counts, spread_by, "0")
 
 
 def join_many_to_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_left: str, spread_right: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_left: str,
+    spread_right: str,
+    growth: int = 1,
 ) -> DataFrame:
-    """An inner join in which a key may be hot on either side. Its output is split into a grid."""
-    if fits_broadcast(right):
+    """An inner join in which a key may be hot on either side."""
+    if fits_broadcast(right, growth):
         return left.join(F.broadcast(right), list(keys))
-    salts = min(_salts(left), MAX_GRID_SALTS)
-    left = left.selectExpr("*", f"{_salt(spread_left, salts)} AS _row")
-    right = right.selectExpr("*", f"{_salt(spread_right, salts)} AS _column")
-    rows, columns = left.selectExpr(*keys, "_row"), right.selectExpr(*keys, "_column")
-    cells = rows.distinct().join(columns.distinct(), list(keys))
-    return (
-        left.join(cells, [*keys, "_row"])
-        .join(right.join(cells, [*keys, "_column"]), [*keys, "_row", "_column"])
-        .drop("_row", "_column")
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    counts = summarise(sides, keys, "count_if(is_left) on_left", "count_if(NOT is_left) on_right")
+    return _in_grids(left, right, keys, "inner", counts, spread_left, spread_right)
+
+
+def _in_grids(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    counts: DataFrame,
+    spread_left: str,
+    spread_right: str,
+) -> DataFrame:
+    """Give each hot key a grid. A left row goes to one grid row, a right row to one column."""
+    size = block_rows(left.sparkSession)
+    grids = counts.where(f"greatest(on_left, on_right) >= {HOT_BLOCKS * size}").selectExpr(
+        *keys,
+        f"least(1 + on_left div {size}, {MAX_SALTS}) AS _rows",
+        f"least(1 + greatest(on_right - 1, 0) div {size}, {MAX_SALTS}) AS _columns",
     )
+    grids = materialize(grids, "hot-keys")
+    if grids.isEmpty():
+        return _shuffled(left, right, keys, how)
+
+    # A null key matches nothing, not even its grid, so its rows may go anywhere.
+    without_grid = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {MAX_SALTS}, 1)"
 
+    def placed(side: DataFrame, spread_by: str, own: str, other: str) -> DataFrame:
+        salt = f"pmod(xxhash64({spread_by}), {MAX_SALTS})"
+        return join_by_block(side, grids, keys, salt, "left").selectExpr(
+            *side.columns,
+            f"{salt} % coalesce({own}s, {without_grid}) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
 
-def _salts(rows: DataFrame) -> int:
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+    left = placed(left, spread_left, "_row", "_column")
+    right = placed(right, spread_right, "_column", "_row")
+    return _shuffled(left, right, [*keys, "_row", "_column"], how).drop("_row", "_column")
 
 
-def _salt(spread_by: str, salts: int) -> str:
-    return f"pmod(xxhash64({spread_by}), {salts})"
+def _shuffled(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return left.join(right.hint("merge"), list(keys), how)

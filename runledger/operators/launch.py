@@ -94,5 +94,5 @@ def launch_arguments(export_requests: DataFrame, launch_params: DataFrame) -> Da
                            flatten(transform(sort_array({CONF_KEYS}), {conf})),
                            array(jar_path, payload))"""
     sound = launch_params.join(launch_faults(launch_params), "run_id", "anti")
-    launches = job_payloads(export_requests).join(sound, "run_id")
+    launches = job_payloads(export_requests).join(sound.hint("merge"), "run_id")
     return launches.selectExpr("run_id", f"posexplode({arguments}) AS (position, argument)")

@@ -28,6 +28,9 @@ GOAL_STEPS = 20
 # Sets up to this size are joined on two common tokens instead of one, which is more selective.
 MAX_PAIRED_SIZE = 40
 
+# An index repeats each set under dozens of keys.
+_INDEX_GROWTH = 200
+
 _BEST = "max(struct(similarity, match_id)) AS best"
 
 
@@ -90,7 +93,7 @@ def _probe(sought: DataFrame, known: DataFrame) -> DataFrame:
 
     smallest = "min(struct(size, match_id, tokens)) AS known"
     delegates = summarise(bucketed(known), ["bucket"], smallest)
-    pairs = join_salted(bucketed(sought), delegates, ["bucket"], "shape", "left")
+    pairs = join_salted(bucketed(sought), delegates, ["bucket"], "shape", "left", _INDEX_GROWTH)
     best = "max(struct(similarity, match_id)) FILTER (WHERE match_id IS NOT NULL) AS best"
     return summarise(_compared(pairs), sought.columns, best)
 
@@ -128,7 +131,9 @@ def _prove(doubtful: DataFrame, known: DataFrame, sure_from: float) -> DataFrame
     offered = by_prefix(lowest_goal, f"goal * size <= {MAX_PAIRED_SIZE}").selectExpr(
         "prefix", f"explode({steps}) AS step", "struct(size, match_id, tokens, sketch) AS known"
     )
-    pairs = join_many_to_many(wanted, offered, ["prefix", "step"], "shape", "known.match_id")
+    pairs = join_many_to_many(
+        wanted, offered, ["prefix", "step"], "shape", "known.match_id", _INDEX_GROWTH
+    )
     most = "(size(tokens) + size(known.tokens) - bit_count(sketch ^ known.sketch)) / 2"
     promising = pairs.where(f"{most} * (1 + goal) >= goal * (size + known.size)")
     return summarise(_compared(promising), ["shape"], _BEST)

@@ -74,7 +74,7 @@ def usage_by_app(
     )
     requests = accepted_requests(export_requests, "app_name")
     return summarise(
-        requests.join(times.join(sizes, "run_id"), "run_id", "left"),
+        requests.join(times.join(sizes.hint("merge"), "run_id"), "run_id", "left"),
         ["app_name"],
         "count(*) AS runs",
         "count(hours) AS priced_runs",
@@ -88,7 +88,7 @@ def conf_changes(export_requests: DataFrame, launch_params: DataFrame) -> DataFr
     """The settings ``added``, ``removed`` or ``changed`` since a work order's previous launch."""
     entries = f"transform({CONF_KEYS}, name -> struct(name, {setting('name')})) AS entries"
     launches = accepted_requests(export_requests, "work_order_code").join(
-        launch_params.selectExpr("run_id", entries), "run_id"
+        launch_params.selectExpr("run_id", entries).hint("merge"), "run_id"
     )
     paired = with_preceding(
         launches,

@@ -17,7 +17,7 @@ def pending_changes(job_log: DataFrame, writes: DataFrame) -> DataFrame:
                     WHEN (stored.run_id, stored.phase) > (run_id, phase) THEN 'stale'
                     WHEN {same_values} THEN 'unchanged'
                     ELSE 'update' END"""
-    compared = latest_writes(writes).join(stored, "work_order_code", "left")
+    compared = latest_writes(writes).join(stored.hint("merge"), "work_order_code", "left")
     return compared.selectExpr(
         "work_order_code",
         f"{kind} AS change_kind",

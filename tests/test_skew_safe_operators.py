@@ -43,7 +43,8 @@ def test_blocks_give_the_result_of_a_plain_window(spark, hot_rows):
 @pytest.mark.usefixtures("split_everything")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, hot_rows, how):
-    rows = frame(spark, "key STRING, position BIGINT, value INT", [*hot_rows, (None, 0, 0)])
+    without_key = [(None, position, 0) for position in range(20)]
+    rows = frame(spark, "key STRING, position BIGINT, value INT", hot_rows + without_key)
     names = frame(spark, "key STRING, name STRING", [("a", "A"), ("b", None), ("z", "Z")])
     assert tuples(join_salted(rows, names, ["key"], "position", how)) == tuples(
         rows.join(names, "key", how)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from runledger.sources.files import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,15 +33,32 @@ def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="runledger-")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, whose content lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _application_folders:
         folder = Folder(spark, shared)
         name = folder.new_name("runledger-")
         folder.make_temporary(name)
         _application_folders[shared] = folder.path_of(name)
-    return f"{_application_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, whose content lasts until the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch paths taken in a block at its end, as an endless stream has to."""
+    folder = Folder(spark, _application_folder(spark))
+    name = folder.new_name("scope-")
+    outer = _scope_folder.set(folder.path_of(name))
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.discard(name)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runledger.session import scoped_conf
 from runledger.sources.files import Folder
+from runledger.sources.scratch import scratch_scope
 from runledger.sources.store import Store, Transaction
 
 CHECKPOINT = "_checkpoint"
@@ -53,7 +54,7 @@ def start_into_store(
             # Stateful operators only advance their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as transaction:
+        with scratch_scope(spark), store.transaction() as transaction:
             apply(transaction, batch)
             transaction.marks["stream"] = {"query": query_id, "batch": batch_id}
 

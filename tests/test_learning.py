@@ -196,3 +196,25 @@ def test_learned_templates_cover_every_line_with_fewer_templates(spark, sample_d
     by_digits = records(expected(sample_dir, "log_template_counts"))
     assert sum(row["line_count"] for row in found) == sum(row["line_count"] for row in by_digits)
     assert len(found) < len(by_digits) / 2
+
+
+def test_failures_with_one_and_the_same_log_form_one_cluster(spark, target):
+    runs = feeds(
+        spark,
+        export_requests=[(run_id, at(0), "{}") for run_id in (4, 5, 6)],
+        launch_errors=[(run_id, at(1), None) for run_id in (4, 5, 6)],
+        log_lines=[(run_id, 0, None, at(0)) for run_id in (4, 5)],
+    )
+    assert tuples(triage.cluster_failures(runs, target)) == [(4, 4, 2), (5, 4, 2)]
+
+
+@pytest.mark.parametrize("state", ["FINISHED", "LOST"])
+def test_risk_can_be_learned_from_runs_that_all_ended_alike(spark, target, state):
+    history = feeds(
+        spark,
+        export_requests=[(1, at(0), "{}"), (2, at(20), "{}")],
+        state_events=[(1, 0, state, None, at(1), at(1))],
+    )
+    params = table(spark, "launch_params")
+    scored = forecasts.forecast_failures(run_status(history), params, at(10), target)
+    assert tuples(scored) == [(2, float(state == "LOST"), 3)]

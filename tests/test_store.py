@@ -3,9 +3,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from runledger.session import in_parallel
 from runledger.sources import store as store_module
 from runledger.sources.files import Folder
-from runledger.sources.scratch import materialize, shared_folder
+from runledger.sources.scratch import materialize, scratch_scope, shared_folder
 from runledger.sources.store import Store, Table
 from tests.support import frame, tuples
 
@@ -92,3 +93,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:")).as_uri()
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+
+
+def test_a_scope_discards_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file():
+        return Path(materialize(spark.range(3), "numbers").inputFiles()[0].removeprefix("file://"))
+
+    before = scratch_file()
+    with scratch_scope(spark):
+        inside = in_parallel(spark, scratch_file, scratch_file)
+        assert all(file.exists() for file in inside)
+    assert before.exists() and not any(file.exists() for file in inside)

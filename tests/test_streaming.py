@@ -11,9 +11,12 @@ from pyspark.errors import StreamingQueryException
 from runledger.cli import main
 from runledger.jobs.job_log import AUDIT
 from runledger.jobs.log_ingest import LINES
-from runledger.sources.feeds import read_stream, table_path
+from runledger.sources import store as store_module
+from runledger.sources.feeds import RunFeeds, read_stream, table_path
 from runledger.sources.store import Store, Transaction
 from runledger.streaming import logs, requests, states
+from runledger.streaming.audit import start_audit
+from runledger.streaming.replay import drain, replay, replay_all
 from tests.support import assert_same_table, at, expected, table, tuples
 
 RAW_FEEDS = ["export_requests", "state_events", "launch_errors", "log_files", "log_lines"]
@@ -121,3 +124,19 @@ def test_max_lateness_drops_only_what_is_older(feed):
     after(event(1, 600))
     after(event(1, 601))
     assert after(event(1, 0), event(1, 540)) == [(at(540), 1), (at(600), 2)]
+
+
+def test_a_generous_max_lateness_changes_no_result(spark, odd_dir):
+    limit = timedelta(days=365)
+    streams = replay_all(spark, odd_dir, "export_requests", "state_events")
+    verdicts = drain(spark, requests.start_deadline_watch, *streams, max_lateness=limit)
+    assert_same_table(verdicts.read(requests.VERDICTS), expected(odd_dir, "start_deadlines"))
+    bursts = drain(spark, requests.start_burst_watch, streams[0], max_lateness=limit)
+    assert_same_table(requests.bursts(bursts), expected(odd_dir, "resubmission_bursts"))
+
+
+def test_the_audit_stays_right_while_its_parts_are_merged(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    feeds = RunFeeds(*(replay(spark, odd_dir, name, batches=5) for name in RAW_FEEDS))
+    found = drain(spark, start_audit, feeds).read(AUDIT)
+    assert_same_table(found, expected(odd_dir, "export_job_audit"))

@@ -18,6 +18,7 @@ from runledger.session import build_session
 from runledger.sources.database import Database
 from runledger.sources.feeds import RunFeeds, read_feeds, read_stream, read_table
 from runledger.sources.formats import FORMAT_OPTIONS, file_writer
+from runledger.sources.log_folders import follow_log_folder
 from runledger.sources.store import Store
 from runledger.streaming import audit as audit_streams
 from runledger.streaming import logs, requests, states
@@ -89,6 +90,11 @@ class Commands:
         """Load a folder of raw log files into a table of masked lines."""
         ingest_log_folder(self._spark, log_folder, target)
 
+    def follow_logs(self, log_folder, target, until_drained=False):
+        """Load raw log files into a table of masked lines as they land in a folder."""
+        log_files = follow_log_folder(self._spark, log_folder)
+        logs.start_file_ingest(log_files, target, until_drained).awaitTermination()
+
     def archive(self, input_dir, target, keep_days=30):
         """Add shipped lines to the masked archive and expire its old days."""
         archive.archive_lines(read_table(self._spark, input_dir, "log_lines"), target, keep_days)

@@ -26,12 +26,25 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
         files = reader.option("recursiveFileLookup", True).load(folder)
     # Spark gives a task only a few dozen files, however small, which makes for tiny output files.
     size = files.selectExpr("coalesce(sum(length), 0)").first()[0]
-    contents = files.selectExpr(_RUN_ID, "content").where("run_id IS NOT NULL")
-    contents = contents.coalesce(max(cores, size // BYTES_PER_TASK))
+    contents = _by_run(files, "content").coalesce(max(cores, size // BYTES_PER_TASK))
 
     # Spark does not scan files of zero bytes. They only show in the listing that it already holds.
     paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    listed = paths.selectExpr(_RUN_ID).where("run_id IS NOT NULL")
+    listed = _by_run(paths)
     if crowded := listed.groupBy("run_id").count().where("count > 1").first():
         raise ValueError(f"Run {crowded.run_id} has more than one log file")
     return stack(contents, listed.join(contents, "run_id", "anti"))
+
+
+def follow_log_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of ``(run_id, content)`` for the files that land, apart from empty ones.
+
+    A file is read once, so it has to be moved into its run's folder when it is complete.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_SCHEMA)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _by_run(reader.load(folder), "content")
+
+
+def _by_run(files: DataFrame, *keep: str) -> DataFrame:
+    return files.selectExpr(_RUN_ID, *keep).where("run_id IS NOT NULL")

@@ -7,6 +7,7 @@ from runledger.functions.logtext import has_sql_failure
 from runledger.functions.masking import mask_line
 from runledger.functions.sql import summarise
 from runledger.jobs.log_ingest import masked_files, store_files
+from runledger.operators.joins import fits_broadcast
 from runledger.operators.logs import masked_shipped_lines
 from runledger.operators.requests import accepted_requests
 from runledger.sources.scratch import cached, materialize
@@ -68,7 +69,12 @@ def start_sql_alerts(
     work_orders = materialize(accepted_requests(export_requests, "work_order_code"), "work-orders")
 
     def upsert(transaction: Transaction, changed: DataFrame) -> None:
-        named = changed.join(work_orders, "run_id", "left")
+        relevant = work_orders
+        if not fits_broadcast(work_orders):
+            # With the size of the few alerts known, all requests are scanned but not shuffled.
+            changed = materialize(changed, "alerts")
+            relevant = work_orders.join(changed, "run_id", "semi")
+        named = changed.join(relevant, "run_id", "left")
         transaction.append(
             SQL_ALERTS, named.selectExpr("run_id", "work_order_code", "marker_lines", "first.*")
         )

@@ -2,6 +2,7 @@
 
 import pytest
 
+from runledger.cli import main
 from runledger.conventions import INDENTED_MASK, MASK
 from runledger.functions.logtext import has_sql_failure, is_exception, line_template
 from runledger.functions.masking import mask_line, needs_mask
@@ -129,6 +130,14 @@ def test_folder_ingest_reports_every_file_and_adds_nothing_twice(spark, tmp_path
     assert {path: path.read_bytes() for path in folder.rglob("*.txt")} == sources
 
 
+def test_a_followed_folder_gives_each_file_once(spark, tmp_path, target):
+    for run_id, content in enumerate([b"eyJ\n", "作业".encode("gbk")]):
+        write_log(tmp_path / "raw", run_id, content)
+        main(["follow-logs", str(tmp_path / "raw"), target, "--until-drained"])
+    lines = Store(spark, target).read(LINES)
+    assert tuples(lines) == [(0, 0, "UTF-8", MASK), (1, 0, "GBK", "作业")]
+
+
 def test_folder_ingest_refuses_a_run_with_two_files(spark, tmp_path, target):
     write_log(tmp_path / "raw", 1, b"a", "one.log")
     write_log(tmp_path / "raw", 1, b"b", "two.log")

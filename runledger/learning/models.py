@@ -9,6 +9,7 @@ from runledger.sources.store import Snapshot, Table, Transaction
 
 MODEL = "model"
 ROWS_PER_TRAINING_TASK = 20_000
+MAX_TRAINING_TASKS = 8_192
 PREDICTIONS = Table("predictions")
 QUALITY = Table("quality")
 
@@ -42,5 +43,6 @@ def training_set(rows: DataFrame, count: int, width: int) -> DataFrame:
     alone, so that a model does not depend on the order of the input or the size of the cluster.
     """
     distinct = summarise(rows, rows.columns, "double(count(*)) AS weight")
-    spread = distinct.repartition(1 + count // ROWS_PER_TRAINING_TASK, *rows.columns)
+    tasks = min(1 + count // ROWS_PER_TRAINING_TASK, MAX_TRAINING_TASKS)
+    spread = distinct.repartition(tasks, *rows.columns)
     return hashed_features(spread.sortWithinPartitions(*rows.columns), width)

@@ -23,7 +23,7 @@ from runledger.learning.models import (
     save_model,
     training_set,
 )
-from runledger.operators.launch import CONF_KEYS, setting
+from runledger.operators.launch import CONF_KEYS, launch_faults, setting
 from runledger.operators.requests import REQUEST_FIELDS, SOURCE_DATABASE, accepted_requests
 from runledger.operators.states import run_durations
 from runledger.sources.scratch import materialize
@@ -49,17 +49,20 @@ _TRAITS = {
     "main_class": "main_class",
     "master": "master",
     "deploy_mode": "deploy_mode",
+    "fault": "fault",
 }
 
 # Unscaled ridge penalties pull the weights of rare values towards zero.
-_FITTING = {"standardization": False, "maxIter": 25, "tol": 1e-4}
+_FITTING = {"standardization": False, "maxIter": 25, "tol": 1e-4, "weightCol": "weight"}
 
 
 def describe_submissions(requests: DataFrame, launch_params: DataFrame, *keep: str) -> DataFrame:
     """``run_id``, ``submitted_at``, ``keep`` and the ``tokens`` that describe the run."""
     traits = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items())
     settings = f"transform({CONF_KEYS}, name -> concat_ws('=', name, {setting('name')}))"
-    return requests.join(launch_params.hint("merge"), "run_id", "left").selectExpr(
+    faults = summarise(launch_faults(launch_params), ["run_id"], "min(fault) AS fault")
+    launches = launch_params.join(faults, "run_id", "left")
+    return requests.join(launches.hint("merge"), "run_id", "left").selectExpr(
         "run_id", "submitted_at", *keep, f"concat(array({traits}), {settings}) AS tokens"
     )
 

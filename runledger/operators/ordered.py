@@ -20,6 +20,9 @@ MIN_SAMPLED_BLOCKS = 8
 MAX_SAMPLED_BLOCKS = 8_192
 SAMPLES_PER_BLOCK = 20
 
+# One window may take the summaries of a key while they would fill at most this many blocks.
+MAX_SUMMARY_BLOCKS = 16
+
 
 def position_block(rows: DataFrame, position: str) -> str:
     """Blocks of a counter that is unique within its key, such as ``seq`` or ``line_no``."""
@@ -48,6 +51,17 @@ def sampled_block(rows: DataFrame, order: Sequence[str]) -> str | None:
     return f"aggregate(array({strides}), 0, (passed, stride) -> {step})"
 
 
+def block_group(blocked: DataFrame, key: str, block: str) -> str | None:
+    """:func:`sampled_block` along a key and its column of position blocks, if that is needed.
+
+    Returns None if the range of positions proves that no key has too many blocks for one task.
+    """
+    span = blocked.selectExpr(f"double(max({block})) - min({block})").first()[0] or 0
+    if span < MAX_SUMMARY_BLOCKS * block_rows(blocked.sparkSession):
+        return None
+    return sampled_block(blocked, [key, block])
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -86,7 +100,8 @@ def in_sequence(rows: DataFrame, key: str, position: str, **maxima: str) -> Data
     gathered = summarise(blocked, [key, "_block"], f"collect_set(struct({rest})) AS _rows")
     distinct = gathered.selectExpr(key, "_block", "inline(_rows)")
     folds = [_Fold(name, "max", value) for name, value in maxima.items()]
-    return _fold_blocks(distinct, blocked, [key], [position], folds)
+    group = block_group(blocked.withColumnRenamed("_block", "_inner_block"), key, "_inner_block")
+    return _fold_blocks(distinct, blocked, [key], [position], folds, group)
 
 
 def with_recent(
@@ -148,14 +163,25 @@ def _fold_blocks(
     keys: Sequence[str],
     order: Sequence[str],
     folds: Sequence[_Fold],
+    group: str | None = None,
 ) -> DataFrame:
     block_keys = [*keys, "_block"]
-    inside, across = _over(block_keys, order), _over(keys, ["_block"])
+    inside = _over(block_keys, order)
     local = rows.selectExpr("*", *(f"{f.of_rows} {inside} AS _local_{f.name}" for f in folds))
-    summaries = summarise(to_summarise, block_keys, *(f"{f.of_rows} AS {f.name}" for f in folds))
-    carried = summaries.selectExpr(
-        *block_keys, *(f"{f.function}({f.name}) {across} AS _carry_{f.name}" for f in folds)
-    ).where(" OR ".join(f"_carry_{f.name} IS NOT NULL" for f in folds))
+    # The summaries are rows in order themselves, which ``group`` may cut into blocks in turn.
+    summaries = summarise(
+        to_summarise,
+        [*keys, "_block AS _inner_block"],
+        *(f"{f.of_rows} AS {f.name}" for f in folds),
+    )
+    totals = {f"_carry_{f.name}": f.name for f in folds if f.function == "sum"}
+    maxima = {f"_carry_{f.name}": f.name for f in folds if f.function == "max"}
+    carries = [f"{name} <> 0" for name in totals] + [f"{name} IS NOT NULL" for name in maxima]
+    carried = (
+        with_preceding(summaries, keys, ["_inner_block"], group, totals=totals, maxima=maxima)
+        .where(" OR ".join(carries))
+        .selectExpr(*keys, "_inner_block AS _block", *totals, *maxima)
+    )
     return local.join(carried, block_keys, "left").selectExpr(
         *rows.drop("_block").columns,
         *(f.merge(f"_local_{f.name}", f"_carry_{f.name}") for f in folds),

@@ -6,7 +6,7 @@ from runledger.functions import logtext
 from runledger.functions.masking import mask_line
 from runledger.functions.sql import stack, summarise
 from runledger.operators.logs import file_blocks, run_templates, shipped_blocks
-from runledger.operators.ordered import position_block
+from runledger.operators.ordered import block_group, position_block, with_preceding
 
 
 def log_records(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
@@ -19,10 +19,18 @@ def log_records(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     edges can belong together with others, and only they are shuffled again to be stitched.
     """
     shipped = _fragments(shipped_blocks(log_files, log_lines))
-    last_header = "max(if(header = '', NULL, line_no)) OVER (PARTITION BY run_id ORDER BY line_no)"
+    block = f"{position_block(log_lines, 'line_no')} AS block"
+    header_no = "if(header = '', NULL, line_no)"
+    edges = with_preceding(
+        shipped.where("at_edge").selectExpr("*", block),
+        ["run_id"],
+        ["line_no"],
+        block_group(log_lines.selectExpr("run_id", block), "run_id", "block"),
+        maxima={"last_header_no": header_no},
+    )
     stitched = summarise(
-        shipped.where("at_edge").selectExpr("*", f"{last_header} AS header_no"),
-        ["run_id", "header_no"],
+        edges,
+        ["run_id", f"coalesce({header_no}, last_header_no) AS header_no"],
         "min(line_no) AS line_no",
         "max(header) AS header",
         r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text",

@@ -218,3 +218,15 @@ def test_risk_can_be_learned_from_runs_that_all_ended_alike(spark, target, state
     params = table(spark, "launch_params")
     scored = forecasts.forecast_failures(run_status(history), params, at(10), target)
     assert tuples(scored) == [(2, float(state == "LOST"), 3)]
+
+
+def test_runs_that_look_alike_each_count_towards_the_risk(spark, target):
+    history = feeds(
+        spark,
+        export_requests=[(run_id, at(20 if run_id == 10 else 0), "{}") for run_id in range(11)],
+        state_events=[(run_id, 0, "FINISHED", None, at(1), at(1)) for run_id in range(9)],
+        launch_errors=[(9, at(1), None)],
+    )
+    params = table(spark, "launch_params")
+    (scored,) = records(forecasts.forecast_failures(run_status(history), params, at(10), target))
+    assert scored["failure_risk"] == pytest.approx(0.1, abs=0.01)

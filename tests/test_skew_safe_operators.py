@@ -7,7 +7,7 @@ import pytest
 
 from runledger.operators.graphs import connected_components, paths_from_origins
 from runledger.operators.joins import join_many_to_many, join_salted
-from runledger.operators.ordered import sampled_block, with_preceding, with_recent
+from runledger.operators.ordered import in_sequence, sampled_block, with_preceding, with_recent
 from runledger.operators.similarity import nearest_known_sets
 from tests.support import frame, tuples
 
@@ -40,6 +40,17 @@ def test_blocks_give_the_result_of_a_plain_window(spark, hot_rows):
     assert max(sizes.values()) < len(hot_rows) / 5
 
 
+@pytest.mark.usefixtures("split_everything")
+def test_a_sequence_may_repeat_rows_and_leave_huge_gaps(spark, hot_rows):
+    numbered = [(ord(key), position * 1_000, value) for key, position, value in hot_rows]
+    rows = frame(spark, "key BIGINT, position BIGINT, value INT", numbered * 2)
+    previous, wanted = {}, []
+    for key, position, value in numbered:
+        wanted.append((key, position, value, previous.get(key)))
+        previous[key] = position
+    assert tuples(in_sequence(rows, "key", "position", previous="position")) == sorted(wanted)
+
+
 @pytest.mark.usefixtures("split_everything")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, hot_rows, how):

@@ -1,0 +1,151 @@
+"""Secret scanning by corpus-wide ownership, in DataFrame code alone.
+
+Patterns find candidates. A candidate that many owners hold was copied from a manual or a template,
+while a random-looking one that stays with its owner is probably a live credential. Only hashes and
+positions leave the scan: no secret is stored or shuffled, and the text is read once.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from runledger.functions.sql import identifier, literal, literals, summarise
+from runledger.llm.documents import TEXT
+from runledger.llm.grouping import SALTS, join_totals, salted
+from runledger.sources.scratch import materialize
+
+
+class Rule(NamedTuple):
+    """A kind of secret. Its value is ``group`` of ``pattern``, and has to end the match.
+
+    Matches are leftmost and do not overlap, and those with a value under ``min_length`` are then
+    dropped. A rule that is not ``certain`` is only reported for candidates that are judged live.
+    """
+
+    kind: str
+    pattern: str
+    group: int = 0
+    min_length: int = 1
+    certain: bool = True
+
+
+# Assignments to a secret-sounding name, cloud access key ids and long hexadecimal strings, then the
+# vaguer signs: a password in an address, and any long run of token characters.
+RULES = (
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
+        group=2,
+        min_length=6,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
+    Rule("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6, certain=False),
+    Rule("opaque", r"(?<![\w+-])[\w+-]{32,}", certain=False),
+)
+
+# Signs that a value was typed as a stand-in.
+PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|123456|(.)\1{5}"
+
+MIN_DISTINCT_CHARACTERS = 6
+
+
+def scan_secrets(
+    docs: DataFrame,
+    owner: str = "source",
+    repository: str = "doc_id",
+    rules: Sequence[Rule] = RULES,
+    max_owners: int = 2,
+    max_shared_repositories: int = 20,
+) -> DataFrame:
+    """``(doc_id, findings)`` for every row, with findings by start and then in the order of rules.
+
+    A finding has ``kind``, ``start`` and ``end`` (code points, end exclusive), the ``sha256`` of
+    its value, that value's ``n_owners`` and ``n_repositories`` in the corpus, and a ``verdict``:
+
+    * ``example``: more than ``max_owners`` hold it, or several do in more than
+      ``max_shared_repositories`` repositories. One owner may use a key in any number of them.
+    * ``live``: no example, and it mixes letters and digits without looking like a placeholder.
+    * ``weak``: neither.
+
+    A null or empty text has no findings. Null is one owner, and one repository of each owner.
+    Repeated rows are each reported, but add no owner or repository. Other columns are ignored
+    whatever their names, and an empty table gives no rows.
+    """
+    scanned = materialize(_scan(docs, owner, repository, rules), "candidates")
+    matches = scanned.selectExpr("row", "owner", "repository", "posexplode(matches) AS (n, match)")
+    matches = salted(matches.selectExpr("* EXCEPT (match)", "match.*"), "row")
+    holders = summarise(
+        matches.where("sha256 IS NOT NULL"), ["sha256", "owner", "repository"], SALTS
+    )
+    owners = summarise(holders, ["sha256", "owner"], "count(*) AS size", SALTS)
+    ownership = summarise(owners, ["sha256"], "count(*) n_owners", "sum(size) n_repositories", SALTS)
+
+    placed = matches.selectExpr("*", "sum(advance) OVER (PARTITION BY row, rule ORDER BY n) AS end")
+    copied = f"n_owners > {max_owners} OR n_owners > 1 AND n_repositories > {max_shared_repositories}"
+    judged = join_totals(placed, ownership, ["sha256"]).selectExpr(
+        "*",
+        "end - length AS start",
+        f"array({literals(rule.kind for rule in rules)})[rule] AS kind",
+        f"array({', '.join(str(rule.certain) for rule in rules)})[rule] AS certain",
+        f"CASE WHEN {copied} THEN 'example' WHEN looks_live THEN 'live' ELSE 'weak' END AS verdict",
+    )
+    # A vague finding adds nothing if it lies inside another one.
+    reach = (
+        "max(end) OVER (PARTITION BY row ORDER BY start, certain DESC, end DESC, rule"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach"
+    )
+    reported = judged.where("certain OR verdict = 'live'").selectExpr("*", reach)
+    finding = "struct(kind, start, end, sha256, n_owners, n_repositories, verdict) AS finding"
+    found = summarise(
+        reported.where("certain OR end > coalesce(reach, 0)"),
+        ["row"],
+        f"sort_array(collect_list(struct(start, rule, {finding}))).finding AS findings",
+    )
+    every_row = scanned.select("row", "doc_id").join(found.hint("merge"), "row", "left")
+    return every_row.selectExpr("doc_id", "coalesce(findings, array()) AS findings")
+
+
+def _scan(docs: DataFrame, owner: str, repository: str, rules: Sequence[Rule]) -> DataFrame:
+    """Each row's matches. ``advance`` is how far one ends after its rule's previous match."""
+    texts = docs.selectExpr(
+        "doc_id",
+        f"{identifier(owner)} AS owner",
+        f"{identifier(repository)} AS repository",
+        f"{TEXT} AS text",
+    )
+    matched = texts.selectExpr(
+        "*",
+        *(
+            f"regexp_extract_all(text, {literal(rule.pattern)}, 0) AS whole_{index}"
+            for index, rule in enumerate(rules)
+        ),
+    )
+    matches = ", ".join(_matches(index, rule) for index, rule in enumerate(rules))
+    return matched.selectExpr(
+        "monotonically_increasing_id() AS row",
+        "doc_id",
+        "owner",
+        "repository",
+        f"concat({matches}) AS matches",
+    )
+
+
+def _matches(index: int, rule: Rule) -> str:
+    pattern, whole = literal(rule.pattern), f"whole_{index}"
+    gaps = f"slice(split(text, {pattern}), 1, size({whole}))"
+    advances = f"zip_with({gaps}, {whole}, (gap, whole) -> length(gap) + length(whole))"
+    values = f"regexp_extract_all(text, {pattern}, {rule.group})" if rule.group else whole
+    looks_live = (
+        f"value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]' AND value NOT RLIKE {literal(PLACEHOLDER)}"
+        f" AND size(array_distinct(split(value, ''))) >= {MIN_DISTINCT_CHARACTERS}"
+    )
+    match = (
+        f"named_struct('rule', {index}, 'advance', advance, 'length', length(value),"
+        f" 'sha256', if(length(value) >= {rule.min_length}, sha2(value, 256), NULL),"
+        f" 'looks_live', {looks_live})"
+    )
+    described = f"zip_with({advances}, {values}, (advance, value) -> {match})"
+    return f"if(size({whole}) = 0, array(), {described})"

@@ -207,7 +207,7 @@ class Transaction(Snapshot):
             "tables": self._tables,
             "attachments": self._attachments,
         }
-        self._folder.publish_text(_manifest_name(self.version), json.dumps(manifest))
+        self._folder.publish(_manifest_name(self.version), json.dumps(manifest).encode())
 
     def _abandon(self) -> None:
         for name in self._written:

@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.llm.documents import TEXT, read_documents
 from runledger.llm.exact_duplicates import exact_duplicate_groups
+from runledger.llm.language_model import train_language_model
 from runledger.llm.mixing import mix
+from runledger.llm.near_duplicates import near_duplicate_classes
+from runledger.llm.packing import pack_documents
 from runledger.llm.pii import replace_personal_data
+from runledger.llm.quality import MEASURES, apply_quality_rules
+from runledger.llm.scoring import score_documents
 from runledger.llm.secrets import scan_secrets
 from runledger.llm.sharding import assign_shards, shard_of
+from runledger.llm.token_files import read_token_files, write_token_files
 from runledger.llm.topics import with_topics
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import materialize, scratch_path
 
 SHARDS = 40
 
+HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
+
 # Spark hides settings with "secret" in their name. The default is public, and only fit for trials.
 SURROGATE_KEY = "spark.runledger.surrogateSecret"
 TRIAL_KEY = "runledger-trial"
@@ -38,6 +46,19 @@ def jump_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of up to 2048 tokens."""
+    return pack_documents(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures, and whether it is kept once boilerplate is removed."""
+    judged = apply_quality_rules(read_documents(spark, data_dir))
+    return judged.select("doc_id", *MEASURES[:5], "base_failed", "kept", *MEASURES[5:], "depleted")
+
+
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates in place of personal data."""
     key = spark.conf.get(SURROGATE_KEY, TRIAL_KEY)
@@ -65,8 +86,36 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of texts whose five-word shingles are at least 0.8 similar."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one of equal text that stays."""
     docs = read_documents(spark, data_dir).selectExpr("*", f"sha2({TEXT}, 256) AS text_sha256")
     groups = exact_duplicate_groups(docs, carry=["text_sha256"])
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, as read back from the Simple-8b files they were written to."""
+    folder = scratch_path(spark, "token-files")
+    write_token_files(read_documents(spark, data_dir), folder)
+    stored = read_token_files(spark, folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the six in seven that are not held out."""
+    docs = read_documents(spark, data_dir)
+    model = train_language_model(docs.where(f"NOT ({HELD_OUT})"), scratch_path(spark, "model"))
+    return score_documents(docs, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )

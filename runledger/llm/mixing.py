@@ -72,8 +72,8 @@ def rake(
     """``(cell, tokens, probability)``, where ``cell`` is a JSON array of the target columns.
 
     ``targets`` maps columns to the wanted token shares of their values. Given weights are scaled
-    to add up to one over the values that occur, and a value without a weight gets no share. Null
-    is a value of its own. Null and negative token counts are zero.
+    to add up to one over the values that occur. A value without a weight, or without any tokens,
+    gets no share. Null is a value of its own. Null and negative token counts are zero.
 
     No document is repeated, so a value with too few tokens is taken whole and stays short of its
     share. Raking ends when a sweep over all columns moves no probability by more than

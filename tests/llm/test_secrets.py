@@ -1,0 +1,77 @@
+"""Every credential here is made up for the tests."""
+
+import hashlib
+import random
+import re
+
+from runledger.llm.queries import secret_ownership
+from runledger.llm.secrets import scan_secrets
+from tests.llm.support import ODD_ROWS, documents, odd_documents, sample_texts
+from tests.support import records
+
+KINDS = {
+    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "access": (r"(AKIA[A-Z0-9]+)", 20),
+    "hex": (r"([0-9a-f]+)", 24),
+}
+
+
+def certain_spans(text):
+    spans = sorted(
+        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        for rank, (kind, (pattern, shortest)) in enumerate(KINDS.items())
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= shortest
+    )
+    return [span for _, _, span in spans]
+
+
+def verdicts(spark, rows):
+    found = records(scan_secrets(documents(spark, rows)))
+    return {
+        row["doc_id"]: [(f["kind"], f["n_owners"], f["n_repositories"], f["verdict"]) for f in row["findings"]]
+        for row in found
+    }
+
+
+def test_the_query_against_plain_regular_expressions(spark, sample_dir, tmp_path):
+    draw = random.Random(0)
+    pieces = ["token", "PassWD", "api_key", "ſecret", "=", ":", " ", "'", '"', "\n", "🚚", "é", "x"]
+    pieces += ["AKIA", "ABCD1234", "0123456789ab", "fedcba987654", "token=", "ab.-"]
+    texts = ["".join(draw.choices(pieces, k=60)) for _ in range(300)]
+    texts += [None, "", "token=abcdef " * 20_000, *sample_texts(sample_dir).values()]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = records(secret_ownership(spark, str(tmp_path)))
+    assert len(rows) == len(texts)
+    for row in rows:
+        wanted = certain_spans(texts[row["doc_id"]])
+        assert row["base_sha256"] == hashlib.sha256(",".join(wanted).encode()).hexdigest()
+        assert [span for span in row["spans"].split(",") if span.startswith(tuple(KINDS))] == wanted
+        assert all(row[f"n_{kind}"] == sum(s.startswith(kind) for s in wanted) for kind in KINDS)
+
+
+def test_ownership_tells_examples_from_live_credentials(spark):
+    rows = [(n, "password = q7Zr81xKp2", "en", f"owner {n}") for n in range(3)]
+    rows += [(10 + n, "secret: 'h4Tn92bWc6'", "en", "owner 0") for n in range(30)]
+    rows += [(100 + n, "token=m3Yd75gLs8", "en", f"owner {n % 2}") for n in range(30)]
+    rows += [(200, "api_key=your_key_12 token=letmein", "en", None)] * 2
+    found = verdicts(spark, rows)
+    assert found[0] == [("assign", 3, 3, "example")]
+    assert found[10] == [("assign", 1, 30, "live")]
+    assert found[100] == [("assign", 2, 30, "example")]
+    assert found[200] == [("assign", 1, 1, "weak")] * 2
+
+
+def test_vague_candidates_are_reported_only_if_live_and_new(spark):
+    copied, own = "made_up_Zq81Lm5Xv0Rt7Bn3Kc9Wd2Hs6Jf4", "made_up_Pa47Gy2Ue8Ti1Or5Nb9Mx3Cz6Vk0"
+    rows = [(n, f"see {copied}", "en", f"owner {n}") for n in range(3)]
+    rows += [(3, f"{own} at db://app:w8Rk2Zp5q@host/ and token={own}")]
+    found = verdicts(spark, rows)
+    assert found[0] == [] and [kind for kind, *_ in found[3]] == ["opaque", "url", "assign"]
+
+
+def test_odd_rows_are_each_reported(spark):
+    rows = records(scan_secrets(odd_documents(spark, "owner", "matches", "findings")))
+    assert sorted((row["doc_id"] for row in rows), key=str) == sorted((r[0] for r in ODD_ROWS), key=str)
+    assert all(row["findings"] == [] for row in rows)
+    assert scan_secrets(documents(spark, [])).isEmpty()

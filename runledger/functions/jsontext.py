@@ -8,6 +8,9 @@ rewrites ``1.50`` as ``1.5``. Two preparations make it exact without leaving the
 * The text is parsed as the first element of an array whose second element is unguessable, so the
   parser only reaches that element if the text is exactly one value.
 
+The parser also limits the length of names and the depth of what it copies. A text that may exceed
+either is *tamed* first, in a way that can be undone, so that no size is a reason to reject it.
+
 The accessors below read the resulting *tagged values*.
 """
 
@@ -24,10 +27,21 @@ _NUMBER_TOKEN = rf"(?=[-\d])(?<=[:,\[\s])({_NUMBER})(?=\s*+[,}}\]])"
 _SCALAR = literal(rf'(?s)"(?<!\\")({_STRING_BODY})"|{_NUMBER_TOKEN}')
 _TAGGED_SCALAR = literal(rf'(?s)("):({_STRING_BODY}")|"({_NUMBER}):"')
 _SURROGATE_ESCAPE = literal(r"(?<!\\)((?:\\\\)*+)\\u(?=[dD][89a-fA-F])")
-_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                 'columnNameOfCorruptRecord', 'damage')"""
+_STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                  'columnNameOfCorruptRecord', 'damage', 'maxNestingDepth', '{2**31 - 1}')"""
 _END = secrets.token_hex(8)
 
+# The parser can recover from an error inside a value, which then only shows in ``damage``.
+_IS_WHOLE = f"_parsed.damage IS NULL AND get(_parsed.pair, 1).`:_end` = '{_END}'"
+
+# Names up to this length, and values down to this depth, are well within the parser's limits.
+_TAME = 500
+_STRING = rf'"{_STRING_BODY}"'
+_NO_LONG_NAME = rf'[^"]++|{_STRING}(?!\s*+:)|"(?:[^"\\]|\\.){{0,{_TAME}}}+"'
+_LONG_NAME = literal(rf"(?s)\G((?:{_NO_LONG_NAME})*+)({_STRING})")
+_UP_TO_BRACKET = literal(rf'(?s)\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]')
+_NAME_FOLLOWS, _VALUE_FOLLOWS, _DEEP = f'"{_END}-name":', f',"{_END}-value"', f"{_END}-deep"
+
 
 def _tagged(text: str) -> str:
     return f"""regexp_replace({text}, {_SCALAR}, '"$2:$1"')"""
@@ -41,6 +55,46 @@ def _quoted(text: str) -> str:
     return f"trim(BOTH '[]' FROM to_json(array({text})))"
 
 
+def _parsed(text: str, fields: Sequence[str]) -> str:
+    wrapped = f"""concat('{{"pair":[', {_tagged(text)}, ',{{":_end":"{_END}"}}]}}')"""
+    schema = f"pair ARRAY<{_struct_of(fields, ':')}>, damage STRING"
+    return f"from_json({wrapped}, '{schema}', {_STRICT})"
+
+
+def _tamed(text: str) -> str:
+    """The text with each long name as the value of an extra member, and deep values as strings.
+
+    Hiding a value would hide its faults, so a text with many brackets is checked first, and is null
+    if it is malformed.
+    """
+    renamed = f"regexp_replace({text}, {_LONG_NAME}, '$1{_NAME_FOLLOWS}$2{_VALUE_FOLLOWS}')"
+    is_sound = f"exists(array({_parsed('_text', ['_end'])}), _parsed -> {_IS_WHOLE})"
+    flattened = f"""CASE WHEN regexp_count(_text, {literal(r"[\[{]")}) <= {_TAME} THEN _text
+                         WHEN {is_sound} THEN {_without_deep_values("_text")} END"""
+    tamed = f"transform(array({renamed}), _text -> {flattened})[0]"
+    return f"if(octet_length({text}) <= {2 * _TAME}, {text}, {tamed})"
+
+
+def _without_deep_values(text: str) -> str:
+    """Cut the text where it passes the tame depth, and write what lies below in hexadecimal."""
+    opens, end = "(right(piece, 1) IN ('[', '{'))", "walk.at + length(piece)"
+    step = f"""named_struct(
+        'depth', walk.depth + if({opens}, 1, -1), 'at', {end},
+        'cuts', if(walk.depth + int({opens}) = {_TAME + 1},
+                   array_append(walk.cuts, {end} - int({opens})), walk.cuts))"""
+    part = f"substr({text}, cut + 1, coalesce(get(walk.cuts, n + 1), length({text})) - cut)"
+    hidden = f"""if(n % 2 = 0, {part}, concat('"{_DEEP}', hex({part}), '{_DEEP}"'))"""
+    return f"""aggregate(regexp_extract_all({text}, {_UP_TO_BRACKET}, 0),
+        named_struct('depth', 0, 'at', 0, 'cuts', array(0)), (walk, piece) -> {step},
+        walk -> array_join(transform(walk.cuts, (cut, n) -> {hidden}), ''))"""
+
+
+def _untamed(text: str) -> str:
+    parts = f"""split({text}, '"{_DEEP}|{_DEEP}"')"""
+    shown = f"transform({parts}, (part, n) -> if(n % 2 = 0, part, string(unhex(part))))"
+    return f"replace(replace(array_join({shown}, ''), '{_NAME_FOLLOWS}'), '{_VALUE_FOLLOWS}')"
+
+
 def with_object(rows: DataFrame, text: str, names: Sequence[str], alias: str) -> DataFrame:
     """Add a struct of the tagged top-level values ``names``, matched case-sensitively.
 
@@ -48,15 +102,10 @@ def with_object(rows: DataFrame, text: str, names: Sequence[str], alias: str) ->
     the last value counts.
     """
     fields = [*names, "_end"]
-    wrapped = f"""concat('{{"pair":[', {_tagged(text)}, ',{{":_end":"{_END}"}}]}}')"""
-    schema = f"pair ARRAY<{_struct_of(fields, ':')}>, damage STRING"
-    parsed = f"from_json({wrapped}, '{schema}', {_STRICT})"
-    # The parser can recover from an error inside a value, which then only shows in ``damage``.
-    whole = f"_parsed.damage IS NULL AND get(_parsed.pair, 1).`:_end` = '{_END}'"
-    value = f"if({whole}, CAST(get(_parsed.pair, 0) AS {_struct_of(fields)}), NULL)"
+    first = f"CAST(get(_parsed.pair, 0) AS {_struct_of(fields)})"
     # A filter cannot be pushed through a generator, so later filters do not repeat the parsing.
-    once = rows.selectExpr("*", f"explode(array({parsed})) AS _parsed")
-    return once.selectExpr("* EXCEPT (_parsed)", f"{value} AS {alias}")
+    once = rows.selectExpr("*", f"explode(array({_parsed(_tamed(text), fields)})) AS _parsed")
+    return once.selectExpr("* EXCEPT (_parsed)", f"if({_IS_WHOLE}, {first}, NULL) AS {alias}")
 
 
 def is_array(value: str) -> str:
@@ -106,7 +155,7 @@ def with_members(text: str, replacements: dict[str, str]) -> str:
     pairs = ", ".join(f"{literal(name)}, {value}" for name, value in replacements.items())
     opening = f"regexp_replace(to_json(named_struct({pairs})), '.$', '')"
     # UTF-8 cannot hold half of a surrogate pair, so such escapes are kept from being decoded.
-    shielded = f"regexp_replace({text}, {_SURROGATE_ESCAPE}, '$1<{_END}>')"
+    shielded = f"regexp_replace({_tamed(text)}, {_SURROGATE_ESCAPE}, '$1<{_END}>')"
     entries = f"map_entries(from_json({_tagged(shielded)}, 'MAP<STRING, STRING>'))"
     kept = f"filter({entries}, member -> substr(member.key, 2) NOT IN ({literals(replacements)}))"
     value = f"""CASE WHEN member.value IS NULL THEN 'null'
@@ -115,4 +164,4 @@ def with_members(text: str, replacements: dict[str, str]) -> str:
                      ELSE {_quoted("member.value")} END"""
     written = f"transform({kept}, member -> concat(',', {_quoted('member.key')}, ':', {value}))"
     untagged = f"regexp_replace(array_join({written}, ''), {_TAGGED_SCALAR}, '$1$2$3')"
-    return rf"concat({opening}, replace({untagged}, '<{_END}>', '\\u'), '}}')"
+    return rf"concat({opening}, replace({_untamed(untagged)}, '<{_END}>', '\\u'), '}}')"

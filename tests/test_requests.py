@@ -8,7 +8,14 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from runledger.conventions import DEFAULT_APP_NAME, MASK
-from runledger.jobs.intake import REJECTED_REQUESTS, REQUESTS, take_in_requests
+from runledger.jobs.audit import publish_audit
+from runledger.jobs.intake import (
+    REJECTED_HISTORY,
+    REJECTED_REQUESTS,
+    REQUESTS,
+    take_in_history,
+    take_in_requests,
+)
 from runledger.operators.launch import launch_arguments
 from runledger.operators.requests import (
     job_payloads,
@@ -20,7 +27,7 @@ from runledger.plans import audit
 from runledger.reports.integrity import rejected_input
 from runledger.sources.feeds import read_table
 from runledger.sources.store import Store
-from tests.support import at, records, table, tuples
+from tests.support import at, feeds, records, table, tuples
 
 
 class Number(str):
@@ -173,6 +180,50 @@ def test_payloads_of_whole_tables(spark, request, folder):
     assert_payloads_carry_their_requests(raw, audit.job_payloads(spark, data_dir))
 
 
+DEEP = '[{"k]":' * 2_500 + r'["\"[",1.50]' + "}]" * 2_500
+LONG = r"名\"" * 30_000
+
+
+def test_no_depth_and_no_length_keeps_a_request_from_the_audit(spark, target):
+    extras = [
+        f'"extra":{DEEP}',
+        f'"source":{DEEP},"again":[{DEEP}]',
+        f'"{LONG}":{{"{LONG}":"{LONG}"}}',
+        f'"deep":{DEEP.replace("1.50", f"""{{"{LONG}":1}}""")}',
+        f'"wide":[{",".join(["{}"] * 2_000)}],"number":{"7" * 5_000}',
+    ]
+    members = [f'{extra},"jobBizId":"{n}"}}' for n, extra in enumerate(extras)]
+    raw = requests(spark, ["{" + rest for rest in members])
+    audit_table = publish_audit(feeds(spark)._replace(export_requests=raw), target)
+    assert tuples(audit_table.select("work_order_code")) == [(str(n),) for n in range(len(extras))]
+    assert [base64.b64decode(row[1]).decode() for row in tuples(job_payloads(raw))] == [
+        f'{{"appName":"{DEFAULT_APP_NAME}","async":false,{rest}' for rest in members
+    ]
+
+
+def test_faults_are_seen_at_any_depth_and_beside_any_name(spark):
+    bodies = [
+        f'{{"a":{DEEP.replace("1.50", "1.")}}}',
+        f'{{"a":{DEEP[:-1]}}}',
+        f'{{"a":["{LONG}":1]}}',
+        f'{{"{LONG}\\x":1}}',
+        f'{{"appName":{DEEP}}}',
+    ]
+    reasons = parsed(spark, bodies, "reject_reason")
+    assert reasons == ["not_one_json_object"] * 4 + ["nested_app_name"]
+
+
+def test_deep_history_is_read_and_unusable_history_is_set_aside(spark, target):
+    bodies = [f'{{"attempts":[{{"x":{DEEP},"{LONG}":0,"attemptId":"1"}}]}}', "<html>", "{}", None]
+    history = table(spark, "app_history", [(str(n), body) for n, body in enumerate(bodies)])
+    assert tuples(take_in_history(history, target)) == [("0", 0, "1", None, None, None)]
+    assert tuples(Store(spark, target).read(REJECTED_HISTORY)) == [
+        ("1", "not_one_json_object", "<html>"),
+        ("2", "no_attempt_list", "{}"),
+        ("3", "empty_body", None),
+    ]
+
+
 def test_redacting_twice_changes_nothing(spark, odd_dir):
     once = redact_requests(read_table(spark, odd_dir, "export_requests"))
     twice = redact_requests(once.withColumnRenamed("redacted_text", "request_text"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from runledger.functions.sql import summarise
-from runledger.functions.states import IS_SUCCESSFUL
+from runledger.functions.states import IS_OPEN, IS_SUCCESSFUL
 from runledger.operators.joins import join_salted
 from runledger.operators.logs import join_runs, run_templates
 from runledger.operators.ordered import sampled_block, with_preceding
@@ -14,6 +14,8 @@ from runledger.sources.store import Store, Table
 
 PROFILE = Table("log_profile")
 
+OUTCOMES = ("successful", "open", "failed")
+
 # Least spread of a template's log line count, so that one more line than ever is no sensation.
 MIN_SPREAD = 0.5
 
@@ -31,7 +33,9 @@ def score_anomalies(feeds: RunFeeds, target: str) -> DataFrame:
     ``omission``
         Templates that most successful runs have and this one lacks.
 
-    ``line_no`` and ``template`` point at the most surprising message.
+    ``line_no`` and ``template`` point at the most surprising message. Known failures fill the top
+    of ``anomaly_rank``, so ``outcome_rank`` orders the ``successful``, ``open`` and ``failed`` runs
+    each among themselves. The first two are where nothing else has raised an alarm.
     """
     runs = run_status(feeds).where("NOT sql_failed").select("run_id", "job_status")
     runs = materialize(runs, "unmarked-runs")
@@ -43,10 +47,16 @@ def score_anomalies(feeds: RunFeeds, target: str) -> DataFrame:
         profile = transaction.replace(PROFILE, _profile(good, good_runs))
         transaction.marks["good_runs"] = good_runs
 
-    scores = materialize(_scores(templates, profile, good_runs), "anomaly-scores")
+    outcome = f"if({IS_SUCCESSFUL}, 'successful', if({IS_OPEN}, 'open', 'failed')) AS outcome"
+    scores = _scores(templates, profile, good_runs).selectExpr(outcome, "*")
+    scores = materialize(scores, "anomaly-scores")
     order = ["bigint(round(-1000 * anomaly_score))", "run_id"]
-    ranked = with_preceding(scores, [], order, sampled_block(scores, order), totals={"ahead": "1"})
-    return ranked.selectExpr("ahead + 1 AS anomaly_rank", *scores.columns)
+    ahead = {f"{name}_ahead": f"int(outcome = '{name}')" for name in OUTCOMES}
+    ranked = with_preceding(scores, [], order, sampled_block(scores, order), totals=ahead)
+    own_ahead = " + ".join(f"{total} * {is_own}" for total, is_own in ahead.items())
+    return ranked.selectExpr(
+        f"1 + {' + '.join(ahead)} AS anomaly_rank", f"1 + {own_ahead} outcome_rank", *scores.columns
+    )
 
 
 def _profile(good: DataFrame, good_runs: int) -> DataFrame:

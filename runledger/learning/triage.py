@@ -3,6 +3,7 @@
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.functions.logtext import exception_class, is_exception
 from runledger.functions.sql import literal, literals, stack, summarise
@@ -15,6 +16,7 @@ from runledger.learning.models import (
     save_model,
     training_set,
 )
+from runledger.operators.filters import narrowed
 from runledger.operators.joins import join_salted
 from runledger.operators.logs import join_runs, run_templates
 from runledger.operators.similarity import nearest_known_sets
@@ -27,7 +29,6 @@ CLUSTERS = Table("clusters")
 CLUSTER_SUMMARY = Table("cluster_summary")
 
 FEATURES = 1 << 14
-MAX_CAUSES = 1_000
 
 _WORD = literal(r"\p{L}++")
 
@@ -46,15 +47,21 @@ def describe_logs(templates: DataFrame) -> DataFrame:
 
 
 def classify_causes(
-    feeds: RunFeeds, failure_labels: DataFrame, target: str, hold_out_every: int = 5
+    feeds: RunFeeds,
+    failure_labels: DataFrame,
+    target: str,
+    hold_out_every: int = 5,
+    max_labels: int = 1_000_000,
 ) -> DataFrame:
     """Learn operators' labels with naive Bayes, and name the cause of the other failures.
 
     Labels whose ``run_id`` is divisible by ``hold_out_every`` are kept out of training. Their runs
-    are predicted too, and ``quality`` in the target has the accuracy on them for each cause.
+    are predicted too, and ``quality`` in the target has the accuracy on them for each cause. The
+    model learns from a repeatable sample of at most ``max_labels`` of the rest, and has
+    ``FEATURES`` weights for every cause that they name.
     """
     runs = _troubled(feeds, failure_labels)
-    logs = describe_logs(run_templates(*feeds.logs, runs))
+    logs = describe_logs(_templates_of(feeds, runs))
     examples = runs.join(logs, "run_id", "left").selectExpr(
         "run_id",
         "cause",
@@ -62,10 +69,10 @@ def classify_causes(
         "coalesce(tokens, array()) AS tokens",
     )
     examples = materialize(examples, "cause-examples")
-    training = examples.where("is_training")
-    causes = sorted(row.cause for row in training.select("cause").distinct().take(MAX_CAUSES + 1))
-    if len(causes) > MAX_CAUSES:
-        raise ValueError(f"The labels name more than {MAX_CAUSES} causes")
+    labelled_runs = examples.where("is_training").select("run_id")
+    sample = labelled_runs.orderBy(F.xxhash64("run_id")).limit(max_labels)
+    training = materialize(examples.join(sample, "run_id", "semi"), "cause-sample")
+    causes = sorted(row.cause for row in training.select("cause").distinct().collect())
 
     with Store(failure_labels.sparkSession, target).transaction() as transaction:
         model = None
@@ -105,10 +112,10 @@ def find_precedents(
     """For each unlabelled failure with a log, the labelled run whose log is most alike.
 
     Logs are compared as sets of templates. The match columns are null if no labelled run reaching
-    ``min_similarity`` is found; :func:`nearest_known_sets` says what the search guarantees.
+    ``min_similarity`` is found by the approximate search of :func:`nearest_known_sets`.
     """
     runs = _troubled(feeds, failure_labels)
-    tokens = join_runs(run_templates(*feeds.logs, runs), runs).selectExpr(
+    tokens = join_runs(_templates_of(feeds, runs), runs).selectExpr(
         "run_id AS set_id", "cause IS NOT NULL AS is_known", "xxhash64(template) AS token"
     )
     tokens = materialize(tokens, "signatures")
@@ -131,7 +138,7 @@ def cluster_failures(feeds: RunFeeds, target: str, clusters: int = 30) -> DataFr
     ``cluster_summary``, with the masked lines that are most typical of each family.
     """
     failures = materialize(_unsuccessful(feeds), "failures")
-    templates = materialize(run_templates(*feeds.logs, failures), "templates")
+    templates = materialize(_templates_of(feeds, failures), "templates")
     members = _assign_families(materialize(describe_logs(templates), "failure-logs"), clusters)
     # At most ``clusters`` rows.
     families = summarise(members, ["family"], "min(run_id) cluster_id", "count(*) cluster_runs")
@@ -168,6 +175,11 @@ def _typical_lines(templates: DataFrame, lines: int = 5) -> DataFrame:
     return ranked.where(f"place <= {lines}")
 
 
+def _templates_of(feeds: RunFeeds, runs: DataFrame) -> DataFrame:
+    """Few runs are in trouble, so the lines of the others are dropped before they are shuffled."""
+    return run_templates(feeds.log_files, narrowed(feeds.log_lines, runs, ["run_id"]), runs)
+
+
 def _troubled(feeds: RunFeeds, failure_labels: DataFrame) -> DataFrame:
     """``(run_id, cause)`` of the runs that are unsuccessful, labelled or both."""
     runs = stack(_unsuccessful(feeds), failure_labels.where("cause IS NOT NULL"))

@@ -5,14 +5,14 @@ import itertools
 from pyspark.sql import DataFrame
 
 from runledger.functions.sql import summarise
+from runledger.operators.filters import narrowed
 from runledger.operators.joins import join_many_to_many, join_salted
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import materialize, scratch_path
 
-# A search that takes more steps than this starts adding shortcuts, while they cost at most so many
-# joined rows, or a few per arc if that is more.
+# A search that takes more steps than this adds shortcuts, whenever they cost at most so many joined
+# rows, or one per arc for each step taken if that is more.
 STEPS_WITHOUT_SHORTCUTS = 4
 SHORTCUT_ROWS = 2_000_000
-SHORTCUT_ROWS_PER_ARC = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -95,34 +95,38 @@ def _skip_chains(links: DataFrame) -> DataFrame:
 
 
 def _search(arcs: DataFrame) -> DataFrame:
-    """Relax the arcs into junctions until no path gets shorter."""
-    paths = frontier = _direct(arcs)
-    shortcuts_are_cheap = True
+    """Relax the arcs into junctions until no path gets shorter.
+
+    A step writes only the paths that it improves, and shuffles only the known ones that it reaches.
+    """
+    key, best = ["origin", "node"], "min(struct(hops, previous))"
+    folder, candidates = scratch_path(arcs.sparkSession, "paths"), _direct(arcs)
+    reader = arcs.sparkSession.read.schema(f"{candidates.schema.toDDL()}, is_shorter BOOLEAN")
+    written: list[str] = []
     for steps in itertools.count(1):
-        candidates = paths.selectExpr("*", "hops AS known_hops").unionByName(
-            _extend(frontier, arcs), allowMissingColumns=True
-        )
-        step = summarise(
-            candidates,
-            ["origin", "node"],
-            "min(struct(hops, previous)) AS best",
-            "min(hops) IS DISTINCT FROM min(known_hops) AS is_shorter",
-        )
-        step = materialize(step.selectExpr("origin", "node", "best.*", "is_shorter"), "paths")
-        paths, frontier = step.drop("is_shorter"), step.where("is_shorter")
+        found = materialize(summarise(candidates, key, f"{best} AS new"), "reached")
+        known = summarise(narrowed(reader.parquet(*written), found, key), key, f"{best} AS old")
+        improved = found.join(known, key, "left").where("old IS NULL OR new < old")
+        written.append(f"{folder}/{steps}")
+        is_shorter = "(new.hops < old.hops) IS NOT FALSE AS is_shorter"
+        improved.selectExpr(*key, "new.*", is_shorter).write.parquet(written[-1])
+        frontier = reader.parquet(written[-1]).where("is_shorter")
         if frontier.isEmpty():
-            return paths
-        if steps >= STEPS_WITHOUT_SHORTCUTS and shortcuts_are_cheap:
-            arcs, shortcuts_are_cheap = _with_shortcuts(arcs.where("anchor_ways_in > 1"))
+            paths = summarise(reader.parquet(*written), key, f"{best} AS path")
+            return paths.selectExpr(*key, "path.*")
+        if steps >= STEPS_WITHOUT_SHORTCUTS:
+            arcs = _with_shortcuts(arcs, steps)
+        candidates = _extend(frontier, arcs)
 
 
-def _with_shortcuts(arcs: DataFrame) -> tuple[DataFrame, bool]:
-    """Double how far one step reaches, unless that is too costly. No shortest path changes."""
+def _with_shortcuts(arcs: DataFrame, steps: int) -> DataFrame:
+    """Double how far one step reaches, if that is worth its cost by now. No path changes."""
+    given, arcs = arcs, arcs.where("anchor_ways_in > 1")
     ends = arcs.selectExpr("stack(2, node, 1D, 0D, anchor, 0D, 1D) AS (node, entering, leaving)")
     degrees = summarise(ends, ["node"], "sum(entering) AS entering", "sum(leaving) AS leaving")
-    budget = f"greatest({SHORTCUT_ROWS}, {SHORTCUT_ROWS_PER_ARC} * sum(entering))"
+    budget = f"greatest({SHORTCUT_ROWS}, {steps} * sum(entering))"
     if not degrees.selectExpr(f"sum(entering * leaving) <= {budget}").first()[0]:
-        return arcs, False
+        return given
     columns = ("anchor", "anchor_ways_in", "node", "length", "previous")
     first_halves = arcs.selectExpr("node AS anchor", "struct(anchor, anchor_ways_in, length) first")
     doubled = join_many_to_many(arcs, first_halves, ["anchor"], "node", "first.anchor").selectExpr(
@@ -133,7 +137,7 @@ def _with_shortcuts(arcs: DataFrame) -> tuple[DataFrame, bool]:
         ["anchor", "anchor_ways_in", "node"],
         "min(struct(length, previous)) AS best",
     )
-    return materialize(shortest.selectExpr("* EXCEPT (best)", "best.*"), "shortcuts"), True
+    return materialize(shortest.selectExpr("* EXCEPT (best)", "best.*"), "shortcuts")
 
 
 def _direct(arcs: DataFrame) -> DataFrame:

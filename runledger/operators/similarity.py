@@ -1,162 +1,91 @@
-"""Finding, for each set, the most similar among a collection of known sets (Jaccard similarity).
+"""Finding, for each set, a most similar one among a collection of known sets (Jaccard similarity).
 
 Logs share most of their templates, so any bucket of look-alikes is crowded and cannot be paired
-off. The search therefore has two passes over the distinct sets:
-
-1. *Probe.* MinHash buckets of several depths each put forward one known set. This is linear, and
-   usually finds a near-best match.
-2. *Prove.* An exact prefix-filter join looks for anything better than that match by more than the
-   tolerance. The better the probe did, the fewer and rarer the tokens that have to be joined on.
+off. Instead, MinHash buckets of several depths each put forward a few known sets as *delegates*.
+A set meets only the delegates of its buckets, so the candidate pairs grow in step with the sets.
+No set is ever gathered into a row, and all sizes take the same path.
 """
 
 import itertools
 
 from pyspark.sql import DataFrame
 
-from runledger.functions.sql import stack, summarise
+from runledger.functions.sql import summarise
 from runledger.operators.joins import join_many_to_many, join_salted
 from runledger.sources.scratch import materialize
 
 # Buckets are windows over a set's min-hashes: one of each depth at every stride.
 MIN_HASHES = 96
-PROBE_STRIDE = 5
-PROBE_DEPTHS = (4, 7, 11, 16)
-
-# Goals are matched in this many steps from 0 to 1.
-GOAL_STEPS = 20
+STRIDE = 5
+DEPTHS = (2, 4, 7, 11, 16)
 
-# Sets up to this size are joined on two common tokens instead of one, which is more selective.
-MAX_PAIRED_SIZE = 40
+# So many of a set's candidates, those that share the most min-hashes with it, are compared exactly.
+FINALISTS = 8
 
 # An index repeats each set under dozens of keys.
 _INDEX_GROWTH = 200
 
-_BEST = "max(struct(similarity, match_id)) AS best"
-
 
-def nearest_known_sets(
-    tokens: DataFrame, sure_from: float = 0.7, tolerance: float = 0.1, max_array: int = 1_000
-) -> DataFrame:
+def nearest_known_sets(tokens: DataFrame) -> DataFrame:
     """``(set_id, match_id, similarity)`` from distinct rows ``(set_id, is_known, token)``.
 
     Sets that are not known get the best known set that was found, if any, with the exact
-    similarity. Whenever the best possible similarity is at least ``sure_from``, the match is
-    within ``tolerance`` of it. Sets of over ``max_array`` tokens are never gathered into a row.
+    similarity. The search is approximate, and surer the more similar the best set is.
     """
     sizes = summarise(tokens, ["set_id"], "count(*) AS size")
-    shared = summarise(
-        tokens, ["token"], "count_if(is_known) AS frequency", "any(NOT is_known) AS is_sought"
-    ).where("frequency > 0 AND is_sought")
-    useful = join_salted(tokens, shared, ["token"], "set_id")
-    useful = join_salted(useful, sizes, ["set_id"], "token")
+    shared = summarise(tokens, ["token"], "any(is_known) AND any(NOT is_known) AS is_shared")
+    useful = join_salted(tokens, shared.where("is_shared"), ["token"], "set_id", "semi")
+    useful = materialize(useful, "shared-tokens")
+    min_hashes = ", ".join(f"min(hash({seed}, token))" for seed in range(MIN_HASHES))
     sets = summarise(
-        useful.where(f"size <= {max_array}"),
-        ["set_id", "is_known", "size"],
-        "sort_array(collect_list(struct(frequency, token))).token AS tokens",
+        useful,
+        ["set_id", "is_known"],
+        "count(*) AS shared",
+        "bit_xor(xxhash64(token)) AS content",
+        f"array({min_hashes}) AS min_hashes",
+    ).join(sizes, "set_id")
+    # Sets of one shape are equally similar to any other, so one of them stands for all.
+    sets = materialize(sets.selectExpr("*", "xxhash64(content, size) AS shape"), "token-sets")
+    sketch = "min(struct(size, set_id, shared, min_hashes)) AS sketch"
+    shapes = summarise(sets, ["is_known", "shape"], sketch)
+
+    finalists = materialize(_finalists(shapes), "finalists")
+    own = useful.where("NOT is_known").select("set_id", "token")
+    theirs = useful.where("is_known").selectExpr("set_id AS match_id", "token")
+    asked = join_many_to_many(own, finalists, ["set_id"], "token", "match_id")
+    compared = summarise(
+        join_salted(asked, theirs, ["match_id", "token"], "set_id", "semi"),
+        ["shape", "match_id", "sizes"],
+        "count(*) / (sizes - count(*)) AS similarity",
     )
-    matches = _match_arrays(materialize(sets, "token-sets"), sure_from, tolerance)
-    if not sizes.where(f"size > {max_array}").isEmpty():
-        of_large = _match_rows(useful.where(f"size > {int(max_array * sure_from)}"))
-        matches = summarise(stack(matches, of_large), ["set_id"], "max(best) AS best")
+    best = summarise(compared, ["shape"], "max(struct(similarity, match_id)) AS best")
+    sought = sets.where("NOT is_known").select("set_id", "shape")
+    matches = join_salted(sought, best, ["shape"], "set_id")
     return matches.selectExpr("set_id", "best.match_id", "best.similarity")
 
 
-def _match_arrays(sets: DataFrame, sure_from: float, tolerance: float) -> DataFrame:
-    """``tokens`` holds only what the other side has too, rarest first; ``size`` counts all."""
-    shape = "unhex(md5(to_json(struct(size, tokens)))) AS shape"
-    asking = sets.where("NOT is_known").selectExpr("*", shape)
-    sought = asking.selectExpr("shape", "size", "tokens").distinct()
-    known = summarise(sets.where("is_known"), ["tokens"], "min(struct(size, set_id)) AS smallest")
-    known = known.selectExpr("smallest.set_id AS match_id", "smallest.size", "tokens")
-
-    probed = materialize(_probe(sought, known), "probed-sets")
-    goal = f"greatest({sure_from}D, best.similarity + {tolerance}D) - 1e-9 AS goal"
-    doubtful = probed.selectExpr("shape", "size", "tokens", goal).where("goal <= 1")
-    found = stack(probed.where("best IS NOT NULL"), _prove(doubtful, known, sure_from))
-    best = summarise(found, ["shape"], "max(best) AS best")
-    return join_salted(asking.select("set_id", "shape"), best, ["shape"], "set_id").drop("shape")
-
-
-def _probe(sought: DataFrame, known: DataFrame) -> DataFrame:
-    min_hashes = f"""transform(sequence(1, {MIN_HASHES}),
-                               seed -> array_min(transform(tokens, token -> hash(seed, token))))"""
-    starts = range(1, MIN_HASHES - max(PROBE_DEPTHS) + 2, PROBE_STRIDE)
-    windows = [(1, MIN_HASHES), *itertools.product(starts, PROBE_DEPTHS)]
-
-    def bucketed(sets: DataFrame) -> DataFrame:
-        return (
-            _on_all_cores(sets)
-            .selectExpr("*", f"{min_hashes} AS min_hashes")
-            .selectExpr("*", f"inline(array({', '.join(map(str, windows))})) AS (start, depth)")
-            .selectExpr(*sets.columns, "xxhash64(slice(min_hashes, start, depth)) AS bucket")
-        )
-
-    smallest = "min(struct(size, match_id, tokens)) AS known"
-    delegates = summarise(bucketed(known), ["bucket"], smallest)
-    pairs = join_salted(bucketed(sought), delegates, ["bucket"], "shape", "left", _INDEX_GROWTH)
-    best = "max(struct(similarity, match_id)) FILTER (WHERE match_id IS NOT NULL) AS best"
-    return summarise(_compared(pairs), sought.columns, best)
-
-
-def _prove(doubtful: DataFrame, known: DataFrame, sure_from: float) -> DataFrame:
-    """Every match that reaches a set's ``goal``, reduced to the best.
-
-    From a common token on, two sets share at most the shorter of what is left of them. Their two
-    rarest common tokens must therefore be among the first few of either. Each bit in which two
-    64-bit sketches differ is a token not shared, which settles most of the remaining pairs.
-    """
-
-    def by_prefix(sets: DataFrame, is_paired: str) -> DataFrame:
-        sketch = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
-        return (
-            sets.selectExpr("*", f"{sketch} AS sketch", f"{is_paired} AS is_paired")
-            .selectExpr("*", "posexplode(tokens) AS (position, token)")
-            .where("size(tokens) - position + 1 >= goal * size")
-            .selectExpr("*", "explode(sequence(-1, if(is_paired, position - 1, -1))) AS earlier")
-            .selectExpr(
-                "*",
-                "xxhash64(token, get(tokens, earlier)) AS prefix",
-                "size(tokens) - position + int(earlier >= 0) AS reach",
-            )
-            .where("reach >= goal * size")
-        )
-
-    wanted = (
-        by_prefix(_on_all_cores(doubtful), f"goal * size > 1 AND size <= {MAX_PAIRED_SIZE}")
-        .where("is_paired = (earlier >= 0)")
-        .selectExpr(*doubtful.columns, "sketch", "prefix", f"int(goal * {GOAL_STEPS}) AS step")
+def _finalists(shapes: DataFrame) -> DataFrame:
+    """``(shape, set_id, match_id, sizes)``: the most promising delegates for each sought shape."""
+    starts = range(1, MIN_HASHES - max(DEPTHS) + 2, STRIDE)
+    windows = ", ".join(map(str, [(1, MIN_HASHES), *itertools.product(starts, DEPTHS)]))
+    bucketed = shapes.selectExpr("*", f"inline(array({windows})) AS (start, depth)").selectExpr(
+        *shapes.columns, "xxhash64(slice(sketch.min_hashes, start, depth)) AS bucket"
     )
-    lowest_goal = known.selectExpr("*", f"{sure_from}D - 1e-9 AS goal")
-    steps = f"sequence(int(goal * {GOAL_STEPS}), int(reach * {GOAL_STEPS} div size))"
-    offered = by_prefix(lowest_goal, f"goal * size <= {MAX_PAIRED_SIZE}").selectExpr(
-        "prefix", f"explode({steps}) AS step", "struct(size, match_id, tokens, sketch) AS known"
+    # The smallest set has the least that others lack. A second one is drawn by lot.
+    chosen = "array(min(sketch), min_by(sketch, xxhash64(bucket, shape))) AS delegates"
+    delegates = summarise(bucketed.where("is_known"), ["bucket"], chosen)
+    met = join_salted(
+        bucketed.where("NOT is_known"), delegates, ["bucket"], "shape", growth=_INDEX_GROWTH
     )
-    pairs = join_many_to_many(
-        wanted, offered, ["prefix", "step"], "shape", "known.match_id", _INDEX_GROWTH
-    )
-    most = "(size(tokens) + size(known.tokens) - bit_count(sketch ^ known.sketch)) / 2"
-    promising = pairs.where(f"{most} * (1 + goal) >= goal * (size + known.size)")
-    return summarise(_compared(promising), ["shape"], _BEST)
-
-
-def _on_all_cores(sets: DataFrame) -> DataFrame:
-    """A set causes far more work than its size suggests, so Spark would give it too few tasks."""
-    return sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "tokens", "size")
-
-
-def _compared(pairs: DataFrame) -> DataFrame:
-    counted = pairs.selectExpr("*", "size(array_intersect(tokens, known.tokens)) AS common")
-    similarity = "common / (size + known.size - common) AS similarity"
-    return counted.selectExpr("*", "known.match_id", similarity)
-
-
-def _match_rows(tokens: DataFrame) -> DataFrame:
-    """The exact best matches among the few very large sets, by counting common tokens."""
-    sought = tokens.where("NOT is_known").selectExpr("token", "set_id", "size")
-    known = tokens.where("is_known").selectExpr("token", "set_id AS match_id", "size AS known_size")
-    counted = summarise(
-        join_many_to_many(sought, known, ["token"], "set_id", "match_id"),
-        ["set_id", "size", "match_id", "known_size"],
-        "count(*) / (size + known_size - count(*)) AS similarity",
+    pairs = met.selectExpr("shape", "sketch.*", "explode(delegates) AS known").selectExpr(
+        "shape",
+        "set_id",
+        "known.set_id AS match_id",
+        "size + known.size AS sizes",
+        "shared + known.shared AS shared",
+        "size(array_intersect(min_hashes, known.min_hashes)) AS agreeing",
     )
-    return summarise(counted, ["set_id"], _BEST)
+    promise = f"agreeing / (agreeing + {MIN_HASHES}) * shared / sizes"
+    place = f"row_number() OVER (PARTITION BY shape ORDER BY {promise} DESC, match_id) AS place"
+    ranked = pairs.distinct().selectExpr("shape", "set_id", "match_id", "sizes", place)
+    return ranked.where(f"place <= {FINALISTS}").drop("place")

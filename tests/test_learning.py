@@ -175,6 +175,27 @@ def test_each_kind_of_anomaly_outranks_ordinary_logs(spark, target):
     assert [row["template"] for row in ranked if row["run_id"] == 40] == ["disk is on fire"]
 
 
+def test_an_odd_success_comes_first_among_successes_beside_real_failures(spark, target):
+    logs = dict.fromkeys(range(20), ["start", "done"]) | {20: ["start", "half skipped", "done"]}
+    logs |= dict.fromkeys(range(21, 25), ["start", "no memory", "giving up"])
+    runs = feeds(
+        spark,
+        export_requests=[(run_id, at(0), "{}") for run_id in logs],
+        state_events=[(n, 0, "FAILED" if n > 20 else "FINISHED", None, at(1), at(1)) for n in logs],
+        log_lines=[(run, n, line, at(0)) for run in logs for n, line in enumerate(logs[run])],
+    )
+    firsts = score_anomalies(runs, target).where("outcome_rank = 1")
+    found = tuples(firsts.select("anomaly_rank", "outcome", "run_id"))
+    assert found == [(1, "failed", 21), (5, "successful", 20)]
+
+
+def test_any_number_of_causes_can_be_learned(spark, target, monkeypatch):
+    monkeypatch.setattr(triage, "FEATURES", 64)
+    labels = table(spark, "failure_labels", [(5 * n + 1, f"cause {n}") for n in range(1_001)])
+    triage.classify_causes(feeds(spark), labels, target)
+    assert len(Store(spark, target).snapshot().marks["causes"]) == 1_001
+
+
 @pytest.mark.usefixtures("split_everything")
 def test_slots_are_learned_in_english_and_chinese(spark):
     people, tables = ["ann", "bob", "cy", "dee dee", "eve"], ["orders", "parts", "items", "bins"]

@@ -5,10 +5,12 @@ from collections import Counter
 
 import pytest
 
+from runledger.operators.filters import FILTER_WORDS, narrowed
 from runledger.operators.graphs import connected_components, paths_from_origins
 from runledger.operators.joins import join_many_to_many, join_salted
 from runledger.operators.ordered import in_sequence, sampled_block, with_preceding, with_recent
 from runledger.operators.similarity import nearest_known_sets
+from runledger.session import scoped_conf
 from tests.support import frame, tuples
 
 
@@ -118,9 +120,8 @@ def test_paths_along_a_deep_ladder_of_junctions(spark):
     assert tuples(found) == breadth_first(links)
 
 
-@pytest.mark.parametrize("max_array", [1_000, 14])
 @pytest.mark.usefixtures("split_everything")
-def test_every_close_set_gets_a_match_within_the_tolerance(spark, max_array):
+def test_every_close_set_gets_a_match_near_its_best(spark):
     chance = random.Random(11)
     sets = {
         set_id: {token for token in range(60) if chance.random() < 0.97 / (1 + (token / 12) ** 4)}
@@ -130,7 +131,7 @@ def test_every_close_set_gets_a_match_within_the_tolerance(spark, max_array):
     known = [set_id for set_id in sets if set_id % 2 == 0]
     rows = [(set_id, set_id % 2 == 0, token) for set_id, tokens in sets.items() for token in tokens]
     tokens = frame(spark, "set_id BIGINT, is_known BOOLEAN, token BIGINT", rows)
-    matches = nearest_known_sets(tokens, tolerance=0.02, max_array=max_array)
+    matches = nearest_known_sets(tokens)
     found = {set_id: (match, value) for set_id, match, value in tuples(matches)}
 
     def similarity(one, other):
@@ -141,4 +142,19 @@ def test_every_close_set_gets_a_match_within_the_tolerance(spark, max_array):
     best = {one: max(similarity(one, other) for other in known) for one in sets.keys() - known}
     close = {set_id: value for set_id, value in best.items() if value >= 0.7}
     assert len(close) > 100
-    assert all(found[set_id][1] >= value - 0.02 for set_id, value in close.items())
+    assert all(found[set_id][1] >= value - 0.1 for set_id, value in close.items())
+
+
+def test_sets_match_alike_whatever_their_size(spark):
+    sizes = {1: 1_000, 2: 690, 11: 1_001, 12: 690}
+    rows = [(n, n % 2 == 0, n // 10 * 5_000 + at) for n in sizes for at in range(sizes[n])]
+    tokens = frame(spark, "set_id BIGINT, is_known BOOLEAN, token BIGINT", rows)
+    assert tuples(nearest_known_sets(tokens)) == [(1, 2, 690 / 1_000), (11, 12, 690 / 1_001)]
+
+
+@pytest.mark.parametrize("words, strangers", [("1", 900), ("65536", 0)])
+@pytest.mark.usefixtures("split_everything")
+def test_a_key_filter_never_loses_a_wanted_row(spark, words, strangers):
+    with scoped_conf(spark, {FILTER_WORDS: words}):
+        admitted = tuples(narrowed(spark.range(1_000), spark.range(100), ["id"]))
+    assert admitted[:100] == [(n,) for n in range(100)] and len(admitted) <= 100 + strangers

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from runledger.conventions import AUDIT_DATABASE_TABLE
 from runledger.jobs import archive, audit, audited_exports, exports, incremental, intake, job_log
 from runledger.jobs.database_upsert import upsert_into_database
 from runledger.jobs.log_ingest import ingest_log_folder
+from runledger.jobs.requested_exports import run_requested_exports
+from runledger.jobs.trail import publish_trail
 from runledger.plans.catalog import QUERIES
 from runledger.session import build_session
 from runledger.sources.database import Database
@@ -61,22 +64,28 @@ class Commands:
         is_new = incremental.apply_load(read_feeds(self._spark, input_dir), target, load_id)
         print(f"Load {load_id} {'applied' if is_new else 'was applied before'}")
 
+    def trail(self, input_dir, target):
+        """Write every work order's requests, callbacks, log lines and errors in time order."""
+        publish_trail(read_feeds(self._spark, input_dir), target)
+
     def upsert(self, input_dir, target):
         """Apply pending audit writes to the audit table on files."""
         job_log.upsert_job_log(read_table(self._spark, input_dir, "job_log_writes"), target)
 
     def upsert_database(self, input_dir, table=AUDIT_DATABASE_TABLE):
-        """Apply pending audit writes to the relational audit table."""
+        """Apply pending audit writes to the relational audit table, creating or adopting it."""
         writes = read_table(self._spark, input_dir, "job_log_writes")
         upsert_into_database(writes, Database.from_environment(), table)
 
     def remask(self, source, target):
         """Mask the logs of an audit table. Source and target may be the same."""
         job_log.remask_job_log(self._audit_table(source), target)
+        self._warn_of_leftovers(target)
 
     def redact(self, source, target):
         """Hide the passwords in an audit table's running records, in place if so wished."""
         job_log.redact_job_log(self._audit_table(source), target)
+        self._warn_of_leftovers(target)
 
     def intake(self, input_dir, target):
         """Validate raw requests into a typed table."""
@@ -98,6 +107,7 @@ class Commands:
     def archive(self, input_dir, target, keep_days=30):
         """Add shipped lines to the masked archive and expire its old days."""
         archive.archive_lines(read_table(self._spark, input_dir, "log_lines"), target, keep_days)
+        self._warn_of_leftovers(target)
 
     def export(self, source, destination, file_format="parquet"):
         """Copy a Parquet table and verify the copy."""
@@ -118,6 +128,12 @@ class Commands:
         wanted = [audited_exports.ExportRequest(**json.loads(line)) for line in lines if line]
         audited_exports.run_exports(self._spark, wanted, target)
 
+    def export_requests(self, input_dir, destination, application_ids=""):
+        """Carry out raw requests as database exports, audited in the relational audit table."""
+        known = self._spark.read.parquet(application_ids) if application_ids else None
+        raw = read_table(self._spark, input_dir, "export_requests")
+        run_requested_exports(raw, Database.from_environment(), destination, known)
+
     def stream(self, job, input_dir, target, files_per_batch=1000, until_drained=False):
         """Start or resume a streaming job on the files that land in the input folder."""
         start, followed, fixed = STREAMS[job]
@@ -138,15 +154,19 @@ class Commands:
     def tables(self, target):
         """List the folders that hold each table of a job's target."""
         snapshot = Store(self._spark, target).snapshot()
-        for name, table in snapshot.tables().items():
+        for table in snapshot.tables():
             for path in snapshot.paths(table):
-                print(f"{name}\t{path}")
+                print(f"{table.name}\t{path}")
 
     def reclaimable(self, target):
         """List the folders of a target that are no longer in use and can be reclaimed."""
         for path in Store(self._spark, target).reclaimable():
             print(path)
 
+    def _warn_of_leftovers(self, target: str) -> None:
+        if folders := Store(self._spark, target).reclaimable():
+            print(f"{len(folders)} folders still hold old rows; see 'reclaimable'", file=sys.stderr)
+
     def _audit_table(self, source: str) -> DataFrame:
         """The audit table of a job's target or, failing that, ``job_log`` of an input folder."""
         snapshot = Store(self._spark, source).snapshot()

@@ -24,7 +24,9 @@ INDENTED_MASK = "    ********<mask>**********"
 # Wording of audit records: the success banner and the two entries of a running record.
 SUCCESS_BANNER = "作业导出成功，详情如下："
 REQUEST_HEADING = "入参："
-WAITING_NOTICE = "appId=null,The task is executing, please wait ...."
+APPLICATION_HEADING = "appId="
+WAITING_REMARK = ",The task is executing, please wait ...."
+WAITING_NOTICE = f"{APPLICATION_HEADING}null{WAITING_REMARK}"
 
 # A run writes its audit row twice: when it is submitted and when it ends.
 RUNNING_PHASE = 0

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from runledger.functions.sql import summarise
 from runledger.operators.logs import masked_shipped_lines
+from runledger.sources.partitions import Partitioning
 from runledger.sources.store import Store, Table
 
-ARCHIVE = Table("archive", split_by="log_day")
+ARCHIVE = Table("archive", Partitioning("day", "log_day"))
 
 
 def archive_lines(log_lines: DataFrame, target: str, keep_days: int = 30) -> DataFrame:
@@ -23,13 +24,13 @@ def archive_lines(log_lines: DataFrame, target: str, keep_days: int = 30) -> Dat
     lines = masked_shipped_lines(log_lines)
     arriving = {row[0] for row in lines.selectExpr("string(log_day)").distinct().collect()}
     with Store(log_lines.sparkSession, target).transaction() as transaction:
-        stored = set(transaction.slices(ARCHIVE)) if transaction.has(ARCHIVE) else set()
+        stored = transaction.partitions(ARCHIVE)
         latest = max(map(date.fromisoformat, arriving | stored), default=date.max)
         first_kept = (latest - timedelta(days=keep_days - 1)).isoformat()
         new_lines = lines.where(f"log_day >= DATE '{first_kept}'").distinct()
         if stored:
-            transaction.drop_slices(ARCHIVE, {day for day in stored if day < first_kept})
-            known = transaction.read(ARCHIVE, slices=arriving)
+            transaction.drop(ARCHIVE, {day for day in stored if day < first_kept})
+            known = transaction.read(ARCHIVE, arriving)
             new_lines = new_lines.join(known, ["run_id", "line_no"], "anti")
         transaction.append(ARCHIVE, new_lines)
     return transaction.read(ARCHIVE)

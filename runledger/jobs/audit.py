@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.conventions import RUNNING
-from runledger.jobs.job_log import AUDIT
+from runledger.jobs.job_log import replace_audit
 from runledger.jobs.quarantine import DEFECTS, FILE_DEFECT, QUARANTINE, REQUEST_DEFECT, quarantined
 from runledger.operators.records import RUNNING_TEXT, latest_runs, log_pieces, write_up
 from runledger.operators.status import JOB_STATUS, fold_evidence, resolve_status, run_evidence
@@ -31,11 +31,11 @@ def publish_audit(feeds: RunFeeds, target: str) -> DataFrame:
         f"if({JOB_STATUS} = {RUNNING}, running_text, NULL) AS running_text",
     )
     facts = materialize(facts, "run-facts")
-    latest = latest_runs(resolve_status(facts, ["running_text"]))
+    runs = resolve_status(facts, ["running_text"])
     with Store(spark, target).transaction() as transaction:
         audit, _ = in_parallel(
             spark,
-            lambda: transaction.replace(AUDIT, write_up(latest, log_pieces(feeds))),
+            lambda: replace_audit(transaction, write_up(latest_runs(runs), log_pieces(feeds))),
             lambda: transaction.replace(QUARANTINE, quarantined(facts)),
         )
     return audit

@@ -10,51 +10,44 @@ A run's request, final state, launch error and log may come in any loads, in any
 ``baseline``
     The closing records that the audit table started from, if any.
 
-A load rewrites only the runs and work orders that it touches, and reads log text only from the
-loads that hold lines of the runs that it closes.
+All are partitioned by run range, like the audit table. A load reads the ranges of its
+own runs, and in them the log text only of the runs that it closes or corrects.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from runledger.conventions import RUNNING_PHASE
 from runledger.functions.logtext import has_sql_failure
 from runledger.functions.sql import stack, summarise
 from runledger.functions.states import IS_CLOSED
-from runledger.jobs.job_log import AUDIT
-from runledger.jobs.quarantine import FILE_DEFECT, QUARANTINE, REQUEST_DEFECT, quarantined
+from runledger.jobs.job_log import AUDIT, merge_into_audit, replace_audit
+from runledger.jobs.quarantine import FILE_DEFECT, REQUEST_DEFECT, set_aside
 from runledger.operators import records, status
-from runledger.operators.joins import fits_broadcast
 from runledger.operators.logs import decode_files, shipped_lines
 from runledger.operators.requests import parse_requests
 from runledger.operators.upsert import AUDIT_COLUMNS, apply_writes
 from runledger.session import in_parallel
 from runledger.sources.feeds import RunFeeds
+from runledger.sources.partitions import BY_RUN_RANGE
 from runledger.sources.scratch import materialize
 from runledger.sources.store import Store, Table, Transaction
 
-# Late evidence can reopen a closed run, so within a run the newest record wins whatever its phase.
-CORRECTED_AUDIT = Table(AUDIT.name, key=AUDIT.key, precedence=("run_id",))
-BASELINE = Table("baseline")
-JOURNAL = Table("journal")
-RUNS = Table("runs", key=("run_id",))
-
-_PIECE = ("run_id", "has_file", "line_no", "text")
+BASELINE = Table("baseline", BY_RUN_RANGE)
+JOURNAL = Table("journal", BY_RUN_RANGE)
+RUNS = Table("runs", BY_RUN_RANGE)
 
 
 def seed_audit(job_log: DataFrame, target: str) -> None:
     """Start ``target`` from an existing audit table, unless it has one already."""
     store = Store(job_log.sparkSession, target)
-    if store.snapshot().has(CORRECTED_AUDIT):
+    if store.snapshot().has(AUDIT):
         return
     rows = job_log.selectExpr(*AUDIT_COLUMNS)
-    closed = rows.where(f"phase > {RUNNING_PHASE}")
     with store.transaction() as transaction:
-        _, _, transaction.marks["baseline_last_run_id"] = in_parallel(
+        in_parallel(
             store.spark,
-            lambda: transaction.replace(CORRECTED_AUDIT, rows),
-            lambda: transaction.replace(BASELINE, closed),
-            lambda: closed.selectExpr("max(run_id)").first()[0],
+            lambda: replace_audit(transaction, rows),
+            lambda: transaction.replace(BASELINE, rows.where(f"phase > {RUNNING_PHASE}")),
         )
 
 
@@ -92,59 +85,38 @@ def journal_entries(feeds: RunFeeds) -> DataFrame:
 
 def absorb(transaction: Transaction, entries: DataFrame) -> None:
     """Add :func:`journal_entries` to the journal and bring the other tables in line with them."""
-    text_load = f"if(text IS NULL, NULL, {transaction.version}L) AS text_load"
-    entries = transaction.append(JOURNAL, entries.selectExpr("*", text_load))
+    entries = transaction.append(JOURNAL, entries)
+    ranges = transaction.partitions_of(JOURNAL, entries)
     in_parallel(
         transaction.spark,
-        lambda: _update_audit(transaction, entries, _update_runs(transaction, entries)),
-        lambda: transaction.upsert(QUARANTINE, quarantined(entries)),
+        lambda: _update_audit(transaction, _update_runs(transaction, entries, ranges)),
+        lambda: set_aside(transaction, entries),
     )
 
 
-def _update_runs(transaction: Transaction, entries: DataFrame) -> DataFrame:
+def _update_runs(transaction: Transaction, entries: DataFrame, ranges: set[str]) -> DataFrame:
     """Fold the entries into the stored facts, and return the facts of the runs that they touch."""
     shipped = "has_file IS FALSE"
     evidence = stack(
         entries.where(f"NOT ({shipped})"),
-        entries.where(shipped).selectExpr("run_id", "lines_failed", "text_load").distinct(),
-    ).selectExpr("*", "text_load AS first_text_load", "text_load AS last_text_load")
-    if transaction.has(RUNS):
-        evidence = stack(evidence, transaction.lookup(RUNS, entries.selectExpr("run_id")))
-    facts = status.fold_evidence(evidence, ["running_text", "first_text_load"], ["last_text_load"])
-    return transaction.append(RUNS, facts)
-
-
-def _update_audit(transaction: Transaction, entries: DataFrame, facts: DataFrame) -> None:
-    runs = status.resolve_status(facts, ["running_text", "first_text_load", "last_text_load"])
-    has_older_text = f"{IS_CLOSED} AND first_text_load < {transaction.version}"
-    older_loads = f"sequence(first_text_load, least(last_text_load, {transaction.version - 1}))"
-    # One row for each earlier load that is needed, and one for the runs that need none.
-    needs = summarise(
-        runs.selectExpr("run_id", f"explode_outer(if({has_older_text}, {older_loads}, NULL)) load"),
-        ["load"],
-        "min(run_id) AS first_run_id",
-    ).collect()
-
-    pieces = entries.where("text IS NOT NULL").selectExpr(*_PIECE)
-    if loads := [need.load for need in needs if need.load is not None]:
-        pieces = pieces.unionByName(_older_pieces(transaction, loads, runs.where(has_older_text)))
-    latest = records.latest_runs(runs)
+        entries.where(shipped).selectExpr("run_id", "lines_failed").distinct(),
+    ).selectExpr("*", f"{transaction.version}L AS last_load")
+    evidence = transaction.with_stored(evidence, RUNS, ranges)
+    facts = status.fold_evidence(evidence, ["running_text"], ["last_load"])
+    return transaction.replace(RUNS, facts, ranges).where(f"last_load = {transaction.version}")
+
+
+def _update_audit(transaction: Transaction, facts: DataFrame) -> None:
+    latest = records.latest_runs(status.resolve_status(facts, ["running_text"]))
+    run_range = transaction.partition_of_row(JOURNAL, latest)
+    closes_runs = dict(summarise(latest, [run_range], f"any({IS_CLOSED})").collect())
+    journal = transaction.read(JOURNAL, set(filter(closes_runs.get, closes_runs)))
+    pieces = journal.where("text IS NOT NULL").select("run_id", "has_file", "line_no", "text")
     rows = records.write_up(latest, pieces)
 
-    baseline_end = transaction.marks.get("baseline_last_run_id")
-    if baseline_end is not None and any(need.first_run_id <= baseline_end for need in needs):
+    if seeded := transaction.partitions(BASELINE) & closes_runs.keys():
         # The feeds may show a run as open that the baseline has already seen closing.
-        same_runs = transaction.read(BASELINE).join(latest, ["work_order_code", "run_id"], "semi")
-        rows = apply_writes(same_runs, rows)
-    transaction.append(CORRECTED_AUDIT, rows)
-
-
-def _older_pieces(transaction: Transaction, loads: list[int], runs: DataFrame) -> DataFrame:
-    """The log text of earlier ``loads``, narrowed to ``runs`` if that takes no shuffle."""
-    journal = transaction.read(JOURNAL).where(f"text_load IN ({', '.join(map(str, loads))})")
-    runs = runs.selectExpr("run_id")
-    if not fits_broadcast(runs):
-        runs = materialize(runs, "returning-runs")
-    if fits_broadcast(runs):
-        journal = journal.join(F.broadcast(runs), "run_id", "semi")
-    return journal.selectExpr(*_PIECE)
+        baseline = transaction.read(BASELINE, seeded)
+        rows = apply_writes(baseline.join(latest, ["work_order_code", "run_id"], "semi"), rows)
+    # Late evidence can reopen a closed run, so its newest record wins whatever the phase.
+    merge_into_audit(transaction, materialize(rows, "records"), precedence=["run_id"])

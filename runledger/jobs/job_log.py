@@ -1,28 +1,53 @@
-"""Maintaining an audit table that is stored on files."""
+"""Maintaining the audit table on files. All jobs and streams share it through this module."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from runledger.operators.filters import narrowed
 from runledger.operators.upsert import AUDIT_COLUMNS, WRITE_ORDER, apply_writes
 from runledger.reports.audit_table import hide_passwords, remask
 from runledger.session import in_parallel
-from runledger.sources.store import Store, Table
+from runledger.sources.partitions import BY_RUN_RANGE, BY_WORK_ORDER
+from runledger.sources.scratch import materialize
+from runledger.sources.store import UNPARTITIONED, Store, Table, Transaction
 
-AUDIT = Table("audit", key=("work_order_code",), precedence=WRITE_ORDER)
+AUDIT = Table("audit", BY_RUN_RANGE)
 SCRUBBED = Table("scrubbed")
 
+# Each work order's latest run, which tells in which partition its audit row lies.
+WORK_ORDERS = Table("work_orders", BY_WORK_ORDER)
+
+_KEY = ["work_order_code"]
+
+
+def replace_audit(transaction: Transaction, rows: DataFrame) -> DataFrame:
+    """Store a whole audit table. Partitioning costs a shuffle, and is left to the first merge."""
+    transaction.drop(WORK_ORDERS)
+    return transaction.replace(Table(AUDIT.name), rows.selectExpr(*AUDIT_COLUMNS))
+
+
+def merge_into_audit(
+    transaction: Transaction, writes: DataFrame, precedence: Sequence[str] = WRITE_ORDER
+) -> None:
+    """Rewrite the partitions of the writes' runs, and those of the rows they compete with."""
+    writes = writes.selectExpr(*AUDIT_COLUMNS)
+    touched = transaction.partitions_of(AUDIT, writes) | {UNPARTITIONED}
+    if transaction.has(WORK_ORDERS) or not transaction.partitions(AUDIT) <= touched:
+        touched |= transaction.partitions_of(AUDIT, _note_latest_runs(transaction, writes))
+    transaction.upsert(AUDIT, writes, _KEY, precedence, touched)
+
 
 def upsert_job_log(writes: DataFrame, target: str, initial: DataFrame | None = None) -> DataFrame:
     """Apply audit writes to the table at ``target`` and return the table.
 
-    A target without an audit table starts from ``initial``, or empty. After that, a call only
-    writes the winners among ``writes``, so its cost does not grow with the table.
+    A target without an audit table starts from ``initial``, or empty.
     """
-    writes = writes.selectExpr(*AUDIT_COLUMNS)
     with Store(writes.sparkSession, target).transaction() as transaction:
         if initial is None or transaction.has(AUDIT):
-            transaction.upsert(AUDIT, writes)
+            merge_into_audit(transaction, writes)
         else:
-            transaction.replace(AUDIT, apply_writes(initial, writes))
+            replace_audit(transaction, apply_writes(initial, writes))
     return transaction.read(AUDIT)
 
 
@@ -36,6 +61,17 @@ def redact_job_log(job_log: DataFrame, target: str) -> DataFrame:
     return _publish_scrubbed(hide_passwords(job_log), "redactions", target)
 
 
+def _note_latest_runs(transaction: Transaction, writes: DataFrame) -> DataFrame:
+    """Bring ``work_orders`` up to date, and return what it said of the writes' work orders."""
+    if not transaction.has(WORK_ORDERS):
+        transaction.replace(WORK_ORDERS, transaction.read(AUDIT).select(*_KEY, "run_id"))
+    runs = materialize(writes.groupBy(*_KEY).max("run_id").toDF(*_KEY, "run_id"), "written-runs")
+    buckets = transaction.partitions_of(WORK_ORDERS, runs)
+    before = narrowed(transaction.read(WORK_ORDERS, buckets), runs, _KEY).join(runs, _KEY, "semi")
+    transaction.upsert(WORK_ORDERS, runs, _KEY, ["run_id"], buckets)
+    return before
+
+
 def _publish_scrubbed(rows: DataFrame, count: str, target: str) -> DataFrame:
     """Replace the target's audit table, which ``rows`` may come from.
 
@@ -45,10 +81,9 @@ def _publish_scrubbed(rows: DataFrame, count: str, target: str) -> DataFrame:
     spark = rows.sparkSession
     changes = rows.selectExpr("work_order_code", count).where(f"{count} > 0")
     with Store(spark, target).transaction() as transaction:
-        table = transaction.tables().get(AUDIT.name, AUDIT)
         audit, scrubbed = in_parallel(
             spark,
-            lambda: transaction.replace(table, rows.selectExpr(*AUDIT_COLUMNS)),
+            lambda: replace_audit(transaction, rows),
             lambda: transaction.replace(SCRUBBED, changes),
         )
     return audit.join(scrubbed, "work_order_code", "left").selectExpr(

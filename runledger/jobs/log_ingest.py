@@ -19,13 +19,11 @@ def ingest_log_folder(spark: SparkSession, folder: str, target: str) -> DataFram
     """Ingest the files of runs that ``target`` has not seen, and return the report on all files.
 
     The tables ``lines``, ``files`` and ``quarantine`` change together, so a second or resumed run
-    adds nothing twice. The source files are only read.
+    adds nothing twice. The source files are only read, and those of known runs not even that.
     """
-    log_files = read_log_folder(spark, folder)
     with Store(spark, target).transaction() as transaction:
-        if transaction.has(FILES):
-            log_files = log_files.join(transaction.read(FILES), "run_id", "anti")
-        store_files(transaction, masked_files(log_files))
+        known = transaction.read(FILES) if transaction.has(FILES) else None
+        store_files(transaction, masked_files(read_log_folder(spark, folder, known)))
     return transaction.read(FILES)
 
 

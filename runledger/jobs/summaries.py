@@ -7,7 +7,7 @@ from runledger.reports.write_queue import status_history
 from runledger.sources.store import Store, Table
 
 STATUS_HISTORY = Table("status_history")
-DAILY_SKETCHES = Table("daily_sketches", key=("run_day",))
+DAILY_SKETCHES = Table("daily_sketches")
 
 
 def store_status_history(writes: DataFrame, target: str) -> DataFrame:
@@ -22,5 +22,5 @@ def store_daily_sketches(export_requests: DataFrame, target: str) -> DataFrame:
     A day's sketch replaces an earlier one, so give whole days.
     """
     with Store(export_requests.sparkSession, target).transaction() as transaction:
-        transaction.append(DAILY_SKETCHES, daily_work_order_sketches(export_requests))
-    return transaction.read(DAILY_SKETCHES)
+        sketches = daily_work_order_sketches(export_requests)
+        return transaction.upsert(DAILY_SKETCHES, sketches, ["run_day"])

@@ -1,6 +1,7 @@
 """Raw logs: decoding files, numbering lines and masking them."""
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,14 @@ def run_lines(
     return blocks.selectExpr("run_id", "inline(lines)").unionByName(from_files)
 
 
+def timed_run_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """:func:`run_lines` with ``logged_at``, which for a file is when it was last written."""
+    numbered = f"posexplode({file_lines('log_text')}) AS (line_no, line)"
+    from_files = decode_files(log_files).selectExpr("run_id", numbered, "modified_at AS logged_at")
+    blocks = shipped_blocks(log_files, log_lines, keep=["logged_at"])
+    return blocks.selectExpr("run_id", "inline(lines)").unionByName(from_files)
+
+
 def file_blocks(log_files: DataFrame, where: str = "true") -> DataFrame:
     """``(run_id, lines)``: each file whose ``log_text`` meets ``where``, as one block."""
     numbered = "(line, position) -> struct(bigint(position) AS line_no, line AS line)"
@@ -87,23 +96,17 @@ def shipped_blocks(
     log_lines: DataFrame,
     where: str = "true",
     runs: DataFrame | None = None,
-    margin: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``(run_id, block, lines)``: the shipped part of :func:`run_lines`, in blocks.
 
-    ``lines`` is an array of ``(line_no, line)``, in order and without repeats, for a fixed range of
-    line numbers plus ``margin`` on either side. Its size is thus bounded however long the log is.
-    This is the only shuffle of the text, and repeats are dropped before it.
+    ``lines`` is an array of ``(line_no, line, *keep)``, in order and without repeats, for a fixed
+    range of line numbers. Its size is thus bounded however long the log is. This is the only
+    shuffle of the text, and repeats are dropped before it.
     """
     block = position_block(log_lines, "line_no")
-    if margin:
-        first, last = (
-            position_block(log_lines, f"coalesce(try_add(line_no, {step}), line_no)")
-            for step in (-margin, margin)
-        )
-        block = f"explode(sequence({first}, {last}))"
-    lines = shipped_lines(log_lines).selectExpr("*", f"{block} AS block")
-    gathered = "sort_array(collect_set(struct(line_no, line))) AS lines"
+    lines = shipped_lines(log_lines, *keep).selectExpr("*", f"{block} AS block")
+    gathered = f"sort_array(collect_set(struct({', '.join(['line_no', 'line', *keep])}))) AS lines"
     blocks = summarise(lines.where(where), ["run_id", "block"], gathered)
     if runs is not None:
         blocks = filter_blocks(blocks, lines, runs, "semi")

@@ -25,12 +25,13 @@ def with_session(
 ) -> DataFrame:
     """Add ``session``: the value of ``named_by`` in the first slot of each slot's session.
 
-    ``slots`` has ``slot``, ``first_at`` and ``last_at``. ``inclusive`` says whether a pause of
-    exactly ``gap`` still continues a session.
+    ``slots`` has ``first_at``, its ``slot``, and ``last_at``, which may lie in a later one.
+    ``inclusive`` says whether a pause of exactly ``gap`` still continues a session.
     """
-    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY slot)"
-    pause = micros_between(f"lag(last_at) {in_order}", "first_at")
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY slot"
+    before = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pause = micros_between(f"max(last_at) {before}", "first_at")
     continues = f"{pause} {'<=' if inclusive else '<'} {micros(gap)}"
     return slots.selectExpr("*", f"if({continues}, NULL, {named_by}) AS _opens").selectExpr(
-        *slots.columns, f"last(_opens, true) {in_order} AS session"
+        *slots.columns, f"last(_opens, true) OVER ({in_order}) AS session"
     )

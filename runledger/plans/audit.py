@@ -5,8 +5,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.jobs.audit import run_audit
-from runledger.jobs.incremental import CORRECTED_AUDIT, apply_load, seed_audit
+from runledger.jobs.incremental import apply_load, seed_audit
 from runledger.jobs.intake import take_in_requests
+from runledger.jobs.job_log import AUDIT
+from runledger.jobs.trail import publish_trail
 from runledger.operators import records, requests, states, status
 from runledger.sources.feeds import read_feeds, read_table
 from runledger.sources.scratch import scratch_path
@@ -32,7 +34,12 @@ def incremental_job_audit(
     seed_audit(read_table(spark, data_dir, "job_log"), target)
     for start, end in zip((None, *cuts), (*cuts, None)):
         apply_load(feeds.arrived_between(start, end, log_lag), target, f"{start} to {end}")
-    return Store(spark, target).read(CORRECTED_AUDIT)
+    return Store(spark, target).read(AUDIT)
+
+
+def work_order_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each work order's requests, callbacks, log lines and launch errors, masked and in order."""
+    return publish_trail(read_feeds(spark, data_dir), scratch_path(spark, "trail"))
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:

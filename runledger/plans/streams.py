@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.jobs.incremental import CORRECTED_AUDIT
 from runledger.jobs.job_log import AUDIT
 from runledger.jobs.log_ingest import LINES
 from runledger.sources.feeds import RunFeeds, read_table
@@ -13,7 +12,7 @@ from runledger.streaming.replay import drain, replay, replay_all
 def stream_export_job_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table that the continuous audit builds from the five raw feeds."""
     feeds = RunFeeds(*replay_all(spark, data_dir, *RunFeeds._fields))
-    return drain(spark, audit.start_audit, feeds).read(CORRECTED_AUDIT)
+    return drain(spark, audit.start_audit, feeds).read(AUDIT)
 
 
 def stream_job_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def stream_hourly_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than 30 minutes in which an unfinished run sent no callback."""
     events = replay(spark, data_dir, "state_events")
-    return states.silences(drain(spark, states.start_silence_alerts, events))
+    return drain(spark, states.start_silence_alerts, events).read(states.SILENCES)
 
 
 def stream_log_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +67,4 @@ def stream_start_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resubmission_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which one work order was submitted again and again."""
     raw_requests = replay(spark, data_dir, "export_requests")
-    return requests.bursts(drain(spark, requests.start_burst_watch, raw_requests))
+    return drain(spark, requests.start_burst_watch, raw_requests).read(requests.BURSTS)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from runledger.conventions import (
+    APPLICATION_HEADING,
     BRACKETED_SECRET,
     CLOSING_PHASE,
     FINISHED,
@@ -13,6 +14,7 @@ from runledger.conventions import (
     SECRET_PREFIX,
     STATES,
     SUCCESS_BANNER,
+    WAITING_REMARK,
 )
 from runledger.functions.logtext import content_lines
 from runledger.functions.masking import count_passwords, join_masked, needs_mask, redact_passwords
@@ -60,10 +62,13 @@ def remask(job_log: DataFrame) -> DataFrame:
 def hide_passwords(job_log: DataFrame) -> DataFrame:
     """The table without the passwords that its running records quote, plus ``redactions`` per row.
 
-    The line mask does not touch them. Closing records hold no request and stay as they are.
+    The line mask does not touch them. A password that is cut off ends with its request, before the
+    notice that follows. Closing records hold no request and stay as they are.
     """
-    request = f"if(phase = {RUNNING_PHASE}, log_content, NULL)"
-    scrubbed = f"coalesce({redact_passwords(request)}, log_content) AS log_content"
+    pattern = literal(rf"\n{APPLICATION_HEADING}[^\n]*\Q{WAITING_REMARK}\E\z")
+    notice = f"regexp_extract(log_content, {pattern}, 0)"
+    request = f"if(phase = {RUNNING_PHASE}, regexp_replace(log_content, {pattern}, ''), NULL)"
+    scrubbed = f"coalesce({redact_passwords(request)} || {notice}, log_content) AS log_content"
     return job_log.selectExpr(
         *(scrubbed if name == "log_content" else name for name in job_log.columns),
         f"{count_passwords(request)} AS redactions",

@@ -1,12 +1,22 @@
 """Structure in the logs: records, templates and the surroundings of SQL failures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from runledger.functions import logtext
 from runledger.functions.masking import mask_line
 from runledger.functions.sql import stack, summarise
-from runledger.operators.logs import file_blocks, run_templates, shipped_blocks
+from runledger.operators.filters import narrowed
+from runledger.operators.logs import (
+    file_blocks,
+    join_runs,
+    run_templates,
+    shipped_blocks,
+    shipped_lines,
+)
 from runledger.operators.ordered import block_group, position_block, with_preceding
+from runledger.sources.scratch import materialize
 
 
 def log_records(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
@@ -77,26 +87,27 @@ def _fragments(blocks: DataFrame) -> DataFrame:
 def failure_context(log_files: DataFrame, log_lines: DataFrame, reach: int = 3) -> DataFrame:
     """The masked lines within ``reach`` line numbers of an SQL failure, with their distance.
 
-    Blocks of shipped lines overlap by ``reach``, so each can be searched on its own, like a file.
+    The markers are found first, and give the numbers of the lines that are wanted. The text of
+    other lines is dropped where it is read.
     """
-    blocks = stack(
-        file_blocks(log_files, where=logtext.has_sql_failure("log_text")),
-        shipped_blocks(log_files, log_lines, margin=reach),
-    )
-    is_marker = logtext.has_sql_failure("entry.line")
-    markers = f"array_remove(transform(lines, (entry, at) -> if({is_marker}, at, -1)), -1)"
-    near = "struct(get(lines, at + step) AS near, lines[at].line_no AS marker_no)"
-    neighbours = f"transform(sequence(-{reach}, {reach}), step -> {near})"
-    around = f"flatten(transform({markers}, at -> {neighbours}))"
-    own_block = f"(block IS NULL OR block = {position_block(blocks, 'line_no')})"
-    found = (
-        blocks.selectExpr("run_id", "block", f"inline({around})")
-        .selectExpr("run_id", "block", "near.*", "abs(near.line_no - marker_no) AS distance")
-        .where(f"distance <= {reach} AND {own_block}")
+    key, files = ["run_id", "line_no"], log_files.selectExpr("run_id", "true AS has_file")
+    marked_files = file_blocks(log_files, where=logtext.has_sql_failure("log_text"))
+    filed, shipped = marked_files.selectExpr("run_id", "inline(lines)"), shipped_lines(log_lines)
+
+    def picked(pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # A run's file, if it has one, is its whole log.
+        unfiled = join_runs(pick(shipped).distinct(), files, "left").where("has_file IS NULL")
+        return stack(pick(filed), unfiled.drop("has_file"))
+
+    markers = picked(lambda lines: lines.where(logtext.has_sql_failure("line")).select(key))
+    wanted = summarise(
+        markers.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS step"),
+        ["run_id", "try_add(line_no, step) AS line_no"],
+        "min(abs(step)) AS distance",
     )
-    line = ["run_id", "line_no", f"{mask_line('line')} AS line"]
-    nearest = summarise(found, line, "int(min(distance)) AS distance")
-    return nearest.selectExpr("run_id", "line_no", "distance", "line")
+    wanted = materialize(wanted, "context-lines")
+    lines = picked(lambda lines: narrowed(lines, wanted, key))
+    return lines.join(wanted, key).selectExpr(*key, "distance", f"{mask_line('line')} AS line")
 
 
 def template_counts(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file system calls that DataFrame readers and writers do not offer."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,12 @@ class Folder:
     def uri(self) -> str:
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which tasks can open the folder with PyArrow."""
+        uri = self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", uri)
+
     def new_name(self, prefix: str) -> str:
         """A name that nothing has used before. Only such names can be discarded."""
         name = f"{prefix}{uuid.uuid4().hex}"

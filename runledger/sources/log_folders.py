@@ -1,50 +1,76 @@
 """Raw stderr files, kept one per run as ``<folder>/run_id=<n>/<any name>``."""
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.functions.sql import stack
-from runledger.session import scoped_conf
+from runledger.sources.files import Folder
 
-BYTES_PER_TASK = 64 << 20
+BYTES_PER_BATCH = 4 << 20
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
-_RUN_ID = "try_cast(regexp_extract(path, '/run_id=(-?[0-9]+)/[^/]+$', 1) AS BIGINT) AS run_id"
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(run_id, content)`` for every file in a run's folder; the content of an empty one is null.
+def read_log_folder(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """``(run_id, content)`` for the file of every run that is not ``known``, even an empty one.
 
-    Executors list the folders and read the files, and no content is shuffled. A run with several
-    files is refused, since its lines would have no order.
+    One task lists the names of the run folders. Those of new runs are dealt out, and each task
+    opens its own. No path reaches the Spark driver, and no content is shuffled. A run with several
+    files fails the job, since its lines would have no order.
     """
-    cores = spark.sparkContext.defaultParallelism
-    # Spark would otherwise list with one task per run folder.
-    with scoped_conf(spark, {_LISTING_TASKS: str(cores)}):
-        reader = spark.read.format("binaryFile").schema(_SCHEMA)
-        files = reader.option("recursiveFileLookup", True).load(folder)
-    # Spark gives a task only a few dozen files, however small, which makes for tiny output files.
-    size = files.selectExpr("coalesce(sum(length), 0)").first()[0]
-    contents = _by_run(files, "content").coalesce(max(cores, size // BYTES_PER_TASK))
-
-    # Spark does not scan files of zero bytes. They only show in the listing that it already holds.
-    paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    listed = _by_run(paths)
-    if crowded := listed.groupBy("run_id").count().where("count > 1").first():
-        raise ValueError(f"Run {crowded.run_id} has more than one log file")
-    return stack(contents, listed.join(contents, "run_id", "anti"))
+    root = Folder(spark, folder).arrow_uri
+
+    def list_folders(batches):
+        system, path = FileSystem.from_uri(root)
+        for _ in batches:
+            entries = system.get_file_info(FileSelector(path))
+            paths = pa.array([entry.path for entry in entries if not entry.is_file], pa.string())
+            yield from pa.table({"path": paths}).to_batches(10_000)
+
+    def read_files(batches):
+        system, _ = FileSystem.from_uri(root)
+        files, size = [], 0
+        for run in (run for batch in batches for run in batch.to_pylist()):
+            paths = [
+                entry.path
+                for path in run["paths"]
+                for entry in system.get_file_info(FileSelector(path))
+                if entry.is_file and not entry.base_name.startswith((".", "_"))
+            ]
+            if len(paths) > 1:
+                raise ValueError(f"Run {run['run_id']} has more than one log file")
+            for path in paths:
+                with system.open_input_file(path) as stream:
+                    files.append({"run_id": run["run_id"], "content": stream.read()})
+                size += len(path) + len(files[-1]["content"])
+            if size >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(files)
+                files, size = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    folders = spark.range(1, numPartitions=1).mapInArrow(list_folders, "path STRING")
+    # A name is far smaller than its file, so Spark would give these rows too few tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = _by_run(folders, "$", "path").repartition(tasks, "run_id")
+    if known is not None:
+        runs = runs.join(known, "run_id", "anti")
+    runs = runs.groupBy("run_id").agg({"path": "collect_list"}).toDF("run_id", "paths")
+    return runs.mapInArrow(read_files, "run_id BIGINT, content BINARY")
 
 
 def follow_log_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of ``(run_id, content)`` for the files that land, apart from empty ones.
+    """A stream of ``(run_id, content)`` for the files that land.
 
-    A file is read once, so it has to be moved into its run's folder when it is complete.
+    A file is read once, so it has to be moved into its run's folder when it is complete. Spark's
+    source skips empty files. They have no lines, and a batch ingest into the same target adds them
+    to its report.
     """
     reader = spark.readStream.format("binaryFile").schema(_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _by_run(reader.load(folder), "content")
+    return _by_run(reader.load(folder), "/[^/]+$", "content")
 
 
-def _by_run(files: DataFrame, *keep: str) -> DataFrame:
-    return files.selectExpr(_RUN_ID, *keep).where("run_id IS NOT NULL")
+def _by_run(paths: DataFrame, ending: str, keep: str) -> DataFrame:
+    run_id = f"try_cast(regexp_extract(path, '/run_id=(-?[0-9]+){ending}', 1) AS BIGINT) AS run_id"
+    return paths.selectExpr(run_id, keep).where("run_id IS NOT NULL")

@@ -1,53 +1,39 @@
 """Job outputs that readers only ever see whole.
 
-A store is a folder of ordinary Spark output folders (*parts*) plus numbered manifests::
+A store is a folder of ordinary Spark output folders plus numbered manifests::
 
-    <root>/data/<table>-<id>/...    written once, never changed
-    <root>/_manifests/<n>.json      which parts make up each table at version n
+    <root>/data/<table>-<version>-<id>/...    written once, never changed
+    <root>/_manifests/<version>.json          which folders make up each table
 
-A transaction writes new parts and then publishes the next manifest, so all its tables and its
-progress marks change together, and a stop at any point leaves the previous version readable.
-An upsert writes only its own rows; readers pick each key's winner, and small parts are merged
-as they pile up. A store has one writer at a time.
+A transaction writes new folders and then publishes the next manifest, so all its tables and its
+progress marks change together, and a stop at any point leaves the previous version readable. The
+folders that a manifest names hold exactly the table's rows, and any reader can use them as they
+are. A store has one writer at a time.
 
-Published parts are never deleted here, since a reader may still be using them.
-:meth:`Store.reclaimable` lists the ones that the platform's clean-up can reclaim. Manifests are
-small and must all stay.
+Published folders are never deleted here, since a reader may still be using them.
+:meth:`Store.reclaimable` lists the ones that the platform's clean-up can reclaim. Manifests must
+all stay.
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from runledger.functions.sql import highest
-from runledger.operators.joins import fits_broadcast, join_salted
+from runledger.functions.sql import highest, stack
 from runledger.sources.files import Folder
 from runledger.sources.formats import file_reader, file_writer
-from runledger.sources.scratch import materialize
+from runledger.sources.partitions import Partitioning
 
-MAX_PARTS = 16
+UNPARTITIONED = ""
 
 
-@dataclass(frozen=True)
-class Table:
-    """How a stored table is kept.
-
-    Attributes:
-        key: If given, the table has one row per value of these columns.
-        precedence: SQL expressions that rank the rows of one key. The highest wins, and of equals
-            the one written last.
-        split_by: A date column whose values each get parts of their own, and so can be read and
-            dropped separately.
-    """
-
+class Table(NamedTuple):
     name: str
-    key: tuple[str, ...] = ()
-    precedence: tuple[str, ...] = ()
-    split_by: str | None = None
+    partitioning: Partitioning | None = None
     file_format: str = "parquet"
 
 
@@ -59,155 +45,143 @@ class Snapshot:
         self.version: int = manifest["version"]
         self.marks: dict = manifest["marks"]
         self._tables: dict = manifest["tables"]
-        self._attachments: dict = manifest["attachments"]
+        self._manifest = manifest
         self._folder = folder
 
-    def tables(self) -> dict[str, Table]:
-        """Every table as it was declared when it was written."""
-        return {name: self._declared(name) for name in self._tables}
+    def tables(self) -> list[Table]:
+        return [Table(name) for name in self._tables]
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
     def attachment(self, label: str) -> str | None:
         """The path of an attached folder, such as a saved model, if there is one."""
-        name = self._attachments.get(label)
+        name = self._manifest["attachments"].get(label)
         return name and self._folder.path_of(name)
 
-    def slices(self, table: Table) -> list[str]:
-        """The values of a split table's ``split_by`` column, as text and in order."""
-        return sorted({part["slice"] for part in self._parts(table)})
-
-    def paths(self, table: Table) -> list[str]:
-        """The folders that hold the table, for readers that do not use this library."""
-        return [self._folder.path_of(part["name"]) for part in self._parts(table)]
+    def partitions(self, table: Table) -> set[str]:
+        return set(self._tables[table.name]["folders"]) if self.has(table) else set()
 
-    def read(self, table: Table, slices: Collection[str] | None = None) -> DataFrame:
-        parts = [part for part in self._parts(table) if slices is None or part["slice"] in slices]
-        return self._current(table, parts)
+    def partition_of_row(self, table: Table, rows: DataFrame) -> str:
+        """The expression that names the partition of each of ``rows``."""
+        (name, expression, choose_size), sizes = table.partitioning, self._manifest["sizes"]
+        sizes[name] = sizes.get(name) or choose_size(rows)
+        return f"string({expression.format(size=sizes[name] or 1)})"
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, whose columns must be part of any key of the table."""
-        return self._current(table, self._parts(table), keys)
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        if not table.partitioning:
+            return {UNPARTITIONED}
+        names = rows.selectExpr(self.partition_of_row(table, rows)).distinct()
+        return {name for (name,) in names.collect()}
 
-    def _declared(self, name: str) -> Table:
-        spec = self._tables[name]["table"]
-        return Table(**spec | {"key": tuple(spec["key"]), "precedence": tuple(spec["precedence"])})
-
-    def _parts(self, table: Table) -> list[dict]:
+    def paths(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table, or some of its partitions."""
         if not self.has(table):
             raise LookupError(f"{self._folder.path} has no published table {table.name!r}")
-        return self._tables[table.name]["parts"]
+        return [
+            self._folder.path_of(name)
+            for partition, names in self._tables[table.name]["folders"].items()
+            if partitions is None or partition in partitions
+            for name in names
+        ]
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._scan(table, self.paths(table, partitions))
 
-    def _current(self, table: Table, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
-        table = self._declared(table.name)
-        rows = self._scan(table, parts)
-        if keys is not None:
-            rows = _matching(table, rows, keys).selectExpr(*rows.columns)
-        if not table.key:
-            return rows
-        return (_winners(table, rows) if len(parts) > 1 else rows).drop("_write")
+    def with_stored(self, rows: DataFrame, table: Table, partitions: Collection[str]) -> DataFrame:
+        """``rows`` together with what those partitions hold, if the table exists."""
+        return stack(rows, self.read(table, partitions)) if self.has(table) else rows
 
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        reader = file_reader(self.spark, table.file_format, schema)
-        return reader.load([self._folder.path_of(part["name"]) for part in parts])
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        entry = self._tables[table.name]
+        schema = StructType.fromJson(entry["schema"])
+        return file_reader(self.spark, entry["format"], schema).load(paths)
 
 
 class Transaction(Snapshot):
     """The next version of a store. Its reads see its own writes.
 
-    Different tables may be written from different threads.
+    Writes return their rows as stored. Different tables may be written from different threads.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
-        super().__init__(spark, folder, manifest)
-        self.version += 1
+        super().__init__(spark, folder, manifest | {"version": manifest["version"] + 1})
         self._written: list[str] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, at most one per key if the table has one. Returns them as stored."""
-        if not self.has(table):
-            return self.replace(table, rows)
-        if table != self._declared(table.name):
-            raise ValueError(f"{table} differs from the stored {self._declared(table.name)}")
-        _require_same_columns(table, self._tables[table.name]["schema"], rows.schema)
-        return self._put(table, rows, self._merge_small_parts(table, self._parts(table)))
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like :meth:`append`, for rows that may compete for a key among themselves."""
-        return self.append(table, highest(rows, table.key, table.precedence))
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as stored."""
-        return self._put(table, rows, [])
-
-    def drop_slices(self, table: Table, slices: Collection[str]) -> None:
-        parts = self._parts(table)
-        parts[:] = [part for part in parts if part["slice"] not in slices]
+        new = {"format": table.file_format, "schema": rows.schema.jsonValue(), "folders": {}}
+        entry = self._tables.setdefault(table.name, new)
+        stored = StructType.fromJson(entry["schema"]).simpleString()
+        if (given := rows.schema.simpleString()) != stored:
+            raise ValueError(f"Table {table.name!r} has columns {stored}, not {given}")
+        added = self._write(table, rows)
+        for partition, name in added.items():
+            entry["folders"].setdefault(partition, []).append(name)
+        return self._scan(table, [self._folder.path_of(name) for name in added.values()])
+
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in the place of the whole table, or of some of its partitions."""
+        self.drop(table, partitions)
+        return self.append(table, rows)
+
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """Rewrite ``partitions``, by default those of ``rows``, with one row per key.
+
+        The row with the highest ``precedence`` stays, and of equals the new one.
+        """
+        partitions = self.partitions_of(table, rows) if partitions is None else partitions
+        both = self.with_stored(rows.selectExpr("*", "true AS _is_new"), table, partitions)
+        winners = highest(both, key, [*precedence, "_is_new"]).drop("_is_new")
+        return self.replace(table, winners, partitions)
+
+    def drop(self, table: Table, partitions: Collection[str] | None = None) -> None:
+        """Leave the table, or some of its partitions, out of the next manifest."""
+        if partitions is None:
+            self._tables.pop(table.name, None)
+        for partition in self.partitions(table).intersection(partitions or ()):
+            del self._tables[table.name]["folders"][partition]
 
     def attach(self, label: str) -> str:
         """A new path for the caller to write to, which is published along with the tables."""
-        self._attachments[label] = self._new_part(label)
+        self._manifest["attachments"][label] = self._new_folder(label)
         return self.attachment(label)
 
     def detach(self, label: str) -> None:
-        self._attachments.pop(label, None)
+        self._manifest["attachments"].pop(label, None)
 
-    def _new_part(self, label: str) -> str:
-        name = self._folder.new_name(f"data/{label}-")
+    def _new_folder(self, label: str) -> str:
+        name = self._folder.new_name(f"data/{label}-{self.version:06d}-")
         self._written.append(name)
         return name
 
-    def _put(self, table: Table, rows: DataFrame, kept: list[dict]) -> DataFrame:
-        writes = self._tables.get(table.name, {}).get("writes", 0) + 1
-        if table.key:
-            rows = rows.selectExpr("*", f"{writes}L AS _write")
-        added = self._write(table, rows)
-        self._tables[table.name] = {
-            "table": asdict(table),
-            "schema": rows.schema.jsonValue(),
-            "writes": writes,
-            "parts": kept + added,
-        }
-        return self._current(table, added)
-
-    def _write(self, table: Table, rows: DataFrame) -> list[dict]:
-        name = self._new_part(table.name)
-        if table.split_by:
-            rows = rows.selectExpr("*", f"{table.split_by} AS day").hint("rebalance", "day")
-            _part_writer(table, rows).partitionBy("day").save(self._folder.path_of(name))
-            children = self._folder.subfolders(name)
-            slices = {f"{name}/{child}": child.removeprefix("day=") for child in children}
-        else:
-            _part_writer(table, rows).save(self._folder.path_of(name))
-            slices = {name: ""}
-        return [
-            {"name": part, "slice": value, "bytes": self._folder.size(part)}
-            for part, value in slices.items()
-        ]
-
-    def _merge_small_parts(self, table: Table, parts: list[dict]) -> list[dict]:
-        by_slice: dict[str, list[dict]] = {}
-        for part in parts:
-            by_slice.setdefault(part["slice"], []).append(part)
-        merged = []
-        for group in by_slice.values():
-            start = _first_part_to_merge([part["bytes"] for part in group])
-            merged += group[:start]
-            if start < len(group):
-                rows = self._scan(table, group[start:])
-                merged += self._write(table, _winners(table, rows) if table.key else rows)
-        return merged
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        """Write a new folder, and return the name of each partition in it."""
+        name, columns = self._new_folder(table.name), []
+        if table.partitioning:
+            columns = [table.partitioning.name]
+            rows = rows.selectExpr("*", f"{self.partition_of_row(table, rows)} AS {columns[0]}")
+            rows = rows.hint("rebalance", *columns)
+        # Only a manifest may say that a folder is complete, so no _SUCCESS file is written.
+        writer = file_writer(rows, table.file_format)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.save(self._folder.path_of(name), partitionBy=columns)
+        if not columns:
+            return {UNPARTITIONED: name}
+        children = self._folder.subfolders(name)
+        return {child.partition("=")[2]: f"{name}/{child}" for child in children}
 
     def _publish(self) -> None:
-        manifest = {
-            "version": self.version,
-            "marks": self.marks,
-            "tables": self._tables,
-            "attachments": self._attachments,
-        }
-        self._folder.publish(_manifest_name(self.version), json.dumps(manifest).encode())
+        self._folder.publish(_manifest_name(self.version), json.dumps(self._manifest).encode())
 
     def _abandon(self) -> None:
         for name in self._written:
@@ -240,17 +214,17 @@ class Store:
 
     def reclaimable(self) -> list[str]:
         """Folders that the latest version does not use. Ask while no writer is at work."""
-        manifest = self._latest_manifest()
-        used = {part["name"] for entry in manifest["tables"].values() for part in entry["parts"]}
-        used |= set(manifest["attachments"].values())
-        partly_used = {name.rpartition("/")[0] for name in used}
+        latest = self.snapshot()
+        used = {path for table in latest.tables() for path in latest.paths(table)}
+        used |= set(map(latest.attachment, latest._manifest["attachments"]))
+        partly_used = {path.rpartition("/")[0] for path in used}
         names = []
         for name in (f"data/{child}" for child in self._folder.subfolders("data")):
-            if name in partly_used:
+            if self._folder.path_of(name) in partly_used:
                 names += [f"{name}/{child}" for child in self._folder.subfolders(name)]
             else:
                 names.append(name)
-        return [self._folder.path_of(name) for name in names if name not in used]
+        return [path for path in map(self._folder.path_of, names) if path not in used]
 
     def _latest_manifest(self) -> dict:
         """Versions are consecutive, so the latest is found in a few probes without a listing."""
@@ -261,52 +235,9 @@ class Store:
             else:
                 step //= 2
         if version == 0:
-            return {"version": 0, "marks": {}, "tables": {}, "attachments": {}}
+            return {"version": 0, "sizes": {}, "marks": {}, "tables": {}, "attachments": {}}
         return json.loads(self._folder.read_text(_manifest_name(version)))
 
 
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:012d}.json"
-
-
-def _part_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """Only a manifest may say that a part is complete, so no ``_SUCCESS`` file is written."""
-    writer = file_writer(rows, table.file_format)
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-
-
-def _matching(table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
-    keys = keys.distinct()
-    if not fits_broadcast(keys):
-        # Their real size may well fit, which would spare the whole table a shuffle.
-        keys = materialize(keys, "lookup-keys")
-    if rest_of_key := [name for name in table.key if name not in keys.columns]:
-        return join_salted(rows, keys, keys.columns, ", ".join(rest_of_key), "semi")
-    return rows.join(keys, keys.columns, "semi")
-
-
-def _winners(table: Table, rows: DataFrame) -> DataFrame:
-    return highest(rows, table.key, [*table.precedence, "_write"])
-
-
-def _first_part_to_merge(sizes: list[int]) -> int:
-    """Where the stretch of newest parts to merge begins; past the end if there are only a few.
-
-    An older part is only taken in once the newer ones amount to half its size, so each row is
-    rewritten a logarithmic number of times however long a stream runs.
-    """
-    if len(sizes) < MAX_PARTS:
-        return len(sizes)
-    start = len(sizes) - 2
-    while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-        start -= 1
-    return start
-
-
-def _require_same_columns(table: Table, stored: dict, incoming: StructType) -> None:
-    def describe(schema: StructType) -> list[str]:
-        return [field.simpleString() for field in schema if field.name != "_write"]
-
-    expected = describe(StructType.fromJson(stored))
-    if describe(incoming) != expected:
-        raise ValueError(f"Table {table.name!r} has columns {expected}, not {describe(incoming)}")

@@ -2,6 +2,9 @@
 
 Every ``start_*`` function takes streaming DataFrames and a target folder, and starts the job or
 resumes it from the checkpoint in that folder. With ``until_drained`` it stops once it has consumed
-the input that is there. No result depends on order, batch boundaries, repeated rows or restarts,
-and no row is dropped for being late unless the caller sets a ``max_lateness``.
+the input that is there. No result depends on order, batch boundaries, repeated rows or restarts.
+
+No row is dropped for being late, so there is no watermark that could bound Spark's own state.
+Instead each batch is reduced first and merged into tables that are partitioned by time or by run
+range. It reads only the partitions that its rows belong in.
 """

@@ -7,16 +7,19 @@ from runledger.functions.logtext import has_sql_failure
 from runledger.functions.masking import mask_line
 from runledger.functions.sql import summarise
 from runledger.jobs.log_ingest import masked_files, store_files
-from runledger.operators.joins import fits_broadcast
+from runledger.operators.filters import narrowed
 from runledger.operators.logs import masked_shipped_lines
-from runledger.operators.requests import accepted_requests
-from runledger.sources.scratch import cached, materialize
+from runledger.operators.requests import accepted_copies
+from runledger.sources.partitions import BY_RUN_RANGE, by_period
+from runledger.sources.scratch import materialize
 from runledger.sources.store import Table, Transaction
-from runledger.streaming.arrivals import admitted
-from runledger.streaming.sink import start_into_store
+from runledger.streaming.sink import append_unseen, start_into_store
 
-MASKED_LINES = Table("masked_lines")
-SQL_ALERTS = Table("sql_alerts", key=("run_id",))
+MASKED_LINES = Table("masked_lines", by_period("logged_at"))
+MARKER_LINES = Table("marker_lines", BY_RUN_RANGE)
+SQL_ALERTS = Table("sql_alerts", BY_RUN_RANGE)
+
+_LINE_KEY = ["run_id", "line_no"]
 
 
 def start_file_ingest(
@@ -31,22 +34,14 @@ def start_masked_lines(
 ) -> StreamingQuery:
     """Append each shipped line once, masked, however late its repeats come.
 
-    A key for every line ever seen would be too much streaming state. A repeat carries its
-    original's time, so each batch is checked against the stored lines of its own days instead.
+    A repeat carries its original's time, so each batch is checked against its own periods only.
     """
-    return start_into_store(masked_shipped_lines(log_lines), target, _append_unseen, until_drained)
-
-
-def _append_unseen(transaction: Transaction, batch: DataFrame) -> None:
-    if not transaction.has(MASKED_LINES):
-        transaction.append(MASKED_LINES, batch.distinct())
-        return
-    with cached(batch):
-        days = [row.log_day for row in batch.select("log_day").distinct().collect()]
-        stored = transaction.read(MASKED_LINES)
-        seen = stored.where(stored.log_day.isin(days))
-        keys = ["run_id", "line_no"]
-        transaction.append(MASKED_LINES, batch.dropDuplicates(keys).join(seen, keys, "anti"))
+    return start_into_store(
+        masked_shipped_lines(log_lines),
+        target,
+        lambda transaction, batch: append_unseen(transaction, MASKED_LINES, batch, _LINE_KEY),
+        until_drained,
+    )
 
 
 def start_sql_alerts(
@@ -54,29 +49,28 @@ def start_sql_alerts(
 ) -> StreamingQuery:
     """Keep one alert per run whose live log shows an SQL failure: its first such line, masked.
 
-    ``export_requests`` is a fixed table that gives the work order, and is parsed once. Only marker
-    lines reach the streaming state.
+    ``export_requests`` is a fixed table that gives the work order, and is parsed once.
     """
     markers = log_lines.where(has_sql_failure("line")).selectExpr(
-        "run_id", "line_no", "logged_at", f"{mask_line('line')} AS line"
-    )
-    alerts = summarise(
-        admitted(markers, "logged_at", max_lateness=None).dropDuplicates(["run_id", "line_no"]),
-        ["run_id"],
-        "count(*) AS marker_lines",
-        "min(struct(line_no, logged_at, line)) AS first",
+        *_LINE_KEY, "logged_at", f"{mask_line('line')} AS line"
     )
-    work_orders = materialize(accepted_requests(export_requests, "work_order_code"), "work-orders")
+    requests = accepted_copies(export_requests).select("run_id", "work_order_code")
+    work_orders = materialize(requests, "work-orders")
 
-    def upsert(transaction: Transaction, changed: DataFrame) -> None:
-        relevant = work_orders
-        if not fits_broadcast(work_orders):
-            # With the size of the few alerts known, all requests are scanned but not shuffled.
-            changed = materialize(changed, "alerts")
-            relevant = work_orders.join(changed, "run_id", "semi")
-        named = changed.join(relevant, "run_id", "left")
-        transaction.append(
-            SQL_ALERTS, named.selectExpr("run_id", "work_order_code", "marker_lines", "first.*")
+    def update(transaction: Transaction, batch: DataFrame) -> None:
+        new = append_unseen(transaction, MARKER_LINES, batch, _LINE_KEY)
+        ranges = transaction.partitions_of(SQL_ALERTS, new)
+        near = work_orders.run_id.between(*new.selectExpr("min(run_id)", "max(run_id)").first())
+        arrivals = new.selectExpr("*", "1L AS marker_lines").unionByName(
+            narrowed(work_orders.where(near), new, ["run_id"]), allowMissingColumns=True
         )
+        alerts = summarise(
+            transaction.with_stored(arrivals, SQL_ALERTS, ranges),
+            ["run_id"],
+            "min(work_order_code) AS work_order_code",
+            "sum(marker_lines) AS marker_lines",
+            "min_by(struct(line_no, logged_at, line), line_no) AS first",
+        ).where("marker_lines > 0")
+        transaction.replace(SQL_ALERTS, alerts.selectExpr("* EXCEPT (first)", "first.*"), ranges)
 
-    return start_into_store(alerts, target, upsert, until_drained, mode="update")
+    return start_into_store(markers, target, update, until_drained)

@@ -3,21 +3,26 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger.functions.sql import stack, summarise
-from runledger.functions.times import micros_between
+from runledger.functions.times import micros, micros_between
 from runledger.operators.joins import join_salted
 from runledger.operators.requests import accepted_copies
 from runledger.operators.sessions import session_slot, with_session
-from runledger.sources.store import Store, Table, Transaction
-from runledger.streaming.arrivals import admitted, interval
-from runledger.streaming.sink import start_into_store
+from runledger.sources.partitions import BY_RUN_RANGE, by_period
+from runledger.sources.scratch import materialize
+from runledger.sources.store import Table, Transaction
+from runledger.streaming.sink import append_unseen, start_into_store
 
-VERDICTS = Table("start_verdicts", key=("run_id",), precedence=("met_deadline", "-wait_us"))
-SUBMISSIONS = Table("submissions", key=("work_order_code", "slot", "requester"))
-BURSTS = Table("bursts", key=("work_order_code",))
+STARTS = Table("starts", BY_RUN_RANGE)
+VERDICTS = Table("start_verdicts", BY_RUN_RANGE)
+SUBMISSIONS = Table("submissions", BY_RUN_RANGE)
+BURST_MEMBERS = Table("burst_members", by_period("last_at"))
+BURSTS = Table("bursts", by_period("last_at"))
+
+_WAIT = micros_between("submitted_at", "started_at")
+_BURST = ("work_order_code", "first_at", "last_at")
 
 
 def start_deadline_watch(
@@ -26,42 +31,33 @@ def start_deadline_watch(
     target: str,
     until_drained: bool = False,
     deadline: timedelta = timedelta(minutes=5),
-    max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Tell for each accepted request whether it was RUNNING within ``deadline`` of submission.
 
-    A request is entered as not met when it arrives. Each RUNNING event that joins it in time, from
-    whichever side came first, improves that verdict. The join includes a time slot, so a chatty
-    run's events are spread over the state store.
+    A request is entered as not met when it arrives, and any RUNNING event in time improves that.
+    ``starts`` keeps each request's best start, and single events only until their request comes.
     """
-    requests = _requests_once(export_requests, max_lateness, "work_order_code")
-    first_slot = session_slot("submitted_at", deadline)
-    waits = requests.selectExpr("*", f"explode(array({first_slot}, {first_slot} + 1)) AS slot")
-    running = state_events.where("state = 'RUNNING'").selectExpr(
-        "run_id AS started_run",
-        f"{session_slot('event_time', deadline)} AS started_slot",
-        "event_time",
-    )
-    starts = admitted(running, "event_time", max_lateness)
-    in_time = F.expr(
-        f"""run_id = started_run AND slot = started_slot AND event_time >= submitted_at
-            AND event_time <= submitted_at + INTERVAL {interval(deadline)}"""
-    )
-    met = waits.join(starts, in_time).selectExpr(
-        "run_id",
-        "work_order_code",
-        "event_time AS started_at",
-        f"{micros_between('submitted_at', 'event_time')} AS wait_us",
-    )
-    verdicts = stack(met, requests.selectExpr("run_id", "work_order_code")).selectExpr(
-        "run_id", "work_order_code", "wait_us IS NOT NULL AS met_deadline", "started_at", "wait_us"
-    )
-    return start_into_store(
-        verdicts,
-        target,
-        lambda transaction, batch: transaction.upsert(VERDICTS, batch),
-        until_drained,
-    )
+    request = ["run_id", "work_order_code", "submitted_at"]
+    running = state_events.where("state = 'RUNNING'").selectExpr("run_id", "event_time started_at")
+
+    def update(transaction: Transaction, batch: DataFrame) -> None:
+        batch = materialize(batch.distinct(), "arrivals")
+        ranges = transaction.partitions_of(STARTS, batch)
+        known = transaction.with_stored(batch, STARTS, ranges)
+        requests = known.where("submitted_at IS NOT NULL").select(request).distinct()
+        events = known.where("started_at IS NOT NULL").select("run_id", "started_at")
+        matched = join_salted(events, requests, ["run_id"], "started_at", "left")
+        useful = matched.where(f"({_WAIT} BETWEEN 0 AND {micros(deadline)}) IS NOT FALSE")
+        keys = [*request, "if(submitted_at IS NULL, started_at, NULL)"]
+        starts = summarise(stack(requests, useful), keys, "min(started_at) AS started_at")
+        starts = transaction.replace(STARTS, starts.select(batch.columns), ranges)
+        verdicts = starts.where("submitted_at IS NOT NULL").selectExpr(
+            *request[:2], "started_at IS NOT NULL AS met_deadline", "started_at", f"{_WAIT} wait_us"
+        )
+        transaction.replace(VERDICTS, verdicts, ranges)
+
+    arrivals = stack(accepted_copies(export_requests).select(request), running)
+    return start_into_store(arrivals, target, update, until_drained)
 
 
 def start_burst_watch(
@@ -69,56 +65,47 @@ def start_burst_watch(
     target: str,
     until_drained: bool = False,
     gap: timedelta = timedelta(minutes=30),
-    max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
-    """Track stretches in which the requests of a work order come less than ``gap`` apart.
+    """Keep ``bursts``: stretches of a work order's requests that come less than ``gap`` apart.
 
-    Spark keeps counts per work order, time slot and requester. The bursts of the work orders that
-    a batch touches are rebuilt from these, so a late request can unite two bursts. Read them with
-    :func:`bursts`.
+    ``burst_members`` has each stretch's totals by requester, also for a stretch of one request.
+    Both lie in the period in which they end, so a batch reads only the periods from its earliest
+    request on. A late request can thus unite two bursts.
     """
-    counts = summarise(
-        _requests_once(export_requests, max_lateness, "work_order_code", "requester"),
-        ["work_order_code", f"window(submitted_at, '{interval(gap)}')", "requester"],
-        *_totals("submitted_at", "submitted_at", "1", "run_id"),
-    ).selectExpr("* EXCEPT (window)", "window.start AS slot")
-    merged = _totals("first_at", "last_at", "runs", "last_run_id")
-
-    def update(transaction: Transaction, changed: DataFrame) -> None:
-        touched = transaction.append(SUBMISSIONS, changed).select("work_order_code")
-        submissions = transaction.lookup(SUBMISSIONS, touched)
-        slot_key = ["work_order_code", "slot"]
-        slots = summarise(submissions, slot_key, *merged)
-        sessions = with_session(slots, ["work_order_code"], gap, inclusive=False, named_by="slot")
-        found = summarise(
-            join_salted(submissions, sessions.select(*slot_key, "session"), slot_key, "requester"),
-            ["work_order_code", "session"],
-            *merged,
-            "count(DISTINCT requester) AS requesters",
+    totals = ("sum(runs) AS runs", "max(last_run_id) AS last_run_id")
+
+    def update(transaction: Transaction, batch: DataFrame) -> None:
+        new = append_unseen(transaction, SUBMISSIONS, batch, ["run_id"]).selectExpr(
+            "work_order_code",
+            "submitted_at AS first_at",
+            "submitted_at AS last_at",
+            "requester",
+            "1L AS runs",
+            "run_id AS last_run_id",
         )
-        # A work order has at most one burst per time slot.
-        burst = "struct(first_at, last_at, runs, requesters, last_run_id)"
-        listed = f"collect_list({burst}) FILTER (WHERE runs > 1) AS bursts"
-        transaction.append(BURSTS, summarise(found, ["work_order_code"], listed))
-
-    return start_into_store(counts, target, update, until_drained, mode="update")
-
-
-def bursts(store: Store) -> DataFrame:
-    """The current bursts of at least two runs, including those that are still going on."""
-    return store.read(BURSTS).selectExpr("work_order_code", "inline(bursts)")
-
-
-def _requests_once(raw: DataFrame, max_lateness: timedelta | None, *fields: str) -> DataFrame:
-    keys = ["run_id", "submitted_at"]
-    requests = accepted_copies(raw).selectExpr(*keys, *fields)
-    return admitted(requests, "submitted_at", max_lateness).dropDuplicates(keys)
-
-
-def _totals(first_at: str, last_at: str, runs: str, last_run_id: str) -> list[str]:
-    return [
-        f"min({first_at}) AS first_at",
-        f"max({last_at}) AS last_at",
-        f"sum({runs}) AS runs",
-        f"max({last_run_id}) AS last_run_id",
-    ]
+        reach = f"timestamp_micros(unix_micros(min(last_at)) - {micros(gap)}) AS last_at"
+        (earliest,) = transaction.partitions_of(BURST_MEMBERS, new.selectExpr(reach))
+        stored = transaction.partitions(BURST_MEMBERS)
+        periods = {name for name in stored if earliest and int(name) >= int(earliest)}
+
+        members = _united(transaction.with_stored(new, BURST_MEMBERS, periods), gap)
+        members = summarise(members, [*_BURST, "requester"], *totals)
+        members = transaction.replace(BURST_MEMBERS, members, periods)
+        found = summarise(members, _BURST, totals[0], "count(requester) AS requesters", totals[1])
+        transaction.replace(BURSTS, found.where("runs > 1"), periods)
+
+    columns = ("run_id", "submitted_at", "work_order_code", "requester")
+    submissions = accepted_copies(export_requests).select(*columns)
+    return start_into_store(submissions, target, update, until_drained)
+
+
+def _united(stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """Widen each stretch to the whole that it forms with those less than ``gap`` away."""
+    stretches = stretches.selectExpr("*", f"{session_slot('first_at', gap)} AS slot")
+    slot = ["work_order_code", "slot"]
+    slots = summarise(stretches, slot, "min(first_at) AS first_at", "max(last_at) AS last_at")
+    whole = "OVER (PARTITION BY work_order_code, session)"
+    spans = with_session(slots, slot[:1], gap, inclusive=False, named_by="slot").selectExpr(
+        *slot, f"min(first_at) {whole} AS first_at", f"max(last_at) {whole} AS last_at"
+    )
+    return join_salted(stretches.drop("first_at", "last_at"), spans, slot, "last_run_id")

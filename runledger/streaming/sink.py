@@ -8,19 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runledger.session import scoped_conf
 from runledger.sources.files import Folder
-from runledger.sources.scratch import scratch_scope
-from runledger.sources.store import Store, Transaction
+from runledger.sources.scratch import cached, scratch_scope
+from runledger.sources.store import Store, Table, Transaction
 
 CHECKPOINT = "_checkpoint"
 
-# Unless the session says otherwise, state lives on disk, and a batch saves only what it changed.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # On mounted file systems Spark's default manager starts shell processes for every rename.
 MOUNTED_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -35,7 +27,6 @@ def start_into_store(
     target: str,
     apply: Callable[[Transaction, DataFrame], object],
     until_drained: bool,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` on each batch inside a transaction that also records the batch's number.
 
@@ -50,32 +41,40 @@ def start_into_store(
         progress = store.snapshot().marks.get("stream", {"query": query_id, "batch": -1})
         if progress["query"] != query_id:
             raise RuntimeError(f"{target} was written by a stream whose checkpoint is gone")
-        if batch_id <= progress["batch"]:
-            # Stateful operators only advance their state when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(spark), store.transaction() as transaction:
-            apply(transaction, batch)
-            transaction.marks["stream"] = {"query": query_id, "batch": batch_id}
+        if batch_id > progress["batch"]:
+            with scratch_scope(spark), store.transaction() as transaction:
+                apply(transaction, batch)
+                transaction.marks["stream"] = {"query": query_id, "batch": batch_id}
 
-    return start_batches(rows, target, apply_once, until_drained, mode)
+    return start_batches(rows, target, apply_once, until_drained)
 
 
 def start_batches(
-    rows: DataFrame,
-    target: str,
-    apply: Callable[[DataFrame, int], None],
-    until_drained: bool,
-    mode: str = "append",
+    rows: DataFrame, target: str, apply: Callable[[DataFrame, int], None], until_drained: bool
 ) -> StreamingQuery:
     """Call ``apply`` at least once on each batch, keeping the checkpoint in ``target``."""
     spark = rows.sparkSession
     folder = Folder(spark, target)
-    writer = rows.writeStream.foreachBatch(apply).outputMode(mode)
+    writer = rows.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", folder.path_of(CHECKPOINT))
     if until_drained:
         writer = writer.trigger(availableNow=True)
-    defaults = STATE_DEFAULTS | (MOUNTED_DEFAULTS if folder.uri.startswith("file:") else {})
+    defaults = MOUNTED_DEFAULTS if folder.uri.startswith("file:") else {}
     unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with scoped_conf(spark, unset):
         return writer.start()
+
+
+def append_unseen(
+    transaction: Transaction, table: Table, batch: DataFrame, key: list[str]
+) -> DataFrame:
+    """Append, once, the rows whose key the table lacks, and return them.
+
+    Rows of one key must be copies, so that a repeat is found in the partition that it belongs in.
+    """
+    rows = batch.distinct()
+    if not transaction.has(table):
+        return transaction.append(table, rows)
+    with cached(batch):
+        seen = transaction.read(table, transaction.partitions_of(table, batch))
+        return transaction.append(table, rows.join(seen, key, "anti").select(batch.columns))

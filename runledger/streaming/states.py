@@ -7,27 +7,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runledger.functions.sql import summarise
 from runledger.functions.states import is_final, state_or_other
-from runledger.functions.times import micros, micros_between
+from runledger.functions.times import HOUR_SECONDS, micros, micros_between, time_slot
 from runledger.operators.sessions import session_slot
 from runledger.operators.states import final_events
-from runledger.sources.store import Store, Table, Transaction
-from runledger.streaming.arrivals import admitted
+from runledger.session import in_parallel
+from runledger.sources.partitions import BY_RUN_RANGE, by_period
+from runledger.sources.store import Table, Transaction
 from runledger.streaming.sink import start_into_store
 
-ENDED_RUNS = Table("ended_runs", key=("run_id",), precedence=("~seq",))
-HOURLY_COUNTS = Table("hourly_counts", key=("hour_start", "state"))
-ACTIVITY = Table("activity")
-SILENCES = Table("silences", key=("run_id",))
+ENDED_RUNS = Table("ended_runs", BY_RUN_RANGE)
+COUNTED_EVENTS = Table("counted_events", by_period("hour_start"))
+HOURLY_COUNTS = Table("hourly_counts", by_period("hour_start"))
+ACTIVITY = Table("activity", BY_RUN_RANGE)
+SILENCES = Table("silences", BY_RUN_RANGE)
+
+_BEFORE_ALL_EVENTS = -(1 << 62)
 
 
 def start_final_states(
     state_events: DataFrame, target: str, until_drained: bool = False
 ) -> StreamingQuery:
-    """Report each run's end. The lowest ``seq`` wins in the table, so Spark keeps no state."""
+    """Report each run's end: its final callback with the lowest ``seq``."""
     return start_into_store(
         final_events(state_events),
         target,
-        lambda transaction, batch: transaction.upsert(ENDED_RUNS, batch),
+        lambda transaction, batch: transaction.upsert(ENDED_RUNS, batch, ["run_id"], ["~seq"]),
         until_drained,
     )
 
@@ -37,30 +41,34 @@ def start_hourly_counts(
     target: str,
     until_drained: bool = False,
     late_after: timedelta = timedelta(hours=1),
-    max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
-    """Count callbacks by UTC hour and state, apart for those received over ``late_after`` late."""
+    """Count callbacks by UTC hour and state, apart for those received over ``late_after`` late.
+
+    A callback is one bit among 64 consecutive values of its run's ``seq``, so a repeat changes
+    nothing whenever it comes.
+    """
     events = state_events.selectExpr(
-        "run_id",
-        "seq",
-        "event_time",
+        f"timestamp_seconds({time_slot('event_time', HOUR_SECONDS)} * {HOUR_SECONDS}) hour_start",
         f"{state_or_other('state')} AS state",
         f"{micros_between('event_time', 'received_at')} > {micros(late_after)} AS is_late",
+        "run_id",
+        "seq >> 6 AS word",
+        "shiftleft(1L, int(seq & 63)) AS bits",
     )
-    events = admitted(events, "event_time", max_lateness)
-    counts = summarise(
-        events.dropDuplicates(["run_id", "seq", "event_time"]),
-        ["window(event_time, '1 hour')", "state"],
-        "count_if(NOT is_late) AS on_time_events",
-        "count_if(is_late) AS late_events",
-    )
-    return start_into_store(
-        counts.selectExpr("window.start AS hour_start", "* EXCEPT (window)"),
-        target,
-        lambda transaction, changed: transaction.append(HOURLY_COUNTS, changed),
-        until_drained,
-        mode="update",
-    )
+
+    def update(transaction: Transaction, batch: DataFrame) -> None:
+        periods = transaction.partitions_of(COUNTED_EVENTS, batch)
+        known = transaction.with_stored(batch, COUNTED_EVENTS, periods)
+        merged = summarise(known, batch.columns[:-1], "bit_or(bits) AS bits")
+        counts = summarise(
+            transaction.replace(COUNTED_EVENTS, merged, periods),
+            ["hour_start", "state"],
+            "sum(if(is_late, 0, bit_count(bits))) AS on_time_events",
+            "sum(if(is_late, bit_count(bits), 0)) AS late_events",
+        )
+        transaction.replace(HOURLY_COUNTS, counts, periods)
+
+    return start_into_store(events, target, update, until_drained)
 
 
 def start_silence_alerts(
@@ -71,57 +79,57 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Alert on runs that send no callback for longer than ``patience`` before their end.
 
-    The clock is the latest event of any run, so an alert does not wait for the silent run itself.
-    A late callback shortens, splits or withdraws a silence. Read the alerts with :func:`silences`.
+    The clock is the latest event of any run, so an alert does not wait for the silent run itself;
+    its ``heard_again_at`` is null meanwhile. A late callback shortens, splits or withdraws a
+    silence.
 
     A silence cannot fit inside a time slot as wide as ``patience``. It is therefore enough to keep
-    the first and last callback of each run and slot, which is little even for a chatty run.
+    one row per run and slot, however chatty the run. The mark ``waiting`` says when each partition
+    may next have a run fall silent, so that the others are not read.
     """
+    signs = state_events.selectExpr(
+        "run_id",
+        f"{session_slot('event_time', patience)} AS slot",
+        "unix_micros(event_time) AS first_us",
+        "unix_micros(event_time) AS last_us",
+        f"if({is_final('state')}, unix_micros(event_time), NULL) AS end_us",
+    )
+    merged = ("min(first_us) AS first_us", "max(last_us) AS last_us", "min(end_us) AS end_us")
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        slots = summarise(
-            batch,
-            ["run_id", f"{session_slot('event_time', patience)} AS slot"],
-            "min(unix_micros(event_time)) AS first_us",
-            "max(unix_micros(event_time)) AS last_us",
-            f"min(unix_micros(event_time)) FILTER (WHERE {is_final('state')}) AS end_us",
+        marks, partition = transaction.marks, [transaction.partition_of_row(ACTIVITY, batch)]
+        newest = dict(summarise(batch, partition, "max(last_us)").collect())
+        marks["clock_us"] = max([*newest.values(), marks.get("clock_us", _BEFORE_ALL_EVENTS)])
+        overdue_us, waiting = marks["clock_us"] - micros(patience), marks.get("waiting", {})
+        touched = newest.keys() | {name for name, since in waiting.items() if since < overdue_us}
+
+        known = transaction.with_stored(batch, ACTIVITY, touched)
+        slots = summarise(known, ["run_id", "slot"], *merged)
+        slots = transaction.replace(ACTIVITY, slots, touched)
+        runs = summarise(slots, ["run_id"], *merged)
+        alive = runs.where(f"end_us IS NULL AND last_us >= {overdue_us}")
+        _, still_waiting = in_parallel(
+            transaction.spark,
+            lambda: transaction.replace(SILENCES, _silences(slots, overdue_us, patience), touched),
+            summarise(alive, partition, "min(last_us)").collect,
         )
-        slots = transaction.append(ACTIVITY, slots)
-        was_overdue, overdue = (at - micros(patience) for at in _advance_clock(transaction, slots))
-        just_overdue = f"last_us >= {was_overdue} AND last_us < {overdue}"
-        affected = slots.unionByName(transaction.read(ACTIVITY).where(just_overdue))
-        activity = transaction.lookup(ACTIVITY, affected.select("run_id"))
-        transaction.append(SILENCES, _find_silences(activity, overdue, patience))
-
-    return start_into_store(state_events, target, update, until_drained)
+        marks["waiting"] = {name: waiting[name] for name in waiting.keys() - touched}
+        marks["waiting"].update(still_waiting)
 
+    return start_into_store(signs, target, update, until_drained)
 
-def _advance_clock(transaction: Transaction, slots: DataFrame) -> tuple[int, int]:
-    """Where the clock stood before a batch and where it stands after it, in microseconds."""
-    newest = slots.selectExpr("max(last_us)").first()[0]
-    before = transaction.marks.get("clock_us", newest or 0)
-    if newest is not None:
-        transaction.marks["clock_us"] = max(before, newest)
-    return before, transaction.marks.get("clock_us", before)
 
-
-def _find_silences(activity: DataFrame, overdue_us: int, patience: timedelta) -> DataFrame:
-    """Each run with the list of its silences, of which it has at most one per time slot."""
-    in_order = "PARTITION BY run_id ORDER BY first_us, last_us"
-    pauses = activity.selectExpr(
+def _silences(slots: DataFrame, overdue_us: int, patience: timedelta) -> DataFrame:
+    in_order = "OVER (PARTITION BY run_id ORDER BY slot)"
+    pauses = slots.selectExpr(
         "run_id",
-        f"max(last_us) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS from_us",
-        f"lead(first_us) OVER ({in_order}) AS until_us",
-        "min(end_us) OVER (PARTITION BY run_id) AS end_us",
+        "last_us",
+        f"lead(first_us) {in_order} AS until_us",
+        f"min(end_us) {in_order} IS NULL AS is_open",
+    )
+    is_long = f"coalesce(until_us - last_us > {micros(patience)}, last_us < {overdue_us})"
+    return pauses.where(f"is_open AND {is_long}").selectExpr(
+        "run_id",
+        "timestamp_micros(last_us) AS silent_from",
+        "timestamp_micros(until_us) AS heard_again_at",
     )
-    is_silence = f"""(from_us >= end_us) IS NOT TRUE
-        AND coalesce(until_us - from_us > {micros(patience)}, from_us < {overdue_us})"""
-    silence = """struct(timestamp_micros(from_us) AS silent_from,
-                        timestamp_micros(until_us) AS heard_again_at)"""
-    listed = f"collect_list({silence}) FILTER (WHERE {is_silence}) AS silences"
-    return summarise(pauses, ["run_id"], listed)
-
-
-def silences(store: Store) -> DataFrame:
-    """The current alerts. ``heard_again_at`` is null while a run is still silent."""
-    return store.read(SILENCES).selectExpr("run_id", "inline(silences)")

@@ -1,8 +1,10 @@
 import os
 
+import pyarrow.dataset as ds
 import pytest
 
 from runledger.session import BLOCK_ROWS, build_session, scoped_conf
+from runledger.sources.store import Snapshot
 from tests.odd_tables import write_odd_tables
 
 
@@ -22,14 +24,20 @@ def spark():
     return session
 
 
+def data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +66,22 @@ def split_everything(spark):
         yield
 
 
+@pytest.fixture
+def rows_opened(monkeypatch):
+    """A function that tells how many stored rows were opened for reading since its last call."""
+    folders, scan = set(), Snapshot._scan
+
+    def noting_scan(snapshot, table, paths):
+        folders.update(paths)
+        return scan(snapshot, table, paths)
+
+    def count():
+        return sum(ds.dataset(folders.pop()).count_rows() for _ in range(len(folders)))
+
+    monkeypatch.setattr(Snapshot, "_scan", noting_scan)
+    return count
+
+
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")

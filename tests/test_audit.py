@@ -4,16 +4,19 @@ from datetime import timedelta
 
 import pytest
 
-from runledger.conventions import INDENTED_MASK, SUCCESS_BANNER, WAITING_NOTICE
+from runledger.conventions import INDENTED_MASK, MASK, SUCCESS_BANNER, WAITING_NOTICE
 from runledger.jobs import incremental
 from runledger.jobs.audit import publish_audit, run_audit
 from runledger.jobs.incremental import apply_load, seed_audit
-from runledger.jobs.job_log import AUDIT, remask_job_log, upsert_job_log
+from runledger.jobs.job_log import AUDIT, redact_job_log, remask_job_log, upsert_job_log
 from runledger.jobs.quarantine import QUARANTINE
+from runledger.operators.records import running_records
 from runledger.plans.audit import incremental_job_audit
+from runledger.session import scoped_conf
 from runledger.sources.feeds import read_table
+from runledger.sources.partitions import RUN_IDS_PER_PARTITION, WORK_ORDER_BUCKETS
 from runledger.sources.store import Store
-from tests.support import assert_same_table, at, expected, feeds, records, table, tuples
+from tests.support import assert_same_table, at, expected, feeds, frame, records, table, tuples
 
 MARKER = "java.sql.SQLException: x"
 
@@ -125,6 +128,59 @@ def test_a_stopped_load_shows_nothing_and_is_applied_once_on_resuming(spark, tar
     assert tuples(store.read(AUDIT)) == [("A", running("A"), 3, None, 1, 0)]
 
 
+def test_a_small_load_reads_no_more_as_history_grows(spark, target, rows_opened):
+    def load(name, runs, work_order=None):
+        rows = feeds(
+            spark,
+            export_requests=[(run_id, at(0), body(work_order or run_id)) for run_id in runs],
+            state_events=[ended(run_id, "KILLED") for run_id in runs],
+            log_lines=[(run_id, 0, name, at(1)) for run_id in runs],
+        )
+        apply_load(rows, target, name)
+        return rows_opened()
+
+    sizes = {RUN_IDS_PER_PARTITION: "2", WORK_ORDER_BUCKETS: "100000"}
+    with scoped_conf(spark, {**sizes, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load("2 ranges", range(4))
+        load("3 ranges", range(4, 6))
+        early = load("early rerun", [6], work_order=1)
+        load("20 ranges", range(8, 40))
+        late = load("late rerun", [40], work_order=3)
+    assert 0 < late == early
+    audit = dict(tuples(Store(spark, target).read(AUDIT).select("run_id", "log_content")))
+    assert audit.keys() == set(range(41)) - {1, 3, 7} and audit[40] == "late rerun"
+
+
+def test_all_jobs_share_one_audit_table_that_plain_readers_can_use(spark, target):
+    def requested(*runs):
+        return feeds(spark, export_requests=[(run, at(0), body(code)) for code, run in runs])
+
+    with scoped_conf(spark, {RUN_IDS_PER_PARTITION: "10"}):
+        publish_audit(requested(("A", 1), ("B", 11), ("C", 21)), target)
+        apply_load(requested(("A", 31)), target, "first")
+        writes = [(code, "written", 4, None, run, 1, at(0)) for code, run in [("B", 41), ("C", 2)]]
+        upsert_job_log(table(spark, "job_log_writes", writes), target)
+        apply_load(requested(("B", 12), ("C", 51)), target, "second")
+    plain = spark.read.parquet(*Store(spark, target).snapshot().paths(AUDIT))
+    assert tuples(plain.select("work_order_code", "run_id")) == [("A", 31), ("B", 41), ("C", 51)]
+
+
+def test_a_running_record_shows_an_application_id_that_is_known(spark):
+    raw = table(spark, "export_requests", [(1, at(0), body("A")), (2, at(0), body("B"))])
+    known = frame(spark, "run_id BIGINT, application_id STRING", [(1, "app-1")] * 2)
+    assert tuples(running_records(raw, known)) == [
+        ("A", running("A").replace("null", "app-1"), 3, "app-1", 1, 0),
+        ("B", running("B"), 3, None, 2, 0),
+    ]
+
+
+def test_a_password_that_is_cut_off_keeps_the_notice_after_it(spark, target):
+    content = '入参：{{"dbPassword":"{}\n' + WAITING_NOTICE
+    job_log = table(spark, "job_log", [("A", content.format("made-up"), 3, None, 1, 0)])
+    scrubbed = redact_job_log(job_log, target)
+    assert tuples(scrubbed) == [("A", content.format(MASK), 3, None, 1, 0, 1)]
+
+
 def test_other_cuts_give_the_same_table(spark, odd_dir):
     cuts = (at(30), at(1_500), at(13_000), at(40_000))
     found = incremental_job_audit(spark, odd_dir, cuts, log_lag=timedelta(days=-3))

@@ -1,6 +1,7 @@
 """Decoding, splitting and masking. Tokens and corrupted bytes are made up for the tests."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from runledger.cli import main
 from runledger.conventions import INDENTED_MASK, MASK
@@ -112,6 +113,7 @@ def test_folder_ingest_reports_every_file_and_adds_nothing_twice(spark, tmp_path
     (folder / "notes.txt").write_text("not a run's log")
     ingest_log_folder(spark, str(folder), target)
     write_log(folder, 4, b"eyJ\n")
+    write_log(folder, 1, b"opening this run's folder again would fail the job", "second.txt")
     sources = {path: path.read_bytes() for path in folder.rglob("*.txt")}
 
     assert tuples(ingest_log_folder(spark, str(folder), target)) == [
@@ -141,7 +143,7 @@ def test_a_followed_folder_gives_each_file_once(spark, tmp_path, target):
 def test_folder_ingest_refuses_a_run_with_two_files(spark, tmp_path, target):
     write_log(tmp_path / "raw", 1, b"a", "one.log")
     write_log(tmp_path / "raw", 1, b"b", "two.log")
-    with pytest.raises(ValueError, match="more than one log file"):
+    with pytest.raises(PySparkException, match="more than one log file"):
         ingest_log_folder(spark, str(tmp_path / "raw"), target)
     assert not Store(spark, target).snapshot().has(LINES)
 

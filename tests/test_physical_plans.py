@@ -59,6 +59,16 @@ def test_rows_are_never_paired_off(plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Broadcast", plan_of(query))
 
 
+def test_closing_a_run_takes_one_more_scan_of_each_log_table_after_its_status(plan_of):
+    schemas = " ".join(re.findall(r"ReadSchema: (.*)", plan_of(audit.closing_records)))
+    assert schemas.count("line:string") == schemas.count("content:binary") == 1
+
+
+def test_failure_context_drops_other_lines_before_any_shuffle(plan_of):
+    plan = plan_of(logs.sql_failure_context)
+    assert "collect_set" not in plan and "xxhash64(run_id" in plan
+
+
 def test_the_integrity_report_reads_keys_only(plan_of):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(runs.input_integrity_report))
     assert len(schemas) == 6 and not re.search("string|binary|timestamp", " ".join(schemas))

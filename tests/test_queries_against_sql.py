@@ -18,6 +18,7 @@ from tests.support import assert_same_table, expected
 NAMED_LIKE_THEIR_SQL = [
     audit.export_job_audit,
     audit.incremental_job_audit,
+    audit.work_order_audit_trail,
     audit.request_intake,
     audit.coded_state_events,
     audit.final_states,

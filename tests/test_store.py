@@ -3,15 +3,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from runledger.session import in_parallel
-from runledger.sources import store as store_module
+from runledger.session import in_parallel, scoped_conf
 from runledger.sources.files import Folder
+from runledger.sources.partitions import BY_RUN_RANGE, RUN_IDS_PER_PARTITION, Partitioning
 from runledger.sources.scratch import materialize, scratch_scope, shared_folder
 from runledger.sources.store import Store, Table
 from tests.support import frame, tuples
 
 PLAIN = Table("plain")
-KEYED = Table("keyed", key=("name",), precedence=("rank",))
+KEYED = Table("keyed", Partitioning("initial", "left(name, 1)"))
 
 
 def rows(spark, *values):
@@ -60,26 +60,37 @@ def test_the_second_of_two_writers_fails(spark, target):
     assert store.snapshot().marks == {"writer": "quick"}
 
 
-def test_merging_parts_keeps_every_row_and_every_winner(spark, target, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_one_row_per_key(spark, target):
     store = Store(spark, target)
-    for step in range(7):
-        batch = rows(spark, ("tied", 1, f"step {step}"), (None, -step, None))
-        with store.transaction() as transaction:
-            transaction.append(PLAIN, batch)
-            transaction.upsert(KEYED, batch.union(batch))
-    assert store.snapshot().version == 7 and len(store.snapshot().paths(KEYED)) <= 3
-    assert store.read(PLAIN).count() == 14
-    assert tuples(store.read(KEYED)) == [(None, 0, None), ("tied", 1, "step 6")]
+    with store.transaction() as transaction:
+        transaction.replace(KEYED, rows(spark, ("other", 0, None)))
+    for step in range(3):
+        batch = rows(spark, ("tied", 1, f"step {step}"), ("top", -step, None))
+        with store.transaction() as later:
+            later.upsert(KEYED, batch.union(batch), ["name"], ["rank"])
+    paths = store.snapshot().paths(KEYED)
+    assert len(paths) == 2 and transaction.paths(KEYED)[0] in paths
+    wanted = [("other", 0, None), ("tied", 1, "step 2"), ("top", 0, None)]
+    assert tuples(spark.read.parquet(*paths)) == wanted
+
+
+@pytest.mark.parametrize("spacing", [1, 10**9])
+def test_run_ranges_follow_the_spacing_of_the_first_ids_and_then_stay(spark, target, spacing):
+    ranged = Table("ranged", BY_RUN_RANGE)
+    runs = spark.range(5_000).selectExpr(f"id * {spacing} run_id")
+    with Store(spark, target).transaction() as transaction:
+        transaction.append(ranged, runs.limit(0))
+        transaction.append(ranged, runs)
+    with scoped_conf(spark, {RUN_IDS_PER_PARTITION: "1"}):
+        later = Store(spark, target).snapshot()
+        assert later.partitions_of(ranged, runs) == later.partitions(ranged) == set("01234")
 
 
-def test_rows_of_another_shape_or_rule_are_refused(spark, target):
+def test_rows_of_another_shape_are_refused(spark, target):
     with Store(spark, target).transaction() as transaction:
         transaction.append(KEYED, rows(spark))
         with pytest.raises(ValueError, match="has columns"):
             transaction.append(KEYED, rows(spark).drop("note"))
-        with pytest.raises(ValueError, match="differs"):
-            transaction.append(Table(KEYED.name, key=("note",)), rows(spark))
 
 
 def test_a_folder_only_discards_what_it_made(spark, tmp_path):

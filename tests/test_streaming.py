@@ -1,7 +1,6 @@
 """Stopping, resuming and replaying the streaming jobs."""
 
 import itertools
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 from runledger.cli import main
 from runledger.jobs.job_log import AUDIT
 from runledger.jobs.log_ingest import LINES
-from runledger.sources import store as store_module
+from runledger.jobs.quarantine import QUARANTINE
+from runledger.session import scoped_conf
 from runledger.sources.feeds import RunFeeds, read_stream, table_path
+from runledger.sources.partitions import RUN_IDS_PER_PARTITION, SECONDS_PER_PARTITION
 from runledger.sources.store import Store, Transaction
 from runledger.streaming import logs, requests, states
 from runledger.streaming.audit import start_audit
-from runledger.streaming.replay import drain, replay, replay_all
-from tests.support import assert_same_table, at, expected, table, tuples
+from runledger.streaming.replay import drain, replay
+from tests.support import assert_same_table, at, expected, records, table, tuples
 
 RAW_FEEDS = ["export_requests", "state_events", "launch_errors", "log_files", "log_lines"]
 JOBS = {
@@ -28,7 +29,7 @@ JOBS = {
         lambda store: store.read(states.HOURLY_COUNTS),
         "hourly_state_counts",
     ),
-    "silences": (["state_events"], states.silences, "silent_runs"),
+    "silences": (["state_events"], lambda store: store.read(states.SILENCES), "silent_runs"),
     "log-files": (["log_files"], lambda store: store.read(LINES), "masked_file_lines"),
     "masked-lines": (
         ["log_lines"],
@@ -37,7 +38,8 @@ JOBS = {
     ),
     "sql-alerts": (["log_lines"], lambda store: store.read(logs.SQL_ALERTS), "sql_failure_alerts"),
     "deadlines": (RAW_FEEDS[:2], lambda store: store.read(requests.VERDICTS), "start_deadlines"),
-    "bursts": (["export_requests"], requests.bursts, "resubmission_bursts"),
+    "bursts": (RAW_FEEDS[:1], lambda store: store.read(requests.BURSTS), "resubmission_bursts"),
+    "job-log": (["job_log_writes"], lambda store: store.read(AUDIT), "job_log_upsert"),
 }
 
 
@@ -64,6 +66,8 @@ def test_a_job_survives_crashes_on_either_side_of_publishing(
     if "export_requests" not in followed:
         for third in range(3):
             deliver("export_requests", third)
+    if job == "job-log":
+        main(["seed", odd_dir, target])
     command = ["stream", job, str(inbox), target, "--until-drained"]
     for third, crash in enumerate([crash_after, crash_before, None]):
         for name in followed:
@@ -74,6 +78,13 @@ def test_a_job_survives_crashes_on_either_side_of_publishing(
                 main(command)
     main(command)
     assert_same_table(read(Store(spark, target)), expected(odd_dir, statement))
+    if "log_files" in followed:
+        files = records(expected(odd_dir, "log_file_decode"))
+        bodies = records(expected(odd_dir, "request_intake"))
+        defects = [("export_requests", row["run_id"]) for row in bodies if not row["accepted"]]
+        defects += [("log_files", row["run_id"]) for row in files if row["log_text"] is None]
+        set_aside = Store(spark, target).read(QUARANTINE).select("feed", "run_id")
+        assert tuples(set_aside) == sorted(defect for defect in defects if defect[0] in followed)
 
 
 @pytest.fixture
@@ -94,9 +105,11 @@ def event(run_id, minute, state="RUNNING"):
     return (run_id, minute, state, None, at(minute), at(minute))
 
 
-def test_a_silence_is_raised_by_other_runs_and_revised_by_late_events(feed):
+def test_a_silence_is_raised_by_other_runs_and_revised_by_late_events(spark, feed):
     def after(*events):
-        return tuples(states.silences(feed(states.start_silence_alerts, "state_events", events)))
+        with scoped_conf(spark, {RUN_IDS_PER_PARTITION: "1"}):
+            store = feed(states.start_silence_alerts, "state_events", events)
+        return tuples(store.read(states.SILENCES))
 
     assert after(event(1, 0), event(2, 30)) == []
     assert after(event(2, 31, "FINISHED")) == [(1, at(0), None)]
@@ -105,38 +118,45 @@ def test_a_silence_is_raised_by_other_runs_and_revised_by_late_events(feed):
     assert after(event(1, 20, "KILLED")) == []
 
 
-def test_a_late_request_unites_two_bursts(feed):
+def test_a_late_request_unites_two_bursts_of_different_periods(spark, feed):
     def after(*minutes):
         rows = [(minute, at(minute), '{"jobBizId":"A"}') for minute in minutes]
-        found = requests.bursts(feed(requests.start_burst_watch, "export_requests", rows))
-        return tuples(found.select("first_at", "runs"))
+        with scoped_conf(spark, {SECONDS_PER_PARTITION: "600"}):
+            store = feed(requests.start_burst_watch, "export_requests", rows)
+        return tuples(store.read(requests.BURSTS).select("first_at", "runs"))
 
     assert after(0, 10, 40, 50) == [(at(0), 2), (at(40), 2)]
     assert after(25, 50) == [(at(0), 5)]
+    assert after(-29, 79, 200) == [(at(-29), 7)]
 
 
-def test_max_lateness_drops_only_what_is_older(feed):
-    def after(*events):
-        limit = timedelta(hours=2)
-        store = feed(states.start_hourly_counts, "state_events", events, max_lateness=limit)
-        return tuples(store.read(states.HOURLY_COUNTS).select("hour_start", "on_time_events"))
-
-    after(event(1, 600))
-    after(event(1, 601))
-    assert after(event(1, 0), event(1, 540)) == [(at(540), 1), (at(600), 2)]
-
-
-def test_a_generous_max_lateness_changes_no_result(spark, odd_dir):
-    limit = timedelta(days=365)
-    streams = replay_all(spark, odd_dir, "export_requests", "state_events")
-    verdicts = drain(spark, requests.start_deadline_watch, *streams, max_lateness=limit)
-    assert_same_table(verdicts.read(requests.VERDICTS), expected(odd_dir, "start_deadlines"))
-    bursts = drain(spark, requests.start_burst_watch, streams[0], max_lateness=limit)
-    assert_same_table(requests.bursts(bursts), expected(odd_dir, "resubmission_bursts"))
-
-
-def test_the_audit_stays_right_while_its_parts_are_merged(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
-    feeds = RunFeeds(*(replay(spark, odd_dir, name, batches=5) for name in RAW_FEEDS))
-    found = drain(spark, start_audit, feeds).read(AUDIT)
+@pytest.mark.parametrize(
+    "job", ["final-states", "hourly-counts", "silences", "masked-lines", "deadlines", "bursts"]
+)
+def test_a_batch_in_time_order_reads_no_more_as_history_grows(
+    spark, tmp_path, target, rows_opened, job
+):
+    def deliver(days):
+        runs = [(day * 10 + n, day * 1_440 + 60 * n) for day in days for n in range(10)]
+        rows = {
+            "export_requests": [(run, at(minute), "{}") for run, minute in runs],
+            "state_events": [event(run, minute) for run, minute in runs]
+            + [event(run, minute + 40, "FINISHED") for run, minute in runs],
+            "log_lines": [(run, 0, "line", at(minute)) for run, minute in runs],
+        }
+        for name in JOBS[job][0]:
+            landing = f"{table_path(str(tmp_path), name)}/{days[0]}"
+            table(spark, name, rows[name]).write.parquet(landing)
+        with scoped_conf(spark, {RUN_IDS_PER_PARTITION: "10"}):
+            main(["stream", job, str(tmp_path), target, "--until-drained"])
+        return rows_opened()
+
+    _, early, _, late = map(deliver, [range(3), [3], range(4, 20), [20]])
+    assert 0 < late == early
+
+
+def test_the_audit_stays_right_across_many_partitions(spark, odd_dir):
+    feeds = RunFeeds(*(replay(spark, odd_dir, name, batches=4) for name in RAW_FEEDS))
+    with scoped_conf(spark, {RUN_IDS_PER_PARTITION: "200"}):
+        found = drain(spark, start_audit, feeds).read(AUDIT)
     assert_same_table(found, expected(odd_dir, "export_job_audit"))

@@ -15,7 +15,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 
 def write_arrays(uri: str, magic: bytes, arrays: Iterable[np.ndarray]) -> None:
     """The file appears whole or not at all, so a task that is lost leaves no part of it."""
-    system, path = _locate(uri)
+    system, path = FileSystem.from_uri(uri)
     draft = f"{path}.draft-{uuid.uuid4().hex}"
     system.create_dir(posixpath.dirname(path))
     with system.open_output_stream(draft, compression=None) as stream:
@@ -28,7 +28,7 @@ def write_arrays(uri: str, magic: bytes, arrays: Iterable[np.ndarray]) -> None:
 
 def read_arrays(uri: str, magic: bytes) -> Iterator[np.ndarray]:
     """Views into the file, which is memory-mapped if it is mounted and fetched if it is not."""
-    system, path = _locate(uri)
+    system, path = FileSystem.from_uri(uri)
     is_mounted = isinstance(system, LocalFileSystem)
     with pa.memory_map(path) if is_mounted else system.open_input_file(path) as stream:
         words = np.frombuffer(stream.read_buffer(), "<i8")
@@ -41,8 +41,3 @@ def read_arrays(uri: str, magic: bytes) -> Iterator[np.ndarray]:
             raise ValueError(f"{uri} is cut off or damaged")
         yield words[position + 1 : end]
         position = end
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

@@ -36,9 +36,9 @@ class PackedInts:
 class EliasFano:
     """A non-decreasing sequence in about ``2 + log2(average gap)`` bits per value.
 
-    The low bits of the values are packed. Their high bits are a bit vector with a one for each value
-    and a zero at the end of each *bucket* of equal high bits. Opening a sequence builds a directory
-    of that vector; the low bits are only read when they are asked for.
+    The low bits of the values are packed. Their high bits are a bit vector with a one for each
+    value and a zero at the end of each *bucket* of equal high bits. Opening a sequence builds a
+    directory of that vector; the low bits are only read when they are asked for.
     """
 
     def __init__(self, words: np.ndarray):

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 
 from runledger.functions.sql import highest, identifier, summarise
 from runledger.llm.documents import TEXT, boxed, unboxed
-from runledger.llm.grouping import KeyFilter, with_totals
+from runledger.llm.grouping import with_totals
+from runledger.operators.filters import KeyFilter
 from runledger.sources.scratch import materialize
 
+_FULL_HASH = "unhex(sha2(coalesce(doc.text, ''), 256))"
+
 
 def exact_duplicate_groups(
     docs: DataFrame, carry: Sequence[str] = (), prefix_chars: int = 256
@@ -52,9 +55,6 @@ def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFrame
     return unboxed(rows.where("NOT survives").select("doc").union(winners.select("doc")))
 
 
-_FULL_HASH = "unhex(sha2(coalesce(doc.text, ''), 256))"
-
-
 def _refined(docs: DataFrame, prefix_chars: int) -> DataFrame:
     """The boxed rows, with ``survives`` true at least where length and prefix are both shared."""
     rows = boxed(
@@ -66,5 +66,5 @@ def _refined(docs: DataFrame, prefix_chars: int) -> DataFrame:
     for keys in (["length"], ["length", "prefix"]):
         key = ", ".join(keys)
         shared = KeyFilter(summarise(survivors, keys, "count(*) AS size").where("size > 1"), key)
-        survivors = shared.flag(survivors, key, "survives").where("survives").drop("survives")
+        survivors = shared.admit(survivors, key)
     return shared.flag(rows, key, "survives")

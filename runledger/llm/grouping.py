@@ -1,19 +1,14 @@
-"""Group totals and membership tests that neither gather a hot group nor shuffle every text."""
+"""Giving each row the totals of its group, without gathering a hot group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from runledger.functions.sql import summarise
-from runledger.sources.scratch import materialize
 
 # A row's salt is one bit of a long, so this aggregate gives the set of salts that a group has.
 SALTS = "bit_or(_salts) AS _salts"
 
-FILTER_WORDS = "spark.runledger.filterWords"
-DEFAULT_FILTER_WORDS = 1 << 21
-
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.selectExpr("*", f"shiftleft(1L, int(xxhash64({spread_by}) & 63)) AS _salts")
@@ -41,28 +36,3 @@ def with_totals(
     """
     rows = salted(rows, spread_by)
     return join_totals(rows, summarise(rows, keys, *aggregates, SALTS).where(having), keys)
-
-
-class KeyFilter:
-    """A bitmap of hashed keys that may admit a stranger, but never turns a member away.
-
-    It is broadcast, and has at most ``spark.runledger.filterWords`` words of 64 bits however many
-    keys there are. A crowded filter lets more rows through to the exact step behind it.
-    """
-
-    def __init__(self, members: DataFrame, key: str):
-        self._words = int(members.sparkSession.conf.get(FILTER_WORDS, str(DEFAULT_FILTER_WORDS)))
-        word, bit = self._place(key)
-        bitmap = summarise(members, [f"{word} AS _word"], f"bit_or({bit}) AS _bits")
-        self._bitmap = materialize(bitmap, "filter")
-
-    def flag(self, rows: DataFrame, key: str, alias: str) -> DataFrame:
-        """Add a column that is false only where ``key`` is certainly no member."""
-        word, bit = self._place(key)
-        joined = rows.join(F.broadcast(self._bitmap), F.expr(f"_word = {word}"), "left")
-        admitted = f"coalesce(_bits, 0) & {bit} <> 0 AS {alias}"
-        return joined.selectExpr("* EXCEPT (_word, _bits)", admitted)
-
-    def _place(self, key: str) -> tuple[str, str]:
-        hashed = f"xxhash64({key})"
-        return f"pmod({hashed} >> 6, {self._words})", f"shiftleft(1L, int({hashed} & 63))"

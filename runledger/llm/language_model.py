@@ -6,7 +6,7 @@ as Parquet, one file per shard in ``shards``, and ``settings.json``, which is wr
 
 import json
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -67,8 +67,8 @@ def train_language_model(
     texts = docs.selectExpr(f"{TEXT} AS text")
     settings = {"frequent_words": frequent_words, "shard_tokens": shard_tokens}
     with scoped_conf(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        counts = summarise(map_batches(texts, _count_words, _VOCABULARY), ["word"], "sum(count) count")
-        counts.write.parquet(target.path_of("vocabulary"))
+        counts = map_batches(texts, _count_words, _VOCABULARY)
+        summarise(counts, ["word"], "sum(count) count").write.parquet(target.path_of("vocabulary"))
         model = _open(docs.sparkSession, target, **settings)
         _write_shards(texts, model, smoothing, shard_tokens)
     target.publish("settings.json", json.dumps(settings).encode())
@@ -100,7 +100,7 @@ def _open(
 ) -> LanguageModel:
     vocabulary = spark.read.schema(_VOCABULARY).parquet(folder.path_of("vocabulary"))
     lexicon = spark.sparkContext.broadcast(Lexicon(vocabulary, frequent_words, shard_tokens))
-    return LanguageModel(vocabulary, lexicon, f"{folder.uri}/shards")
+    return LanguageModel(vocabulary, lexicon, f"{folder.arrow_uri}/shards")
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -134,7 +134,7 @@ def _write_shards(
             yield deal(grams, lexicon.shards(grams[0], _identity(grams[1:3]).view(np.int64)))
 
     def received(batches: Batches) -> np.ndarray:
-        packets = (packet for batch in batches for packet in batch["packet"].drop_null().to_pylist())
+        packets = chain.from_iterable(batch["packet"].drop_null().to_pylist() for batch in batches)
         grams = np.empty((4, 0), np.int64)
         for more in _gathered((unpack(packet, 4) for packet in packets), 2 * shard_tokens):
             grams = _summed(np.concatenate([grams, more], axis=1)) if grams.size else more
@@ -157,7 +157,8 @@ def _write_shards(
     n_shared, n_shards = shared.value.n_shared, shared.value.n_shards
     packets = with_every_shard(map_batches(texts, count, _PACKETS), n_shared)
     hot = materialize(map_groups(packets, "shard", build_or_sum, _PACKETS), "hot-grams")
-    materialize(map_groups(with_every_shard(hot, n_shared, n_shards), "shard", build, _PACKETS), "none")
+    built = map_groups(with_every_shard(hot, n_shared, n_shards), "shard", build, _PACKETS)
+    built.write.format("noop").mode("append").save()
 
 
 def _gathered(tables: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:

@@ -1,4 +1,4 @@
-"""The bounded part of a language model that every task has: frequent words and where n-grams lie."""
+"""The bounded part of a language model that every task has: frequent words and the shard map."""
 
 from collections.abc import Sequence
 from functools import cached_property

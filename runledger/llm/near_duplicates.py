@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from runledger.functions.sql import summarise
 from runledger.llm.documents import ID_AND_TEXT, TEXT, boxed, unboxed
-from runledger.llm.grouping import SALTS, KeyFilter, join_totals, salted, with_totals
+from runledger.llm.grouping import SALTS, join_totals, salted, with_totals
 from runledger.llm.probminhash import band_keys, signatures, weighted_shingles
 from runledger.llm.tasks import ROW_BYTES, Batches, map_batches, slices, utf8
 from runledger.llm.verification import Verifier
+from runledger.operators.filters import KeyFilter
 from runledger.sources.scratch import materialize
 
 _DIGEST = f"substring(unhex(sha2({TEXT}, 256)), 1, 16)"
@@ -38,10 +39,10 @@ def near_duplicate_classes(docs: DataFrame, search: NearDuplicates = NearDuplica
     A class is a connected group of linked texts. It is named by its lowest ``doc_id``, and that
     document is kept. Equal texts are searched for once, and no bucket or partner list is capped.
 
-    A text of fewer than ``width`` words is a single shingle, so null, empty and blank texts form one
-    class. Rows that agree in id and text are one document and are reported once. A null id ranks
-    last, and a tie in ids goes by a hash of the text. Other columns are ignored whatever their
-    names, and an empty table gives no rows.
+    A text of fewer than ``width`` words is a single shingle, so null, empty and blank texts form
+    one class. Rows that agree in id and text are one document and are reported once. A null id
+    ranks last, and a tie in ids goes by a hash of the text. Other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
     return _classify(docs, search).select("doc_id", "class_id", "class_size", "kept")
 
@@ -113,6 +114,6 @@ def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFra
     involved = members.selectExpr("explode(array(node, pivot)) AS node").distinct()
     wanted = nodes.join(involved.hint("merge"), "node").select("node", "digest", "bands")
     wanted = materialize(wanted, "involved")
-    admitted = KeyFilter(wanted, "digest").flag(texts, "digest", "is_wanted").where("is_wanted")
+    admitted = KeyFilter(wanted, "digest").admit(texts, "digest")
     content = summarise(admitted, ["digest"], "first(text) AS text")
     return materialize(wanted.join(content.hint("merge"), "digest").drop("digest"), "texts")

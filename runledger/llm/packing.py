@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from runledger.functions.sql import summarise
 from runledger.llm.arrays import bounds_of
 from runledger.llm.documents import ID_AND_TEXT
 from runledger.llm.tasks import Batches, map_batches, map_groups, slices, utf8
@@ -52,10 +53,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``.
 
-    A document is its token ids and then ``end_id``; ``ids`` holds little-endian 32-bit numbers. Only
-    a document longer than ``capacity`` is cut, into full sequences and a rest. Each task packs its
-    documents as they come with :func:`best_fit`, so no text is shuffled. The windows still open at
-    the end are taken apart and packed again with those of other tasks, longest piece first.
+    A document is its token ids and then ``end_id``; ``ids`` holds little-endian 32-bit numbers.
+    Only a document longer than ``capacity`` is cut, into full sequences and a rest. Each task packs
+    its documents as they come with :func:`best_fit`, so no text is shuffled. The windows still open
+    at the end are taken apart and packed again with those of other tasks, longest piece first.
 
     A null or empty text is ``end_id`` alone. Repeated rows and null ids are packed like any others.
     Other columns are ignored whatever their names, and an empty table gives no rows.
@@ -70,7 +71,8 @@ def pack_documents(
         return _rows(best_fit(pieces, capacity, open_windows), first_id)
 
     def merge(group: int, batches: Batches) -> Batches:
-        pieces = [Piece(**row) for batch in batches for row in batch.select(Piece._fields).to_pylist()]
+        rows = pa.Table.from_batches(batches).select(Piece._fields)
+        pieces = [Piece(**row) for row in rows.to_pylist()]
         pieces.sort(key=lambda piece: (-piece.length, piece.doc_id or 0, piece.ids))
         first_id = (2 * group + 1) << (_TASK_SHIFT - 1)
         return _rows(best_fit(pieces, capacity, TASKS_PER_MERGE * open_windows), first_id)
@@ -86,15 +88,13 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
     """``(sequence_id, doc_ids, lengths, ids)``, with the ids of each padded to ``capacity``."""
     padding = f"X'{pad_id.to_bytes(4, 'little').hex()}'"
-    return pieces.sparkSession.sql(
-        f"""
-        SELECT sequence_id, parts.doc_id AS doc_ids, parts.length AS lengths,
-            rpad(aggregate(parts.ids, X'', (done, ids) -> done || ids), {4 * capacity}, {padding}) ids
-        FROM (
-            SELECT sequence_id, sort_array(collect_list(struct(offset, doc_id, length, ids))) parts
-            FROM {{pieces}} GROUP BY sequence_id
-        )""",
-        pieces=pieces,
+    in_order = "sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts"
+    joined = "aggregate(parts.ids, X'', (done, ids) -> done || ids)"
+    return summarise(pieces, ["sequence_id"], in_order).selectExpr(
+        "sequence_id",
+        "parts.doc_id AS doc_ids",
+        "parts.length AS lengths",
+        f"rpad({joined}, {4 * capacity}, {padding}) AS ids",
     )
 
 

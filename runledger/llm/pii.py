@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from runledger.functions.sql import literal, literals, summarise
 from runledger.llm.documents import boxed, new_text, unboxed
-from runledger.llm.grouping import KeyFilter
 from runledger.llm.names import GIVEN_NAMES, HAN_FAMILY_NAMES, HAN_TITLES, TITLES
 from runledger.llm.surrogates import NAME_LISTS, assign_surrogates
+from runledger.operators.filters import KeyFilter
 from runledger.operators.joins import join_salted
 from runledger.sources.scratch import materialize
 
@@ -153,4 +153,5 @@ def _written() -> str:
     return f"""CASE
         WHEN startswith(surrogate, '<') THEN surrogate
         WHEN kind IN ('phone', 'card', 'national_id') THEN reverse(array_join({digits}, ''))
-        ELSE array_join({letters}, '') END"""
+        WHEN kind = 'email' THEN array_join({letters}, '')
+        ELSE initcap(surrogate) END"""

@@ -14,6 +14,8 @@ import numpy as np
 from runledger.llm.arrays import GOLDEN, bounds_of, owners, run_starts, scramble
 from runledger.llm.words import hash_windows, hash_words
 
+type WeightedSet = tuple[np.ndarray, np.ndarray]
+
 
 class Shingles(NamedTuple):
     """Each text's distinct shingles in ascending order, with weights that add up to one."""
@@ -22,7 +24,7 @@ class Shingles(NamedTuple):
     weights: np.ndarray
     bounds: np.ndarray
 
-    def of(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, text: int) -> WeightedSet:
         span = slice(self.bounds[text], self.bounds[text + 1])
         return self.hashes[span], self.weights[span]
 
@@ -79,7 +81,7 @@ def band_keys(registers: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similarity(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:
+def similarity(first: WeightedSet, second: WeightedSet) -> float:
     """The exact similarity of two results of :meth:`Shingles.of`."""
     places = np.minimum(np.searchsorted(second[0], first[0]), len(second[0]) - 1)
     is_shared = second[0][places] == first[0]

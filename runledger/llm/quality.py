@@ -1,8 +1,8 @@
 """Quality rules from cross-document line frequency.
 
-A line that many documents of one host share is a menu, a footer or a notice. Such lines are removed,
-and a document with little else is rejected. Lines are compared by a hash of their normal form: lower
-case, one space between words, and every digit a zero.
+A line that many documents of one host share is a menu, a footer or a notice. Such lines are
+removed, and a document with little else is rejected. Lines are compared by a hash of their normal
+form: lower case, one space between words, and every digit a zero.
 """
 
 import numpy as np
@@ -56,17 +56,17 @@ def apply_quality_rules(
     repeated words. ``depleted`` means that removing lines left under ``min_words`` or under
     ``min_left_percent`` of the words. ``kept`` means neither.
 
-    A null or empty text stays as it is, measures zero and fails. Null is a host of its own. Ids play
-    no part, and repeated rows are each judged alike. ``n_chars`` is brought up to date if there is
-    such a column, input columns named like a result are replaced, and an empty table stays empty.
+    A null or empty text stays as it is, measures zero and fails. Null is a host of its own. Ids
+    play no part, and repeated rows are each judged alike. ``n_chars`` is brought up to date if
+    there is such a column, input columns named like a result are replaced, and an empty table stays
+    empty.
     """
-    per_host = summarise(
-        frequent_lines(docs, host, max_documents, max_share), ["host"], "collect_list(line) frequent"
-    )
+    lines = frequent_lines(docs, host, max_documents, max_share)
+    per_host = summarise(lines, ["host"], "collect_list(line) AS frequent")
+    per_host = materialize(per_host.hint("rebalance"), "frequent-lines")
     rows = boxed(docs, _host(host), f"{TEXT} AS text", "text IS NULL AS is_null")
     # The text travels beside the box only, and not in it as well.
     rows = rows.withColumn("doc", rows["doc"].withField("text", rows["is_null"])).drop("is_null")
-    per_host = materialize(per_host.hint("rebalance"), "frequent-lines")
     rows = join_salted(rows, per_host, ["host"], "doc.doc_id, text", "left")
     measures = ", ".join(f"{name} BIGINT" for name in MEASURES)
     schema = f"{rows.select('doc').schema.toDDL()}, text STRING, {measures}"
@@ -175,7 +175,7 @@ def _repeated_words(words: Runs) -> np.ndarray:
     ordered = np.sort(keys)
     repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
     found = np.flatnonzero(pc.is_in(keys, repeated))
-    # A window adds the words up to the next one found, which in another text is a whole window away.
+    # A window adds the words up to the next one found, which is far away if in another text.
     gaps = np.diff(found + REPEAT_WINDOW * text[found], append=np.iinfo(np.int64).max)
     covered = np.bincount(text[found], np.minimum(gaps, REPEAT_WINDOW), len(words.sizes))
     return covered.astype(np.int64)

@@ -28,7 +28,7 @@ LOOKUPS_AT_ONCE = 1 << 15
 
 _PACKETS = f"shard BIGINT, packet {PACKET}, block BIGINT"
 _SUMMARY = pa.schema(
-    {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64()}
+    dict.fromkeys(["doc_id", "n_tokens", "n_known"], pa.int64()) | {"base_score": pa.float64()}
 )
 _TERMS = (
     "block BIGINT, place BIGINT, word BIGINT, cost BIGINT, own DOUBLE, backoff DOUBLE,"
@@ -58,7 +58,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Sorted rows fall into the same blocks again if their task has to be repeated.
     texts = docs.selectExpr(*ID_AND_TEXT).sortWithinPartitions("doc_id", "text")
-    answers = map_groups(map_batches(texts, ask, _PACKETS), "shard", answer, _PACKETS, divisible=True)
+    questions = map_batches(texts, ask, _PACKETS)
+    answers = map_groups(questions, "shard", answer, _PACKETS, divisible=True)
     terms = map_groups(answers, "block", _terms, _TERMS)
 
     # The terms of rare words still lack their unigram counts.
@@ -106,7 +107,8 @@ def _answers(shard: int, batches: Batches, lexicon: Lexicon, shard_folder: str)
         unfinished = np.stack([place[rare], word[rare], _cost(own[rare]), _cost(backoff[rare])])
 
         packets, bounds = [], bounds_of([table.shape[1] for table in tables])
-        for (start, end), rare_span in zip(pairwise(bounds), pairwise(np.searchsorted(rare, bounds))):
+        rare_spans = pairwise(np.searchsorted(rare, bounds))
+        for (start, end), rare_span in zip(pairwise(bounds), rare_spans):
             sums = np.bincount(place[start:end], costs[start:end]).astype(np.int64)
             places = np.flatnonzero(sums)
             finished = np.stack([np.diff(places, prepend=0), sums[places]])

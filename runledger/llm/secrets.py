@@ -81,10 +81,13 @@ def scan_secrets(
         matches.where("sha256 IS NOT NULL"), ["sha256", "owner", "repository"], SALTS
     )
     owners = summarise(holders, ["sha256", "owner"], "count(*) AS size", SALTS)
-    ownership = summarise(owners, ["sha256"], "count(*) n_owners", "sum(size) n_repositories", SALTS)
+    ownership = summarise(
+        owners, ["sha256"], "count(*) AS n_owners", "sum(size) AS n_repositories", SALTS
+    )
 
     placed = matches.selectExpr("*", "sum(advance) OVER (PARTITION BY row, rule ORDER BY n) AS end")
-    copied = f"n_owners > {max_owners} OR n_owners > 1 AND n_repositories > {max_shared_repositories}"
+    widespread = f"n_owners > 1 AND n_repositories > {max_shared_repositories}"
+    copied = f"n_owners > {max_owners} OR {widespread}"
     judged = join_totals(placed, ownership, ["sha256"]).selectExpr(
         "*",
         "end - length AS start",

@@ -25,7 +25,8 @@ def jump_hash(key: str, shards: int) -> str:
     jump = f"named_struct('shard', at.target, 'target', {target}, 'state', {state})"
     start = f"named_struct('shard', 0L, 'target', 0L, 'state', {_next_state(key)})"
     steps = f"sequence(1, {min(shards, MAX_JUMPS)})"
-    return f"int(aggregate({steps}, {start}, (at, n) -> if(at.target < {shards}, {jump}, at)).shard)"
+    step = f"(at, n) -> if(at.target < {shards}, {jump}, at)"
+    return f"int(aggregate({steps}, {start}, {step}).shard)"
 
 
 def shard_of(key: str, shards: int) -> str:

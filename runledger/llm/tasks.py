@@ -4,10 +4,10 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
-from functools import cache
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ DEFAULT_BATCH_BYTES = 4 << 20
 # What a row is taken to cost besides its text, so that empty texts fill a slice too.
 ROW_BYTES = 256
 
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow``, with the library shipped to the executors.
@@ -33,7 +35,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     Unless the session has chosen a size for Arrow batches, it is set to a few megabytes.
     """
     spark = rows.sparkSession
-    _ship_library(spark.sparkContext)
+    _ship_library(spark)
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(ARROW_BATCH_BYTES, str(DEFAULT_BATCH_BYTES))
     return rows.mapInArrow(function, schema)
@@ -84,17 +86,18 @@ def _cut(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[tuple[int, pa.Re
         yield int(labels[start]), batch.slice(start, end - start)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
+    """Send the sources once, unless they came from an archive, which is how spark-submit ships."""
     package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which is how spark-submit ships it.
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession(context)
     # An empty context keeps the archive out of any scratch scope: later executors need it too.
     folder = Folder(spark, Context().run(scratch_path, spark, "library"))
-    folder.publish("runledger-tasks.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri}/runledger-tasks.zip")
+    name = f"{folder.new_name('runledger-')}.zip"
+    folder.publish(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
+    _supplied_contexts.add(spark.sparkContext)

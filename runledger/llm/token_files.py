@@ -44,7 +44,7 @@ def write_token_files(
     target = Folder(docs.sparkSession, folder)
     if target.exists("index"):
         raise FileExistsError(f"{folder} already holds token files")
-    parts, tokenizer_path = f"{target.uri}/parts", tokenizer_path or default_tokenizer()
+    parts, tokenizer_path = f"{target.arrow_uri}/parts", tokenizer_path or default_tokenizer()
 
     def write(batches: Batches) -> Batches:
         pieces = slices(batches)
@@ -68,7 +68,7 @@ def read_token_files(
     wanted; then only the files and blocks that hold those are decoded.
     """
     source = Folder(spark, folder)
-    parts = f"{source.uri}/parts"
+    parts = f"{source.arrow_uri}/parts"
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
@@ -101,9 +101,8 @@ def _write_file(batches: Batches, parts: str, tokenizer_path: str, end_id: int)
 
     write_arrays(f"{parts}/{name}", MAGIC, arrays())
     lowest, highest = (pa.array([pick(extremes, default=None)], pa.int64()) for pick in (min, max))
-    return pa.record_batch(
-        {"part": [part], "name": [name], "n_ids": [n_ids], "min_doc_id": lowest, "max_doc_id": highest}
-    )
+    file = {"part": [part], "name": [name], "n_ids": [n_ids]}
+    return pa.record_batch(file | {"min_doc_id": lowest, "max_doc_id": highest})
 
 
 def _read_file(uri: str, start: int, between: tuple[int, int] | None) -> Batches:

@@ -25,7 +25,7 @@ def default_tokenizer() -> str:
 
 
 def encode_documents(texts: Sequence[bytes], tokenizer_path: str, end_id: int) -> Runs:
-    """Each text's ids without special tokens and then ``end_id``, as little-endian 32-bit numbers."""
+    """Each text's ids and then ``end_id``, as little-endian 32-bit numbers."""
     ids = _encoder(tokenizer_path).encode(texts)
     return Runs(np.insert(ids.values, np.cumsum(ids.sizes), end_id), ids.sizes + 1)
 
@@ -43,7 +43,8 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[n for word, n in vocabulary.items() if suffix and word.endswith(suffix)]] = 1
+        if suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._slots = np.zeros(slots, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
         self._ids, self._used = np.empty(max_ids, "<u4"), 0
         by_word, whole = self._by_word([_PROBE.encode()]), self._each([_PROBE])

@@ -5,7 +5,7 @@ with one check per copy. A bucket whose other members still lie in several compo
 is cut into tiles of bounded size, where members are checked against those of other components, and
 only links that join two components come out.
 
-``members`` are rows ``(bucket, band, node, size, pivot)``, and ``texts`` are ``(node, bands, text)``.
+``members`` are ``(bucket, band, node, size, pivot)``, and ``texts`` are ``(node, bands, text)``.
 """
 
 from typing import NamedTuple

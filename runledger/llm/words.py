@@ -57,7 +57,7 @@ def hash_words(texts: Sequence[bytes]) -> Runs:
 
 
 def hash_windows(words: Runs, width: int) -> Runs:
-    """A hash of each window of ``width`` words. A shorter text, even an empty one, is one window."""
+    """A hash of each window of ``width`` words. A shorter or empty text is one window."""
     bounds = bounds_of(words.sizes + width)
     padded = np.zeros(bounds[-1] + width, np.uint64)
     padded[ranges(bounds[:-1], words.sizes)] = words.values

@@ -3,6 +3,7 @@
 import random
 import re
 import struct
+from collections import Counter
 from functools import cache
 
 import pyarrow as pa
@@ -72,6 +73,11 @@ def keeps_clashing_columns(row: dict) -> bool:
     return all(row[name] == name for name in CLASHING)
 
 
+def has_all_odd_values(rows: list[dict], column: str) -> bool:
+    wanted = Counter(row[COLUMNS.index(column)] for row in ODD_ROWS)
+    return Counter(row[column] for row in rows) == wanted
+
+
 def sample_texts(sample_dir: str) -> dict[int, str]:
     stored = pq.read_table(f"{sample_dir}/documents.parquet")
     return dict(zip(stored["doc_id"].to_pylist(), stored["text"].to_pylist()))

@@ -2,21 +2,22 @@ import pytest
 
 from runledger.llm import exact_duplicates as module
 from runledger.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
-from runledger.llm.grouping import FILTER_WORDS
 from runledger.llm.queries import exact_duplicates
 from runledger.llm.statements import EXACT_DUPLICATES_SQL
+from runledger.operators.filters import FILTER_WORDS
 from runledger.session import scoped_conf
 from tests.llm.support import documents, keeps_clashing_columns, odd_documents
 from tests.support import assert_same_table, records, run_sql, tuples
 
 
 def test_the_query_against_sql(spark, sample_dir):
-    assert_same_table(exact_duplicates(spark, sample_dir), run_sql(sample_dir, EXACT_DUPLICATES_SQL))
+    wanted = run_sql(sample_dir, EXACT_DUPLICATES_SQL)
+    assert_same_table(exact_duplicates(spark, sample_dir), wanted)
 
 
 @pytest.mark.parametrize("filter_words", ["1", "4096"])
 def test_texts_that_part_at_each_step_stay_apart(spark, filter_words):
-    texts = ["same start A", "same start B", "same start A", "Same start A", "same start A ", "é", "ab"]
+    texts = ["same A", "same B", "same A", "Same A", "same A ", "é", "ab"]
     with scoped_conf(spark, {FILTER_WORDS: filter_words}):
         groups = exact_duplicate_groups(documents(spark, enumerate(texts)), prefix_chars=4)
         assert [row[1] for row in tuples(groups)] == [2, 1, 2, 3, 4, 5, 6]

@@ -77,7 +77,8 @@ def test_the_query_against_a_plain_model(spark, sample_dir):
     rows = records(trigram_scores(spark, sample_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(texts)
     for row in rows:
-        assert (row["held_out"], row["train_tokens"]) == (row["doc_id"] in held_out, model.totals[()])
+        assert row["held_out"] == (row["doc_id"] in held_out)
+        assert row["train_tokens"] == model.totals[()]
         found = (row["n_tokens"], row["n_known"], row["base_score"], row["score"])
         assert found == model.score(texts[row["doc_id"]])
     unseen = [row for row in rows if row["held_out"]]

@@ -64,7 +64,7 @@ def edited(text, edits, seed):
 
 def test_similarity_and_its_sketch_follow_the_definition():
     a, b, c = prose(1, 30), prose(2, 50), prose(3, 20)
-    texts = [f"{a} {b}", f"{a} {c}", f"{a} " * 40 + b, f"{a} {c} " * 3 + f"{b} " * 9, "two words", ""]
+    texts = [f"{a} {b}", f"{a} {c}", f"{a} " * 40 + b, f"{a} {c} " * 3 + f"{b} " * 9, "few", ""]
     shingles = weighted_shingles([text.encode() for text in texts], 5)
     registers = signatures(shingles, 4_096)
     for one, other in itertools.product(range(len(texts)), repeat=2):
@@ -95,7 +95,8 @@ def test_crowded_buckets_lose_no_link_and_invent_none(spark, block_bytes):
     texts = [edited(base, 1 + seed % 4, seed) for seed in range(90)]
     texts += [edited(text, 1, 1_000 + seed) for seed, text in enumerate(texts[3::4])]
     texts += [f"{passage} {prose(seed, 5 + seed % 30)}" for seed in range(2, 62)]
-    texts += itertools.accumulate(range(12), lambda text, n: edited(text, 2, n), initial=prose(99, 120))
+    drifting = prose(99, 120)
+    texts += itertools.accumulate(range(12), lambda text, n: edited(text, 2, n), initial=drifting)
     wanted = brute_force_classes(dict(enumerate(texts)))
     assert 50 < len(set(wanted.values())) < 130
     search = NearDuplicates(block_bytes=block_bytes)
@@ -112,7 +113,8 @@ def test_components_that_span_tasks(spark, monkeypatch):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark, "class_id", "kept", "bands")
-    assert [row for row in tuples(near_duplicate_classes(docs)) if row[2] > 1 or row[0] is None] == [
+    classes = tuples(near_duplicate_classes(docs))
+    assert [row for row in classes if row[2] > 1 or row[0] is None] == [
         (None, None, 1, True),
         (None, 3, 4, False),
         (1, 1, 2, True),

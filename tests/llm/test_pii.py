@@ -9,8 +9,8 @@ from runledger.llm.pii import replace_personal_data
 from runledger.llm.queries import pii_surrogates
 from runledger.llm.surrogates import assign_surrogates
 from tests.llm.support import (
-    ODD_ROWS,
     documents,
+    has_all_odd_values,
     keeps_clashing_columns,
     odd_documents,
     sample_texts,
@@ -26,7 +26,7 @@ TEXTS = {
     "cyrillic": "Ольга Смирнова и Иван Петров",
     "greek": "Ελένη Παππά και Νικόλαος Παππάς",
     "han": "请联系王秀英和李先生，在王府井。",
-    "clean": "Anna read v1.2.3.4.5 on 2025-03-18 at 999.1.1.1, id 1741000000000 @ home, a4111111111111111",
+    "clean": "Anna: v1.2.3.4.5 on 2025-03-18 at 999.1.1.1, 1741000000000 @ a4111111111111111",
     "long": "a@b.org " * 20_000,
 }
 
@@ -102,7 +102,7 @@ def test_a_crowded_format_still_gives_distinct_surrogates(spark):
 def test_odd_rows_come_back_unchanged(spark):
     docs = odd_documents(spark, "n_replaced", "mentions", "new", "names")
     rows = records(replace_personal_data(docs, "k"))
-    assert sorted((row["text"] for row in rows), key=str) == sorted((r[1] for r in ODD_ROWS), key=str)
+    assert has_all_odd_values(rows, "text")
     assert all(keeps_clashing_columns(row) and row["n_replaced"] == 0 for row in rows)
     assert replace_personal_data(documents(spark, []), "k").isEmpty()
 

@@ -6,6 +6,7 @@ from runledger.llm.statements import QUALITY_MEASURES_SQL
 from tests.llm.support import (
     ODD_ROWS,
     documents,
+    has_all_odd_values,
     keeps_clashing_columns,
     odd_documents,
     prose,
@@ -61,7 +62,7 @@ def test_a_line_must_be_above_both_limits_in_distinct_documents(spark):
 
 def test_odd_rows(spark):
     rows = records(apply_quality_rules(odd_documents(spark, "kept", "n_words", "frequent")))
-    assert sorted((row["text"] for row in rows), key=str) == sorted((r[1] for r in ODD_ROWS), key=str)
+    assert has_all_odd_values(rows, "text")
     assert all(keeps_clashing_columns(row) and row["kept"] == (row["n_words"] > 9) for row in rows)
     assert all(row[name] == 0 for row in rows if not row["text"] for name in MEASURES)
     assert apply_quality_rules(documents(spark, [])).isEmpty()

@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+from operator import itemgetter
 
 from runledger.llm.queries import secret_ownership
 from runledger.llm.secrets import scan_secrets
-from tests.llm.support import ODD_ROWS, documents, odd_documents, sample_texts
+from tests.llm.support import documents, has_all_odd_values, odd_documents, sample_texts
 from tests.support import records
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 KINDS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (ASSIGNMENT, 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
@@ -28,10 +30,8 @@ def certain_spans(text):
 
 def verdicts(spark, rows):
     found = records(scan_secrets(documents(spark, rows)))
-    return {
-        row["doc_id"]: [(f["kind"], f["n_owners"], f["n_repositories"], f["verdict"]) for f in row["findings"]]
-        for row in found
-    }
+    outline = itemgetter("kind", "n_owners", "n_repositories", "verdict")
+    return {row["doc_id"]: list(map(outline, row["findings"])) for row in found}
 
 
 def test_the_query_against_plain_regular_expressions(spark, sample_dir, tmp_path):
@@ -72,6 +72,6 @@ def test_vague_candidates_are_reported_only_if_live_and_new(spark):
 
 def test_odd_rows_are_each_reported(spark):
     rows = records(scan_secrets(odd_documents(spark, "owner", "matches", "findings")))
-    assert sorted((row["doc_id"] for row in rows), key=str) == sorted((r[0] for r in ODD_ROWS), key=str)
+    assert has_all_odd_values(rows, "doc_id")
     assert all(row["findings"] == [] for row in rows)
     assert scan_secrets(documents(spark, [])).isEmpty()

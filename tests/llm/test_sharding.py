@@ -35,7 +35,8 @@ def test_the_expression_is_the_published_algorithm(spark):
     draw, counts = random.Random(0), (1, 2, 40, 1_000, 2**31 - 1)
     keys = [0, 1, -1, -(2**63), 2**63 - 1, *(draw.getrandbits(64) - 2**63 for _ in range(300))]
     rows = frame(spark, "key BIGINT", [(key,) for key in keys])
-    assert tuples(rows.selectExpr("key", *(f"{jump_hash('key', n)} AS of_{n}" for n in counts))) == [
+    shards = [f"{jump_hash('key', n)} AS of_{n}" for n in counts]
+    assert tuples(rows.selectExpr("key", *shards)) == [
         (key, *(published_jump_hash(key, n) for n in counts)) for key in sorted(keys)
     ]
 
@@ -67,7 +68,8 @@ def test_odd_rows_each_get_a_slot(spark):
 def test_the_query_on_the_sample(spark, sample_dir):
     texts, rows = sample_texts(sample_dir), records(jump_shards(spark, sample_dir))
     assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows} == {
-        doc_id: (len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        doc_id: (len(text.encode()) + 16, zlib.crc32(text.encode()))
+        for doc_id, text in texts.items()
     }
     assert {row["shard"] for row in rows} == set(range(40))
     assert all(row["grown_shard"] in (row["shard"], 40) for row in rows)

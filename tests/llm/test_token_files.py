@@ -26,7 +26,9 @@ from tests.llm.support import (
 from tests.support import records, tuples
 
 runs_of_ids = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), min_size=1, max_size=6)
-awkward_text = st.text(st.sampled_from("aZs.,'!1 \n\t\x0b\x1c\x85\xa0é́Σİ权🚚") | st.characters(codec="utf-8"))
+awkward_text = st.text(
+    st.sampled_from("aZs.,'!1 \n\t\x0b\x1c\x85\xa0é́Σİ权🚚") | st.characters(codec="utf-8")
+)
 
 
 @settings(deadline=None, database=None)

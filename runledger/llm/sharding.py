@@ -62,6 +62,11 @@ def assign_shards(
     )
 
 
+def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
+    """Write :func:`assign_shards` to a new folder, with a Parquet folder ``shard=<n>`` for each."""
+    assign_shards(docs, shards, key).write.partitionBy("shard").parquet(folder)
+
+
 def moved_rows(docs: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows that have to move from ``shard`` to ``grown_shard`` when shards are appended."""
     rows = boxed(docs, f"{shard_of(key, shards)} AS old", f"{shard_of(key, grown_shards)} AS new")

@@ -8,47 +8,46 @@ A run's request, final state, launch error and log may come in any loads, in any
 ``runs``
     The facts known so far about each run.
 ``baseline``
-    The closing records that the audit table started from, if any.
+    The closing records that the audit table already had, from a seed or another job, for runs that
+    the loads then brought again.
 
 All are partitioned by run range, like the audit table. A load reads the ranges of its
-own runs, and in them the log text only of the runs that it closes or corrects.
+own runs, and in them the log text only of the runs that it closes or corrects. It can only
+correct a run whose request has come in a load.
 """
 
 from pyspark.sql import DataFrame
 
-from runledger.conventions import RUNNING_PHASE
+from runledger.conventions import CLOSING_PHASE, RUNNING
 from runledger.functions.logtext import has_sql_failure
 from runledger.functions.sql import stack, summarise
 from runledger.functions.states import IS_CLOSED
 from runledger.jobs.job_log import AUDIT, merge_into_audit, replace_audit
 from runledger.jobs.quarantine import FILE_DEFECT, REQUEST_DEFECT, set_aside
 from runledger.operators import records, status
+from runledger.operators.filters import narrowed
 from runledger.operators.logs import decode_files, shipped_lines
 from runledger.operators.requests import parse_requests
-from runledger.operators.upsert import AUDIT_COLUMNS, apply_writes
+from runledger.operators.upsert import apply_writes
 from runledger.session import in_parallel
 from runledger.sources.feeds import RunFeeds
 from runledger.sources.partitions import BY_RUN_RANGE
 from runledger.sources.scratch import materialize
-from runledger.sources.store import Store, Table, Transaction
+from runledger.sources.store import UNPARTITIONED, Store, Table, Transaction
 
 BASELINE = Table("baseline", BY_RUN_RANGE)
 JOURNAL = Table("journal", BY_RUN_RANGE)
 RUNS = Table("runs", BY_RUN_RANGE)
 
+_RUN = ["work_order_code", "run_id"]
+
 
 def seed_audit(job_log: DataFrame, target: str) -> None:
     """Start ``target`` from an existing audit table, unless it has one already."""
     store = Store(job_log.sparkSession, target)
-    if store.snapshot().has(AUDIT):
-        return
-    rows = job_log.selectExpr(*AUDIT_COLUMNS)
-    with store.transaction() as transaction:
-        in_parallel(
-            store.spark,
-            lambda: replace_audit(transaction, rows),
-            lambda: transaction.replace(BASELINE, rows.where(f"phase > {RUNNING_PHASE}")),
-        )
+    if not store.snapshot().has(AUDIT):
+        with store.transaction() as transaction:
+            replace_audit(transaction, job_log)
 
 
 def apply_load(feeds: RunFeeds, target: str, load_id: str) -> bool:
@@ -100,9 +99,12 @@ def _update_runs(transaction: Transaction, entries: DataFrame, ranges: set[str])
     evidence = stack(
         entries.where(f"NOT ({shipped})"),
         entries.where(shipped).selectExpr("run_id", "lines_failed").distinct(),
-    ).selectExpr("*", f"{transaction.version}L AS last_load")
+    ).selectExpr("*", f"{transaction.version}L AS last_load", "bigint(NULL) AS closed_in")
     evidence = transaction.with_stored(evidence, RUNS, ranges)
-    facts = status.fold_evidence(evidence, ["running_text"], ["last_load"])
+    is_closed = f"work_order_code IS NOT NULL AND {status.JOB_STATUS} <> {RUNNING}"
+    facts = status.fold_evidence(evidence, ["running_text", "closed_in"], ["last_load"]).selectExpr(
+        "* EXCEPT (closed_in)", f"coalesce(closed_in, if({is_closed}, last_load, NULL)) closed_in"
+    )
     return transaction.replace(RUNS, facts, ranges).where(f"last_load = {transaction.version}")
 
 
@@ -112,11 +114,24 @@ def _update_audit(transaction: Transaction, facts: DataFrame) -> None:
     closes_runs = dict(summarise(latest, [run_range], f"any({IS_CLOSED})").collect())
     journal = transaction.read(JOURNAL, set(filter(closes_runs.get, closes_runs)))
     pieces = journal.where("text IS NOT NULL").select("run_id", "has_file", "line_no", "text")
-    rows = records.write_up(latest, pieces)
-
-    if seeded := transaction.partitions(BASELINE) & closes_runs.keys():
+    rows, _ = in_parallel(
+        transaction.spark,
+        lambda: materialize(records.write_up(latest, pieces), "records"),
+        lambda: _update_baseline(transaction, facts, set(closes_runs)),
+    )
+    if shared := transaction.partitions(BASELINE) & closes_runs.keys():
         # The feeds may show a run as open that the baseline has already seen closing.
-        baseline = transaction.read(BASELINE, seeded)
-        rows = apply_writes(baseline.join(latest, ["work_order_code", "run_id"], "semi"), rows)
+        baseline = transaction.read(BASELINE, shared)
+        rows = apply_writes(baseline.join(latest, _RUN, "semi"), rows)
     # Late evidence can reopen a closed run, so its newest record wins whatever the phase.
-    merge_into_audit(transaction, materialize(rows, "records"), precedence=["run_id"])
+    merge_into_audit(transaction, rows, precedence=["run_id"])
+
+
+def _update_baseline(transaction: Transaction, facts: DataFrame, ranges: set[str]) -> None:
+    """A closing record of a run that no earlier load has closed must have come from elsewhere."""
+    if stored := transaction.partitions(AUDIT) & {UNPARTITIONED, *ranges}:
+        runs = facts.where(f"(closed_in < {transaction.version}) IS NOT TRUE")
+        closing = transaction.read(AUDIT, stored).where(f"phase >= {CLOSING_PHASE}")
+        if not closing.join(runs, _RUN, "semi").isEmpty():
+            found = narrowed(closing, runs, _RUN).join(runs, _RUN, "semi").select(closing.columns)
+            transaction.upsert(BASELINE, found, _RUN, partitions=ranges)

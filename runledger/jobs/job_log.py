@@ -32,7 +32,8 @@ def merge_into_audit(
 ) -> None:
     """Rewrite the partitions of the writes' runs, and those of the rows they compete with."""
     writes = writes.selectExpr(*AUDIT_COLUMNS)
-    touched = transaction.partitions_of(AUDIT, writes) | {UNPARTITIONED}
+    unplaced = transaction.with_stored(writes, AUDIT, {UNPARTITIONED})
+    touched = transaction.partitions_of(AUDIT, unplaced) | {UNPARTITIONED}
     if transaction.has(WORK_ORDERS) or not transaction.partitions(AUDIT) <= touched:
         touched |= transaction.partitions_of(AUDIT, _note_latest_runs(transaction, writes))
     transaction.upsert(AUDIT, writes, _KEY, precedence, touched)

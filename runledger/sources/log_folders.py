@@ -15,8 +15,8 @@ def read_log_folder(spark: SparkSession, folder: str, known: DataFrame | None =
     """``(run_id, content)`` for the file of every run that is not ``known``, even an empty one.
 
     One task lists the names of the run folders. Those of new runs are dealt out, and each task
-    opens its own. No path reaches the Spark driver, and no content is shuffled. A run with several
-    files fails the job, since its lines would have no order.
+    opens its own, so no path is collected and no content is shuffled. A run with several files
+    fails the job, since its lines would have no order.
     """
     root = Folder(spark, folder).arrow_uri
 

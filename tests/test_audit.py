@@ -160,9 +160,10 @@ def test_all_jobs_share_one_audit_table_that_plain_readers_can_use(spark, target
         apply_load(requested(("A", 31)), target, "first")
         writes = [(code, "written", 4, None, run, 1, at(0)) for code, run in [("B", 41), ("C", 2)]]
         upsert_job_log(table(spark, "job_log_writes", writes), target)
-        apply_load(requested(("B", 12), ("C", 51)), target, "second")
+        apply_load(requested(("A", 12), ("B", 41), ("C", 51)), target, "second")
     plain = spark.read.parquet(*Store(spark, target).snapshot().paths(AUDIT))
-    assert tuples(plain.select("work_order_code", "run_id")) == [("A", 31), ("B", 41), ("C", 51)]
+    found = tuples(plain.select("work_order_code", "run_id", "job_status"))
+    assert found == [("A", 31, 3), ("B", 41, 4), ("C", 51, 3)]
 
 
 def test_a_running_record_shows_an_application_id_that_is_known(spark):

@@ -5,32 +5,28 @@ as Parquet, one file per shard in ``shards``, and ``settings.json``, which is wr
 """
 
 import json
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.functions.sql import stack, summarise
-from runledger.llm.arrays import GOLDEN, run_starts, scramble, stable_order
 from runledger.llm.documents import TEXT
 from runledger.llm.lexicon import Lexicon, hash_tokens
 from runledger.llm.ngram_trie import ANY, Smoothing, write_trie
-from runledger.llm.packets import PACKET, pack, unpack
+from runledger.llm.packets import PACKETS, Route, gathered, identities, summed
 from runledger.llm.tasks import DEFAULT_BATCH_BYTES, Batches, map_batches, map_groups, slices, utf8
 from runledger.session import scoped_conf
 from runledger.sources.files import Folder
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import materialize, scratch_scope
 
 # A task passes its word counts on whenever it holds this many.
 MAX_PENDING_WORDS = 1 << 21
 
 _VOCABULARY = "word BIGINT, count BIGINT"
-_PACKETS = f"shard BIGINT, packet {PACKET}"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -49,27 +45,27 @@ def train_language_model(
     folder: str,
     smoothing: Smoothing = Smoothing(),
     frequent_words: int = 1 << 20,
-    shard_tokens: int = 1 << 19,
+    shard_tokens: int = 1 << 20,
 ) -> LanguageModel:
     """Learn from all of ``docs``, into a new folder that the executors share.
 
     Tokens are the words between white space with A to Z in lower case, and one end per document.
     They are told apart by 63-bit hashes. At most ``frequent_words`` of them are broadcast, and the
     rest are joined. A shard holds the n-grams of about ``shard_tokens`` tokens. Neither setting
-    changes a score.
+    changes a score beyond rounding.
 
     A null or empty text is its end alone, and repeated rows count each time. Columns other than
     ``text`` are ignored. An empty table gives a model to which every token is the one unknown word.
     """
     if not 0 < smoothing.discount < 1 or smoothing.strength < 0:
         raise ValueError("The discount must lie between 0 and 1, and the strength not below 0")
-    target = Folder(docs.sparkSession, folder)
-    texts = docs.selectExpr(f"{TEXT} AS text")
+    spark, texts = docs.sparkSession, docs.selectExpr(f"{TEXT} AS text")
+    target = Folder(spark, folder)
     settings = {"frequent_words": frequent_words, "shard_tokens": shard_tokens}
-    with scoped_conf(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    with scoped_conf(spark, _FREE_SHUFFLE_FILES), scratch_scope(spark):
         counts = map_batches(texts, _count_words, _VOCABULARY)
         summarise(counts, ["word"], "sum(count) count").write.parquet(target.path_of("vocabulary"))
-        model = _open(docs.sparkSession, target, **settings)
+        model = _open(spark, target, **settings)
         _write_shards(texts, model, smoothing, shard_tokens)
     target.publish("settings.json", json.dumps(settings).encode())
     return model
@@ -84,17 +80,6 @@ def shard_file(shard_folder: str, shard: int) -> str:
     return f"{shard_folder}/{shard >> 12}/{shard}.trie"
 
 
-def deal(grams: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One ``(shard, packet)`` for each shard, with its n-grams in runs of one previous word."""
-    order = stable_order(shards << 20 | grams[0] & 0xFFFFF)
-    grams, shards = grams.take(order, axis=1), shards[order]
-    starts = np.flatnonzero(run_starts(shards))
-    packets = [pack(grams[:, a:b]) for a, b in pairwise([*starts.tolist(), len(shards)])]
-    return pa.record_batch(
-        {"shard": shards[starts], "packet": pa.array(packets, pa.list_(pa.binary()))}
-    )
-
-
 def _open(
     spark: SparkSession, folder: Folder, frequent_words: int, shard_tokens: int
 ) -> LanguageModel:
@@ -108,8 +93,8 @@ def _count_words(batches: Batches) -> Batches:
         for batch in slices(batches):
             yield np.stack(np.unique(hash_tokens(utf8(batch["text"])).values, return_counts=True))
 
-    for counts in _gathered(counted(), MAX_PENDING_WORDS):
-        yield pa.record_batch(list(_summed(counts)), names=["word", "count"])
+    for counts in gathered(counted(), MAX_PENDING_WORDS):
+        yield pa.record_batch(list(summed(counts)), names=["word", "count"])
 
 
 def _write_shards(
@@ -121,23 +106,19 @@ def _write_shards(
     that the shard of a very common context receives each of its n-grams only once.
     """
     spark, shared, shard_folder = texts.sparkSession, model.lexicon, model.shard_folder
+    n_shared, n_shards = shared.value.n_shared, shared.value.n_shards
+    spread = Route(4, n_shards, lambda grams: shared.value.shards(grams[0], identities(grams[1:3])))
+    direct = Route(4, n_shards, lambda grams: shared.value.shards(*grams[:2]))
 
     def count(batches: Batches) -> Batches:
-        lexicon = shared.value
-        for batch in slices(batches, DEFAULT_BATCH_BYTES):
-            trigrams = lexicon.trigrams(hash_tokens(utf8(batch["text"])))
-            bigrams = trigrams.compress(lexicon.is_hot(trigrams[0]), axis=1)
-            bigrams[1] = ANY
-            grams = np.ones((4, trigrams.shape[1] + bigrams.shape[1]), np.int64)
-            np.concatenate([trigrams, bigrams], axis=1, out=grams[:3])
-            grams = _summed(grams)
-            yield deal(grams, lexicon.shards(grams[0], _identity(grams[1:3]).view(np.int64)))
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(slices(batches, DEFAULT_BATCH_BYTES)):
+            yield spread.send(_count_grams(batch, shared.value), hash((task, number)))
 
     def received(batches: Batches) -> np.ndarray:
-        packets = chain.from_iterable(batch["packet"].drop_null().to_pylist() for batch in batches)
         grams = np.empty((4, 0), np.int64)
-        for more in _gathered((unpack(packet, 4) for packet in packets), 2 * shard_tokens):
-            grams = _summed(np.concatenate([grams, more], axis=1)) if grams.size else more
+        for more in direct.receive(batches, 2 * shard_tokens):
+            grams = summed(np.hstack([grams, more])) if grams.size else more
         return grams
 
     def build(shard: int, batches: Batches) -> Batches:
@@ -146,46 +127,24 @@ def _write_shards(
         return ()
 
     def build_or_sum(shard: int, batches: Batches) -> Batches:
-        if shard < shared.value.n_shared:
+        if shard < n_shared:
             return build(shard, batches)
-        grams = _summed(received(batches))
-        return [deal(grams, shared.value.shards(grams[0], grams[1]))]
+        return [direct.send(summed(received(batches)), shard)]
 
     def with_every_shard(packets: DataFrame, *bounds: int) -> DataFrame:
-        return stack(packets, spark.range(*bounds).toDF("shard"))
-
-    n_shared, n_shards = shared.value.n_shared, shared.value.n_shards
-    packets = with_every_shard(map_batches(texts, count, _PACKETS), n_shared)
-    hot = materialize(map_groups(packets, "shard", build_or_sum, _PACKETS), "hot-grams")
-    built = map_groups(with_every_shard(hot, n_shared, n_shards), "shard", build, _PACKETS)
-    built.write.format("noop").mode("append").save()
-
-
-def _gathered(tables: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """Join tables side by side until they have ``size`` entries."""
-    pending, entries = [], 0
-    for table in tables:
-        pending.append(table)
-        entries += table.shape[1]
-        if entries >= size:
-            yield np.concatenate(pending, axis=1)
-            pending, entries = [], 0
-    if pending:
-        yield np.concatenate(pending, axis=1)
-
-
-def _summed(table: np.ndarray) -> np.ndarray:
-    """Add up the last row of a table over the entries that agree in all other rows."""
-    places, keys = pd.factorize(_identity(table[:-1]))
-    examples = np.empty(len(keys), np.int64)
-    examples[places] = np.arange(len(places))
-    summed = table.take(examples, axis=1)
-    summed[-1] = np.bincount(places, table[-1], len(keys))
-    return summed
-
-
-def _identity(fields: np.ndarray) -> np.ndarray:
-    hashes = GOLDEN
-    for field in fields:
-        hashes = scramble(hashes + field.view(np.uint64))
-    return hashes
+        return stack(packets, spark.range(*bounds).toDF("key"))
+
+    counted = with_every_shard(spread.relayed(map_batches(texts, count, PACKETS)), n_shared)
+    hot = materialize(map_groups(counted, "key", build_or_sum, PACKETS), "hot-grams")
+    hot = with_every_shard(direct.relayed(hot), n_shared, n_shards)
+    map_groups(hot, "key", build, PACKETS).write.format("noop").mode("append").save()
+
+
+def _count_grams(batch: pa.RecordBatch, lexicon: Lexicon) -> np.ndarray:
+    """The trigrams with their counts, and the bigrams of hot words, which lie in another shard."""
+    trigrams = lexicon.trigrams(hash_tokens(utf8(batch["text"])))
+    bigrams = trigrams.compress(lexicon.is_hot(trigrams[0]), axis=1)
+    bigrams[1] = ANY
+    grams = np.ones((4, trigrams.shape[1] + bigrams.shape[1]), np.int64)
+    np.concatenate([trigrams, bigrams], axis=1, out=grams[:3])
+    return summed(grams)

@@ -1,11 +1,28 @@
-"""Many small rows of integers as one compressed value, which makes a shuffle far cheaper."""
+"""Shuffling many small rows of integers as compressed packets, at a few bytes per row.
 
-from collections.abc import Sequence
+A *table* is an array of signed 64-bit numbers with one row for each field. A packet only pays if it
+is large, so a task deals its table to a bounded number of keys. When there are more destinations
+than that, packets are merged and dealt again, each hop settling one more digit of the destination.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+
+from runledger.llm.arrays import GOLDEN, run_starts, scramble, stable_order
+from runledger.llm.tasks import Batches, map_groups
+
+PACKETS = "key BIGINT, packet ARRAY<BINARY>"
 
-PACKET = "ARRAY<BINARY>"
+MAX_FAN_OUT = 512
+ENTRIES_PER_TABLE = 1 << 19
 
 # Values from this one on, and negative ones, are listed whole after the three planes of bytes.
 _WIDE = 0xFFFFFF
@@ -14,17 +31,92 @@ _compress = zstandard.ZstdCompressor(level=1).compress
 _decompress = zstandard.ZstdDecompressor().decompress
 
 
-def pack(table: np.ndarray) -> list[bytes]:
-    """``table`` has one row of signed 64-bit numbers for each field."""
+class Route:
+    """The way of entries to their destinations, which ``destinations_of(table)`` numbers from 0."""
+
+    def __init__(
+        self, fields: int, n_destinations: int, destinations_of: Callable[[np.ndarray], np.ndarray]
+    ):
+        self._fields, self._destinations_of = fields, destinations_of
+        hops = max(math.ceil(math.log(n_destinations, MAX_FAN_OUT)), 1)
+        fan_out = math.ceil(n_destinations ** (1 / hops))
+        self._spans = [fan_out**hop for hop in reversed(range(hops))]
+
+    def send(self, table: np.ndarray, origin: int, hop: int = 0) -> pa.RecordBatch:
+        """One packet for each key. Entries that share their first field lie side by side in it.
+
+        Short of the last hop, the key is a span of destinations and, within it, a lane by
+        ``origin``.
+        """
+        span = self._spans[hop]
+        keys = self._destinations_of(table) // span * span + origin % span
+        order = stable_order(keys << 18 | table[0] & 0x3FFFF)
+        table, keys = table.take(order, axis=1), keys[order]
+        starts = np.flatnonzero(run_starts(keys))
+        packets = [_pack(table[:, a:b]) for a, b in pairwise([*starts.tolist(), len(keys)])]
+        return pa.record_batch(
+            {"key": keys[starts], "packet": pa.array(packets, pa.list_(pa.binary()))}
+        )
+
+    def relayed(self, packets: DataFrame) -> DataFrame:
+        """The packets after all further hops. Those with a negative key come along unopened."""
+        for hop in range(1, len(self._spans)):
+            packets = map_groups(packets, "key", partial(self._relay, hop), PACKETS, divisible=True)
+        return packets
+
+    def receive(self, batches: Batches, entries: int = ENTRIES_PER_TABLE) -> Iterator[np.ndarray]:
+        packets = chain.from_iterable(batch["packet"].drop_null().to_pylist() for batch in batches)
+        return gathered((_unpack(packet, self._fields) for packet in packets), entries)
+
+    def _relay(self, hop: int, key: int, batches: Batches) -> Batches:
+        if key < 0:
+            return batches
+        return (self.send(table, key, hop) for table in self.receive(batches))
+
+
+def gathered(
+    tables: Iterable[np.ndarray], entries: int = ENTRIES_PER_TABLE
+) -> Iterator[np.ndarray]:
+    """Join tables side by side until they have so many entries."""
+    pending, size = [], 0
+    for table in tables:
+        pending.append(table)
+        size += table.shape[1]
+        if size >= entries:
+            whole, pending, size = np.concatenate(pending, axis=1), [], 0
+            yield whole
+    if pending:
+        yield np.concatenate(pending, axis=1)
+
+
+def summed(table: np.ndarray) -> np.ndarray:
+    """Add up the last field over the entries that agree in all others."""
+    places, keys = pd.factorize(identities(table[:-1]))
+    examples = np.empty(len(keys), np.int64)
+    examples[places] = np.arange(len(places))
+    totals = table.take(examples, axis=1)
+    totals[-1] = np.bincount(places, table[-1], len(keys))
+    return totals
+
+
+def identities(table: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of each entry."""
+    hashes = GOLDEN
+    for field in table:
+        hashes = scramble(hashes + field.view(np.uint64))
+    return hashes.view(np.int64)
+
+
+def _pack(table: np.ndarray) -> list[bytes]:
     values = table.ravel().view(np.uint64)
     narrow = np.minimum(values, _WIDE).astype(np.uint32)
     planes = [_compress((narrow >> shift).astype(np.uint8)) for shift in (0, 8, 16)]
     return [*planes, values[narrow == _WIDE].astype("<u8").tobytes()]
 
 
-def unpack(packet: Sequence[bytes], fields: int) -> np.ndarray:
+def _unpack(packet: Sequence[bytes], fields: int) -> np.ndarray:
     low, middle, high = (np.frombuffer(_decompress(plane), np.uint8) for plane in packet[:3])
     narrow = low | middle.astype(np.uint32) << 8 | high.astype(np.uint32) << 16
     values = narrow.astype(np.int64)
     values[narrow == _WIDE] = np.frombuffer(packet[3], "<i8")
-    return values.reshape(fields, len(values) // fields)
+    return values.reshape(fields, -1)

@@ -1,39 +1,38 @@
 """Scoring documents with a sharded language model, by taking the questions to the shards.
 
-Documents are cut into *blocks*. A block sends one packet of trigrams to each shard, and gets back
-each document's share of the score. No task needs more than two shards, and no text is shuffled.
+Each trigram travels to its shard as a *question* ``(previous, earlier, word, row, task)``, where
+the last two name its document. The shard sends back an *answer* ``(row, task, word, backoff,
+cost)`` with its share of each document's score. No task needs more than two shards, and no text is
+shuffled.
+
+Only the unigram counts of rare words are unknown there. Their answers keep the word and the weight
+of that count, and a join with the vocabulary completes them.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from runledger.functions.sql import summarise
 from runledger.llm.arrays import bounds_of, owners
 from runledger.llm.documents import ID_AND_TEXT
-from runledger.llm.language_model import LanguageModel, deal, shard_file
+from runledger.llm.language_model import LanguageModel, shard_file
 from runledger.llm.lexicon import Lexicon, hash_tokens
 from runledger.llm.ngram_trie import Trie
-from runledger.llm.packets import PACKET, pack, unpack
+from runledger.llm.packets import PACKETS, Route, gathered, identities, summed
 from runledger.llm.tasks import DEFAULT_BATCH_BYTES, Batches, map_batches, map_groups, slices, utf8
 
-# Log probabilities are added up as whole numbers of this unit, so their order does not matter.
+# A cost is a negative log10 in whole numbers of this unit, so that sums do not depend on order.
 UNITS_PER_DECADE = 1_000
 
 LOOKUPS_AT_ONCE = 1 << 15
 
-_PACKETS = f"shard BIGINT, packet {PACKET}, block BIGINT"
-_SUMMARY = pa.schema(
-    dict.fromkeys(["doc_id", "n_tokens", "n_known"], pa.int64()) | {"base_score": pa.float64()}
-)
-_TERMS = (
-    "block BIGINT, place BIGINT, word BIGINT, cost BIGINT, own DOUBLE, backoff DOUBLE,"
-    " doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE"
-)
+_INTEGERS = ("task", "row", "word", "backoff", "cost", "doc_id", "n_tokens", "n_known")
+_TERMS = pa.schema(dict.fromkeys(_INTEGERS, pa.int64()) | {"base_score": pa.float64()})
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -47,117 +46,113 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     shared, shard_folder = model.lexicon, model.shard_folder
+    n_shards = shared.value.n_shards
+    there = Route(5, n_shards, lambda questions: shared.value.shards(*questions[:2]))
+    back = Route(5, n_shards, lambda answers: identities(answers[:2] >> [[8], [0]]) % n_shards)
 
     def ask(batches: Batches) -> Batches:
-        first_block = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(slices(batches, DEFAULT_BATCH_BYTES), first_block):
-            yield from _questions(block, batch, shared.value)
+        return _questions(batches, shared.value, there)
 
     def answer(shard: int, batches: Batches) -> Batches:
-        return batches if shard < 0 else _answers(shard, batches, shared.value, shard_folder)
-
-    # Sorted rows fall into the same blocks again if their task has to be repeated.
+        if shard < 0:
+            return batches
+        questions = there.receive(batches, LOOKUPS_AT_ONCE)
+        answers = _answers(shard, questions, shared.value, shard_folder)
+        return (back.send(table, shard) for table in gathered(answers))
+
+    def unwrap(key: int, batches: Batches) -> Batches:
+        if key >= 0:
+            return map(_terms, back.receive(batches))
+        packets = (packet for batch in batches for packet in batch["packet"].to_pylist())
+        return (pa.ipc.read_record_batch(pa.py_buffer(content), _TERMS) for (content,) in packets)
+
+    # Sorted rows get the same numbers again if their task has to be repeated.
     texts = docs.selectExpr(*ID_AND_TEXT).sortWithinPartitions("doc_id", "text")
-    questions = map_batches(texts, ask, _PACKETS)
-    answers = map_groups(questions, "shard", answer, _PACKETS, divisible=True)
-    terms = map_groups(answers, "block", _terms, _TERMS)
-
-    # The terms of rare words still lack their unigram counts.
-    counted = terms.join(model.vocabulary.hint("merge"), "word", "left")
-    seen = "coalesce(count, 0)"
-    probability = f"own + backoff * ({seen} + 1) / {shared.value.total}"
-    rare_cost = f"bigint(rint(-{UNITS_PER_DECADE} * log10({probability})))"
-    return summarise(
-        counted,
-        ["block", "place"],
-        "max(doc_id) AS doc_id",
-        "max(n_tokens) AS n_tokens",
-        "max(n_known) + count(count) AS n_known",
-        f"max(base_score) + sum(log10({seen} + 1)) AS base_score",
-        f"-sum(coalesce(cost, {rare_cost})) / {UNITS_PER_DECADE} AS score",
-    ).drop("block", "place")
-
-
-def _questions(block: int, batch: pa.RecordBatch, lexicon: Lexicon) -> Batches:
-    """The block's packets, and under a negative shard what is known of its documents already."""
-    tokens = hash_tokens(utf8(batch["text"]))
-    grams, firsts = lexicon.trigrams(tokens), bounds_of(tokens.sizes)[:-1]
-    unigrams = lexicon.unigrams(grams[2])
-    n_known = np.add.reduceat(unigrams > 1.5 / lexicon.total, firsts)
-    base_score = np.add.reduceat(np.log(unigrams), firsts) / np.log(10)
-    summary = pa.record_batch([batch["doc_id"], tokens.sizes, n_known, base_score], schema=_SUMMARY)
-    yield pa.record_batch(
-        {"shard": [-1 - block], "packet": [[summary.serialize().to_pybytes()]], "block": [block]}
-    )
-    packets = deal(np.vstack([grams, owners(tokens.sizes)]), lexicon.shards(grams[0], grams[1]))
-    yield packets.append_column("block", pa.repeat(block, packets.num_rows))
-
-
-def _answers(shard: int, batches: Batches, lexicon: Lexicon, shard_folder: str) -> Batches:
-    trie = Trie(shard_file(shard_folder, shard))
-    home = lexicon.home_of(shard)
+    asked = there.relayed(map_batches(texts, ask, PACKETS))
+    answered = back.relayed(map_groups(asked, "key", answer, PACKETS, divisible=True))
+    terms = map_groups(answered, "key", unwrap, from_arrow_schema(_TERMS).toDDL(), divisible=True)
+    return _totals(terms, model)
+
+
+def _questions(batches: Batches, lexicon: Lexicon, route: Route) -> Batches:
+    """Packets of questions, and under a negative key the terms that need no shard."""
+    task, first_row = TaskContext.get().partitionId(), 0
+    for number, batch in enumerate(slices(batches, DEFAULT_BATCH_BYTES)):
+        tokens = hash_tokens(utf8(batch["text"]))
+        grams, firsts = lexicon.trigrams(tokens), bounds_of(tokens.sizes)[:-1]
+        rows = first_row + owners(tokens.sizes)
+        first_row += batch.num_rows
+        yield route.send(np.vstack([grams, rows, np.full_like(rows, task)]), hash((task, number)))
+
+        unigrams = lexicon.unigrams(grams[2])
+        known = _batch(
+            row=rows[firsts],
+            task=np.full_like(firsts, task),
+            doc_id=batch["doc_id"],
+            n_tokens=tokens.sizes,
+            n_known=np.add.reduceat(unigrams > 1.5 / lexicon.total, firsts),
+            base_score=np.add.reduceat(np.log(unigrams), firsts) / np.log(10),
+        )
+        yield pa.record_batch({"key": [-1 - task], "packet": [[known.serialize().to_pybytes()]]})
+
+
+def _answers(
+    shard: int, questions: Iterable[np.ndarray], lexicon: Lexicon, shard_folder: str
+) -> Iterator[np.ndarray]:
+    trie, home = Trie(shard_file(shard_folder, shard)), lexicon.home_of(shard)
     home_trie = trie if home == shard else Trie(shard_file(shard_folder, home))
-    for blocks, tables in _gathered(batches):
-        previous, earlier, word, place = np.concatenate(tables, axis=1)
+
+    def look_up(table: np.ndarray) -> np.ndarray:
+        previous, earlier, word, row, task = table
         own, backoff = trie.trigrams(previous, earlier, word)
         shorter_own, shorter_backoff = home_trie.bigrams(previous, word)
         own, backoff = own + backoff * shorter_own, backoff * shorter_backoff
-        costs = _cost(own + backoff * lexicon.unigrams(word)) * (word >= 0)
-        rare = np.flatnonzero(word < 0)
-        unfinished = np.stack([place[rare], word[rare], _cost(own[rare]), _cost(backoff[rare])])
-
-        packets, bounds = [], bounds_of([table.shape[1] for table in tables])
-        rare_spans = pairwise(np.searchsorted(rare, bounds))
-        for (start, end), rare_span in zip(pairwise(bounds), rare_spans):
-            sums = np.bincount(place[start:end], costs[start:end]).astype(np.int64)
-            places = np.flatnonzero(sums)
-            finished = np.stack([np.diff(places, prepend=0), sums[places]])
-            packets.append(pack(finished) + pack(unfinished[:, slice(*rare_span)]))
-        yield pa.record_batch({"shard": [shard] * len(blocks), "packet": packets, "block": blocks})
-
-
-def _gathered(batches: Batches) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """The blocks and the questions of enough packets for one round of lookups."""
-    blocks, tables, size = [], [], 0
-    for batch in batches:
-        for block, packet in zip(batch["block"].to_pylist(), batch["packet"].to_pylist()):
-            blocks.append(block)
-            tables.append(unpack(packet, 4))
-            size += tables[-1].shape[1]
-            if size >= LOOKUPS_AT_ONCE:
-                yield blocks, tables
-                blocks, tables, size = [], [], 0
-    if blocks:
-        yield blocks, tables
-
-
-def _terms(block: int, batches: Batches) -> Batches:
-    """One row for each document of a block, and one for each of its rare tokens."""
-    answers = pa.Table.from_batches(batches).sort_by("shard")["packet"].to_pylist()
-    summary = pa.ipc.read_record_batch(pa.py_buffer(answers[0][0]), _SUMMARY)
-    costs, unfinished = np.zeros(summary.num_rows, np.int64), []
-    for packet in answers[1:]:
-        half = len(packet) // 2
-        gaps, sums = unpack(packet[:half], 2)
-        costs[np.cumsum(gaps)] += sums
-        unfinished.append(unpack(packet[half:], 4))
-    place, word, own, backoff = np.concatenate(unfinished, axis=1)
-
-    places = np.arange(summary.num_rows)
-    # Positive numbers above the marks match no word, and keep the documents spread in the join.
-    no_word = (1 << 62) + (block << 8) + places
-    documents = {"place": places, "word": no_word, "cost": costs}
-    documents |= dict.fromkeys(["own", "backoff"], pa.nulls(len(places), pa.float64()))
-    documents |= dict(zip(summary.column_names, summary.columns))
-    tokens = {"place": place, "word": word, "own": _chance(own), "backoff": _chance(backoff)}
-    terms = pa.concat_tables([pa.table(documents), pa.table(tokens)], promote_options="default")
-    return terms.add_column(0, "block", pa.repeat(block, terms.num_rows)).to_batches()
+        is_rare = word < 0
+        cost = _cost(own + backoff * lexicon.unigrams(word) * ~is_rare)
+        answers = np.stack([row, task, word * is_rare, np.zeros_like(row), cost])
+        answers[3, is_rare] = _cost(backoff[is_rare])
+        return answers
+
+    return map(_per_document, gathered(map(look_up, questions)))
+
+
+def _per_document(answers: np.ndarray) -> np.ndarray:
+    """Add up each document's complete answers."""
+    is_rare = answers[2] < 0
+    complete = summed(answers[[0, 1, 4]].compress(~is_rare, axis=1))
+    return np.hstack([np.insert(complete, [2, 2], 0, axis=0), answers.compress(is_rare, axis=1)])
+
+
+def _terms(answers: np.ndarray) -> pa.RecordBatch:
+    row, task, word, backoff, cost = _per_document(answers)
+    return _batch(row=row, task=task, word=word, backoff=backoff, cost=cost)
+
+
+def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    size = len(columns["row"])
+    filled = [columns.get(field.name, pa.nulls(size, field.type)) for field in _TERMS]
+    return pa.record_batch(filled, schema=_TERMS)
+
+
+def _totals(terms: DataFrame, model: LanguageModel) -> DataFrame:
+    # Large positive numbers match no word, and keep the complete terms spread in the join.
+    key = f"if(word < 0, word, xxhash64(task, row) >>> 2 | {1 << 62}) AS word"
+    spread = terms.selectExpr("* EXCEPT (word)", key)
+    seen = "(coalesce(count, 0) + 1)"
+    own, backoff = (f"pow(10, {name} / -{UNITS_PER_DECADE})" for name in ("cost", "backoff"))
+    probability = f"{own} + {backoff} * {seen} / {model.lexicon.value.total}"
+    cost = f"if(word < 0, bigint(rint(-{UNITS_PER_DECADE} * log10({probability}))), cost)"
+    return summarise(
+        spread.join(model.vocabulary.hint("merge"), "word", "left"),
+        ["task", "row"],
+        "max(doc_id) AS doc_id",
+        "max(n_tokens) AS n_tokens",
+        "max(n_known) + count(count) AS n_known",
+        f"max(base_score) + sum(log10({seen})) AS base_score",
+        f"-sum({cost}) / {UNITS_PER_DECADE} AS score",
+    ).drop("task", "row")
 
 
 def _cost(probabilities: np.ndarray) -> np.ndarray:
     logs = np.log(np.maximum(probabilities, 1e-60))
     return np.rint(logs * (-UNITS_PER_DECADE / np.log(10))).astype(np.int64)
-
-
-def _chance(costs: np.ndarray) -> np.ndarray:
-    return 10 ** (costs / -UNITS_PER_DECADE)

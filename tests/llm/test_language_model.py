@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from runledger.llm import packets
 from runledger.llm.elias_fano import EliasFano
 from runledger.llm.language_model import load_language_model, train_language_model
 from runledger.llm.ngram_trie import Smoothing
@@ -85,7 +86,10 @@ def test_the_query_against_a_plain_model(spark, sample_dir):
     assert sum(row["score"] for row in unseen) > sum(row["base_score"] for row in unseen)
 
 
-def test_scores_do_not_depend_on_shards_or_on_which_words_are_broadcast(spark, tmp_path):
+def test_scores_depend_neither_on_shards_and_hops_nor_on_the_words_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 4)
     draw, words = random.Random(0), ["of the", *prose(0, 400).split()]
     weights = [1 / rank for rank in range(1, len(words) + 1)]
     texts = [" ".join(draw.choices(words, weights, k=draw.randrange(40))) for _ in range(200)]

@@ -61,6 +61,8 @@ def train_language_model(
         raise ValueError("The discount must lie between 0 and 1, and the strength not below 0")
     spark, texts = docs.sparkSession, docs.selectExpr(f"{TEXT} AS text")
     target = Folder(spark, folder)
+    if target.exists("shards"):
+        raise FileExistsError(f"{folder} already holds a model")
     settings = {"frequent_words": frequent_words, "shard_tokens": shard_tokens}
     with scoped_conf(spark, _FREE_SHUFFLE_FILES), scratch_scope(spark):
         counts = map_batches(texts, _count_words, _VOCABULARY)

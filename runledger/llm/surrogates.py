@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from runledger.functions.sql import literal, literals, stack, summarise
 from runledger.llm.names import FAMILY_ENDINGS, GIVEN_NAMES, HAN_FAMILY_NAMES, LETTERS
+from runledger.operators.filters import narrowed
 from runledger.sources.scratch import materialize
 
 NAME_LISTS = [
@@ -41,6 +42,8 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 12) ->
             "kind", "value AS claimant", f"{_candidate(attempt)} AS surrogate"
         )
         taken = stack(entities.selectExpr("kind", "value AS surrogate"), *settled)
+        if attempt:
+            taken = narrowed(taken, drawn, ["kind", "surrogate"])
         claims = summarise(
             stack(drawn, taken.select("kind", "surrogate")),
             ["kind", "surrogate"],

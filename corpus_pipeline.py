@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences, with the operators of ``runledger.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given. Null and empty texts go in the first stage, repeated
-rows in the second, and a null id, language or source is a value like any other. An empty table
-passes through as an empty result.
+last return the columns that they were given, whatever those are called. Texts are read whole, and
+an empty table passes through every stage as an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +18,45 @@ from runledger.sources.scratch import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and drop short, repetitive and depleted texts."""
+    """Remove each source's boilerplate lines, and drop short, repetitive and depleted texts.
+
+    Null and empty texts are short. Null is a source of its own, and repeated rows fare alike.
+    """
     rows = boxed(docs, "doc_id", "text", "source")
     rows = rows.withColumn("doc", rows["doc"].withField("text", rows["text"].isNull()))
     return unboxed(apply_quality_rules(rows).where("kept"), **new_text(docs, "text"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the row with the largest id. Null equals empty."""
+    """Of identical texts, keep the row with the largest id.
+
+    A null text equals an empty one, a null id ranks lowest, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the row with the smallest id."""
+    """Of each class of near duplicates, keep the row with the smallest id.
+
+    Texts without words form one class, a null id ranks last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, with flatter shares of sources, languages and topics."""
+    """Sample half of the tokens, with flatter shares of sources, languages and topics.
+
+    Null is a source or language of its own, and a null text has no tokens. Repeated rows are taken
+    or left together.
+    """
     return unboxed(mix(with_topics(boxed(docs, "doc_id", "text", "source", "lang")).drop("text")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids into sequences of up to 2048, with one row per piece of a document."""
+    """Pack the token ids into sequences of up to 2048, with one row per piece of a document.
+
+    A null or empty text is the end id alone. Null ids and repeated rows are packed like any others.
+    """
     return pack_documents(docs)
 
 

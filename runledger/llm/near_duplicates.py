@@ -30,7 +30,7 @@ class NearDuplicates(NamedTuple):
     width: int = 5
     bands: int = 24
     rows: int = 5
-    block_bytes: int = 2 << 20
+    block_bytes: int = 256 << 10
 
 
 def near_duplicate_classes(docs: DataFrame, search: NearDuplicates = NearDuplicates()) -> DataFrame:

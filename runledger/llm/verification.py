@@ -23,7 +23,7 @@ from runledger.llm.tasks import Batches, map_batches, map_groups, slices, utf8
 from runledger.sources.scratch import materialize
 
 # A bucket with this many blocks outside its largest component is thinned out before it is tiled.
-CROWDED_BLOCKS = 4
+CROWDED_BLOCKS = 8
 
 _LINKS = "node BIGINT, other BIGINT"
 

@@ -89,7 +89,7 @@ def test_the_query_against_brute_force(spark, sample_dir):
     ]
 
 
-@pytest.mark.parametrize("block_bytes", [2 << 20, 6_000], ids=["whole buckets", "tiles"])
+@pytest.mark.parametrize("block_bytes", [2 << 20, 3_000], ids=["whole buckets", "tiles"])
 def test_crowded_buckets_lose_no_link_and_invent_none(spark, block_bytes):
     base, passage = prose(0, 120), prose(1, 80)
     texts = [edited(base, 1 + seed % 4, seed) for seed in range(90)]

@@ -18,7 +18,7 @@ from runledger.llm.tokens import default_tokenizer, encode_documents
 from runledger.sources.scratch import materialize
 
 # The leftovers of this many tasks are merged together.
-TASKS_PER_MERGE = 32
+TASKS_PER_MERGE = 8
 
 # A sequence id is its task or merge above these bits, then a bit for merges, then a counter.
 _TASK_SHIFT = 37

@@ -70,10 +70,9 @@ def _classify(docs: DataFrame, search: NearDuplicates) -> DataFrame:
     nodes = materialize(nodes, "distinct-texts")
 
     banded = nodes.selectExpr("node", "size", "posexplode(bands) AS (band, bucket)")
-    members = with_totals(
-        banded, ["bucket"], "node", "min(node) AS pivot", "count(*) AS n", having="n > 1"
-    )
-    members = materialize(members.where("node <> pivot").drop("n"), "buckets")
+    members = with_totals(banded, ["bucket"], "node", "count(*) AS n", having="n > 1")
+    members = members.selectExpr("* EXCEPT (n)", "sum(n) OVER (PARTITION BY node) AS company")
+    members = materialize(members, "buckets")
     verifier = Verifier(search.threshold, search.width, search.block_bytes)
     found = verifier.components(members, _texts_of(members, nodes, texts))
 
@@ -100,7 +99,7 @@ def _sketch(texts: DataFrame, search: NearDuplicates) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"],
                     "digest": batch["digest"],
-                    "size": [len(text) + ROW_BYTES for text in content],
+                    "size": [min(len(text) + ROW_BYTES, search.block_bytes) for text in content],
                     "bands": pa.ListArray.from_arrays(bounds, keys.ravel()),
                 }
             )
@@ -111,7 +110,7 @@ def _sketch(texts: DataFrame, search: NearDuplicates) -> DataFrame:
 
 def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``(node, bands, text)`` for the texts that share a bucket. Few others are shuffled."""
-    involved = members.selectExpr("explode(array(node, pivot)) AS node").distinct()
+    involved = members.select("node").distinct()
     wanted = nodes.join(involved.hint("merge"), "node").select("node", "digest", "bands")
     wanted = materialize(wanted, "involved")
     admitted = KeyFilter(wanted, "digest").admit(texts, "digest")

@@ -1,11 +1,12 @@
 """Exact checks of the texts that share a bucket, which find every link without listing all pairs.
 
-First each member is checked against one *pivot* of its bucket, which joins a group of near copies
-with one check per copy. A bucket whose other members still lie in several components is *open*. It
-is cut into tiles of bounded size, where members are checked against those of other components, and
-only links that join two components come out.
+First each member is checked against its bucket's *pivot*: the member with the most ``company`` in
+all its buckets, which tends to be the text that the others derive from. That joins a group of near
+copies with one check per copy. A bucket whose other members still lie in several components is
+*open*. It is cut into tiles of bounded size, where members are checked against those of other
+components, and only links that join two components come out.
 
-``members`` are ``(bucket, band, node, size, pivot)``, and ``texts`` are ``(node, bands, text)``.
+``members`` are ``(bucket, band, node, size, company)``, and ``texts`` are ``(node, bands, text)``.
 """
 
 from typing import NamedTuple
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from runledger.functions.sql import summarise
+from runledger.functions.sql import stack, summarise
 from runledger.llm.arrays import owners, ranges
 from runledger.llm.components import components
 from runledger.llm.grouping import SALTS, join_totals, salted, with_totals
@@ -35,15 +36,17 @@ class Verifier(NamedTuple):
 
     def components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """``(node, component)`` of the graph of all similar pairs that share a bucket."""
+        members = with_totals(members, ["bucket"], "node", "max(struct(company, node)).node pivot")
+        members = materialize(members.where("node <> pivot"), "pivots")
         known = components(self._pivot_links(members, texts))
         labelled = members.join(known.hint("merge"), "node", "left").selectExpr(
             "bucket", "band", "node", "size", "coalesce(component, node) AS component"
         )
         unsettled = _open_buckets(labelled)
-        crowded = unsettled.where(f"minor_size > {CROWDED_BLOCKS * self.block_bytes}")
-        if not crowded.isEmpty():
-            loners = self._without_partners(crowded, texts)
-            thinned = unsettled.join(loners.hint("merge"), "node", "anti")
+        is_crowded = unsettled["minor_size"] > CROWDED_BLOCKS * self.block_bytes
+        if not unsettled.where(is_crowded).isEmpty():
+            hopeful = self._thinned(unsettled.where(is_crowded), texts)
+            thinned = stack(unsettled.where(~is_crowded), hopeful)
             unsettled = _open_buckets(thinned.select(labelled.columns))
         if unsettled.isEmpty():
             return known
@@ -54,6 +57,11 @@ class Verifier(NamedTuple):
         """The threshold, less what rounding may take from a similarity that equals it."""
         return self.threshold - 1e-9
 
+    @property
+    def _reach(self) -> float:
+        """Texts that share weights ``a`` and ``b`` of themselves need ``1/a + 1/b`` within this."""
+        return 1 + 1 / self._floor
+
     def _pivot_links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         def check(batches: Batches) -> Batches:
             for batch in slices(batches):
@@ -71,10 +79,10 @@ class Verifier(NamedTuple):
         paired = join_totals(pairs.join(texts.hint("merge"), "node"), pivots, ["other"])
         return map_batches(paired, check, _LINKS)
 
-    def _without_partners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The nodes that share too little with all other components together to match one text.
+    def _thinned(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Drop the members with too many shingles that no other component has to match anyone.
 
-        These are the many texts that one common passage brings into a bucket.
+        These are the many texts that one common passage or template brings into a bucket.
         """
 
         def explode(batches: Batches) -> Batches:
@@ -89,8 +97,11 @@ class Verifier(NamedTuple):
         shingles = map_batches(nodes.join(texts.hint("merge"), "node"), explode, schema)
         is_shared = "min(component) <> max(component) AS is_shared"
         shared = with_totals(shingles, ["shingle"], "node", is_shared, having="is_shared")
-        hopeful = summarise(shared, ["node"], "sum(weight) AS mass").where(f"mass >= {self._floor}")
-        return nodes.join(hopeful.hint("merge"), "node", "anti").select("node")
+        masses = summarise(shared, ["node"], "sum(weight) AS mass")
+        weighed = materialize(members.join(masses.hint("merge"), "node"), "shared-masses")
+        best = ("max(mass) AS of_all", "max(mass) FILTER (WHERE NOT is_major) AS of_minor")
+        weighed = with_totals(weighed, ["bucket"], "node", *best)
+        return weighed.where(f"1 / mass + 1 / if(is_major, of_minor, of_all) <= {self._reach}")
 
     def _tile_links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Pair each block of the minor components with itself and with every later block."""
@@ -120,7 +131,8 @@ class Verifier(NamedTuple):
         earlier = keys[:, : tile["band"][0].as_py()]
         shingles = weighted_shingles(utf8(tile["text"]), self.width)
         overlaps = _Overlaps(shingles)
-        hopeful = np.flatnonzero(overlaps.shared_mass() >= self._floor)
+        mass = np.maximum(overlaps.shared_mass(), 1e-9)
+        hopeful = np.flatnonzero(1 / mass + 1 / mass.max() <= self._reach)
         links = []
         for rank, own in enumerate(hopeful[~is_major[hopeful]]):
             others = hopeful[rank + 1 :]
@@ -162,7 +174,7 @@ class _Overlaps:
         self._lookup = np.zeros(len(self._ids))
 
     def shared_mass(self) -> np.ndarray:
-        """The weight of each text's shingles that any other has. No similarity exceeds it."""
+        """The weight of each text's shingles that any other has."""
         is_shared = np.bincount(self._ids)[self._ids] > 1
         return np.add.reduceat(self._shingles.weights * is_shared, self._shingles.bounds[:-1])
 

@@ -14,6 +14,7 @@ from runledger.llm.near_duplicates import (
 )
 from runledger.llm.probminhash import signatures, similarity, weighted_shingles
 from runledger.llm.queries import near_duplicates
+from runledger.llm.verification import Verifier
 from tests.llm.support import (
     documents,
     keeps_clashing_columns,
@@ -104,6 +105,15 @@ def test_crowded_buckets_lose_no_link_and_invent_none(spark, block_bytes):
     assert dict(tuples(found.select("doc_id", "class_id"))) == wanted
 
 
+def test_near_copies_of_one_text_need_no_tiles_even_if_unlike_each_other(spark, monkeypatch):
+    monkeypatch.setattr(Verifier, "_tile_links", None)
+    base = prose(0, 150)
+    texts = [edited(base, 3, seed) for seed in range(300)]
+    texts.insert(150, base)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert tuples(found.select("class_id", "class_size").distinct()) == [(0, 301)]
+
+
 @pytest.mark.usefixtures("split_everything")
 def test_components_that_span_tasks(spark, monkeypatch):
     monkeypatch.setattr(components_module, "BLOCKS_PER_TASK", 1)

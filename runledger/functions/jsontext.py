@@ -90,9 +90,11 @@ def _without_deep_values(text: str) -> str:
 
 
 def _untamed(text: str) -> str:
-    parts = f"""split({text}, '"{_DEEP}|{_DEEP}"')"""
+    parts = f"""split(_text, '"{_DEEP}|{_DEEP}"')"""
     shown = f"transform({parts}, (part, n) -> if(n % 2 = 0, part, string(unhex(part))))"
-    return f"replace(replace(array_join({shown}, ''), '{_NAME_FOLLOWS}'), '{_VALUE_FOLLOWS}')"
+    original = f"replace(replace(array_join({shown}, ''), '{_NAME_FOLLOWS}'), '{_VALUE_FOLLOWS}')"
+    is_tamed = f"contains(_text, '{_END}-')"
+    return f"transform(array({text}), _text -> if({is_tamed}, {original}, _text))[0]"
 
 
 def with_object(rows: DataFrame, text: str, names: Sequence[str], alias: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.odd_tables import write_odd_tables
 def spark():
     session = build_session(
         "runledger-tests",
-        master="local[*]",
+        master="local[*,2]",
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -13,8 +13,8 @@ from runledger.llm.words import JoinedTexts, Runs
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-CACHE_SLOTS = 1 << 22
-CACHE_IDS = 1 << 23
+CACHE_SLOTS = 1 << 20
+CACHE_IDS = 1 << 22
 
 # A tokenizer that gives the same ids for this text whole and word by word may use the cache.
 _PROBE = " It's a\ttest, isn't it...\n\n  Yes.\x0bÉté,\r\nnaïve 3.14  (a.b,c) -x. 'd 東京 A,.! "

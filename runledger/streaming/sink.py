@@ -72,9 +72,9 @@ def append_unseen(
 
     Rows of one key must be copies, so that a repeat is found in the partition that it belongs in.
     """
-    rows = batch.distinct()
     if not transaction.has(table):
-        return transaction.append(table, rows)
+        return transaction.append(table, batch.distinct())
     with cached(batch):
         seen = transaction.read(table, transaction.partitions_of(table, batch))
-        return transaction.append(table, rows.join(seen, key, "anti").select(batch.columns))
+        unseen = batch.dropDuplicates(key).join(seen, key, "anti")
+        return transaction.append(table, unseen.select(batch.columns))

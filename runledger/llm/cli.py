@@ -14,7 +14,7 @@ from runledger.llm.packing import assemble_sequences, pack_documents
 from runledger.llm.pii import replace_personal_data
 from runledger.llm.quality import apply_quality_rules
 from runledger.llm.scoring import score_documents
-from runledger.llm.secrets import scan_secrets
+from runledger.llm.secret_scan import scan_secrets
 from runledger.llm.sharding import write_shards
 from runledger.llm.token_files import write_token_files
 from runledger.llm.topics import with_topics

@@ -11,7 +11,7 @@ from runledger.llm.packing import pack_documents
 from runledger.llm.pii import replace_personal_data
 from runledger.llm.quality import MEASURES, apply_quality_rules
 from runledger.llm.scoring import score_documents
-from runledger.llm.secrets import scan_secrets
+from runledger.llm.secret_scan import scan_secrets
 from runledger.llm.sharding import assign_shards, shard_of
 from runledger.llm.token_files import read_token_files, write_token_files
 from runledger.llm.topics import with_topics

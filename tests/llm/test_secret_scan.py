@@ -6,7 +6,7 @@ import re
 from operator import itemgetter
 
 from runledger.llm.queries import secret_ownership
-from runledger.llm.secrets import scan_secrets
+from runledger.llm.secret_scan import scan_secrets
 from tests.llm.support import documents, has_all_odd_values, odd_documents, sample_texts
 from tests.support import records
 

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
+FETCH_BYTES = 4 << 20
+
 
 def write_arrays(uri: str, magic: bytes, arrays: Iterable[np.ndarray]) -> None:
     """The file appears whole or not at all, so a task that is lost leaves no part of it."""
@@ -27,17 +29,21 @@ def write_arrays(uri: str, magic: bytes, arrays: Iterable[np.ndarray]) -> None:
 
 
 def read_arrays(uri: str, magic: bytes) -> Iterator[np.ndarray]:
-    """Views into the file, which is memory-mapped if it is mounted and fetched if it is not."""
+    """Views into a memory map if the file is mounted. Otherwise each array is fetched when due."""
     system, path = FileSystem.from_uri(uri)
-    is_mounted = isinstance(system, LocalFileSystem)
-    with pa.memory_map(path) if is_mounted else system.open_input_file(path) as stream:
-        words = np.frombuffer(stream.read_buffer(), "<i8")
-    if words[:1].tobytes() != magic:
-        raise ValueError(f"{uri} does not start with {magic!r}")
-    position = 1
-    while position < len(words):
-        end = position + 1 + int(words[position])
-        if not position < end <= len(words):
-            raise ValueError(f"{uri} is cut off or damaged")
-        yield words[position + 1 : end]
-        position = end
+    with _open(system, path) as stream:
+        if stream.read(8) != magic:
+            raise ValueError(f"{uri} does not start with {magic!r}")
+        unread = system.get_file_info(path).size - 8
+        while unread:
+            size = 8 * int.from_bytes(stream.read(8), "little")
+            unread -= 8 + size
+            if unread < 0:
+                raise ValueError(f"{uri} is cut off or damaged")
+            yield np.frombuffer(stream.read_buffer(size), "<i8")
+
+
+def _open(system: FileSystem, path: str) -> pa.NativeFile:
+    if isinstance(system, LocalFileSystem):
+        return pa.memory_map(path)
+    return system.open_input_stream(path, compression=None, buffer_size=FETCH_BYTES)

@@ -21,21 +21,28 @@ from runledger.llm.arrays import bounds_of
 from runledger.llm.documents import ID_AND_TEXT
 from runledger.llm.tasks import Batches, map_batches, slices, utf8
 from runledger.llm.tokens import default_tokenizer, encode_documents
+from runledger.llm.words import Runs
 from runledger.operators.ordered import position_block, with_preceding
 from runledger.sources.files import Folder
 
 MAGIC = b"TOKS8B01"
 
-_FILE_SCHEMA = "part BIGINT, name STRING, n_ids BIGINT, min_doc_id BIGINT, max_doc_id BIGINT"
+_FILE = "name STRING, n_ids BIGINT, min_doc_id BIGINT, max_doc_id BIGINT"
+_INDEX = f"{_FILE}, part BIGINT, start BIGINT"
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 1
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str | None = None,
+    end_id: int = 1,
+    file_ids: int = 1 << 26,
 ) -> None:
     """Encode every document, followed by ``end_id``, into a new folder that executors share.
 
-    The index is written last and names only the files of tasks that succeeded, so what a lost
-    executor leaves behind is never read.
+    A file ends with the segment in which it reaches ``file_ids``, about 150 MB by default, however
+    much its task has to write. No document spans two files. The index is written last and names
+    only the files of tasks that succeeded, so what a lost executor leaves behind is never read.
 
     A null or empty text is ``end_id`` alone. Null ids come first, rows that tie in their id follow
     a hash of the text, and repeated rows are all written. Other columns are ignored whatever their
@@ -47,16 +54,22 @@ def write_token_files(
     parts, tokenizer_path = f"{target.arrow_uri}/parts", tokenizer_path or default_tokenizer()
 
     def write(batches: Batches) -> Batches:
-        pieces = slices(batches)
-        if (first := next(pieces, None)) is not None:
-            yield _write_file(chain([first], pieces), parts, tokenizer_path, end_id)
+        task = TaskContext.get().partitionId()
+        segments = (
+            (batch["doc_id"], encode_documents(utf8(batch["text"]), tokenizer_path, end_id))
+            for batch in slices(batches)
+        )
+        for number, first in enumerate(segments):
+            name = f"{task:06d}-{number:04d}-{uuid.uuid4().hex}.s8b"
+            summary = _write_file(f"{parts}/{name}", chain([first], segments), file_ids)
+            yield pa.record_batch({"task": [task], "number": [number], "name": [name]} | summary)
 
     rows = docs.selectExpr(*ID_AND_TEXT).selectExpr("*", "xxhash64(text) AS tie")
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    files = map_batches(ordered, write, _FILE_SCHEMA)
-    block = position_block(files, "part")
-    index = with_preceding(files, [], ["part"], block, totals={"start": "n_ids"})
-    index.write.parquet(target.path_of("index"))
+    files = map_batches(ordered, write, f"task BIGINT, number BIGINT, {_FILE}")
+    block, totals = position_block(files, "task"), {"part": "1", "start": "n_ids"}
+    index = with_preceding(files, [], ["task", "number"], block, totals=totals)
+    index.drop("task", "number").write.parquet(target.path_of("index"))
 
 
 def read_token_files(
@@ -75,34 +88,33 @@ def read_token_files(
             for file in batch.to_pylist():
                 yield from _read_file(f"{parts}/{file['name']}", file["start"], between)
 
-    index = spark.read.schema(f"{_FILE_SCHEMA}, start BIGINT").parquet(source.path_of("index"))
+    index = spark.read.schema(_INDEX).parquet(source.path_of("index"))
     if between:
         index = index.where(f"max_doc_id >= {between[0]} AND min_doc_id <= {between[1]}")
     files = index.repartitionById(max(index.count(), 1), index["part"].cast("int"))
     return map_batches(files, read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 
 
-def _write_file(batches: Batches, parts: str, tokenizer_path: str, end_id: int) -> pa.RecordBatch:
-    part = TaskContext.get().partitionId()
-    name = f"{part:06d}-{uuid.uuid4().hex}.s8b"
+def _write_file(uri: str, segments: Iterator[tuple[pa.Array, Runs]], file_ids: int) -> dict:
+    """Take segments until the file is full, and return the columns of its row in the index."""
     n_ids, extremes = 0, []
 
     def arrays() -> Iterator[np.ndarray]:
         nonlocal n_ids
-        for batch in batches:
-            ids = encode_documents(utf8(batch["text"]), tokenizer_path, end_id)
-            known = batch["doc_id"].drop_null().to_pylist()
+        for doc_ids, ids in segments:
+            known = doc_ids.drop_null().to_pylist()
             n_ids += len(ids.values)
             extremes.extend(known[:1] + known[-1:])
-            yield batch["doc_id"].fill_null(0).to_numpy()
-            yield np.flatnonzero(batch["doc_id"].is_null())
+            yield doc_ids.fill_null(0).to_numpy()
+            yield np.flatnonzero(doc_ids.is_null())
             yield bounds_of(ids.sizes)
             yield from simple8b.encode(ids.values)
+            if n_ids >= file_ids:
+                break
 
-    write_arrays(f"{parts}/{name}", MAGIC, arrays())
+    write_arrays(uri, MAGIC, arrays())
     lowest, highest = (pa.array([pick(extremes, default=None)], pa.int64()) for pick in (min, max))
-    file = {"part": [part], "name": [name], "n_ids": [n_ids]}
-    return pa.record_batch(file | {"min_doc_id": lowest, "max_doc_id": highest})
+    return {"n_ids": [n_ids], "min_doc_id": lowest, "max_doc_id": highest}
 
 
 def _read_file(uri: str, start: int, between: tuple[int, int] | None) -> Batches:

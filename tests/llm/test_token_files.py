@@ -3,13 +3,16 @@ import os
 import zlib
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
-from runledger.llm import simple8b
+from runledger.llm import array_files, simple8b
 from runledger.llm.array_files import read_arrays, write_arrays
 from runledger.llm.queries import token_id_files
 from runledger.llm.token_files import read_token_files, write_token_files
@@ -95,6 +98,34 @@ def test_odd_rows_ranges_and_files_of_lost_tasks(spark, tmp_path):
         write_token_files(documents(spark, []), folder)
 
 
+def test_a_task_starts_a_new_file_whenever_one_is_full(spark, target):
+    # Each text is a segment of its own, and two of them fill a file.
+    words, repeats = ["apple", "house", "river", "stone", "water"], 200_000
+    docs = documents(spark, [(n, f"{word} " * repeats) for n, word in enumerate(words)])
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_files(docs, target, file_ids=2 * repeats)
+    index = spark.read.parquet(f"{target}/index").select("part", "min_doc_id", "max_doc_id")
+    assert tuples(index) == [(0, 0, 1), (1, 2, 3), (2, 4, 4)]
+    wanted = [
+        (n, n * (repeats + 1), zlib.crc32(as_bytes(token_ids(word)[:-1] * repeats + (1,))))
+        for n, word in enumerate(words)
+    ]
+    for between, rows in {None: wanted, (1, 2): wanted[1:3], (7, 9): []}.items():
+        stored = read_token_files(spark, target, between)
+        assert tuples(stored.selectExpr("doc_id", "start", "crc32(ids)")) == rows
+
+
+def test_a_file_that_is_not_mounted_is_never_held_whole(tmp_path, monkeypatch):
+    system = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    remote = SimpleNamespace(from_uri=lambda uri: (system, uri))
+    monkeypatch.setattr(array_files, "FileSystem", remote)
+    sizes = [0, *[array_files.FETCH_BYTES // 32] * 20, 0]
+    write_arrays("parts/arrays", b"12345678", map(np.arange, sizes))
+    limit = pa.total_allocated_bytes() + 2 * array_files.FETCH_BYTES
+    for size, array in zip(sizes, read_arrays("parts/arrays", b"12345678"), strict=True):
+        assert np.array_equal(array, np.arange(size)) and pa.total_allocated_bytes() < limit
+
+
 def test_an_empty_table(spark, target):
     write_token_files(documents(spark, []), target)
     assert read_token_files(spark, target).isEmpty()

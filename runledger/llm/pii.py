@@ -18,10 +18,28 @@ EMAIL = (
     rf"(?:[{_ALPHANUMERIC}-]++\.){{1,126}}[{_ALPHANUMERIC}&&\D]{{2,}}"
 )
 
+# The length of an international bank account number, by its country code.
+IBAN_LENGTHS = {
+    "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27,
+    "GB": 22, "GR": 27, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25,
+    "SE": 24,
+}
+_ACCOUNT = "|".join(
+    rf"{country}\d\d(?: ?[A-Z\d]{{4}}){{{(length - 5) // 4}}} ?[A-Z\d]{{{(length - 5) % 4}}}\d"
+    for country, length in IBAN_LENGTHS.items()
+)
+
+# Only global and local unicast addresses, so that slices and scopes in source code do not count.
+_GROUP = r"(?::\p{XDigit}{1,4}+)"
+_UNICAST = rf"(?=(?:[23]\p{{XDigit}}|[fF][cdCD])\p{{XDigit}}{{2}}{_GROUP}|(?i:fe80):)"
+_IPV6 = rf"{_UNICAST}\p{{XDigit}}{{4}}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"
+
 # Kinds of numbers, each as it is usually written.
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 NUMBERS = {
     "ip_address": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
+    "ipv6_address": _IPV6,
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_ACCOUNT})",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "phone": (
@@ -29,7 +47,7 @@ NUMBERS = {
     ),
 }
 NUMBER = (
-    rf"(?=[\d+(])(?<![{_ALPHANUMERIC}])(?<!\d\.)(?:{'|'.join(NUMBERS.values())})"
+    rf"(?=[\d+(A-Zf])(?<![{_ALPHANUMERIC}])(?<!\d\.)(?:{'|'.join(NUMBERS.values())})"
     rf"(?![{_ALPHANUMERIC}]|\.\d)"
 )
 
@@ -64,10 +82,10 @@ HAN_NAME = (
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row with surrogates in its ``text``, and ``n_replaced``, the number of replacements.
 
-    It finds e-mail and IPv4 addresses, and phone, card and national id numbers. It finds a person
-    by a title or a listed given name, and then also wherever a part of that name stands alone in
-    the document. Surrogates have the type, script, gender, case and punctuation of what they
-    replace, and card numbers pass the Luhn check.
+    It finds e-mail, IPv4 and IPv6 addresses, and phone, card, bank account and national id numbers.
+    It finds a person by a title or a listed given name, and then also wherever a part of that name
+    stands alone in the document. Surrogates have the type, script, gender, case and punctuation of
+    what they replace. Cards keep their network and accounts their country, with valid check digits.
 
     An entity has one surrogate in the whole corpus, however it is written, and no other entity has
     the same (see :func:`assign_surrogates`). Whoever holds ``key``, or sees the hashes derived from
@@ -132,7 +150,16 @@ def _kind() -> str:
     )
 
 
+def _all_groups() -> str:
+    """An IPv6 address with none of its groups left out, and without leading zeros."""
+    zeros = "':' || repeat('0:', 8 - regexp_count(mention, '[^:]+'))"
+    return f"regexp_replace(replace(lower(mention), '::', {zeros}), ':0+(?=[^:])', ':')"
+
+
 _VALUE = f"""CASE
+    WHEN kind = 'ipv6_address' THEN {_all_groups()}
+    WHEN kind = 'ip_address' THEN regexp_replace(mention, '(?<![0-9])0+(?=[0-9])', '')
+    WHEN kind = 'iban' THEN replace(lower(mention), ' ')
     WHEN kind = 'phone' THEN right(regexp_replace(mention, '[^0-9]', ''), {PHONE_DIGITS})
     WHEN kind IN ('card', 'national_id') THEN regexp_replace(mention, '[^0-9]', '')
     ELSE lower(mention) END"""
@@ -140,18 +167,26 @@ _VALUE = f"""CASE
 
 def _written() -> str:
     """The surrogate in the mention's own format."""
-    # From the end, each piece of a number is a digit and the punctuation before it.
-    pieces = "regexp_extract_all(reverse(mention), '[0-9][^0-9]*', 0)"
+    # From the end, each piece of a number is a digit or capital and the punctuation before it.
+    pieces = "regexp_extract_all(reverse(mention), '[0-9A-Z][^0-9A-Z]*', 0)"
     digits = (
-        f"zip_with({pieces}, split(reverse(surrogate), ''),"
+        f"zip_with({pieces}, split(reverse(upper(surrogate)), ''),"
         " (piece, digit) -> coalesce(digit || substring(piece, 2), piece))"
     )
+    # An IPv6 surrogate has its zeros where the address has, so they can be left out the same way.
+    group = "'[1-9a-fA-F][0-9a-fA-F]*'"
+    cased = "if(mention = lower(mention), surrogate, upper(surrogate))"
+    groups = (
+        f"zip_with(split(mention, {group}), regexp_extract_all({cased}, {group}, 0),"
+        " (gap, new) -> concat_ws('', gap, new))"
+    )
     letters = (
         "zip_with(split(surrogate, ''), split(mention, ''),"
         " (new, old) -> if(old <> lower(old), upper(new), new))"
     )
     return f"""CASE
         WHEN startswith(surrogate, '<') THEN surrogate
-        WHEN kind IN ('phone', 'card', 'national_id') THEN reverse(array_join({digits}, ''))
+        WHEN kind IN ('phone', 'card', 'iban', 'national_id') THEN reverse(array_join({digits}, ''))
+        WHEN kind = 'ipv6_address' THEN array_join({groups}, '')
         WHEN kind = 'email' THEN array_join({letters}, '')
         ELSE initcap(surrogate) END"""

@@ -5,6 +5,7 @@ An *entity* is a ``kind`` and a ``value`` in canonical form: lower case, or digi
 
 import hashlib
 import hmac
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 
@@ -82,6 +83,8 @@ def _candidate(attempt: int) -> str:
     return f"""CASE kind
         WHEN 'email' THEN {_email()}
         WHEN 'ip_address' THEN {_ip_address(attempt < SAME_WIDTH_ATTEMPTS)}
+        WHEN 'ipv6_address' THEN {_ipv6_address()}
+        WHEN 'iban' THEN {_iban()}
         WHEN 'card' THEN {card} || {_check_digit(card)}
         WHEN 'family_name' THEN {_family_name(attempt)}
         ELSE {_digits("length(value)")} END"""
@@ -139,6 +142,23 @@ def _ip_address(same_widths: bool) -> str:
     return f"array_join(transform(split(value, '[.]'), (part, n) -> string({part})), '.')"
 
 
+def _ipv6_address() -> str:
+    """Other groups of the same widths. Zeros stay, and the first group, which tells the scope."""
+    lowest = "shiftleft(1, 4 * length(part) - 4)"
+    drawn = f"lower(hex({lowest} + {_draw('n', 15 << 12)} % (15 * {lowest})))"
+    part = f"if(n = 0 OR part = '0', part, {drawn})"
+    return f"array_join(transform(split(value, ':'), (part, n) -> {part}), ':')"
+
+
+def _iban() -> str:
+    """Other digits and letters in the same country, with check digits by the rule of modulo 97."""
+    character = f"if(old > '9', {_pick('n', ascii_lowercase)}, string({_draw('n', 10)}))"
+    account = f"array_join(transform(split(substring(value, 5), ''), (old, n) -> {character}), '')"
+    step = "(rest, sign) -> (rest * if(sign > '9', 100, 10) + int(conv(sign, 36, 10))) % 97"
+    rest = f"aggregate(split({account} || left(value, 2) || '00', ''), 0, {step})"
+    return f"left(value, 2) || lpad(string(98 - {rest}), 2, '0') || {account}"
+
+
 def _family_name(attempt: int) -> str:
     """Syllables in the name's script with an ending of its gender; one more for each attempt."""
     stem = f"transform(sequence(0, {2 * attempt + 5}), n -> {_letter('left(value, 1)')})"

@@ -1,6 +1,7 @@
 """All people, addresses and numbers here are made up for the tests."""
 
 import re
+from ipaddress import ip_address
 
 import pytest
 
@@ -21,6 +22,10 @@ TEXTS = {
     "identifiers": "🚚 Jo.Bloggs7@Mail.example.org, +1 (202) 555-0143; 10.0.12.7. 078-05-1120",
     "again": "202.555.0143 or jo.bloggs7@mail.example.org",
     "cards": "4111 1111 1111 1112 and 4111111111111112 and 3782-822463-10005",
+    "accounts": "DE00 1234 5678 9012 3456 78, DE00123456789012345678, GB00 TEST 1234 5612 3456 78",
+    "ipv6": "2001:db8::8a2e:70 2001:0DB8:0000:0:0:0:8A2E:0070 2001:db8:8a2e::70 fe80::1ff:fe23",
+    "padded": "10.0.12.7 010.000.012.007",
+    "code": "x[2000::2], face::add, ::1, 12:30:45, NO12 THIS THAT ONE, DE12ABCDEF0123456789ABCDEF01",
     "people": "Anna Keller met Dr. Paul O'Neil. Later Anna told Ms. Keller's son; Paulo left.",
     "elsewhere": "Frau Keller",
     "cyrillic": "Ольга Смирнова и Иван Петров",
@@ -65,6 +70,24 @@ def test_cards_keep_their_network_and_pass_the_luhn_check(rewritten):
         assert sum(term // 10 + term % 10 for term in terms) % 10 == 0
 
 
+def test_accounts_keep_their_country_and_have_valid_check_digits(rewritten):
+    assert shape(rewritten["accounts"]) == shape(TEXTS["accounts"])
+    spaced, plain, other = rewritten["accounts"].replace(" ", "").split(",")
+    assert spaced == plain and (plain[:2], other[:2]) == ("DE", "GB")
+    for account in (plain, other):
+        assert not re.search("123456|TEST", account)
+        assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
+def test_an_address_has_one_surrogate_in_all_its_spellings(rewritten):
+    short, full, other, local = surrogates = list(map(ip_address, rewritten["ipv6"].split()))
+    assert short == full != other and local.is_link_local
+    assert not set(surrogates) & set(map(ip_address, TEXTS["ipv6"].split()))
+    assert re.sub(r"\w", "x", rewritten["ipv6"]) == re.sub(r"\w", "x", TEXTS["ipv6"])
+    plain, padded = rewritten["padded"].split()
+    assert plain == padded != "10.0.12.7"
+
+
 def test_names_keep_gender_script_and_coreference(rewritten):
     pattern = r"(\w+) (\w+) met Dr\. (\w+) (\w+)\. Later \1 told Ms\. \2's son; Paulo left\."
     her, family, him, other_family = re.fullmatch(pattern, rewritten["people"]).groups()
@@ -82,7 +105,7 @@ def test_names_keep_gender_script_and_coreference(rewritten):
 
 
 def test_look_alikes_are_left_alone(rewritten):
-    assert rewritten["clean"] == TEXTS["clean"]
+    assert rewritten["clean"] == TEXTS["clean"] and rewritten["code"] == TEXTS["code"]
 
 
 @pytest.mark.usefixtures("split_everything")

@@ -1,14 +1,16 @@
 """The command line: ``python -m runledger.llm <operator> <documents> <output>``."""
 
 import argparse
+import json
 import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.llm.documents import boxed, unboxed
 from runledger.llm.exact_duplicates import drop_exact_duplicates
 from runledger.llm.language_model import load_language_model, train_language_model
-from runledger.llm.mixing import mix
+from runledger.llm.mixing import DEFAULT_TARGETS, Target, Tempered, mix, mix_report
 from runledger.llm.near_duplicates import drop_near_duplicates
 from runledger.llm.packing import assemble_sequences, pack_documents
 from runledger.llm.pii import replace_personal_data
@@ -33,7 +35,8 @@ OPERATORS: dict[str, Callable[[DataFrame, argparse.Namespace], object]] = {
     "score": lambda docs, given: score_documents(
         docs, load_language_model(docs.sparkSession, given.model)
     ),
-    "mix": lambda docs, given: mix(with_topics(docs), budget=given.budget),
+    "mix": lambda docs, given: mix(_described(docs), given.targets, given.budget),
+    "mix-report": lambda docs, given: mix_report(_described(docs), given.targets, given.budget),
     "shard": lambda docs, given: write_shards(docs, given.output, given.shards),
     "pack": lambda docs, given: assemble_sequences(
         pack_documents(docs, given.capacity, tokenizer_path=given.tokenizer), given.capacity
@@ -53,6 +56,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--capacity", type=int, default=2048, help="pack: tokens per sequence")
     parser.add_argument("--model", help="score: the folder that 'train' wrote")
     parser.add_argument("--shards", type=int, default=40, help="shard: number of shards")
+    parser.add_argument(
+        "--targets",
+        type=_targets,
+        default=DEFAULT_TARGETS,
+        help='mix: weights or an exponent per column, as in {"lang": {"en": 2}, "source": 0.5}',
+    )
     parser.add_argument("--tokenizer", help="pack, token-files: a file of the tokenizers library")
     given = parser.parse_args(argv)
     if given.operator == "score" and not given.model:
@@ -62,3 +71,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = OPERATORS[given.operator](spark.read.parquet(given.documents), given)
     if isinstance(result, DataFrame):
         result.write.parquet(given.output)
+
+
+def _targets(text: str) -> dict[str, Target]:
+    return {
+        column: target if isinstance(target, dict) else Tempered(float(target))
+        for column, target in dict(json.loads(text)).items()
+    }
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    """The documents with ``n_tokens`` and ``topic``, which are only derived if they lack them."""
+    missing = [name for name in ("n_tokens", "topic") if name not in docs.columns]
+    return unboxed(with_topics(boxed(docs, "text")), **{name: name for name in missing})

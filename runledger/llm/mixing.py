@@ -11,13 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.sql import identifier, literal, summarise
+from runledger.functions.sql import identifier, literal, stack, summarise
 from runledger.llm.documents import boxed, unboxed
 from runledger.llm.grouping import with_totals
 from runledger.operators.joins import join_salted
 from runledger.session import block_rows
 from runledger.sources.scratch import materialize
 
+TOLERANCE = 1e-3
+MAX_SWEEPS = 40
 SWEEPS_PER_CHECK = 4
 
 # Cells that fill at most this many blocks are raked by one task, which needs no shuffle.
@@ -66,8 +68,8 @@ def rake(
     targets: Mapping[str, Target] = DEFAULT_TARGETS,
     budget: float = 0.5,
     tokens: str = "n_tokens",
-    tolerance: float = 1e-3,
-    max_sweeps: int = 40,
+    tolerance: float = TOLERANCE,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """``(cell, tokens, probability)``, where ``cell`` is a JSON array of the target columns.
 
@@ -79,9 +81,48 @@ def rake(
     share. Raking ends when a sweep over all columns moves no probability by more than
     ``tolerance``, or after ``max_sweeps``. If targets contradict each other, later ones prevail.
     """
+    cells = _raked(docs, targets, budget, tokens, tolerance, max_sweeps)
+    return cells.selectExpr("cell", "tokens", "least(weight, 1) AS probability")
+
+
+def mix_report(
+    docs: DataFrame,
+    targets: Mapping[str, Target] = DEFAULT_TARGETS,
+    budget: float = 0.5,
+    tokens: str = "n_tokens",
+) -> DataFrame:
+    """``(column, value, tokens, wanted_tokens, expected_tokens)`` for each value of each target.
+
+    ``expected_tokens`` is what :func:`mix` takes on average. Where it differs from the wanted ones,
+    the value is too scarce or the targets contradict each other. Odd rows count as in :func:`rake`,
+    and an empty table gives no rows.
+    """
+    cells = _raked(docs, targets, budget, tokens, TOLERANCE, MAX_SWEEPS)
+    levels = (
+        summarise(
+            cells,
+            [f"{literal(column)} AS column", f"from_json({margin}, 'ARRAY<STRING>')[0] AS value"],
+            "sum(tokens) AS tokens",
+            f"max(goal_of_{margin}) AS wanted_tokens",
+            "sum(tokens * least(weight, 1)) AS expected_tokens",
+        )
+        for column, margin in zip(targets, _margins(targets))
+    )
+    return stack(*levels)
+
+
+def _raked(
+    docs: DataFrame,
+    targets: Mapping[str, Target],
+    budget: float,
+    tokens: str,
+    tolerance: float,
+    max_sweeps: int,
+) -> DataFrame:
+    """The cells with their ``weight``, and for each margin their value and its goal."""
     if not targets or not 0 < budget <= 1:
         raise ValueError("Mixing needs a target, and a budget above 0 and up to 1")
-    margins = [f"margin_{index}" for index in range(len(targets))]
+    margins = _margins(targets)
     rows = docs.selectExpr(
         f"{_cell(targets)} AS cell",
         *(f"{_cell([column])} AS {margin}" for column, margin in zip(targets, margins)),
@@ -113,7 +154,11 @@ def rake(
             cells = materialize(cells, "raked")
             if cells.where(f"abs(least(weight, 1) - before) > {tolerance} * before").isEmpty():
                 break
-    return cells.selectExpr("cell", "tokens", "least(weight, 1) AS probability")
+    return cells
+
+
+def _margins(targets: Mapping[str, Target]) -> list[str]:
+    return [f"margin_{index}" for index in range(len(targets))]
 
 
 def _cell(columns) -> str:

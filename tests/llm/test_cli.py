@@ -2,6 +2,7 @@ import pytest
 
 from runledger.llm.cli import KEY_VARIABLE, main
 from tests.llm.support import documents, prose
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -23,6 +24,15 @@ def test_a_trained_model_scores_in_a_later_call(spark, source, tmp_path, target)
     assert spark.read.parquet(target).where("n_known = 21 AND score < 0").count() == 6
 
 
+def test_a_mix_follows_given_weights_and_keeps_the_tables_own_topics(spark, tmp_path, target):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(6)])
+    source = str(tmp_path / "documents")
+    docs.selectExpr("*", "if(doc_id < 2, 'maths', 'chat') AS topic").write.parquet(source)
+    main(["mix", source, target, "--targets", '{"source": 1, "topic": {"maths": 1}}'])
+    taken = spark.read.parquet(target).select("doc_id", "topic", "n_tokens")
+    assert tuples(taken) == [(0, "maths", 20), (1, "maths", 20)]
+
+
 def test_surrogates_are_refused_without_a_key(source, target, monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="need a key"):

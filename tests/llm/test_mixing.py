@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from runledger.llm import mixing
-from runledger.llm.mixing import Tempered, mix, rake
+from runledger.llm.mixing import Tempered, mix, mix_report, rake
 from runledger.llm.topics import with_topics
 from tests.llm.support import (
     ODD_ROWS,
@@ -76,6 +76,17 @@ def test_a_scarce_value_is_taken_whole_and_an_unwanted_one_left_out(skewed):
     assert probabilities[None] == 1 and probabilities["books"] == 0 < probabilities["web"] < 0.2
 
 
+def test_the_report_shows_which_value_falls_short(skewed):
+    targets = {"source": {None: 9, "web": 1}}
+    report = {row["value"]: row for row in records(mix_report(skewed, targets, budget=0.5))}
+    total = skewed.selectExpr("sum(n_tokens)").first()[0]
+    assert report[None]["wanted_tokens"] == pytest.approx(0.45 * total)
+    assert report[None]["expected_tokens"] == report[None]["tokens"] < 0.2 * total
+    assert report["web"]["expected_tokens"] == pytest.approx(0.05 * total)
+    assert report["books"]["expected_tokens"] == report["books"]["wanted_tokens"] == 0
+    assert mix_report(skewed.limit(0), targets).isEmpty()
+
+
 def test_topics_and_sizes(spark):
     texts = ["The Court kept its rights token", " install\tthe\nserver ", "court server", "plain"]
     described = with_topics(documents(spark, enumerate(texts)))

@@ -98,44 +98,41 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("Surrogates need a key")
-    rows = boxed(docs, "xxhash64(doc_id, text) AS row")
-    mentions = _with_mentions(rows).selectExpr("row", "explode(array_distinct(mentions)) mention")
+    rows = boxed(docs, "struct(doc_id, xxhash64(text) AS text_hash) AS row")
+    found = "posexplode(regexp_extract_all(doc.text, pattern, 0)) AS (place, mention)"
+    mentions = _with_pattern(rows).selectExpr("row", found)
     mentions = mentions.selectExpr("*", f"{_kind()} AS kind").selectExpr("*", f"{_VALUE} AS value")
     mentions = materialize(mentions, "mentions")
 
     entities = materialize(mentions.select("kind", "value").distinct(), "entities")
     matched = join_salted(mentions, assign_surrogates(entities, key), ["kind", "value"], "row")
-    replacements = summarise(
-        matched, ["row"], f"map_from_entries(collect_set(struct(mention, {_written()}))) AS new"
-    )
+    # Replacements are listed in order, since Spark would search a map from its start for each one.
+    in_order = f"sort_array(collect_set(struct(place, {_written()} AS written))).written AS new"
+    replacements = summarise(matched, ["row"], in_order)
 
     rows = KeyFilter(mentions, "row").flag(rows, "row", "is_suspect")
     suspects = rows.where("is_suspect").join(replacements.hint("merge"), "row", "left")
-    pieces = (
-        "zip_with(split(doc.text, pattern), mentions,"
-        " (gap, mention) -> if(mention IS NULL, gap, gap || new[mention]))"
-    )
-    rewritten = _with_mentions(suspects).selectExpr(
-        "doc", f"array_join({pieces}, '') AS text", "coalesce(array_size(mentions), 0) AS count"
+    pieces = "zip_with(split(doc.text, pattern), new, (gap, next) -> concat_ws('', gap, next))"
+    rewritten = _with_pattern(suspects).selectExpr(
+        "doc",
+        f"if(new IS NULL, doc.text, array_join({pieces}, '')) AS text",
+        "coalesce(array_size(new), 0) AS count",
     )
     untouched = rows.where("NOT is_suspect").selectExpr("doc", "doc.text", "0")
     return unboxed(rewritten.union(untouched), **new_text(docs, "text"), n_replaced="bigint(count)")
 
 
-def _with_mentions(rows: DataFrame) -> DataFrame:
-    """Add the ``pattern`` of each text, which includes its own people, and its ``mentions``."""
+def _with_pattern(rows: DataFrame) -> DataFrame:
+    """Add the ``pattern`` of the mentions in each text, which includes its own people."""
     full_names = f"array_join(regexp_extract_all(doc.text, {literal(FULL_NAME)}, 0), ' ')"
     parts = f"array_except(split({full_names}, '[. ]+'), array({literals(TITLES)}))"
     people = (
-        f"concat({literal(f'|(?<![{_ALPHANUMERIC}])(?:')}, names,"
+        f"concat({literal(rf'|(?=\p{{Lu}})(?<![{_ALPHANUMERIC}])(?:')}, names,"
         f" {literal(f')(?![{_ALPHANUMERIC}])')})"
     )
     fixed = literal(f"{EMAIL}|{NUMBER}|{HAN_NAME}")
-    return (
-        rows.selectExpr("*", f"array_join(sort_array({parts}, false), '|') AS names")
-        .selectExpr("*", f"{fixed} || if(names = '', '', {people}) AS pattern")
-        .selectExpr("*", "regexp_extract_all(doc.text, pattern, 0) AS mentions")
-    )
+    named = rows.selectExpr("*", f"array_join(sort_array({parts}, false), '|') AS names")
+    return named.selectExpr("*", f"{fixed} || if(names = '', '', {people}) AS pattern")
 
 
 def _kind() -> str:

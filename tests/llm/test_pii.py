@@ -9,6 +9,8 @@ from runledger.llm.names import GIVEN_NAMES, HAN_FAMILY_NAMES
 from runledger.llm.pii import replace_personal_data
 from runledger.llm.queries import pii_surrogates
 from runledger.llm.surrogates import assign_surrogates
+from runledger.operators.filters import FILTER_WORDS
+from runledger.session import scoped_conf
 from tests.llm.support import (
     documents,
     has_all_odd_values,
@@ -122,6 +124,17 @@ def test_a_crowded_format_still_gives_distinct_surrogates(spark):
     assert 200 < sum(len(surrogate) == 3 for surrogate in surrogates.values()) < 400
 
 
+def test_a_long_list_of_addresses_keeps_its_order_and_a_full_filter_changes_no_other_text(spark):
+    addresses = [f"member{number}@lists.example.org" for number in range(20_000)]
+    rows = [(0, " ".join(addresses)), (0, "\n".join(reversed(addresses)))]
+    rows += [(1, "plain"), (2, None), (3, ""), *enumerate(addresses[:500], 4)]
+    with scoped_conf(spark, {FILTER_WORDS: "1"}):
+        texts = [row[1] for row in tuples(replace_personal_data(documents(spark, rows), "k"))]
+    forwards, backwards = (text.split() for text in sorted(texts[:2], key=lambda it: "\n" in it))
+    assert forwards == backwards[::-1] and len({*forwards, *addresses}) == 2 * len(addresses)
+    assert texts[2:] == ["plain", None, "", *forwards[:500]]
+
+
 def test_odd_rows_come_back_unchanged(spark):
     docs = odd_documents(spark, "n_replaced", "mentions", "new", "names")
     rows = records(replace_personal_data(docs, "k"))

@@ -103,6 +103,8 @@ class Commands:
         """Load raw log files into a table of masked lines as they land in a folder."""
         log_files = follow_log_folder(self._spark, log_folder)
         logs.start_file_ingest(log_files, target, until_drained).awaitTermination()
+        # The stream's source skips empty files, which the report has to list too.
+        ingest_log_folder(self._spark, log_folder, target)
 
     def archive(self, input_dir, target, keep_days=30):
         """Add shipped lines to the masked archive and expire its old days."""

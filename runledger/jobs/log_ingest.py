@@ -8,11 +8,12 @@ from runledger.jobs.quarantine import FILE_DEFECT, QUARANTINE, quarantined
 from runledger.operators.logs import decode_files
 from runledger.session import in_parallel
 from runledger.sources.log_folders import read_log_folder
+from runledger.sources.partitions import BY_RUN_RANGE
 from runledger.sources.scratch import cached
 from runledger.sources.store import Store, Table, Transaction
 
 LINES = Table("lines")
-FILES = Table("files")
+FILES = Table("files", BY_RUN_RANGE)
 
 
 def ingest_log_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
@@ -45,13 +46,26 @@ def masked_files(log_files: DataFrame) -> DataFrame:
 
 
 def store_files(transaction: Transaction, files: DataFrame) -> None:
-    """Add :func:`masked_files` to the three tables, reading and decoding each file only once."""
-    numbered = files.selectExpr("run_id", "charset", "posexplode(lines) AS (position, line)")
-    lines = numbered.selectExpr("run_id", "bigint(position) AS line_no", "charset", "line")
+    """Add :func:`masked_files` to the three tables, reading and decoding each file only once.
+
+    Runs that the target has are skipped, so ingests and streams can follow each other on it.
+    """
     with cached(files):
+        new = _unseen(transaction, files)
+        numbered = new.selectExpr("run_id", "charset", "posexplode(lines) AS (position, line)")
+        lines = numbered.selectExpr("run_id", "bigint(position) AS line_no", "charset", "line")
         in_parallel(
             transaction.spark,
             lambda: transaction.append(LINES, lines),
-            lambda: transaction.append(FILES, files.drop("lines", "file_defect")),
-            lambda: transaction.append(QUARANTINE, quarantined(files)),
+            lambda: transaction.append(FILES, new.drop("lines", "file_defect")),
+            lambda: transaction.append(QUARANTINE, quarantined(new)),
         )
+
+
+def _unseen(transaction: Transaction, files: DataFrame) -> DataFrame:
+    """Only the files' own run ranges are looked up. Their text is joined only if one is known."""
+    if not transaction.has(FILES):
+        return files
+    known = transaction.read(FILES, transaction.partitions_of(FILES, files)).select("run_id")
+    repeats = known.join(files.select("run_id"), "run_id", "semi")
+    return files if repeats.isEmpty() else files.join(repeats, "run_id", "anti")

@@ -64,7 +64,7 @@ def follow_log_folder(spark: SparkSession, folder: str, files_per_batch: int = 1
 
     A file is read once, so it has to be moved into its run's folder when it is complete. Spark's
     source skips empty files. They have no lines, and a batch ingest into the same target adds them
-    to its report.
+    to its report whenever the stream is stopped.
     """
     reader = spark.readStream.format("binaryFile").schema(_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

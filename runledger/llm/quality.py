@@ -28,6 +28,9 @@ SYMBOLS = b"#*$%&|<>"
 _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 
+# Lists of the same few hashes take far less room in a file than in memory.
+_LIST_GROWTH = 8
+
 MEASURES = (
     "n_words",
     "word_chars",
@@ -47,8 +50,14 @@ def apply_quality_rules(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     min_left_percent: int = 25,
+    ceiling: int = 20,
 ) -> DataFrame:
-    """Every row without its :func:`frequent_lines`, with ``MEASURES`` and a verdict.
+    """Every row without its host's frequent lines, with ``MEASURES`` and a verdict.
+
+    A line is frequent in more than ``max_documents`` of a host's documents, if those are also more
+    than ``max_share`` of them or, whatever their share, more than ``ceiling``. The share spares
+    small groups of near copies in a large host. Copies of a text count as one document, so that
+    being copied does not turn it into boilerplate. Blank lines are never frequent.
 
     The measures are those of the text as it came: its words, their code points, its ``SYMBOLS``,
     its lines with a word that equal an earlier line, and its words that lie in a window of five
@@ -61,13 +70,18 @@ def apply_quality_rules(
     there is such a column, input columns named like a result are replaced, and an empty table stays
     empty.
     """
-    lines = frequent_lines(docs, host, max_documents, max_share)
-    per_host = summarise(lines, ["host"], "collect_list(line) AS frequent")
-    per_host = materialize(per_host.hint("rebalance"), "frequent-lines")
-    rows = boxed(docs, _host(host), f"{TEXT} AS text", "text IS NULL AS is_null")
+    if max_share < 0:
+        raise ValueError("max_share must not be negative")
+    keyed_text = (_host(host), f"xxhash64({TEXT}) AS document", f"{TEXT} AS text")
+    lines = _document_lines(docs.selectExpr(*keyed_text))
+    frequent = _frequent_lines(lines, max_documents, max_share, ceiling)
+    matched = join_salted(lines.where(f"line <> {_BLANK}"), frequent, ["host", "line"], "document")
+    per_text = summarise(matched, ["host", "document"], "collect_set(line) AS frequent")
+    per_text = materialize(per_text, "lines-to-remove")
+    rows = boxed(docs, *keyed_text, "text IS NULL AS is_null")
     # The text travels beside the box only, and not in it as well.
     rows = rows.withColumn("doc", rows["doc"].withField("text", rows["is_null"])).drop("is_null")
-    rows = join_salted(rows, per_host, ["host"], "doc.doc_id, text", "left")
+    rows = join_salted(rows, per_text, ["host", "document"], "doc.doc_id", "left", _LIST_GROWTH)
     measures = ", ".join(f"{name} BIGINT" for name in MEASURES)
     schema = f"{rows.select('doc').schema.toDDL()}, text STRING, {measures}"
     judged = map_batches(rows, _clean, schema).selectExpr(
@@ -87,29 +101,23 @@ def apply_quality_rules(
     )
 
 
-def frequent_lines(
-    docs: DataFrame, host: str = "source", max_documents: int = 4, max_share: float = 0.01
-) -> DataFrame:
-    """``(host, line, n_documents)``, as hashes, for the lines that are above both limits.
-
-    The limits are a number of the host's documents and a share of them. Copies of a text count as
-    one document, so that being copied does not turn it into boilerplate. Blank lines are never
-    frequent. A host has at most as many frequent lines as its average document has lines, divided
-    by ``max_share``, however many documents it has.
-    """
-    if max_share <= 0:
-        raise ValueError("max_share must be positive")
-    texts = docs.selectExpr(_host(host), f"{TEXT} AS text")
+def _document_lines(texts: DataFrame) -> DataFrame:
+    """``(host, document, line)``, as hashes, for the distinct lines of each row and a blank one."""
     hashed = map_batches(texts, _hash_lines, "host BIGINT, document BIGINT, lines ARRAY<BIGINT>")
-    counts = summarise(
-        hashed.selectExpr("host", "document", "explode(lines) AS line"),
-        ["host", "line"],
-        "count(DISTINCT document) AS n_documents",
-    )
+    hashed = materialize(hashed, "line-hashes")
+    return hashed.selectExpr("host", "document", "explode(lines) AS line")
+
+
+def _frequent_lines(
+    lines: DataFrame, max_documents: int, max_share: float, ceiling: int
+) -> DataFrame:
+    """``(host, line)`` for the lines that are above the limits, however many a host has."""
+    counts = summarise(lines, ["host", "line"], "count(DISTINCT document) AS n_documents")
     counts = materialize(counts.where(f"n_documents > {max_documents}"), "line-counts")
     # Every document counts the blank line, so that the highest count is the size of the host.
     sized = with_totals(counts, ["host"], "line", "max(n_documents) AS size")
-    return sized.where(f"line <> {_BLANK} AND n_documents > {max_share} * size").drop("size")
+    is_frequent = f"line <> {_BLANK} AND n_documents > least({max_share} * size, {ceiling})"
+    return materialize(sized.where(is_frequent).select("host", "line"), "frequent-lines")
 
 
 def _host(column: str) -> str:
@@ -130,7 +138,7 @@ def _hash_lines(batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "host": batch["host"],
-                "document": [xxh3_64_intdigest(text) >> 1 for text in texts],
+                "document": batch["document"],
                 "lines": [list({_BLANK, *_line_hashes(text)}) for text in texts],
             }
         )
@@ -138,17 +146,14 @@ def _hash_lines(batches: Batches) -> Batches:
 
 def _clean(batches: Batches) -> Batches:
     for batch in slices(batches):
-        texts, frequent_by_host, rows = utf8(batch["text"]), {}, []
+        texts, rows = utf8(batch["text"]), []
         words = hash_words(texts)
         counts = zip(words.sizes.tolist(), _repeated_words(words).tolist())
-        for text, host, listed, (n_words, n_repeat_words) in zip(
-            texts, batch["host"].to_pylist(), batch["frequent"], counts
-        ):
-            if host not in frequent_by_host:
-                frequent_by_host[host] = set(listed.as_py() or ())
+        for text, listed, (n_words, n_repeat_words) in zip(texts, batch["frequent"], counts):
+            frequent = set(listed.as_py() or ())
             lines, left, removed = text.split(b"\n"), [], []
             for line, line_hash in zip(lines, _line_hashes(text)):
-                (removed if line_hash in frequent_by_host[host] else left).append(line)
+                (removed if line_hash in frequent else left).append(line)
             worded = [line for line in lines if line and not line.isspace()]
             rows.append(
                 {

@@ -60,6 +60,26 @@ def test_a_line_must_be_above_both_limits_in_distinct_documents(spark):
     assert "six" in judged(spark, rows, max_share=0.6)[10][0]
 
 
+@pytest.mark.parametrize("layout", ["spark", "split_everything"])
+def test_a_rare_footer_of_a_hot_host_goes_while_near_copies_stay(spark, request, layout):
+    request.getfixturevalue(layout)
+    footer, article = prose(5_000, 40), prose(5_001, 80)
+    rows = [(n, f"{prose(n, 30)}\n{footer}") for n in range(20)]
+    rows += [(20, f"{prose(20, 3)}\n{footer}")]
+    rows += [(n, f"{article}\n{prose(n, 2)}") for n in range(21, 41)]
+    rows += [(n, prose(41, 30)) for n in range(41, 100)]
+    rows += [(n, prose(n, 12)) for n in range(100, 3_000)]
+    rows += [(3_000, rows[0][1], "en", "elsewhere")]
+    wanted = {row[0]: [row[1], True] for row in rows}
+    wanted |= {n: [prose(n, 30), True] for n in range(20)} | {20: [prose(20, 3), False]}
+    assert judged(spark, rows) == wanted
+
+
+def test_without_a_share_the_number_of_documents_decides(spark):
+    rows = [(n, prose(n, 30) + "\nmenu" * (n < 5)) for n in range(600)]
+    assert judged(spark, rows, max_share=0) == {n: [prose(n, 30), True] for n in range(600)}
+
+
 def test_odd_rows(spark):
     rows = records(apply_quality_rules(odd_documents(spark, "kept", "n_words", "frequent")))
     assert has_all_odd_values(rows, "text")

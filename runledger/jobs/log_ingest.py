@@ -1,5 +1,7 @@
 """Loading a folder of raw log files into a table of masked, numbered lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.functions.logtext import file_lines, has_sql_failure
@@ -16,11 +18,12 @@ LINES = Table("lines")
 FILES = Table("files", BY_RUN_RANGE)
 
 
-def ingest_log_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+def ingest_log_folder(spark: SparkSession, folder: str | Sequence[str], target: str) -> DataFrame:
     """Ingest the files of runs that ``target`` has not seen, and return the report on all files.
 
     The tables ``lines``, ``files`` and ``quarantine`` change together, so a second or resumed run
     adds nothing twice. The source files are only read, and those of known runs not even that.
+    ``folder`` may be several folders, such as one per day, which are listed in parallel.
     """
     with Store(spark, target).transaction() as transaction:
         known = transaction.read(FILES) if transaction.has(FILES) else None

@@ -1,5 +1,8 @@
 """Raw stderr files, kept one per run as ``<folder>/run_id=<n>/<any name>``."""
 
+from collections.abc import Sequence
+from functools import cache
+
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +14,40 @@ BYTES_PER_BATCH = 4 << 20
 _SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
-def read_log_folder(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+def read_log_folder(
+    spark: SparkSession, folder: str | Sequence[str], known: DataFrame | None = None
+) -> DataFrame:
     """``(run_id, content)`` for the file of every run that is not ``known``, even an empty one.
 
-    One task lists the names of the run folders. Those of new runs are dealt out, and each task
-    opens its own, so no path is collected and no content is shuffled. A run with several files
-    fails the job, since its lines would have no order.
+    ``folder`` may be several parents of run folders, such as one per day. Each is listed by a task
+    of its own, which holds that parent's names. Those of new runs are dealt out, and each task
+    opens its own, so no path is collected and no content is shuffled. A run with several files, in
+    whichever parents, fails the job, since its lines would have no order.
     """
-    root = Folder(spark, folder).arrow_uri
+    given = [folder] if isinstance(folder, str) else folder
+    roots = sorted({Folder(spark, parent).arrow_uri for parent in given})
 
     def list_folders(batches):
-        system, path = FileSystem.from_uri(root)
-        for _ in batches:
+        for parent in (parent for batch in batches for parent in batch["id"].to_pylist()):
+            system, path = FileSystem.from_uri(roots[parent])
             entries = system.get_file_info(FileSelector(path))
             paths = pa.array([entry.path for entry in entries if not entry.is_file], pa.string())
-            yield from pa.table({"path": paths}).to_batches(10_000)
+            listing = pa.table({"parent": pa.repeat(parent, len(paths)), "path": paths})
+            yield from listing.to_batches(10_000)
 
     def read_files(batches):
-        system, _ = FileSystem.from_uri(root)
+        system_of = cache(lambda parent: FileSystem.from_uri(roots[parent])[0])
         files, size = [], 0
         for run in (run for batch in batches for run in batch.to_pylist()):
             paths = [
-                entry.path
-                for path in run["paths"]
-                for entry in system.get_file_info(FileSelector(path))
+                (system_of(place["parent"]), entry.path)
+                for place in run["places"]
+                for entry in system_of(place["parent"]).get_file_info(FileSelector(place["path"]))
                 if entry.is_file and not entry.base_name.startswith((".", "_"))
             ]
             if len(paths) > 1:
                 raise ValueError(f"Run {run['run_id']} has more than one log file")
-            for path in paths:
+            for system, path in paths:
                 with system.open_input_file(path) as stream:
                     files.append({"run_id": run["run_id"], "content": stream.read()})
                 size += len(path) + len(files[-1]["content"])
@@ -49,13 +57,14 @@ def read_log_folder(spark: SparkSession, folder: str, known: DataFrame | None =
         if files:
             yield pa.RecordBatch.from_pylist(files)
 
-    folders = spark.range(1, numPartitions=1).mapInArrow(list_folders, "path STRING")
+    parents = spark.range(len(roots), numPartitions=max(len(roots), 1))
+    folders = parents.mapInArrow(list_folders, "parent BIGINT, path STRING")
     # A name is far smaller than its file, so Spark would give these rows too few tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = _by_run(folders, "$", "path").repartition(tasks, "run_id")
+    runs = _by_run(folders, "$", "struct(parent, path) AS place").repartition(tasks, "run_id")
     if known is not None:
         runs = runs.join(known, "run_id", "anti")
-    runs = runs.groupBy("run_id").agg({"path": "collect_list"}).toDF("run_id", "paths")
+    runs = runs.groupBy("run_id").agg({"place": "collect_list"}).toDF("run_id", "places")
     return runs.mapInArrow(read_files, "run_id BIGINT, content BINARY")
 
 

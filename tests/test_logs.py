@@ -132,6 +132,21 @@ def test_folder_ingest_reports_every_file_and_adds_nothing_twice(spark, tmp_path
     assert {path: path.read_bytes() for path in folder.rglob("*.txt")} == sources
 
 
+def test_folder_ingest_takes_several_parents(spark, tmp_path, target):
+    days = [tmp_path / f"day {day}" for day in range(4)]
+    for run_id in range(6):
+        write_log(days[run_id % 3], run_id, b"a\n")
+    days[3].mkdir()
+    parents = [*map(str, days), f"{days[0]}/"]
+    found = tuples(ingest_log_folder(spark, parents, target))
+    assert found == [(run_id, "UTF-8", 1, 0, False) for run_id in range(6)]
+
+    for day in days[:2]:
+        write_log(day, 6, b"a")
+    with pytest.raises(PySparkException, match="more than one log file"):
+        ingest_log_folder(spark, parents, target)
+
+
 def test_a_followed_folder_gives_each_file_once(spark, tmp_path, target):
     for run_id, content in enumerate([b"eyJ\n", "作业".encode("gbk")]):
         write_log(tmp_path / "raw", run_id, content)

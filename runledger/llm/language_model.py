@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.functions.sql import stack, summarise
@@ -109,13 +109,12 @@ def _write_shards(
     """
     spark, shared, shard_folder = texts.sparkSession, model.lexicon, model.shard_folder
     n_shared, n_shards = shared.value.n_shared, shared.value.n_shards
-    spread = Route(4, n_shards, lambda grams: shared.value.shards(grams[0], identities(grams[1:3])))
-    direct = Route(4, n_shards, lambda grams: shared.value.shards(*grams[:2]))
+    spread = Route(4, lambda grams: shared.value.shards(grams[0], identities(grams[1:3])))
+    direct = Route(4, lambda grams: shared.value.shards(*grams[:2]))
 
     def count(batches: Batches) -> Batches:
-        task = TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, DEFAULT_BATCH_BYTES)):
-            yield spread.send(_count_grams(batch, shared.value), hash((task, number)))
+        for batch in slices(batches, DEFAULT_BATCH_BYTES):
+            yield spread.send(_count_grams(batch, shared.value))
 
     def received(batches: Batches) -> np.ndarray:
         grams = np.empty((4, 0), np.int64)
@@ -131,14 +130,14 @@ def _write_shards(
     def build_or_sum(shard: int, batches: Batches) -> Batches:
         if shard < n_shared:
             return build(shard, batches)
-        return [direct.send(summed(received(batches)), shard)]
+        return [direct.send(summed(received(batches)))]
 
     def with_every_shard(packets: DataFrame, *bounds: int) -> DataFrame:
         return stack(packets, spark.range(*bounds).toDF("key"))
 
-    counted = with_every_shard(spread.relayed(map_batches(texts, count, PACKETS)), n_shared)
+    counted = with_every_shard(map_batches(texts, count, PACKETS), n_shared)
     hot = materialize(map_groups(counted, "key", build_or_sum, PACKETS), "hot-grams")
-    hot = with_every_shard(direct.relayed(hot), n_shared, n_shards)
+    hot = with_every_shard(hot, n_shared, n_shards)
     map_groups(hot, "key", build, PACKETS).write.format("noop").mode("append").save()
 
 

@@ -1,27 +1,22 @@
 """Shuffling many small rows of integers as compressed packets, at a few bytes per row.
 
-A *table* is an array of signed 64-bit numbers with one row for each field. A packet only pays if it
-is large, so a task deals its table to a bounded number of keys. When there are more destinations
-than that, packets are merged and dealt again, each hop settling one more digit of the destination.
+A *table* is an array of signed 64-bit numbers with one row for each field. A task cuts its table
+into one packet per destination, and a single Spark shuffle by ``key`` takes the packets there.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
 
 from runledger.llm.arrays import GOLDEN, run_starts, scramble, stable_order
-from runledger.llm.tasks import Batches, map_groups
+from runledger.llm.tasks import Batches
 
 PACKETS = "key BIGINT, packet ARRAY<BINARY>"
 
-MAX_FAN_OUT = 512
 ENTRIES_PER_TABLE = 1 << 19
 
 # Values from this one on, and negative ones, are listed whole after the three planes of bytes.
@@ -34,22 +29,12 @@ _decompress = zstandard.ZstdDecompressor().decompress
 class Route:
     """The way of entries to their destinations, which ``destinations_of(table)`` numbers from 0."""
 
-    def __init__(
-        self, fields: int, n_destinations: int, destinations_of: Callable[[np.ndarray], np.ndarray]
-    ):
+    def __init__(self, fields: int, destinations_of: Callable[[np.ndarray], np.ndarray]):
         self._fields, self._destinations_of = fields, destinations_of
-        hops = max(math.ceil(math.log(n_destinations, MAX_FAN_OUT)), 1)
-        fan_out = math.ceil(n_destinations ** (1 / hops))
-        self._spans = [fan_out**hop for hop in reversed(range(hops))]
-
-    def send(self, table: np.ndarray, origin: int, hop: int = 0) -> pa.RecordBatch:
-        """One packet for each key. Entries that share their first field lie side by side in it.
-
-        Short of the last hop, the key is a span of destinations and, within it, a lane by
-        ``origin``.
-        """
-        span = self._spans[hop]
-        keys = self._destinations_of(table) // span * span + origin % span
+
+    def send(self, table: np.ndarray) -> pa.RecordBatch:
+        """One packet per destination, where entries that share their first field are adjacent."""
+        keys = self._destinations_of(table)
         order = stable_order(keys << 18 | table[0] & 0x3FFFF)
         table, keys = table.take(order, axis=1), keys[order]
         starts = np.flatnonzero(run_starts(keys))
@@ -58,21 +43,10 @@ class Route:
             {"key": keys[starts], "packet": pa.array(packets, pa.list_(pa.binary()))}
         )
 
-    def relayed(self, packets: DataFrame) -> DataFrame:
-        """The packets after all further hops. Those with a negative key come along unopened."""
-        for hop in range(1, len(self._spans)):
-            packets = map_groups(packets, "key", partial(self._relay, hop), PACKETS, divisible=True)
-        return packets
-
     def receive(self, batches: Batches, entries: int = ENTRIES_PER_TABLE) -> Iterator[np.ndarray]:
         packets = chain.from_iterable(batch["packet"].drop_null().to_pylist() for batch in batches)
         return gathered((_unpack(packet, self._fields) for packet in packets), entries)
 
-    def _relay(self, hop: int, key: int, batches: Batches) -> Batches:
-        if key < 0:
-            return batches
-        return (self.send(table, key, hop) for table in self.receive(batches))
-
 
 def gathered(
     tables: Iterable[np.ndarray], entries: int = ENTRIES_PER_TABLE

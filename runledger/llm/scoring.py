@@ -47,8 +47,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared, shard_folder = model.lexicon, model.shard_folder
     n_shards = shared.value.n_shards
-    there = Route(5, n_shards, lambda questions: shared.value.shards(*questions[:2]))
-    back = Route(5, n_shards, lambda answers: identities(answers[:2] >> [[8], [0]]) % n_shards)
+    there = Route(5, lambda questions: shared.value.shards(*questions[:2]))
+    back = Route(5, lambda answers: identities(answers[:2] >> [[8], [0]]) % n_shards)
 
     def ask(batches: Batches) -> Batches:
         return _questions(batches, shared.value, there)
@@ -58,7 +58,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return batches
         questions = there.receive(batches, LOOKUPS_AT_ONCE)
         answers = _answers(shard, questions, shared.value, shard_folder)
-        return (back.send(table, shard) for table in gathered(answers))
+        return map(back.send, gathered(answers))
 
     def unwrap(key: int, batches: Batches) -> Batches:
         if key >= 0:
@@ -68,8 +68,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Sorted rows get the same numbers again if their task has to be repeated.
     texts = docs.selectExpr(*ID_AND_TEXT).sortWithinPartitions("doc_id", "text")
-    asked = there.relayed(map_batches(texts, ask, PACKETS))
-    answered = back.relayed(map_groups(asked, "key", answer, PACKETS, divisible=True))
+    asked = map_batches(texts, ask, PACKETS)
+    answered = map_groups(asked, "key", answer, PACKETS, divisible=True)
     terms = map_groups(answered, "key", unwrap, from_arrow_schema(_TERMS).toDDL(), divisible=True)
     return _totals(terms, model)
 
@@ -77,12 +77,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _questions(batches: Batches, lexicon: Lexicon, route: Route) -> Batches:
     """Packets of questions, and under a negative key the terms that need no shard."""
     task, first_row = TaskContext.get().partitionId(), 0
-    for number, batch in enumerate(slices(batches, DEFAULT_BATCH_BYTES)):
+    for batch in slices(batches, DEFAULT_BATCH_BYTES):
         tokens = hash_tokens(utf8(batch["text"]))
         grams, firsts = lexicon.trigrams(tokens), bounds_of(tokens.sizes)[:-1]
         rows = first_row + owners(tokens.sizes)
         first_row += batch.num_rows
-        yield route.send(np.vstack([grams, rows, np.full_like(rows, task)]), hash((task, number)))
+        yield route.send(np.vstack([grams, rows, np.full_like(rows, task)]))
 
         unigrams = lexicon.unigrams(grams[2])
         known = _batch(

@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from runledger.llm import packets
 from runledger.llm.elias_fano import EliasFano
 from runledger.llm.language_model import load_language_model, train_language_model
 from runledger.llm.ngram_trie import Smoothing
@@ -86,10 +85,7 @@ def test_the_query_against_a_plain_model(spark, sample_dir):
     assert sum(row["score"] for row in unseen) > sum(row["base_score"] for row in unseen)
 
 
-def test_scores_depend_neither_on_shards_and_hops_nor_on_the_words_broadcast(
-    spark, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(packets, "MAX_FAN_OUT", 4)
+def test_scores_depend_neither_on_shards_nor_on_the_words_broadcast(spark, tmp_path):
     draw, words = random.Random(0), ["of the", *prose(0, 400).split()]
     weights = [1 / rank for rank in range(1, len(words) + 1)]
     texts = [" ".join(draw.choices(words, weights, k=draw.randrange(40))) for _ in range(200)]
@@ -106,6 +102,22 @@ def test_scores_depend_neither_on_shards_and_hops_nor_on_the_words_broadcast(
     assert np.array(second) == pytest.approx(np.array(first), abs=0.02)
 
 
+def test_hundreds_of_shards_take_no_more_shuffles_than_one(spark, tmp_path):
+    texts = [prose(n, 60) for n in range(40)]
+    docs, plain = documents(spark, enumerate(texts)), PlainModel(texts)
+    whole = train_language_model(docs, str(tmp_path / "whole"))
+    split = train_language_model(docs, str(tmp_path / "split"), shard_tokens=4)
+    assert split.lexicon.value.n_shards > 600
+
+    def shuffles(model):
+        plan = score_documents(docs, model)._jdf.queryExecution().executedPlan()
+        return plan.toString().count("Exchange")
+
+    assert shuffles(split) == shuffles(whole)
+    wanted = [(n, *plain.score(text)) for n, text in enumerate(texts)]
+    assert tuples(score_documents(docs, split)) == wanted
+
+
 def test_odd_rows(spark, target):
     docs, plain = odd_documents(spark, "score", "word", "shard"), PlainModel(r[1] for r in ODD_ROWS)
     found = tuples(score_documents(docs, train_language_model(docs, target)))
